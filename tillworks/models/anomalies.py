@@ -110,27 +110,22 @@ def score_purchases(
 def _surprises(counts: DataFrame) -> DataFrame:
     """The surprise of each counted value within its context.
 
-    For a price it is the distance from the median band, over the mean distance of the context's
-    other purchases: the log-likelihood ratio under a Laplace distribution of log prices.
+    For a price it is how far its distance from the median band exceeds the mean distance of the
+    context's other purchases, in units of that mean: a log-likelihood ratio if log prices follow
+    a Laplace distribution. The unit is never finer than the bands themselves.
     """
-    context = "PARTITION BY facet, context"
-    price_facets = ", ".join(f"'{facet}'" for facet in _PRICE_FACETS)
-    usual_distance = (
-        f"(sum(count * distance) OVER ({context}) - distance"
-        f" + {_PRIOR_PURCHASES * _BANDS_PER_DOUBLING}) / (total - 1 + {_PRIOR_PURCHASES})"
-    )
+    context = Window.partitionBy("facet", "context")
+    count, band, distance = F.col("count"), F.col("band"), F.col("distance")
+    total = F.sum(count).over(context)
+    in_upper_half = 2 * F.sum(count).over(context.orderBy(band)) >= total
+    summed_distance = F.sum(count * distance).over(context) + _PRIOR_PURCHASES * _BANDS_PER_DOUBLING
+    usual_distance = (summed_distance - distance) / (total + _PRIOR_PURCHASES - 1)
+    by_distance = distance / F.greatest(usual_distance, F.lit(1)) - 1
+    by_rarity = F.ln(F.max(count).over(context) / count)
+    is_price = F.col("facet").isin(*_PRICE_FACETS)
     return (
-        counts.selectExpr("*", f"IF(facet IN ({price_facets}), try_cast(value AS int), NULL) AS band")
-        .selectExpr(
-            "*",
-            f"sum(count) OVER ({context}) AS total",
-            f"sum(count) OVER ({context} ORDER BY band) AS up_to_band",
-            f"ln(max(count) OVER ({context}) / count) AS rarity",
-        )
-        .selectExpr(
-            "*", f"abs(band - min(IF(2 * up_to_band >= total, band, NULL)) OVER ({context})) AS distance"
-        )
-        .selectExpr(
-            "facet", "context", "value", f"coalesce(distance / ({usual_distance}), rarity) AS surprise"
-        )
+        counts.withColumn("band", F.when(is_price, F.col("value").try_cast("int")))
+        .withColumn("upper_band", F.when(in_upper_half, band))
+        .withColumn("distance", F.abs(band - F.min("upper_band").over(context)))
+        .select("facet", "context", "value", F.coalesce(by_distance, by_rarity).alias("surprise"))
     )

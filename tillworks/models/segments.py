@@ -25,9 +25,9 @@ def customer_segments(clean: DataFrame, k: int = 5, seed: int = 0) -> DataFrame:
     points = _standardized(customers)
     cells = _weighted_cells(points, _CELLS_PER_DEVIATION)
     if cells.count() < k * _MIN_CELLS_PER_SEGMENT:
-        if cells.isEmpty():
-            return customers.withColumn("segment", F.lit(0))
         cells = _weighted_cells(points, per_deviation=None)
+        if cells.count() < 2:
+            return customers.withColumn("segment", F.lit(0))
 
     starts = (partial(_fit, cells, k, seed + restart) for restart in range(_RESTARTS))
     model = min(concurrently(clean.sparkSession, *starts), key=lambda m: m.summary.trainingCost)

@@ -3,3 +3,22 @@
 Every public function in the modules here takes ``(spark, data_dir)`` and returns a DataFrame.
 Those that run a job give it scratch folders and return what it published.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillworks.queries import batch, cleaning, live, predictions, sales, streams
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query by name."""
+    return {
+        name: function
+        for module in (cleaning, batch, sales, live, streams, predictions)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

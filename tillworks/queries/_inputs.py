@@ -8,7 +8,8 @@ from tillworks.sources.archive import LINES_PER_PART, StagedFile, restore_csv_fi
 from tillworks.sources.parquet import replace_parquet
 from tillworks.sources.scratch import scratch_path
 from tillworks.sources.tables import load_table
-from tillworks.streaming.replay import Replay, StreamJob, replay_table
+from tillworks.streaming.replay import Replay, replay_table
+from tillworks.streaming.sinks import StreamJob
 
 
 def raw(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,15 @@
 """Running stored data through a streaming job, to backfill its tables or to try it out."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.sources.archive import StagedFile
 from tillworks.sources.filesystem import FileSystem
 from tillworks.sources.scratch import scratch_path
 from tillworks.streaming.files import watch_parquet
-from tillworks.streaming.sinks import DRAIN, Trigger
-
-StreamJob = Callable[[DataFrame, str, str, Trigger], StreamingQuery]
+from tillworks.streaming.sinks import DRAIN, StreamJob
 
 MICRO_BATCHES = 3
 

@@ -30,6 +30,9 @@ class Trigger:
 KEEP_RUNNING = Trigger()
 DRAIN = Trigger(drain=True)
 
+# Starts a query, given its input stream, output folder, checkpoint folder and trigger.
+StreamJob = Callable[[DataFrame, str, str, Trigger], StreamingQuery]
+
 
 def append_to_parquet(
     stream: DataFrame, path: str, checkpoint: str, trigger: Trigger = KEEP_RUNNING
