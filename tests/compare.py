@@ -32,7 +32,7 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, statement: str) -> None:
     """Assert equal column names, column types and rows."""
     actual, expected = frame.toArrow(), run_sql(data_dir, statement)
     assert actual.schema.names == expected.schema.names
-    assert list(map(_type_name, actual.schema.types)) == list(map(_type_name, expected.schema.types))
+    assert _type_names(actual) == _type_names(expected)
     assert_same_rows(_tuples(actual), _tuples(expected))
 
 
@@ -48,8 +48,8 @@ def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
-def _type_name(data_type: pa.DataType) -> str:
-    return f"list<{data_type.value_type}>" if pa.types.is_list(data_type) else str(data_type)
+def _type_names(table: pa.Table) -> list[str]:
+    return [f"list<{t.value_type}>" if pa.types.is_list(t) else str(t) for t in table.schema.types]
 
 
 def _sort_key(row: tuple) -> tuple:

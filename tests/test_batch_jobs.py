@@ -22,7 +22,8 @@ def export(path: Path, lines: list[str]) -> str:
 
 def served(folder: Path) -> list[list[str]]:
     """The header of a served table, then the rows of its files in the order of their names."""
-    files = [list(csv.reader(file.read_text().splitlines())) for file in sorted(folder.glob("*.csv"))]
+    paths = sorted(folder.glob("*.csv"))
+    files = [list(csv.reader(path.read_text().splitlines())) for path in paths]
     return [files[0][0], *(row for file in files for row in file[1:])]
 
 
@@ -30,7 +31,8 @@ def test_the_batch_job_counts_and_shows_its_work(spark, tmp_path, capsys):
     counts = run_batch(spark, export(tmp_path / "raw.csv", DIRTY_CSV), str(tmp_path / "out"))
     assert counts == (16, 5, 11)
     clean = BatchTables(spark, str(tmp_path / "out")).clean()
-    assert sorted(row.transaction_id for row in clean.collect()) == ["T01", "T01", "T02", "T03", "T15"]
+    survivors = sorted(row.transaction_id for row in clean.collect())
+    assert survivors == ["T01", "T01", "T02", "T03", "T15"]
     shown = capsys.readouterr().out
     assert shown.index("Laptop") < shown.index("Computing") < shown.index("Accessories")
 
@@ -66,7 +68,8 @@ def test_a_rerun_leaves_no_earlier_category_even_with_dynamic_overwrite(spark, t
         for lines in (DIRTY_CSV, later):
             main(["batch", "--input", export(tmp_path / "raw.csv", lines), "--output", output])
     tables = BatchTables(spark, output)
-    assert [path.name for path in Path(tables.by_category_path).glob("category=*")] == ["category=Toys"]
+    folders = Path(tables.by_category_path).glob("category=*")
+    assert [folder.name for folder in folders] == ["category=Toys"]
     assert {row.row_count for row in tables.describe().collect()} == {1}
 
 

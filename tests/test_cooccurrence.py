@@ -67,9 +67,10 @@ def test_page_rank(index, groups):
             links[a][b] += 1
     scores = dict.fromkeys(links, 1 / len(links))
     for _ in range(3):
+        offers = {name: score / links[name].total() for name, score in scores.items()}
         scores = {
-            a: 0.15 / len(links) + 0.85 * sum(scores[b] * w / links[b].total() for b, w in to.items())
-            for a, to in links.items()
+            name: 0.15 / len(links) + 0.85 * sum(offers[b] * weight for b, weight in linked.items())
+            for name, linked in links.items()
         }
     ranked = index.named(item_page_rank(index, iterations=3), item="name")
     expected = [(name, len(links[name]), score) for name, score in scores.items()]

@@ -47,7 +47,7 @@ def test_distinct_counts_are_close(spark, data_dir, query, statement):
 
 
 def test_quantiles_are_real_amounts_of_about_the_right_rank(spark, data_dir):
-    amounts = dict(sql_rows(data_dir, "SELECT category, list(total_amount) FROM clean GROUP BY ALL"))
+    amounts = dict(sql_rows(data_dir, "SELECT category, list(total_amount) FROM clean GROUP BY 1"))
     estimates = rows_of(sales.approx_amount_quantiles(spark, data_dir))
     assert len(estimates) == 4 * len(amounts)
     for category, percent, count, amount in estimates:

@@ -7,6 +7,7 @@ from pyspark.errors import SparkRuntimeException
 
 from tests.shop import BAD_DATES, BAD_TIMES, INFINITY, NAN
 from tillworks.functions import lines, money, text, times
+from tillworks.schemas import PURCHASE
 
 SKIPPED_IN_NEW_YORK = datetime(2025, 3, 9, 2, 30, 7)
 
@@ -26,7 +27,7 @@ def test_only_real_dates_in_the_exact_format_parse(apply):
 
 
 def test_dates_parse_in_another_format(apply):
-    parsed = apply(lambda value: times.parse_date(value, "dd.MM.yyyy"), ["29.02.2024", "2024-02-29"])
+    parsed = apply(lambda day: times.parse_date(day, "dd.MM.yyyy"), ["29.02.2024", "2024-02-29"])
     assert parsed == [date(2024, 2, 29), None]
 
 
@@ -45,7 +46,11 @@ def test_strict_parsing_fails_on_bad_text_but_not_on_null(apply):
 
 
 def test_buckets_include_their_start_also_before_1970(apply):
-    moments = [SKIPPED_IN_NEW_YORK, datetime(2025, 1, 1, 0, 0, 10), datetime(1969, 12, 31, 23, 59, 59)]
+    moments = [
+        SKIPPED_IN_NEW_YORK,
+        datetime(2025, 1, 1, 0, 0, 10),
+        datetime(1969, 12, 31, 23, 59, 59),
+    ]
     assert apply(lambda time: times.bucket_start(time, 10), moments, "timestamp_ntz") == [
         datetime(2025, 3, 9, 2, 30),
         datetime(2025, 1, 1, 0, 0, 10),
@@ -73,10 +78,17 @@ def test_csv_fields_are_counted_outside_quotes(apply):
 @pytest.mark.parametrize(
     ("check", "passing", "failing"),
     [
-        (lines.is_number, ["12.500", "-1.25E+01", ".5", "NaN", "-Infinity"], ["$5", "1,5", "1e", "."]),
+        (lines.is_number, ["12.500", "-1.25E+01", ".5"], ["$5", "1,5", "1e", "."]),
+        (lines.is_number, ["NaN", "-Infinity"], ["nan", "Inf"]),
         (lines.is_int32, ["+7", "007", "-2147483648"], ["2.0", "two", "2147483648", " 7"]),
-        (lines.is_json_object, ["{}", ' {"a": [1]} '], ['{"a":', "{} x", "{},{}", "[{}]", "null", "1"]),
     ],
 )
 def test_text_checks(apply, check, passing, failing):
     assert apply(check, passing + failing) == [True] * len(passing) + [False] * len(failing)
+
+
+def test_only_one_complete_json_object_parses(apply):
+    broken = ['{"price":', "{} x", "{},{}", "{}] x", "[{}]", "null", "1", "{'price': 1}"]
+    mistyped = ' {"user_id": "u1", "price": 3, "extra": [1]} '
+    parsed = apply(lambda line: lines.parse_json_object(line, PURCHASE), ["{}", mistyped, *broken])
+    assert parsed == [(None,) * 5, (None, None, 3.0, None, None)] + [None] * len(broken)

@@ -3,10 +3,9 @@
 import hashlib
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +15,7 @@ from tillworks.models import anomalies
 from tillworks.models.categories import classify_products
 from tillworks.models.forecast import backtest_revenue, forecast_revenue
 from tillworks.models.propensity import repeat_purchase_propensity
-from tillworks.models.recommendations import recommend_products
+from tillworks.models.recommendations import backtest_recommendations
 from tillworks.models.segments import customer_segments
 from tillworks.operators.cleaning import clean_transactions
 from tillworks.queries import predictions
@@ -123,7 +122,8 @@ def test_categories_are_learned_without_the_held_out_labels(clean, sample_dir):
 
     hidden = F.when(F.col("product").isin(held_out), "Hidden").otherwise(F.col("category"))
     blind = classify_products(clean.withColumn("category", hidden)).products
-    assert dict(rows_of(blind.select("product", "predicted_category"))) == dict(table.predicted_category)
+    predicted = dict(rows_of(blind.select("product", "predicted_category")))
+    assert predicted == dict(table.predicted_category)
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
@@ -133,10 +133,11 @@ def test_recommendations_are_new_complete_and_in_order(spark, request, tables):
     bought = f"SELECT customer_id, product, age FROM ({AGED}) WHERE product IS NOT NULL"
     for customer, product, age in sql_rows(data_dir, bought):
         (owned if age >= 90 else later)[customer].add(product)
-    buyers = pd.Series([product for products in owned.values() for product in products]).value_counts()
-    by_popularity = sorted(buyers.index, key=lambda product: (-buyers[product], product))
+    buyers = Counter(product for products in owned.values() for product in products)
+    by_popularity = sorted(buyers, key=lambda product: (-buyers[product], product))
 
-    result = recommend_products(clean_transactions(load_table(spark, data_dir, "raw_transactions")))
+    raw = load_table(spark, data_dir, "raw_transactions")
+    result = backtest_recommendations(clean_transactions(raw))
     lists = defaultdict(list)
     for row in result.lists.orderBy(F.desc("score"), "product").collect():
         lists[row.customer_id].append(row.product)

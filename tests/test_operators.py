@@ -12,7 +12,11 @@ from tests.compare import assert_same_rows, rows_of
 from tillworks.operators.frames import cached, preview
 from tillworks.operators.joins import lookup
 from tillworks.operators.ordering import largest_first, running_totals, with_position
-from tillworks.operators.quantiles import discrete_percentile, interpolated_percentile, ranked_values
+from tillworks.operators.quantiles import (
+    discrete_percentile,
+    interpolated_percentile,
+    ranked_values,
+)
 from tillworks.operators.ranges import explode_range, fill_gaps
 from tillworks.operators.sampling import stratified_sample
 
@@ -24,7 +28,11 @@ GROUP_SIZES = {"hot": 900, None: 400, "small": 7, "single": 1}
 def skewed_rows(seed: int = 0) -> list[tuple]:
     """(group, step, value) in random order, with two groups that span several ranges."""
     draw = random.Random(seed)
-    rows = [(g, step, draw.randrange(-50, 300)) for g, n in GROUP_SIZES.items() for step in range(n)]
+    rows = [
+        (group, step, draw.randrange(-50, 300))
+        for group, size in GROUP_SIZES.items()
+        for step in range(size)
+    ]
     return draw.sample(rows, len(rows))
 
 
@@ -71,14 +79,15 @@ def test_percentiles_are_exact_and_skip_nulls(spark, skewed):
 
 def test_a_long_range_is_expanded_by_several_tasks(spark):
     spans = spark.createDataFrame([(-5, 100_000), (3, 2), (None, 4)], "first long, last long")
-    expanded = explode_range(spans, "first", "last", "n", step=3).select("n", F.spark_partition_id())
-    numbers, tasks = zip(*rows_of(expanded))
+    expanded = explode_range(spans, "first", "last", "n", step=3)
+    numbers, tasks = zip(*rows_of(expanded.select("n", F.spark_partition_id())))
     assert sorted(numbers) == list(range(-5, 100_001, 3))
     assert len(set(tasks)) > 2
 
 
 def test_gaps_are_filled_within_each_group(spark):
-    series = spark.createDataFrame([("a", 10, -1.5), ("a", 40, 2.0), ("b", 90, 7.0)], "k string, t long, v double")
+    rows = [("a", 10, -1.5), ("a", 40, 2.0), ("b", 90, 7.0)]
+    series = spark.createDataFrame(rows, "k string, t long, v double")
     assert sorted(rows_of(fill_gaps(series, "t", 10, ["k"]))) == [
         ("a", 10, -1.5, 1),
         ("a", 20, 0.0, 2),

@@ -21,7 +21,7 @@ def check(spark, name: str, data_dir: str) -> None:
 
 @pytest.fixture(scope="module")
 def outcomes(spark, request):
-    """The selected checks, run a few at a time: on small tables a query mostly waits on planning."""
+    """The selected checks, run a few at a time: small queries mostly wait on planning."""
     selected = [
         (item.callspec.params["name"], item.callspec.params["tables"])
         for item in request.session.items

@@ -26,7 +26,7 @@ def steps(plan: str) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
 
-def test_cleaning_filters_at_the_scan_and_combines_copies_before_the_shuffle(spark, sample_dir, plan_of):
+def test_cleaning_filters_and_combines_copies_before_its_shuffle(spark, sample_dir, plan_of):
     plan = plan_of(sales.revenue_by_category(spark, sample_dir))
     assert re.search(r"PushedFilters: .*GreaterThan\(price,0.0\), GreaterThan\(quantity,0\)", plan)
     assert steps(plan).count("Exchange") == 2

@@ -34,17 +34,18 @@ def commit_folders(path: Path) -> list[Path]:
 
 def test_a_csv_file_restored_in_parts_reads_like_the_whole(spark, awkward_dir, tmp_path):
     lines = load_table(spark, awkward_dir, "transaction_csv_lines")
+    whole = sql_rows(awkward_dir, "FROM csv_rows")
     for lines_per_part in (1, 4):
         folder = str(tmp_path / str(lines_per_part))
         archive.restore_csv_files(lines, folder, lines_per_part)
-        assert_same_rows(rows_of(read_raw_csv(spark, folder)), sql_rows(awkward_dir, "FROM csv_rows"))
+        assert_same_rows(rows_of(read_raw_csv(spark, folder)), whole)
 
 
 def test_staged_parts_keep_their_lines_and_archived_names(spark, awkward_dir, tmp_path):
     lines = load_table(spark, awkward_dir, "purchase_json_lines")
     files = archive.stage_arrived_files(lines, str(tmp_path / "staged"), lines_per_part=16)
     assert files == sorted(files)
-    staged = [(file.name, line) for file in files for (line,) in spark.read.text(file.path).collect()]
+    staged = [(name, line) for _, name, path in files for (line,) in rows_of(spark.read.text(path))]
     restored = spark.createDataFrame(staged, "name string, line string")
     assert_same_rows(
         rows_of(restored.select(archive.archived_name("name"), "line")),
@@ -53,7 +54,8 @@ def test_staged_parts_keep_their_lines_and_archived_names(spark, awkward_dir, tm
 
 
 def test_served_csv_keeps_every_name_and_figure(spark, tmp_path):
-    rows = [(name, 1 / 3) for name in [*AWKWARD_NAMES, '"', "#", "\t"]] + [("x", INFINITY), ("y", None)]
+    rows = [(name, 1 / 3) for name in [*AWKWARD_NAMES, '"', "#", "\t"]]
+    rows += [("x", INFINITY), ("y", None)]
     table = spark.createDataFrame(rows, "name string, value double")
     replace_served_csv(table, str(tmp_path))
     assert_same_rows(rows_of(read_served_csv(spark, str(tmp_path), table.schema)), rows)

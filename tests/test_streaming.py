@@ -52,7 +52,8 @@ def stream_options(folder: Path) -> list[str]:
 
 
 def drop_purchase(folder: Path, name: str, second: int, price: float) -> None:
-    purchase = {"user_id": 1, "price": price, "city": "A", "timestamp": f"2024-01-01 00:00:{second:02}"}
+    timestamp = f"2024-01-01 00:00:{second:02}"
+    purchase = {"user_id": 1, "price": price, "city": "A", "timestamp": timestamp}
     (folder / "input" / name).write_text(json.dumps(purchase))
 
 

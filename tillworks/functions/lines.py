@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from tillworks.functions.columns import ColumnOrName, as_column
 
@@ -14,7 +15,7 @@ _DIGITS = r"^[+-]?\d++\z"
 
 
 def csv_field_count(line: ColumnOrName) -> Column:
-    """The number of fields in a CSV line. Inside quotes, a backslash escapes and commas are text."""
+    """The number of fields in a CSV line. In quotes, a backslash escapes and commas are text."""
     unquoted = F.regexp_replace(line, _QUOTED_FIELD, "")
     return F.size(F.split(unquoted, ","))
 
@@ -30,12 +31,16 @@ def is_int32(text: ColumnOrName) -> Column:
     return F.when(text.isNotNull(), text.rlike(_DIGITS) & text.try_cast("int").isNotNull())
 
 
-def is_json_object(line: ColumnOrName) -> Column:
-    """Whether ``line`` is one complete JSON object with nothing after it.
+def parse_json_object(line: ColumnOrName, schema: StructType) -> Column:
+    """The fields of ``line``, or null unless it is one complete JSON object and nothing more.
 
-    Spark's parser stops at the end of the first value. Parsing the line as the head of a
-    two-element array makes it read on, so that trailing text is noticed.
+    A mistyped field is null within the result. Spark's parser stops at the end of the first
+    value; parsing the line as the head of a two-element array makes it notice trailing text.
     """
     wrapped = F.concat(F.lit("["), line, F.lit(",null]"))
-    elements = F.from_json(wrapped, "array<struct<>>", JSON_OPTIONS)
-    return F.transform(elements, F.isnull).eqNullSafe(F.lit([False, True]))
+    elements = F.from_json(wrapped, ArrayType(schema), JSON_OPTIONS)
+    return F.transform(F.array(elements), _sole_object)[0]
+
+
+def _sole_object(elements: Column) -> Column:
+    return F.when((F.size(elements) == 2) & F.get(elements, 1).isNull(), elements[0])

@@ -85,7 +85,7 @@ def count_observations(purchases: DataFrame) -> DataFrame:
 def score_purchases(
     purchases: DataFrame, counts: DataFrame, review_score: float = REVIEW_SCORE
 ) -> DataFrame:
-    """Score ``purchases`` that ``counts`` include. A facet with a missing field surprises nobody."""
+    """Score ``purchases`` that ``counts`` include. A facet with a missing field scores 0."""
     surprises = materialize(_surprises(counts).where("surprise > 0"), "surprises")
     scored = with_event_time(purchases)
     for facet, (context, value) in _FACETS.items():

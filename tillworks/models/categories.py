@@ -36,7 +36,8 @@ def classify_products(clean: DataFrame) -> Classification:
     training = products.where("known_category IS NOT NULL AND NOT held_out").selectExpr(
         "product", "known_category AS category"
     )
-    largest = training.groupBy("category").count().orderBy(*largest_first("count", "category")).first()
+    sizes = training.groupBy("category").count()
+    largest = sizes.orderBy(*largest_first("count", "category")).first()
     fallback = F.lit(largest.category if largest else None)
 
     predicted = products.join(_winners(products, _word_votes(training)), "product", "left").select(

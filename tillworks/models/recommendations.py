@@ -19,6 +19,7 @@ from tillworks.operators.recency import with_age
 from tillworks.session import concurrently
 from tillworks.sources.scratch import materialize
 
+# A weaker link than this is taken for chance.
 MIN_SHARED_BASKETS = 2
 MIN_CONFIDENCE = 0.02
 # Imagined extra baskets, which lower the confidence that a rarely bought product can give.
@@ -27,8 +28,22 @@ _PRIOR_BASKETS = 5
 _POINTS = 1_000_000
 
 
+class Recommender(NamedTuple):
+    """What was learned. Products go by their ``rank`` in number of buyers.
+
+    Attributes:
+        catalog: product and rank.
+        owned: customer_id and the rank of each product they bought.
+        rules: the points that owning a rank gives to a suggested_rank.
+    """
+
+    catalog: DataFrame
+    owned: DataFrame
+    rules: DataFrame
+
+
 class Recommendations(NamedTuple):
-    """The lists, and how they did for the customers who bought something new in the held-out days."""
+    """The lists, and how they did for the customers who went on to buy something new."""
 
     lists: DataFrame
     testable_customers: int
@@ -36,53 +51,76 @@ class Recommendations(NamedTuple):
     popularity_hits: int
 
 
-def recommend_products(lines: DataFrame, k: int = 10, held_out_days: int = 90) -> Recommendations:
-    """Learn from valid order lines before the last ``held_out_days``, and judge on those days."""
-    lines = with_age(lines.select("transaction_id", "customer_id", "product", "transaction_date"))
-    training = lines.where(f"age >= {held_out_days} AND product IS NOT NULL")
+def learn(lines: DataFrame) -> Recommender:
+    """A recommender from valid order lines."""
+    lines = lines.where("product IS NOT NULL")
     (catalog, owned), rules = concurrently(
-        lines.sparkSession, lambda: _ownership(training), lambda: _rules(training)
+        lines.sparkSession, lambda: _ownership(lines), lambda: _rules(lines)
+    )
+    ranked = rules.join(catalog, "product").join(
+        catalog.toDF("suggestion", "suggested_rank"), "suggestion"
     )
-    for column, rank in (("product", "rank"), ("suggestion", "suggested_rank")):
-        rules = rules.join(catalog.selectExpr(f"product AS {column}", f"rank AS {rank}"), column)
-    rules = materialize(rules.select("rank", "suggested_rank", "points"), "rules")
-    suggested = owned.join(rules, "rank").selectExpr("customer_id", "suggested_rank AS rank", "points")
+    return Recommender(catalog, owned, materialize(ranked.drop("product", "suggestion"), "rules"))
 
-    bought_later = (
-        lines.where(f"age < {held_out_days} AND product IS NOT NULL")
-        .select("customer_id", "product")
-        .distinct()
-        .join(catalog, "product", "left")
-        .join(owned, ["customer_id", "rank"], "anti")
-        .join(owned.select("customer_id").distinct(), "customer_id", "semi")
+
+def recommend(model: Recommender, k: int = 10) -> DataFrame:
+    """Each customer's ``k`` best products among those they don't own.
+
+    For someone who owns n products, the k most popular others are among the first n + k ranks.
+    No product beyond those can make the list unless a rule suggests it.
+    """
+    sizes = model.owned.groupBy("customer_id").count()
+    popular = explode_range(sizes, F.lit(1), F.col("count") + k, "rank")
+    suggested = model.owned.join(model.rules, "rank")
+    scored = (
+        union_batches(
+            model.owned.withColumn("owned", F.lit(True)),
+            popular.selectExpr("customer_id", "rank", "0L AS points"),
+            suggested.selectExpr("customer_id", "suggested_rank AS rank", "points"),
+        )
+        .groupBy("customer_id", "rank")
+        .agg(F.sum("points").alias("points"), F.count("owned").alias("owned"))
+        .where("owned = 0")
     )
+    best = top_per_group(scored, ["customer_id"], [F.desc("points"), "rank"], k)
+    popularity = f"1 - rank / {model.catalog.count() + 1}"
+    return best.join(model.catalog, "rank").selectExpr(
+        "customer_id", "position", "product", f"(points + {popularity}) / {_POINTS} AS score"
+    )
+
+
+def backtest_recommendations(lines: DataFrame, k: int = 10, days: int = 90) -> Recommendations:
+    """Learn from the order lines before the last ``days``, and judge the lists on those days."""
+    spark = lines.sparkSession
+    lines = with_age(lines.select("transaction_id", "customer_id", "product", "transaction_date"))
+    model = learn(lines.where(f"age >= {days}"))
     lists, bought_later = concurrently(
-        lines.sparkSession,
-        lambda: materialize(_best_unowned(catalog, owned, k, suggested), "lists"),
-        lambda: materialize(bought_later, "held-out"),
+        spark,
+        lambda: materialize(recommend(model, k), "lists"),
+        lambda: materialize(_new_to_customer(model, lines.where(f"age < {days}")), "held-out"),
     )
     testable = bought_later.select("customer_id").distinct()
-    popular = _best_unowned(catalog, owned.join(testable, "customer_id", "semi"), k)
+    popularity_only = Recommender(
+        model.catalog, model.owned.join(testable, "customer_id", "semi"), model.rules.limit(0)
+    )
     counts = concurrently(
-        lines.sparkSession,
+        spark,
         testable.count,
         lambda: _customers_hit(lists, bought_later),
-        lambda: _customers_hit(popular, bought_later),
+        lambda: _customers_hit(recommend(popularity_only, k), bought_later),
     )
     return Recommendations(lists, *counts)
 
 
-def _ownership(training: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each product's ``rank`` by number of buyers, and the ranks that each customer owns."""
-    bought = materialize(training.select("customer_id", "product").distinct(), "bought")
+def _ownership(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    bought = materialize(lines.select("customer_id", "product").distinct(), "bought")
     ranked = with_position(bought.groupBy("product").count(), largest_first("count", "product"))
     catalog = materialize(ranked.selectExpr("product", "position AS rank"), "catalog")
     return catalog, bought.join(catalog, "product").drop("product")
 
 
-def _rules(training: DataFrame) -> DataFrame:
-    """The ``points`` that owning a ``product`` gives to a ``suggestion``."""
-    baskets = index_groups(training, "transaction_id", "product")
+def _rules(lines: DataFrame) -> DataFrame:
+    baskets = index_groups(lines, "transaction_id", "product")
     points = f"shared * {_POINTS} div (item_groups + {_PRIOR_BASKETS}) AS points"
     rules = (
         both_ways(overlapping_pairs(baskets, MIN_SHARED_BASKETS))
@@ -92,23 +130,15 @@ def _rules(training: DataFrame) -> DataFrame:
     return baskets.named(rules, item="product", other="suggestion")
 
 
-def _best_unowned(catalog: DataFrame, owned: DataFrame, k: int, *suggested: DataFrame) -> DataFrame:
-    """Each customer's ``k`` best products.
-
-    For someone who owns n products, the k most popular others are among the first n + k ranks.
-    No product beyond those can make the list unless it was ``suggested``.
-    """
-    sizes = owned.groupBy("customer_id").count()
-    popular = explode_range(sizes, F.lit(1), F.col("count") + k, "rank").drop("count")
-    scored = (
-        union_batches(owned.withColumn("owned", F.lit(True)), popular.withColumn("points", F.lit(0)), *suggested)
-        .groupBy("customer_id", "rank")
-        .agg(F.sum("points").alias("points"), F.count("owned").alias("owned"))
-        .where("owned = 0")
-    )
-    best = top_per_group(scored, ["customer_id"], [F.desc("points"), "rank"], k)
-    return best.join(catalog, "rank").selectExpr(
-        "customer_id", "position", "product", f"(points + 1 / (1 + ln(1 + rank))) / {_POINTS} AS score"
+def _new_to_customer(model: Recommender, lines: DataFrame) -> DataFrame:
+    """The products in ``lines`` that a customer known to the model did not own before."""
+    return (
+        lines.where("product IS NOT NULL")
+        .select("customer_id", "product")
+        .distinct()
+        .join(model.catalog, "product", "left")
+        .join(model.owned, ["customer_id", "rank"], "anti")
+        .join(model.owned.select("customer_id").distinct(), "customer_id", "semi")
     )
 
 

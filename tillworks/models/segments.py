@@ -40,11 +40,11 @@ def customer_segments(clean: DataFrame, k: int = 5, seed: int = 0) -> DataFrame:
 def _standardized(customers: DataFrame) -> DataFrame:
     """Add one axis per measure. An infinite spend counts as the largest finite one."""
     logs = [f"ln(1 + least(double({measure}), {sys.float_info.max}D))" for measure in _MEASURES]
-    moments = customers.selectExpr(*(f"array(avg({log}), stddev_pop({log}))" for log in logs)).first()
+    moments = customers.selectExpr(*(f"array(avg({log}), stddev_pop({log}))" for log in logs))
     return customers.withColumns(
         {
             axis: (F.expr(log) - mean) / deviation if deviation else F.lit(0.0)
-            for axis, log, (mean, deviation) in zip(_AXES, logs, moments)
+            for axis, log, (mean, deviation) in zip(_AXES, logs, moments.first())
         }
     )
 
@@ -63,4 +63,5 @@ def _weighted_cells(points: DataFrame, per_deviation: int | None) -> DataFrame:
 
 
 def _fit(cells: DataFrame, k: int, seed: int) -> KMeansModel:
-    return KMeans(k=k, seed=seed, weightCol="customers", initSteps=4, maxIter=100, tol=0.005).fit(cells)
+    k_means = KMeans(k=k, seed=seed, weightCol="customers", initSteps=4, maxIter=100, tol=0.005)
+    return k_means.fit(cells)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.times import parse_date
+from tillworks.operators.frames import keep_parsed
 
 REQUIRED_COLUMNS = ("transaction_id", "customer_id", "price", "quantity")
 POSITIVE_COLUMNS = ("price", "quantity")
@@ -39,7 +40,7 @@ def filter_positive(rows: DataFrame, columns: Sequence[str] = POSITIVE_COLUMNS)
 
 def drop_invalid_dates(rows: DataFrame, column: str = "transaction_date") -> DataFrame:
     """The rows whose ``column`` holds a real date, with that column as a date."""
-    return rows.withColumn(column, parse_date(column)).where(F.col(column).isNotNull())
+    return keep_parsed(rows, column, parse_date(column))
 
 
 def derive_total_amount(

@@ -9,19 +9,19 @@ from tillworks.sources.scratch import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the numbered nodes of ``edges`` (item, other): one (item, component) for each.
 
-    Each step contracts every node into its neighbour with the lowest hash. That removes a
+    Each step merges every node into its neighbour with the lowest hash. That removes a
     constant share of the nodes even from a long chain, so the number of steps is logarithmic
     (Boegeholz et al., "In-database connected component analysis", 2020).
     """
     edges = materialize(edges.select("item", "other"), "edges")
-    contractions = []
+    merges = []
     while not edges.isEmpty():
-        parents = materialize(_lowest_neighbours(edges, seed=len(contractions)), "parents")
-        contractions.append(parents)
-        edges = materialize(_contract(edges, parents), "edges")
+        parents = materialize(_lowest_neighbours(edges, seed=len(merges)), "parents")
+        merges.append(parents)
+        edges = materialize(_between_parents(edges, parents), "edges")
 
     labels = edges.selectExpr("item", "other AS component")
-    for parents in reversed(contractions):
+    for parents in reversed(merges):
         labels = parents.join(labels.withColumnRenamed("item", "parent"), "parent", "left")
         labels = labels.selectExpr("item", "coalesce(component, parent) AS component")
     return labels
@@ -37,7 +37,7 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame, parents: DataFrame) -> DataFrame:
+def _between_parents(edges: DataFrame, parents: DataFrame) -> DataFrame:
     return (
         edges.join(parents.toDF("item", "one"), "item")
         .join(parents.toDF("other", "two"), "other")

@@ -4,7 +4,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import ColumnOrName
@@ -25,6 +25,15 @@ def union_batches(*batches: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), batches)
 
 
+def keep_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
+    """The rows for which ``parsed`` is not null, with its value in column ``name``.
+
+    Spark copies a plain column's expression into every filter on it and so parses each row two
+    or three times. A generated column is computed once.
+    """
+    return rows.withColumn(name, F.explode(F.array(parsed))).where(F.isnotnull(name))
+
+
 def spread(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """Shuffle over the session's full number of partitions, by ``keys`` if any are given.
 

@@ -29,7 +29,8 @@ def frequent_sets(index: Incidence, min_groups: int) -> DataFrame:
         in_play = candidates.selectExpr("explode(items) AS item").distinct()
         members = materialize(index.members().join(in_play, "item", "semi"), "members")
         singles = members.selectExpr("group", "array(item) AS items")
-        holders = _holders(candidates.selectExpr(f"{_PREFIX} AS items").distinct(), singles, members)
+        prefixes = candidates.selectExpr(f"{_PREFIX} AS items").distinct()
+        holders = _holders(prefixes, singles, members)
         while True:
             holders = materialize(_holders(candidates, holders, members), "holders")
             counted = holders.groupBy("items").agg(F.count("*").alias("shared"))

@@ -52,8 +52,9 @@ def overlapping_pairs(
 
 def both_ways(pairs: DataFrame) -> DataFrame:
     """Each of :func:`overlapping_pairs` as it is and with its two items swapped."""
-    swapped = "other AS item, other_groups AS item_groups, item AS other, item_groups AS other_groups"
-    return pairs.selectExpr(f"inline(array(struct({', '.join(_PAIR)}), struct({swapped})))", "shared")
+    as_is = ", ".join(_PAIR)
+    swapped = ", ".join(f"{old} AS {new}" for old, new in zip(_PAIR[2:] + _PAIR[:2], _PAIR))
+    return pairs.selectExpr(f"inline(array(struct({as_is}), struct({swapped})))", "shared")
 
 
 def _meet_in_small_groups(small: DataFrame) -> DataFrame:

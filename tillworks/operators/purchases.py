@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.columns import ColumnOrName
 from tillworks.functions.money import known_price, sum_of_prices, whole_currency
 from tillworks.functions.times import bucket_start, clock_seconds, clock_time, parse_event_time
+from tillworks.operators.frames import keep_parsed
 from tillworks.operators.ordering import largest_first
 from tillworks.operators.ranges import fill_gaps
 
@@ -25,7 +26,8 @@ def with_event_time(purchases: DataFrame, strict: bool = False) -> DataFrame:
 
 def timed(purchases: DataFrame, *required: str) -> DataFrame:
     """The purchases that have an ``event_time`` and a value in all ``required`` columns."""
-    return with_event_time(purchases).na.drop(subset=["event_time", *required])
+    complete = purchases.na.drop(subset=["timestamp", *required])
+    return keep_parsed(complete, "event_time", parse_event_time("timestamp"))
 
 
 def tallies() -> list[Column]:
@@ -59,7 +61,8 @@ def headline_figures(purchases: DataFrame) -> DataFrame:
 
 def kpi_tiles(purchases: DataFrame) -> DataFrame:
     """The headline figures, with revenue and average also as whole-currency labels."""
-    labels = {f"{name}_label": whole_currency(name) for name in ("total_revenue", "avg_transaction")}
+    amounts = ("total_revenue", "avg_transaction")
+    labels = {f"{name}_label": whole_currency(name) for name in amounts}
     return headline_figures(purchases).withColumns(labels)
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.operators.joins import lookup
+from tillworks.sources.scratch import materialize
 
 _BUCKET_BITS = 14
 
@@ -16,24 +17,26 @@ def stratified_sample(
     Each drawn row gets a ``weight``: the rows of its stratum over those drawn. The rows with the
     lowest hash of their content are drawn, so neither row order nor partitioning matters. They
     are found through a histogram of the hash's leading bits, and only the buckets that reach into
-    the sample are shuffled and sorted, each on its own.
+    the sample are sorted, each on its own.
     """
-    drawn = rows.withColumn("_draw", F.xxhash64(F.lit(seed), *rows.columns)).withColumn(
-        "_bucket", F.shiftright("_draw", 64 - _BUCKET_BITS)
-    )
+    draw = F.xxhash64(F.lit(seed), *rows.columns)
+    bucket = F.shiftright(draw, 64 - _BUCKET_BITS).alias("_bucket")
     whole = Window.partitionBy(stratum)
     quota = f"least(_rows, greatest({at_least}, (_rows + {one_in - 1}) div {one_in}))"
-    buckets = (
-        drawn.groupBy(stratum, "_bucket")
+    needed = (
+        rows.distinct()
+        .groupBy(stratum, bucket)
         .agg(F.count("*").alias("_size"))
         .withColumn("_before", F.sum("_size").over(whole.orderBy("_bucket")) - F.col("_size"))
         .withColumn("_rows", F.sum("_size").over(whole))
         .withColumn("_quota", F.expr(quota))
         .where("_before < _quota")
     )
-    in_bucket = Window.partitionBy(stratum, "_bucket").orderBy("_draw", *rows.columns)
+    keys = [stratum, "_bucket"]
+    in_bucket = Window.partitionBy(*keys).orderBy(draw, *rows.columns)
     return (
-        lookup(drawn, buckets, [stratum, "_bucket"], "inner")
+        lookup(rows.select("*", bucket), materialize(needed, "buckets"), keys, "inner")
+        .distinct()
         .withColumn("_place", F.row_number().over(in_bucket))
         .where("_before + _place <= _quota")
         .selectExpr(*rows.columns, "_rows / _quota AS weight")

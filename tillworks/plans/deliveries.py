@@ -71,9 +71,7 @@ class Warehouse:
         with scratch_scope(self.spark):
             if delivery_no is not None:
                 rows = self._not_yet_stored(materialize(rows, "delivery"))
-            by_date = rows.hint("rebalance", "transaction_date").sortWithinPartitions(
-                "transaction_date"
-            )
+            by_date = rows.sortWithinPartitions("transaction_date")
             self.clean.commit(by_date.withColumn("delivery_no", F.lit(delivery_no)), version)
 
     def upsert_customers(self, delivery_no: int | None) -> None:
@@ -125,10 +123,11 @@ class Warehouse:
         )
 
     def _not_yet_stored(self, delivery: DataFrame) -> DataFrame:
-        """The delivered rows that are new. Only stored rows of the delivery's dates are read.
+        """The delivered rows that equal no stored row.
 
-        The stored copies are looked for first: that join can broadcast a small delivery, where
-        a direct anti-join would always shuffle the stored side.
+        Files are sorted by date, so the scan skips the dates that the delivery lacks. Stored rows
+        are then matched by hash, a join that can broadcast the hashes of a small delivery where
+        an anti-join would always shuffle the stored side. Only the matches are compared in full.
         """
         stored = self.clean.read().select(*RAW_TRANSACTION.names)
         dates = delivery.selectExpr("string(transaction_date)").distinct().take(_MAX_LISTED_DATES)
@@ -137,8 +136,9 @@ class Warehouse:
         if len(dates) < _MAX_LISTED_DATES:
             listed = ", ".join(f"DATE '{date}'" for (date,) in dates)
             stored = stored.where(f"transaction_date IN ({listed})")
-        copies = lookup(stored, delivery, RAW_TRANSACTION.names, "semi")
-        return lookup(delivery, copies, RAW_TRANSACTION.names, "anti")
+        row_hash = F.xxhash64(*RAW_TRANSACTION.names).alias("row_hash")
+        matches = stored.select("*", row_hash).join(delivery.select(row_hash), "row_hash", "semi")
+        return lookup(delivery, matches, RAW_TRANSACTION.names, "anti")
 
 
 def _version_of(delivery_no: int | None) -> int:

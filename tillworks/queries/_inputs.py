@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.functions.times import clock_seconds
 from tillworks.operators.cleaning import clean_transactions, valid_transactions
-from tillworks.sources.archive import LINES_PER_PART, StagedFile, restore_csv_files, stage_arrived_files
+from tillworks.sources.archive import (
+    LINES_PER_PART,
+    StagedFile,
+    restore_csv_files,
+    stage_arrived_files,
+)
 from tillworks.sources.parquet import replace_parquet
 from tillworks.sources.scratch import scratch_path
 from tillworks.sources.tables import load_table
@@ -59,4 +64,5 @@ def stream_purchases(
     spark: SparkSession, data_dir: str, job: StreamJob, restart: bool = False
 ) -> str:
     """The output folder of ``job`` after it has seen all purchases in their order of landing."""
-    return replay_table(purchases(spark, data_dir), clock_seconds("landed_at"), job, restart=restart)
+    landed = purchases(spark, data_dir)
+    return replay_table(landed, clock_seconds("landed_at"), job, restart=restart)

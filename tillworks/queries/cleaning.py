@@ -90,3 +90,9 @@ def rejected_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def transaction_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order ids whose clean rows contradict each other."""
     return quality.id_conflicts(_inputs.clean(spark, data_dir))
+
+
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivery's share of invalid rows and its category mix, against the history's."""
+    deliveries = load_table(spark, data_dir, "transaction_deliveries")
+    return quality.delivery_drift(_inputs.raw(spark, data_dir), deliveries)

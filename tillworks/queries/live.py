@@ -68,7 +68,8 @@ def live_product_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def whole_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's revenue with its whole-currency label."""
-    return live_revenue_by_city(spark, data_dir).withColumn("label", money.whole_currency("revenue"))
+    label = money.whole_currency("revenue")
+    return live_revenue_by_city(spark, data_dir).withColumn("label", label)
 
 
 def parse_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,14 +108,21 @@ def landing_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return live.landing_lag(_inputs.purchases(spark, data_dir))
 
 
+def resent_purchase_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each day's live figures comes from purchases that were sent again."""
+    return live.resend_impact(_inputs.purchases(spark, data_dir))
+
+
 def channel_product_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's batch revenue beside its live revenue."""
-    return live.channel_comparison(_inputs.clean(spark, data_dir), _inputs.purchases(spark, data_dir))
+    clean = _inputs.clean(spark, data_dir)
+    return live.channel_comparison(clean, _inputs.purchases(spark, data_dir))
 
 
 def purchase_price_vs_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's daily live price beside its last known batch price."""
-    return live.price_against_batch(_inputs.clean(spark, data_dir), _inputs.purchases(spark, data_dir))
+    clean = _inputs.clean(spark, data_dir)
+    return live.price_against_batch(clean, _inputs.purchases(spark, data_dir))
 
 
 def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +142,8 @@ def compact_landed_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each day's folder holds once hourly landed files are compacted by event day."""
     landed, compact = scratch_path(spark, "landed"), scratch_path(spark, "compact")
     hour = times.floor_to(times.clock_seconds("landed_at"), times.HOUR)
-    replace_partitioned(_inputs.purchases(spark, data_dir).withColumn("hour", hour), landed, ["hour"])
+    hourly = _inputs.purchases(spark, data_dir).withColumn("hour", hour)
+    replace_partitioned(hourly, landed, ["hour"])
     compaction.compact_landed(spark, landed, compact)
     return compaction.describe_compacted(spark, compact)
 

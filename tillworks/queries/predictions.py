@@ -29,7 +29,7 @@ def category_revenue_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten new products for every customer."""
-    result = recommendations.recommend_products(_inputs.valid(spark, data_dir))
+    result = recommendations.backtest_recommendations(_inputs.valid(spark, data_dir))
     customers = max(result.testable_customers, 1)
     log.info(
         "Hit rate %.3f, against %.3f for the most popular products",

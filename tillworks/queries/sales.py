@@ -46,7 +46,7 @@ def preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_transaction_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A weighted hundredth of each category's rows, but a hundred at least."""
-    return stratified_sample(_inputs.clean(spark, data_dir).drop("total_amount"), "category")
+    return stratified_sample(_inputs.valid(spark, data_dir), "category")
 
 
 def daily_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +59,11 @@ def monthly_category_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.monthly_category_growth(_inputs.clean(spark, data_dir))
 
 
+def monthly_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in revenue, split into volume, price, new and lost products."""
+    return revenue.revenue_bridge(_inputs.clean(spark, data_dir))
+
+
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, units and buyers from the grand total down to month, category and product."""
     return revenue.revenue_rollup(_inputs.clean(spark, data_dir))
@@ -96,6 +101,11 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.price_outliers(_inputs.valid(spark, data_dir), medians).distinct()
 
 
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spells in which each product kept one price."""
+    return catalog.price_history(_inputs.clean(spark, data_dir))
+
+
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly quantity responds to price in each category."""
     return catalog.price_elasticity(_inputs.clean(spark, data_dir))

@@ -98,7 +98,9 @@ headline AS (
            avg(known_price) AS avg_transaction, count(DISTINCT city) AS unique_cities
     FROM landed
 ),
-city_revenue AS (SELECT city, sum(amount) AS revenue FROM landed WHERE city IS NOT NULL GROUP BY ALL),
+city_revenue AS (
+    SELECT city, sum(amount) AS revenue FROM landed WHERE city IS NOT NULL GROUP BY ALL
+),
 product_revenue AS (
     SELECT product, sum(amount) AS revenue FROM landed WHERE product IS NOT NULL GROUP BY ALL
 ),

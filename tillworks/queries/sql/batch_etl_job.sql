@@ -1,5 +1,6 @@
 WITH counts AS (
-    SELECT (SELECT count(*) FROM csv_rows) AS raw_rows, (SELECT count(*) FROM csv_clean) AS clean_rows
+    SELECT (SELECT count(*) FROM csv_rows) AS raw_rows,
+           (SELECT count(*) FROM csv_clean) AS clean_rows
 )
 SELECT 'category_revenue' AS output, category AS name, sum(total_amount) AS value
 FROM csv_clean GROUP BY ALL

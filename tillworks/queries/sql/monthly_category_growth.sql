@@ -1,5 +1,6 @@
 WITH monthly AS (
-    SELECT category, date_trunc('month', transaction_date)::DATE AS month, sum(total_amount) AS revenue
+    SELECT category, date_trunc('month', transaction_date)::DATE AS month,
+           sum(total_amount) AS revenue
     FROM clean
     GROUP BY ALL
 )

@@ -8,7 +8,8 @@ WITH RECURSIVE links AS (
 reached(product, origin) AS (
     SELECT product, product FROM basket_counts
     UNION
-    SELECT other_product, origin FROM reached JOIN links USING (product) WHERE origin < other_product
+    SELECT other_product, origin
+    FROM reached JOIN links USING (product) WHERE origin < other_product
 )
 SELECT product, min(origin) AS family, count(*) OVER (PARTITION BY min(origin)) AS family_size
 FROM reached

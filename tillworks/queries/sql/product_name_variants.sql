@@ -1,5 +1,6 @@
 WITH spellings AS (
-    SELECT product, nfc_normalize(lower(regexp_replace(trim(product, ' '), ' +', ' ', 'g'))) AS match_key,
+    SELECT product, nfc_normalize(lower(regexp_replace(trim(product, ' '), ' +', ' ', 'g')))
+        AS match_key,
            count(*) AS row_count, sum(quantity) AS units
     FROM clean
     WHERE product IS NOT NULL

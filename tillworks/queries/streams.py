@@ -14,7 +14,16 @@ from tillworks.sources.archive import archived_name
 from tillworks.sources.landed import read_landed
 from tillworks.sources.scratch import materialize
 from tillworks.sources.tables import load_table
-from tillworks.streaming import alerts, dashboard, dedupe, ingest, products, quarantine, revenue, users
+from tillworks.streaming import (
+    alerts,
+    dashboard,
+    dedupe,
+    ingest,
+    products,
+    quarantine,
+    revenue,
+    users,
+)
 from tillworks.streaming.files import watch_lines
 from tillworks.streaming.replay import files_per_batch, in_waves, replay_table
 from tillworks.streaming.sinks import DRAIN, Trigger, append_to_parquet
@@ -105,8 +114,10 @@ def stream_to_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     for wave in in_waves(files, 2):
         replay.deliver(wave)
         dashboard.run_live_flow(spark, *replay.folders, DRAIN)
-    panels = dashboard.current_panels(spark, replay.output).where("panel NOT IN ('trend', 'latest')")
-    return panels.selectExpr("panel", "position", "coalesce(city, product) AS name", "value")
+    panels = dashboard.current_panels(spark, replay.output)
+    return panels.where("panel NOT IN ('trend', 'latest')").selectExpr(
+        "panel", "position", "coalesce(city, product) AS name", "value"
+    )
 
 
 def live_metrics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

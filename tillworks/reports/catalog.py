@@ -105,6 +105,31 @@ def price_outliers(lines: DataFrame, medians: DataFrame, factor: float = 4) -> D
     )
 
 
+def price_history(clean: DataFrame) -> DataFrame:
+    """The spells in which each product kept one price, and the change from the spell before.
+
+    A day's price is the commonest one, which ignores the odd mistyped line. A spell lasts until
+    the day before the next begins; the current one has no end.
+    """
+    by_day = Window.partitionBy("product").orderBy("valid_from")
+    return (
+        clean.where("product IS NOT NULL")
+        .groupBy("product", F.col("transaction_date").alias("valid_from"), "price")
+        .agg(F.count("*").alias("row_count"))
+        .groupBy("product", "valid_from")
+        .agg(F.min_by("price", _commonest_first("price")).alias("price"))
+        .withColumn("previous", F.lag("price").over(by_day))
+        .where("price IS DISTINCT FROM previous")
+        .select(
+            "product",
+            "valid_from",
+            F.date_sub(F.lead("valid_from").over(by_day), 1).alias("valid_to"),
+            "price",
+            F.expr("price / previous - 1 AS change"),
+        )
+    )
+
+
 def price_elasticity(clean: DataFrame, min_rows: int = 100) -> DataFrame:
     """Per category, the slope of log quantity on log price, each taken around its product's mean.
 

@@ -47,7 +47,7 @@ def rfm_scores(clean: DataFrame) -> DataFrame:
 
 
 def order_history(clean: DataFrame) -> DataFrame:
-    """Every order with its number, the days since the customer's last one and their spend so far."""
+    """Every order with its number, the days since the customer's last and their spend so far."""
     sequenced = running_totals(
         sales.orders(clean),
         order=["transaction_date", "transaction_id"],
@@ -73,11 +73,12 @@ def cohort_retention(clean: DataFrame) -> DataFrame:
         .agg(F.sum("total_amount").alias("revenue"))
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
     )
+    cohort = Window.partitionBy("cohort_month")
     months_since = "(year(month) - year(cohort_month)) * 12 + month(month) - month(cohort_month)"
     return (
         active_months.groupBy("cohort_month", F.expr(months_since).alias("months_since"))
         .agg(F.count("*").alias("active_customers"), F.sum("revenue").alias("revenue"))
-        .withColumn("cohort_size", F.max("active_customers").over(Window.partitionBy("cohort_month")))
+        .withColumn("cohort_size", F.max("active_customers").over(cohort))
         .selectExpr(
             "cohort_month",
             "months_since",

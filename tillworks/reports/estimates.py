@@ -39,7 +39,8 @@ def rolling_active_customers(lines: DataFrame, windows: Sequence[int] = (7, 30))
         .agg(_buyer_sketch())
         .withColumn("window_days", F.explode(F.lit(list(windows))))
         .selectExpr("*", "explode(sequence(0, window_days - 1)) AS days_later")
-        .groupBy(F.expr("date_add(transaction_date, days_later) AS transaction_date"), "window_days")
+        .withColumn("transaction_date", F.date_add("transaction_date", "days_later"))
+        .groupBy("transaction_date", "window_days")
         .agg(_estimate().alias("active_customers"), F.expr("min(days_later) = 0 AS traded"))
         .where("traded")
         .drop("traded")

@@ -14,7 +14,14 @@ from tillworks.functions.times import (
     floor_to,
 )
 from tillworks.operators.frames import union_batches
-from tillworks.operators.purchases import TREND_SECONDS, gap_free, tally, timed, with_event_time
+from tillworks.operators.purchases import (
+    TREND_SECONDS,
+    gap_free,
+    tallies,
+    tally,
+    timed,
+    with_event_time,
+)
 from tillworks.operators.quantiles import discrete_percentile, ranked_values
 from tillworks.sources.scratch import materialize
 
@@ -70,6 +77,29 @@ def outages(purchases: DataFrame, seconds: int = TREND_SECONDS, min_buckets: int
     )
 
 
+def resend_impact(landed: DataFrame) -> DataFrame:
+    """Per event day, how much of the dashboard's figures comes from purchases sent again.
+
+    ``longest_resend`` is the most seconds between the first and last landing of one purchase:
+    how long a deduplicating job would have had to remember it.
+    """
+    distinct = (
+        timed(landed)
+        .groupBy("user_id", "product", "price", "city", "event_time")
+        .agg(
+            *tallies(),
+            (clock_seconds(F.max("landed_at")) - clock_seconds(F.min("landed_at"))).alias("wait"),
+        )
+    )
+    return distinct.groupBy(F.expr("date(event_time) AS event_date")).agg(
+        F.sum("purchases").alias("purchases"),
+        F.expr("sum(purchases - 1) AS resent_purchases"),
+        F.sum("revenue").alias("revenue"),
+        F.expr("sum(IF(purchases > 1, revenue * (1 - 1 / purchases), 0)) AS resent_revenue"),
+        F.max("wait").alias("longest_resend"),
+    )
+
+
 def city_trend(purchases: DataFrame, seconds: int = 10 * MINUTE) -> DataFrame:
     """Each city's purchases and revenue in every bucket from its first purchase to its last."""
     bucket = bucket_start("event_time", seconds).alias("bucket_start")

@@ -1,14 +1,16 @@
 """What is wrong with the transaction data, before and after cleaning."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
 
 from tillworks.functions.lines import csv_field_count, is_int32, is_number
 from tillworks.functions.text import has_content
 from tillworks.operators.cleaning import blank_invalid, count_copies, rejection_reason
+from tillworks.operators.joins import lookup
 from tillworks.operators.ranges import explode_range
 from tillworks.schemas import RAW_TRANSACTION
+from tillworks.sources.scratch import materialize
 
 # What is left after each stage of the cleaning, as an aggregate over the distinct raw rows.
 _FUNNEL_STAGES = {
@@ -142,3 +144,27 @@ def id_conflicts(clean: DataFrame) -> DataFrame:
         )
         .where("customers > 1 OR dates > 1 OR repeated_products > 0")
     )
+
+
+def delivery_drift(raw: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """How each delivery differs from the ``raw`` history, to stop a bad export before its load.
+
+    ``category_shift`` is the share of its rows that would have to change category for its mix to
+    equal the history's: 0 for the same mix, 1 if they have no category in common.
+    """
+    counts = [F.count("*").alias("row_count"), F.count(rejection_reason()).alias("invalid_rows")]
+    history = materialize(raw.groupBy("category").agg(*counts), "history")
+    rows, invalid = history.agg(F.sum("row_count"), F.sum("invalid_rows")).first()
+    usual = history.select("category", (F.col("row_count") / (rows or 1)).alias("usual_share"))
+    share = F.col("row_count") / F.sum("row_count").over(Window.partitionBy("delivery_no"))
+    delivered = deliveries.groupBy("delivery_no", "category").agg(*counts)
+    return (
+        lookup(delivered.withColumn("share", share), usual, ["category"])
+        .groupBy("delivery_no")
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.expr("sum(invalid_rows) / sum(row_count) AS invalid_share"),
+            F.lit(invalid / rows if rows else None).cast("double").alias("usual_invalid_share"),
+            F.expr("sum(greatest(share - coalesce(usual_share, 0), 0)) AS category_shift"),
+        )
+    )

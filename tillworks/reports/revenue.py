@@ -48,8 +48,41 @@ def monthly_category_growth(clean: DataFrame) -> DataFrame:
     )
 
 
+def revenue_bridge(clean: DataFrame) -> DataFrame:
+    """Why each trading month's revenue differs from that of the calendar month before.
+
+    For a product sold in both, the change splits into ``volume_effect``, at the old mean price,
+    and ``price_effect``. The others count as ``new_products`` or, negatively, ``lost_products``.
+    The four add up to revenue minus previous_revenue.
+    """
+    sold = clean.groupBy(month_start("transaction_date"), "product").agg(*sales.sales_totals())
+    side_by_side = (
+        sold.withColumn("lag", F.expr("explode(array(0, 1))"))
+        .groupBy(F.add_months("month", "lag").alias("month"), "product")
+        .agg(
+            F.expr("sum(IF(lag = 0, total_revenue, 0)) AS revenue"),
+            F.expr("sum(IF(lag = 1, total_revenue, 0)) AS previous"),
+            F.expr("sum(total_quantity) FILTER (WHERE lag = 0) AS units"),
+            F.expr("sum(total_quantity) FILTER (WHERE lag = 1) AS previous_units"),
+        )
+        .withColumn("at_old_price", F.expr("units * previous / previous_units"))
+    )
+    return (
+        side_by_side.groupBy("month")
+        .agg(
+            F.sum("previous").alias("previous_revenue"),
+            F.expr("coalesce(sum(at_old_price - previous), 0) AS volume_effect"),
+            F.expr("coalesce(sum(revenue - at_old_price), 0) AS price_effect"),
+            F.expr("sum(IF(previous_units IS NULL, revenue, 0)) AS new_products"),
+            F.expr("sum(IF(units IS NULL, -previous, 0)) AS lost_products"),
+            F.sum("revenue").alias("revenue"),
+        )
+        .where("revenue > 0")
+    )
+
+
 def revenue_rollup(clean: DataFrame) -> DataFrame:
-    """Revenue, units and exact buyers at ``level`` 0 (all), 1 (month), 2 (category), 3 (product)."""
+    """Revenue, units and buyers at ``level`` 0 (all), 1 (month), 2 (category) and 3 (product)."""
     keys = ("month", "category", "product")
     return (
         clean.select("*", month_start("transaction_date"))

@@ -45,7 +45,8 @@ def watch_parquet(
 
 def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Each unparsed ``line`` of new files, with its ``source_file``."""
-    return _watch(spark, files_per_batch).text(folder).select(source_file(), F.expr("value AS line"))
+    lines = _watch(spark, files_per_batch).text(folder)
+    return lines.select(source_file(), F.col("value").alias("line"))
 
 
 def source_file() -> Column:

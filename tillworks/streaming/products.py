@@ -17,7 +17,9 @@ COUNTERS = 2000
 
 def leaderboard_table(spark: SparkSession, output: str) -> UpsertTable:
     """The products with most revenue in each hour."""
-    schema = "hour_start timestamp_ntz, position int, product string, purchases long, revenue double"
+    schema = (
+        "hour_start timestamp_ntz, position int, product string, purchases long, revenue double"
+    )
     keys = ["hour_start", "position"]
     return UpsertTable(spark, f"{output}/leaderboard", schema, keys, cluster_by="hour_start")
 
@@ -76,10 +78,12 @@ def merge_counters(summary: DataFrame, purchases: DataFrame, counters: int) -> D
         .orderBy(*order)
         .limit(looked_at)
     )
-    all_rows = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    crowded_out = F.when(F.isnotnull("product"), F.nth_value("purchases", looked_at).over(all_rows))
-    reduced = largest.withColumn("purchases", F.col("purchases") - F.coalesce(crowded_out, F.lit(0)))
-    return reduced.where("purchases > 0")
+    whole = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        largest.withColumn("cut", F.nth_value("purchases", looked_at).over(whole))
+        .selectExpr("product", "purchases - IF(product IS NULL, 0, coalesce(cut, 0)) AS purchases")
+        .where("purchases > 0")
+    )
 
 
 def start_heavy_products(

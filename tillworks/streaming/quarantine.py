@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType
 
-from tillworks.functions.lines import JSON_OPTIONS, is_json_object
+from tillworks.functions.lines import parse_json_object
 from tillworks.functions.text import has_content
 from tillworks.functions.times import parse_event_time
 from tillworks.operators.frames import cached
@@ -18,17 +18,17 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     """Add to each non-blank ``line`` its typed fields and the first ``verdict`` that applies."""
     parsed = (
         lines.where(has_content("line"))
-        .withColumn("purchase", F.from_json("line", PURCHASE, JSON_OPTIONS))
-        .select(*lines.columns, "purchase.*")
+        .withColumn("purchase", parse_json_object("line", PURCHASE))
+        .select("*", "purchase.*")
     )
     verdict = (
-        F.when(~is_json_object("line"), "malformed")
+        F.when(F.isnull("purchase"), "malformed")
         .when(F.isnull("user_id"), "bad_user")
         .when(F.expr("(price > 0 AND price < double('Infinity')) IS NOT TRUE"), "bad_price")
         .when(parse_event_time("timestamp").isNull(), "bad_time")
         .otherwise("ok")
     )
-    return parsed.withColumn("verdict", verdict)
+    return parsed.withColumn("verdict", verdict).drop("purchase")
 
 
 def accepted_table(spark: SparkSession, output: str) -> AppendTable:

@@ -76,15 +76,16 @@ def start_category_revenue(
     A micro-batch is totalled by product before the join, so a best seller joins once per day.
     """
     table = category_day_table(purchases.sparkSession, output)
-    event_date = parse_event_time("timestamp").cast("date").alias("event_date")
 
     def add(batch: DataFrame, batch_id: int) -> None:
         increments = (
-            tally(batch, event_date, "product")
+            tally(batch, "event_date", "product")
             .join(categories, "product", "left")
             .groupBy(*table.keys)
             .agg(F.sum("purchases").alias("purchases"), F.sum("revenue").alias("revenue"))
         )
         table.commit(increments, batch_id)
 
-    return for_each_batch(purchases, add, checkpoint, trigger)
+    event_date = parse_event_time("timestamp").cast("date").alias("event_date")
+    dated = purchases.select(event_date, "product", "price")
+    return for_each_batch(dated, add, checkpoint, trigger)
