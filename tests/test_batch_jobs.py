@@ -76,16 +76,20 @@ def test_a_rerun_leaves_no_earlier_category_even_with_dynamic_overwrite(spark, t
 def test_deliveries_that_stop_midway_or_come_again_load_once(spark, awkward_dir, tmp_path):
     deliveries = load_table(spark, awkward_dir, "transaction_deliveries")
 
+    def delivery(number):
+        return deliveries.where(f"delivery_no = {number}").drop("delivery_no")
+
     def load(number):
-        rows = deliveries.where(f"delivery_no = {number}").drop("delivery_no")
-        Warehouse(spark, str(tmp_path)).load(rows, number)
+        Warehouse(spark, str(tmp_path)).load(delivery(number), number)
 
     warehouse = Warehouse(spark, str(tmp_path))
     warehouse.load(load_table(spark, awkward_dir, "raw_transactions"), None)
     load(-3)
-    (tmp_path / "daily_revenue/tier=0/version=-3/_SUCCESS").unlink()
-    for number in (-3, 0, 9, 0):
-        load(number)
+    (tmp_path / "restatements/tier=0/version=-3/_SUCCESS").unlink()
+    load(-3)
+    warehouse.merge_clean(delivery(0), 0)
+    load(9)
+    load(0)
     with pytest.raises(ValueError, match="after delivery 9"):
         load(5)
 

@@ -101,6 +101,12 @@ def test_a_repeated_commit_changes_nothing(spark, tmp_path):
     assert rows_of(table.read()) == [(1, 10)]
 
 
+def test_a_job_started_afresh_cannot_write_into_an_old_table(spark, tmp_path):
+    AppendTable(spark, str(tmp_path), COUNTS).commit(one_row(spark, 1, 10), 7)
+    with pytest.raises(ValueError, match="at version 7, past 0"):
+        AppendTable(spark, str(tmp_path), COUNTS).commit(one_row(spark, 1, 99), 0)
+
+
 def test_an_unfinished_commit_is_invisible_and_then_replaced(spark, tmp_path):
     table = SumTable(spark, str(tmp_path), COUNTS, ["key"])
     table.commit(one_row(spark, 1, 10), 0)
@@ -116,7 +122,7 @@ def test_merging_folders_keeps_sums_and_bounds_the_folders(spark, tmp_path):
     for version in range(11):
         table.commit(one_row(spark, version % 2, 2**version), version)
     assert sorted(rows_of(table.read())) == [(0, 0b10101010101), (1, 0b01010101010)]
-    assert sorted(rows_of(table.read(before=10))) == [(0, 0b00101010101), (1, 0b01010101010)]
+    assert rows_of(table.changes(10)) == [(0, 0b10000000000)]
     assert len(commit_folders(tmp_path)) <= 5
 
 

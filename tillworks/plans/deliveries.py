@@ -1,7 +1,7 @@
 """Loading later deliveries on top of the clean table, without rebuilding anything.
 
-Each table takes one commit per delivery, numbered by ``delivery_no``. Every step skips a commit
-that exists, so a load that stopped anywhere is finished by running it again.
+Each table takes one commit per delivery, numbered by ``delivery_no``. The other tables catch up
+with the clean table's commits, so whatever a stopped load left undone is done by the next load.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,9 @@ from tillworks.schemas import CLEAN_TRANSACTION, RAW_TRANSACTION, schema_of
 from tillworks.sources.scratch import materialize, scratch_scope
 from tillworks.sources.versioned import AppendTable, UpsertTable
 
+# Below any delivery number.
 _OPENING_VERSION = -(2**31) - 1
+# A delivery with more dates than this is compared with the whole table.
 _MAX_LISTED_DATES = 4000
 _DAY_KEYS = ("transaction_date", "category")
 
@@ -40,10 +42,12 @@ class Warehouse:
             "customer_id string, row_count long, total_amount double, last_delivery int",
             keys=["customer_id"],
         )
+        # Each figure carries its last change, from which the log is written.
         self.daily_revenue = UpsertTable(
             spark,
             f"{folder}/daily_revenue",
-            "transaction_date date, category string, revenue double",
+            "transaction_date date, category string, revenue double, "
+            "delivery_no int, added_rows long, revenue_before double",
             keys=_DAY_KEYS,
         )
         self.restatements = AppendTable(
@@ -57,33 +61,47 @@ class Warehouse:
     def load(self, raw: DataFrame, delivery_no: int | None) -> None:
         """Take one delivery of raw transactions into all the tables."""
         self.merge_clean(raw, delivery_no)
-        self.upsert_customers(delivery_no)
-        self.restate_revenue(delivery_no)
+        self.upsert_customers()
+        self.restate_revenue()
 
     def merge_clean(self, raw: DataFrame, delivery_no: int | None) -> None:
         """Add the delivery's distinct valid rows that equal no stored row."""
-        version, loaded = _version_of(delivery_no), self.clean.versions()
+        version = _OPENING_VERSION if delivery_no is None else delivery_no
+        loaded = self.clean.versions()
         if version in loaded:
             return
         if loaded and version < loaded[-1]:
             raise ValueError(f"Delivery {delivery_no} cannot be loaded after delivery {loaded[-1]}")
         rows = clean_transactions(raw)
         with scratch_scope(self.spark):
-            if delivery_no is not None:
+            if loaded:
                 rows = self._not_yet_stored(materialize(rows, "delivery"))
             by_date = rows.sortWithinPartitions("transaction_date")
             self.clean.commit(by_date.withColumn("delivery_no", F.lit(delivery_no)), version)
 
-    def upsert_customers(self, delivery_no: int | None) -> None:
-        """Write new totals for just those customers to whom a merged delivery added rows."""
-        version = _version_of(delivery_no)
-        added = self.clean.changes(version).selectExpr(
-            "customer_id", "1L AS row_count", "total_amount", "delivery_no AS last_delivery"
+    def upsert_customers(self) -> None:
+        """For each newly merged delivery, write the totals of just the customers it touched."""
+        self.customers.follow(self.clean, self._customer_totals)
+
+    def restate_revenue(self) -> None:
+        """For each newly merged delivery, update the days it touched and log what changed."""
+        self.daily_revenue.follow(self.clean, self._daily_totals)
+        self.restatements.follow(self.daily_revenue, _log_entries)
+
+    def customer_averages(self) -> DataFrame:
+        """Each customer's rows, their mean amount and the last delivery that added one."""
+        return self.customers.read().selectExpr(
+            "customer_id",
+            "row_count",
+            "total_amount / row_count AS avg_transaction_value",
+            "last_delivery",
         )
+
+    def _customer_totals(self, added: DataFrame) -> DataFrame:
         touched = added.select("customer_id").distinct()
         known = self.customers.read(narrow=lambda rows: rows.join(touched, "customer_id", "semi"))
-        totals = (
-            added.unionByName(known)
+        return (
+            known.union(added.selectExpr("customer_id", "1L", "total_amount", "delivery_no"))
             .groupBy("customer_id")
             .agg(
                 F.sum("row_count").alias("row_count"),
@@ -91,35 +109,14 @@ class Warehouse:
                 F.max("last_delivery").alias("last_delivery"),
             )
         )
-        self.customers.commit(totals, version)
-
-    def restate_revenue(self, delivery_no: int | None) -> None:
-        """Update the days that a merged delivery touched, and log each figure that changes."""
-        version = _version_of(delivery_no)
-        added = (
-            self.clean.changes(version)
-            .groupBy("delivery_no", *_DAY_KEYS)
-            .agg(F.count("*").alias("added_rows"), F.sum("total_amount").alias("revenue"))
-        )
-        if delivery_no is None:
-            self.daily_revenue.commit(added, version)
-            return
-        before = self.daily_revenue.read().withColumnRenamed("revenue", "revenue_before")
-        after = F.expr("coalesce(revenue_before, 0) + revenue")
-        # The log goes first and the table follows from it, so the two agree even after a stop.
-        self.restatements.commit(
-            lookup(added, before, _DAY_KEYS).withColumn("revenue_after", after), version
-        )
-        logged = self.restatements.changes(version)
-        self.daily_revenue.commit(logged.withColumnRenamed("revenue_after", "revenue"), version)
 
-    def customer_averages(self) -> DataFrame:
-        """Each customer's rows, their mean amount and the last delivery that added one."""
-        return self.customers.read().selectExpr(
-            "customer_id",
-            "row_count",
-            "total_amount / row_count AS avg_transaction_value",
-            "last_delivery",
+    def _daily_totals(self, added: DataFrame) -> DataFrame:
+        days = added.groupBy("delivery_no", *_DAY_KEYS).agg(
+            F.count("*").alias("added_rows"), F.sum("total_amount").alias("added_revenue")
+        )
+        before = self.daily_revenue.read().selectExpr(*_DAY_KEYS, "revenue AS revenue_before")
+        return lookup(days, before, _DAY_KEYS).selectExpr(
+            "*", "coalesce(revenue_before, 0) + added_revenue AS revenue"
         )
 
     def _not_yet_stored(self, delivery: DataFrame) -> DataFrame:
@@ -141,5 +138,6 @@ class Warehouse:
         return lookup(delivery, matches, RAW_TRANSACTION.names, "anti")
 
 
-def _version_of(delivery_no: int | None) -> int:
-    return _OPENING_VERSION if delivery_no is None else delivery_no
+def _log_entries(changed_days: DataFrame) -> DataFrame:
+    restated = changed_days.where("delivery_no IS NOT NULL")
+    return restated.withColumnRenamed("revenue", "revenue_after")

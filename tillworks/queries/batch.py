@@ -132,7 +132,7 @@ def incremental_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame
     warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
     for delivery_no, rows in _loads(spark, data_dir):
         warehouse.merge_clean(rows, delivery_no)
-        warehouse.upsert_customers(delivery_no)
+        warehouse.upsert_customers()
     return warehouse.customer_averages()
 
 
@@ -141,7 +141,7 @@ def incremental_revenue_restatement(spark: SparkSession, data_dir: str) -> DataF
     warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
     for delivery_no, rows in _loads(spark, data_dir):
         warehouse.merge_clean(rows, delivery_no)
-        warehouse.restate_revenue(delivery_no)
+        warehouse.restate_revenue()
     return warehouse.restatements.read()
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.sources.filesystem import FileSystem
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -30,9 +30,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _application_folder(spark: SparkSession) -> str:
-    application = spark.sparkContext.applicationId
+    shared = shared_folder(spark)
+    application = spark.sparkContext.applicationId, shared
     if application not in _application_folders:
-        folder = f"{shared_folder(spark)}/tillworks-{uuid.uuid4().hex}"
+        folder = f"{shared}/tillworks-{uuid.uuid4().hex}"
         files = FileSystem(spark, folder)
         files.make_folder(folder)
         files.remove_on_exit(folder)

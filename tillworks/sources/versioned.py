@@ -2,8 +2,7 @@
 
 A commit writes only its own rows, to ``tier=0/version=N``, and counts once Spark has put its
 ``_SUCCESS`` marker there. Readers therefore never see half a commit, a commit cut short is simply
-written again, and one that is repeated changes nothing. What the rows of several commits mean
-together is up to the subclass: appended, summed, upserted or replaced.
+written again, and one that is repeated changes nothing.
 
 So that an endless stream does not leave endless folders, every ``fold_every`` folders of one tier
 are merged into one of the next. A table has one writer at a time.
@@ -22,6 +21,8 @@ from tillworks.sources.filesystem import FileSystem
 
 Narrow = Callable[[DataFrame], DataFrame]
 
+FOLD_EVERY = 16
+
 _MARKER = re.compile(r"/tier=(\d+)/version=(-?\d+)/_SUCCESS$")
 
 
@@ -30,11 +31,14 @@ class _Folder(NamedTuple):
     version: int
 
 
-class AppendTable:
-    """A table whose rows are those of all its commits.
+class VersionedTable:
+    """The commits of one table. A subclass says what their rows mean together.
 
-    ``cluster_by`` names the time column that readers filter on. Merged folders are ordered by it,
-    so that Parquet statistics let such a filter skip old data.
+    Args:
+        keys: the columns that identify a row, for tables that merge rows.
+        cluster_by: the time column that readers filter on. Merged folders are sorted by it, so
+            that Parquet statistics let such a filter skip old data.
+        fold_every: how many folders make a full tier; None keeps every commit as it is.
     """
 
     def __init__(
@@ -42,52 +46,66 @@ class AppendTable:
         spark: SparkSession,
         path: str,
         schema: StructType | str,
+        keys: Sequence[str] = (),
         *,
         cluster_by: str | None = None,
-        fold_every: int | None = 16,
+        fold_every: int | None = FOLD_EVERY,
     ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._stored_schema = self.schema
+        self.keys = list(keys)
         self._cluster_by = cluster_by
         self._fold_every = fold_every
         self._files = FileSystem(spark, path)
         self._written: list[_Folder] = []
 
     def versions(self) -> list[int]:
-        """The numbers of the commits whose own folders are still there, in order."""
+        """The commits whose own folders are still there, in order. The newest always is."""
         return sorted(folder.version for folder in self._complete() if folder.tier == 0)
 
     def commit(self, rows: DataFrame, version: int) -> bool:
-        """Store ``rows`` as commit ``version``, unless the table has got that far. Say which."""
-        complete = self._complete()
-        if any(folder.version >= version for folder in complete):
+        """Store the table's columns of ``rows`` as commit ``version``.
+
+        Returns False, storing nothing, if that already is the newest commit.
+        """
+        earlier = self._current(self._complete())
+        if earlier and earlier[-1].version == version:
             return False
+        if earlier and earlier[-1].version > version:
+            raise ValueError(f"{self.path} is at version {earlier[-1].version}, past {version}")
         self._write(rows, _Folder(0, version))
-        self._tidy(self._current(complete))
+        self._tidy(earlier)
         return True
 
-    def read(self, before: int | None = None, narrow: Narrow | None = None) -> DataFrame:
-        """The table now, or as it was just ``before`` its newest or next commit.
+    def follow(self, source: "VersionedTable", derive: Callable[[DataFrame], DataFrame]) -> None:
+        """Catch up with ``source``: commit ``derive`` of each of its commits that is newer."""
+        own = self.versions()
+        for version in source.versions():
+            if not own or version > own[-1]:
+                self.commit(derive(source.changes(version)), version)
 
-        ``narrow`` picks the stored rows of interest before they are merged, which keeps the cost
-        of looking up a few keys in proportion to those keys.
+    def read(self, narrow: Narrow | None = None) -> DataFrame:
+        """The table as of its newest commit.
+
+        ``narrow`` picks the stored rows of interest, which carry their ``version``, before they
+        are merged. That keeps the cost of looking up a few keys in proportion to those keys.
         """
-        folders = [f for f in self._complete() if before is None or f.version < before]
-        stored = self._scan(self._current(folders))
-        return self._visible(self._merge(narrow(stored) if narrow else stored))
+        stored = self._scan(self._current(self._complete()))
+        return self._merge(narrow(stored) if narrow else stored)
 
     def changes(self, version: int) -> DataFrame:
         """The rows of one of :meth:`versions`."""
         return self._scan([_Folder(0, version)]).drop("version")
 
+    @property
+    def _stored_schema(self) -> StructType:
+        return self.schema
+
     def _merge(self, stored: DataFrame) -> DataFrame:
+        """Rows that mean the same in one commit as ``stored`` do in several."""
         return stored.drop("version")
 
-    def _visible(self, merged: DataFrame) -> DataFrame:
-        return merged
-
     def _complete(self) -> list[_Folder]:
         markers = self._files.glob(self.path, "tier=*/version=*/_SUCCESS")
         return [_Folder(*map(int, _MARKER.search(marker).groups())) for marker in markers]
@@ -128,8 +146,8 @@ class AppendTable:
 
         tier = 0
         if full_tier(tier):
-            # What the previous merge replaced has had a whole tier of commits to be read.
-            self._remove_written(keep=earlier)
+            # Readers of what the previous merge replaced have had a whole tier of commits to end.
+            self._remove_written(keep=[*earlier, self._written[-1]])
         while folders := full_tier(tier):
             tier += 1
             merged = _Folder(tier, folders[-1].version)
@@ -143,46 +161,44 @@ class AppendTable:
 
     def _remove_written(self, keep: Sequence[_Folder]) -> None:
         """Remove replaced folders, but only ones that this very object wrote."""
-        keep = {*keep, self._written[-1]}
         for folder in self._written:
             if folder not in keep:
                 self._files.remove(self._location(folder))
         self._written = [folder for folder in self._written if folder in keep]
 
 
-class SumTable(AppendTable):
-    """Totals per key. Each commit holds increments to all the other columns."""
+class AppendTable(VersionedTable):
+    """The rows of all commits."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], **options):
-        super().__init__(spark, path, schema, **options)
-        self.keys = list(keys)
+
+class SumTable(VersionedTable):
+    """Totals per key. Each commit holds increments to all the other columns."""
 
     def _merge(self, stored: DataFrame) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.keys]
         return stored.groupBy(*self.keys).agg(*sums)
 
 
-class UpsertTable(AppendTable):
+class UpsertTable(VersionedTable):
     """One row per key, from the newest commit that has the key.
 
     A committed row with a true ``deleted`` column takes its key out of the table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], **options):
-        super().__init__(spark, path, schema, **options)
-        self.keys = list(keys)
-        self._stored_schema = schema_of(self.schema, deleted=BooleanType())
+    def read(self, narrow: Narrow | None = None) -> DataFrame:
+        return super().read(narrow).where("deleted IS NOT TRUE").drop("deleted")
+
+    @property
+    def _stored_schema(self) -> StructType:
+        return schema_of(self.schema, deleted=BooleanType())
 
     def _merge(self, stored: DataFrame) -> DataFrame:
         values = [name for name in self._stored_schema.names if name not in self.keys]
         return stored.groupBy(*self.keys).agg(*(F.max_by(v, "version").alias(v) for v in values))
 
-    def _visible(self, merged: DataFrame) -> DataFrame:
-        return merged.where("deleted IS NOT TRUE").drop("deleted")
-
 
-class SnapshotTable(AppendTable):
-    """A table that every commit replaces as a whole."""
+class SnapshotTable(VersionedTable):
+    """The rows of the newest commit alone."""
 
     KEPT_FOR_READERS = 16
 

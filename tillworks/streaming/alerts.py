@@ -50,15 +50,16 @@ def start_city_hop_alerts(
         new = sightings.changes(batch_id)
         users = new.select("user_id").distinct()
         in_reach = F.col("event_time").between(*time_span(new, "event_time", within))
-        known = sightings.read(before=batch_id).where(in_reach).join(users, "user_id", "semi")
-        alerts.commit(_hops_affected_by(new, known, within), batch_id)
+        is_new = F.col("version") == batch_id
+        nearby = sightings.read(narrow=lambda rows: rows.where(in_reach).withColumn("new", is_new))
+        alerts.commit(_affected_hops(nearby.join(users, "user_id", "semi"), within), batch_id)
 
     located = timed(purchases, "user_id", "city").select(*alerts.keys)
     return for_each_batch(located, update, checkpoint, trigger)
 
 
-def _hops_affected_by(new: DataFrame, known: DataFrame, within: int) -> DataFrame:
-    """The alerts of sightings that are new, or follow a new one ``within`` so many seconds.
+def _affected_hops(sightings: DataFrame, within: int) -> DataFrame:
+    """The alerts of sightings that are ``new``, or follow a new one ``within`` so many seconds.
 
     No sightings are paired up. In time order, with the cities of one second descending, the
     latest other city is the row before the last change of city. A user's timeline is cut into
@@ -76,21 +77,19 @@ def _hops_affected_by(new: DataFrame, known: DataFrame, within: int) -> DataFram
     before_change = F.last(F.expr("IF(previous.city != city, previous, NULL)"), ignorenulls=True)
     same_second = F.expr("IF(smallest < city, struct(second, event_time, smallest AS city), NULL)")
     return (
-        new.withColumn("is_new", F.lit(True))
-        .unionByName(known, allowMissingColumns=True)
-        .withColumn("second", clock_seconds("event_time"))
+        sightings.withColumn("second", clock_seconds("event_time"))
         .withColumn("block", F.explode(blocks))
         .withColumn("previous", previous)
         .withColumns(
             {
                 "smallest": F.min("city").over(by_time.rangeBetween(0, 0)),
-                "last_new": F.max(F.when(F.col("is_new"), second)).over(by_time),
+                "last_new": F.max(F.when(F.col("new"), second)).over(by_time),
             }
         )
         .withColumn("other", F.coalesce(same_second, before_change.over(in_order)))
         .where(f"second >= block AND second - least(last_new, other.second) <= {within}")
         .na.drop(subset=["last_new", "other"])
-        .selectExpr(*new.columns, "other.event_time AS other_time", "other.city AS other_city")
+        .selectExpr("*", "other.event_time AS other_time", "other.city AS other_city")
     )
 
 

@@ -75,7 +75,7 @@ def current_panels(spark: SparkSession, output: str) -> DataFrame:
     published = _panel_table(spark, output)
     if published.versions():
         return published.read()
-    return panels.draw_panels(_summary_table(spark, output).read(before=0))
+    return panels.draw_panels(_summary_table(spark, output).read().limit(0))
 
 
 def _summary_table(spark: SparkSession, output: str) -> SnapshotTable:

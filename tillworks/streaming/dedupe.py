@@ -59,8 +59,8 @@ def start_cleaning(
     clean = clean_table(raw.sparkSession, output)
     categories = category_sales_table(raw.sparkSession, output)
 
-    def add_to_categories(version: int) -> None:
-        categories.commit(clean.changes(version).groupBy("category").agg(*sales_totals()), version)
+    def add_to_categories() -> None:
+        categories.follow(clean, lambda added: added.groupBy("category").agg(*sales_totals()))
 
     new = first_occurrences(valid_transactions(raw.select(*RAW_TRANSACTION.names)))
     return commit_updates(derive_total_amount(new), clean, checkpoint, trigger, add_to_categories)

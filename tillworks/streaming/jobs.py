@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.models import anomalies
-from tillworks.sources.versioned import AppendTable
+from tillworks.sources.versioned import VersionedTable
 from tillworks.streaming import alerts, dashboard, dedupe, products, quarantine, revenue, users
 from tillworks.streaming.files import watch_csv, watch_lines, watch_parquet
 from tillworks.streaming.sinks import StreamJob
@@ -22,7 +22,7 @@ class Follower(NamedTuple):
     watch: Callable[[SparkSession, str, int | None], DataFrame] = watch_parquet
 
 
-def _rows_of(table: Callable[[SparkSession, str], AppendTable]) -> Reader:
+def _rows_of(table: Callable[[SparkSession, str], VersionedTable]) -> Reader:
     return lambda spark, output: table(spark, output).read()
 
 

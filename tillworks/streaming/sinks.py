@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillworks.session import default_settings
 from tillworks.sources.scratch import scratch_scope
-from tillworks.sources.versioned import AppendTable
+from tillworks.sources.versioned import VersionedTable
 
 # With no watermark, state only grows. It belongs on disk rather than on the executors' heap.
 _STATE_ON_DISK = {
@@ -57,14 +57,14 @@ def for_each_batch(
 
 def commit_updates(
     aggregated: DataFrame,
-    table: AppendTable,
+    table: VersionedTable,
     checkpoint: str,
     trigger: Trigger,
-    then: Callable[[int], object] | None = None,
+    then: Callable[[], object] | None = None,
 ) -> StreamingQuery:
     """Commit the rows of a streaming aggregate that each micro-batch changed to ``table``.
 
-    ``then`` is called with the number of each commit, to bring dependent tables up to date.
+    ``then`` is called after each commit, to bring dependent tables up to date.
     """
 
     def commit(updates: DataFrame, batch_id: int) -> None:
@@ -72,7 +72,7 @@ def commit_updates(
             # A replayed micro-batch must still be computed, or Spark won't advance its state.
             updates.write.format("noop").mode("overwrite").save()
         if then:
-            then(batch_id)
+            then()
 
     writer = aggregated.writeStream.outputMode("update").foreachBatch(commit)
     with default_settings(aggregated.sparkSession, _STATE_ON_DISK):
