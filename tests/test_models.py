@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 from collections import Counter, defaultdict
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -109,6 +110,30 @@ def test_propensities_rank_well_without_seeing_the_test_period(clean, sample_dir
     assert np.allclose(both.probability_x, both.probability_y, atol=1e-6)
 
 
+def test_regulars_are_likelier_to_return_than_one_time_buyers(spark, tmp_path):
+    def line(customer, day):
+        return (f"T{day}", customer, None, None, 1.0, 1, str(date(2024, 1, 1) + timedelta(day)))
+
+    rows = [line(customer, day) for customer in ("", "a", "b") for day in range(0, 361, 20)]
+    rows += [line(f"once {day}", day) for day in range(0, 250, 10)] * 2 + [line("newcomer", 355)]
+    data_dir = shop.write_tables(tmp_path, raw_transactions=rows)
+    customers = predictions.repeat_purchase_propensity(spark, data_dir).collect()
+    assert Counter((c.past_orders, c.bought_again, c.probability > 0.5) for c in customers) == {
+        (14, True, True): 3,
+        (1, False, False): 25,
+    }
+
+
+def test_unfiled_products_follow_their_words_or_else_the_largest_category(spark, tmp_path):
+    filed = {f"Acme Kettle {n}": "Kitchen" for n in range(30)}
+    filed |= {f"Acme Lamp {n}": "007" for n in range(12)}
+    unfiled = {"ZENITH  LAMP": "007", "Acme kettle, 2l": "Kitchen", "": "Kitchen", "42": "Kitchen"}
+    rows = [("T", "C", name, filed.get(name, ""), 1.0, 1, "2024-01-01") for name in filed | unfiled]
+    data_dir = shop.write_tables(tmp_path, raw_transactions=rows)
+    products = predictions.product_category_classifier(spark, data_dir)
+    assert dict(rows_of(products.select("product", "predicted_category"))) == filed | unfiled
+
+
 def test_categories_are_learned_without_the_held_out_labels(clean, sample_dir):
     result = classify_products(clean)
     table = result.products.toPandas().set_index("product")

@@ -41,6 +41,14 @@ def test_a_csv_file_restored_in_parts_reads_like_the_whole(spark, awkward_dir, t
         assert_same_rows(rows_of(read_raw_csv(spark, folder)), whole)
 
 
+def test_no_line_stops_the_csv_read(spark, tmp_path):
+    # Made-up garbage: a runaway number of fields, a quote that never closes, a would-be comment.
+    lines = ["header", "T1" + ",x" * 30_000, 'T2,"open', "   ", "#T3"]
+    (tmp_path / "raw.csv").write_text("\n".join(lines))
+    rows = read_raw_csv(spark, str(tmp_path)).collect()
+    assert [row.transaction_id for row in rows] == ["T1", "T2", "#T3"]
+
+
 def test_staged_parts_keep_their_lines_and_archived_names(spark, awkward_dir, tmp_path):
     lines = load_table(spark, awkward_dir, "purchase_json_lines")
     files = archive.stage_arrived_files(lines, str(tmp_path / "staged"), lines_per_part=16)

@@ -4,6 +4,7 @@ import json
 import math
 import random
 from collections import Counter
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -87,7 +88,7 @@ def test_ingest_takes_one_file_at_a_time_and_each_name_once(spark, tmp_path):
     assert sorted(row.price for row in landed.collect()) == [10, 10, 10, 20]
 
 
-def test_the_live_flow_revises_an_old_bucket_and_agrees_with_a_snapshot(spark, tmp_path):
+def test_the_live_flow_revises_an_old_bucket_and_agrees_with_a_snapshot(spark, tmp_path, capsys):
     def panel(name):
         rows = current_panels(spark, output).where(F.col("panel") == name).orderBy("position")
         return [row.value for row in rows.collect()]
@@ -105,6 +106,9 @@ def test_the_live_flow_revises_an_old_bucket_and_agrees_with_a_snapshot(spark, t
     snapshot = dashboard_snapshot(spark, f"{output}/landed")
     assert_same_rows(rows_of(current_panels(spark, output)), rows_of(snapshot))
 
+    main(["current", "dashboard", "--input", output])
+    assert "|3|$35|$11|1|" in capsys.readouterr().out.replace(" ", "")
+
 
 def test_a_stop_between_landing_and_quarantine_loses_no_line(spark, tmp_path):
     options = stream_options(tmp_path)
@@ -147,6 +151,17 @@ def test_a_backlog_drains_oldest_first_at_the_full_limit(spark, sample_dir):
     assert [batch for _, batch in batches] == [n // limit for n in range(len(backlog))]
 
 
+def test_a_backlog_keeps_very_old_files_and_counts_blank_ones(spark, tmp_path):
+    files = {"z.json": ["{}", "cut off {"], "blank.json": [""], "_a.json": ["", "{}"]}
+    rows = [
+        (name, number, line, datetime(2000 + 10 * age, 1, 1))
+        for age, (name, lines) in enumerate(files.items())
+        for number, line in enumerate(lines, 1)
+    ]
+    landed = streams.stream_rate_limit(spark, shop.write_tables(tmp_path, purchase_json_lines=rows))
+    assert_same_rows(rows_of(landed), [("z.json", 1, 0, 2), ("_a.json", 1, 2, 1)])
+
+
 def test_counters_stay_few_and_close_however_the_stream_is_cut(spark):
     draw, counters = random.Random(1), 10
     bought = sorted(f"p{int(draw.paretovariate(0.7))}" for _ in range(3000))

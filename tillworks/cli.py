@@ -6,9 +6,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks.operators.panels import PANEL_COLUMNS
 from tillworks.plans import batch, compaction, serving
 from tillworks.plans.deliveries import Warehouse
-from tillworks.plans.snapshot import dashboard_snapshot
+from tillworks.plans.snapshot import dashboard_snapshot, show_dashboard
 from tillworks.queries import all_queries
 from tillworks.session import build_session
 from tillworks.sources.csv import read_raw_csv
@@ -145,5 +146,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     if args.output:
         replace_parquet(result, args.output)
+    elif result.columns == PANEL_COLUMNS:
+        show_dashboard(result)
     else:
         result.show(truncate=60)

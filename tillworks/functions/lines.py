@@ -6,7 +6,9 @@ from pyspark.sql.types import ArrayType, StructType
 
 from tillworks.functions.columns import ColumnOrName, as_column
 
-JSON_OPTIONS = {"allowSingleQuotes": "false"}
+# Even a permissive read fails on a line with more fields than maxColumns.
+CSV_OPTIONS = {"mode": "PERMISSIVE", "maxColumns": "1000000"}
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 # Possessive quantifiers keep the regex engine's stack flat however long a field is.
 _QUOTED_FIELD = r'(?<![^,])"(?:[^"\\]++|\\.)*+"?'
@@ -16,8 +18,9 @@ _DIGITS = r"^[+-]?\d++\z"
 
 def csv_field_count(line: ColumnOrName) -> Column:
     """The number of fields in a CSV line. In quotes, a backslash escapes and commas are text."""
-    unquoted = F.regexp_replace(line, _QUOTED_FIELD, "")
-    return F.size(F.split(unquoted, ","))
+    line = as_column(line)
+    unquoted = F.when(line.contains('"'), F.regexp_replace(line, _QUOTED_FIELD, "")).otherwise(line)
+    return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(","))) + 1
 
 
 def is_number(text: ColumnOrName) -> Column:

@@ -9,6 +9,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.operators.frames import cached, spread
 from tillworks.operators.incidence import Incidence
 from tillworks.operators.joins import lookup
 from tillworks.operators.overlap import both_ways, overlapping_pairs
@@ -28,22 +29,28 @@ def item_page_rank(index: Incidence, iterations: int = 10, damping: float = 0.85
     even_score = 1 / max(nodes.count(), 1)
 
     scores = nodes.withColumn("score", F.lit(even_score))
-    for _ in range(iterations):
-        offers = scores.selectExpr("item", "score / weight AS offer")
-        received = links.join(offers, "item").selectExpr(
-            "other AS item", "weight", "offer * weight AS inflow"
-        )
-        if crowded is not None:
-            received = received.union(_through_hubs(crowded, offers))
-        # Links are symmetric, so the weight that arrives at an item is also its total weight.
-        scores = received.groupBy("item").agg(
-            F.sum("weight").alias("weight"),
-            (F.sum("inflow") * damping + (1 - damping) * even_score).alias("score"),
-        )
-        scores = materialize(scores, "scores")
+    next_score = (F.col("inflow") * damping + (1 - damping) * even_score).alias("score")
+    # The links stay partitioned and sorted, so that each iteration moves only scores to them.
+    with cached(spread(links, "item").sortWithinPartitions("item")) as placed:
+        for _ in range(iterations):
+            inflows = _inflows(scores, placed, crowded)
+            scores = materialize(inflows.select("item", "weight", next_score), "scores")
     return _link_counts(links, crowded).join(scores.drop("weight"), "item")
 
 
+def _inflows(scores: DataFrame, links: DataFrame, crowded: DataFrame | None) -> DataFrame:
+    """What each item receives. Links are symmetric, so the weight arriving is its own total."""
+    offers = scores.selectExpr("item", "score / weight AS offer")
+    received = links.join(offers, "item").selectExpr(
+        "other AS item", "weight", "offer * weight AS inflow"
+    )
+    if crowded is not None:
+        received = received.union(_through_hubs(crowded, offers))
+    return received.groupBy("item").agg(
+        F.sum("weight").alias("weight"), F.sum("inflow").alias("inflow")
+    )
+
+
 def _through_hubs(crowded: DataFrame, offers: DataFrame) -> DataFrame:
     offered = crowded.join(offers, "item")
     hubs = offered.groupBy("group").agg(F.sum("offer").alias("pool"))

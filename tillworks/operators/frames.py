@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import ColumnOrName
+from tillworks.session import SHUFFLE_PARTITIONS
 
 
 def record_count(rows: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def spread(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
     This goes before a step that multiplies rows. Adaptive execution sizes tasks by their input
     and would otherwise leave all of that work to a few of them.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS)), *keys)
 
 
 @contextmanager

@@ -21,6 +21,7 @@ PANEL_SCHEMA = (
     "panel string, position long, user_id long, product string, city string, "
     "event_time timestamp_ntz, value double"
 )
+PANEL_COLUMNS = ["panel", "position", "user_id", "product", "city", "event_time", "value"]
 _KEYS = ("city", "product", "event_time")
 
 
@@ -53,14 +54,16 @@ def merge_summaries(*summaries: DataFrame) -> DataFrame:
     return union_batches(tallied, latest)
 
 
-def draw_panels(summary: DataFrame) -> DataFrame:
+def draw_panels(summary: DataFrame, trend_bounds: live.TimeBounds | None = None) -> DataFrame:
     """One row per panel and position, from a stored summary. Unused columns are null.
 
     The panels are the four headline figures, the ``city`` and ``product`` rankings, the gap-free
     ``trend`` and the ``latest`` purchases.
     """
-    drawn = union_batches(_headline(summary), _rankings(summary), _trend(summary), _latest(summary))
-    return drawn.select("panel", "position", "user_id", "product", "city", "event_time", "value")
+    drawn = union_batches(
+        _headline(summary), _rankings(summary), _trend(summary, trend_bounds), _latest(summary)
+    )
+    return drawn.select(*PANEL_COLUMNS)
 
 
 def _headline(summary: DataFrame) -> DataFrame:
@@ -74,11 +77,11 @@ def _rankings(summary: DataFrame) -> DataFrame:
     return with_position(values, [F.desc("value"), "city", "product"], by=["panel"])
 
 
-def _trend(summary: DataFrame) -> DataFrame:
-    buckets = summary.where("panel = 'trend' AND event_time IS NOT NULL")
-    trend = live.gap_free(
-        buckets.selectExpr("event_time AS bucket_start", "revenue AS value"), live.TREND_SECONDS
+def _trend(summary: DataFrame, bounds: live.TimeBounds | None) -> DataFrame:
+    buckets = summary.where("panel = 'trend' AND event_time IS NOT NULL").selectExpr(
+        "event_time AS bucket_start", "revenue AS value"
     )
+    trend = live.gap_free(buckets, live.TREND_SECONDS, bounds=bounds)
     return trend.selectExpr("'trend' AS panel", "position", "bucket_start AS event_time", "value")
 
 

@@ -5,6 +5,8 @@ price adds nothing. Every figure is derived from tallies (rows, priced rows and
 which can be added up; that is what lets a stream keep the same figures current.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from tillworks.operators.ranges import fill_gaps
 TREND_SECONDS = 10
 LATEST_ROWS = 30
 
+TimeBounds = tuple[str, str]
+
 
 def with_event_time(purchases: DataFrame, strict: bool = False) -> DataFrame:
     """Add ``event_time``, the parsed ``timestamp``. Rows without a valid one stay."""
@@ -82,16 +86,27 @@ def tumbling_revenue(purchases: DataFrame, seconds: int = TREND_SECONDS) -> Data
     return tally(timed(purchases), bucket).select("bucket_start", "revenue")
 
 
-def gap_free(buckets: DataFrame, seconds: int, *by: str) -> DataFrame:
-    """``buckets`` and zeros for the empty ones between them, each with its ``position``."""
+def gap_free(
+    buckets: DataFrame, seconds: int, by: Sequence[str] = (), bounds: TimeBounds | None = None
+) -> DataFrame:
+    """``buckets`` and zeros for the empty ones between them, each with its ``position``.
+
+    One wrong clock can stretch the series by years. ``bounds`` keep it to the buckets that start
+    between two times.
+    """
+    if bounds:
+        first, last = (F.lit(bound).cast("timestamp_ntz") for bound in bounds)
+        buckets = buckets.where(F.col("bucket_start").between(first, last))
     numbered = buckets.withColumn("bucket_start", clock_seconds("bucket_start"))
     filled = fill_gaps(numbered, "bucket_start", seconds, by)
     return filled.withColumn("bucket_start", clock_time("bucket_start"))
 
 
-def revenue_trend(purchases: DataFrame, seconds: int = TREND_SECONDS) -> DataFrame:
+def revenue_trend(
+    purchases: DataFrame, seconds: int = TREND_SECONDS, bounds: TimeBounds | None = None
+) -> DataFrame:
     """The revenue of every bucket from the first purchase to the last, empty ones included."""
-    return gap_free(tumbling_revenue(purchases, seconds), seconds).drop("position")
+    return gap_free(tumbling_revenue(purchases, seconds), seconds, bounds=bounds).drop("position")
 
 
 def newest_first() -> list[Column]:

@@ -1,15 +1,45 @@
 """One refresh of the live dashboard over everything landed so far."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillworks.functions.columns import ColumnOrName
+from tillworks.functions.money import whole_currency
 from tillworks.operators.panels import draw_panels, summarize
+from tillworks.operators.purchases import LATEST_ROWS, TimeBounds
 from tillworks.sources.landed import read_landed
 from tillworks.sources.scratch import materialize
 
+_TILE_SYMBOLS = {
+    "total_transactions": "",
+    "total_revenue": "$",
+    "avg_transaction": "$",
+    "unique_cities": "",
+}
 
-def dashboard_snapshot(spark: SparkSession, landed_path: str) -> DataFrame:
+
+def dashboard_snapshot(
+    spark: SparkSession, landed_path: str, trend_bounds: TimeBounds | None = None
+) -> DataFrame:
     """All panels, from the files committed at the time of the call.
 
     A missing or empty folder gives zero counts and no rows in the other panels.
     """
-    return draw_panels(materialize(summarize(read_landed(spark, landed_path)), "summary"))
+    summary = materialize(summarize(read_landed(spark, landed_path)), "summary")
+    return draw_panels(summary, trend_bounds)
+
+
+def show_dashboard(panels: DataFrame) -> None:
+    """Print the headline tiles, the top of both rankings, the end of the trend and the latest."""
+
+    def panel(name: str, order: ColumnOrName = "position") -> DataFrame:
+        return panels.where(F.col("panel") == name).orderBy(order)
+
+    figures = panels.groupBy().pivot("panel", list(_TILE_SYMBOLS)).max("value")
+    tiles = (whole_currency(name, symbol).alias(name) for name, symbol in _TILE_SYMBOLS.items())
+    figures.select(*tiles).show()
+    for ranking in ("city", "product"):
+        panel(ranking).selectExpr("position", ranking, "value AS revenue").show(truncate=60)
+    panel("trend", F.desc("position")).selectExpr("event_time", "value AS revenue").show()
+    latest = panel("latest").withColumnRenamed("value", "price").drop("panel", "position")
+    latest.show(LATEST_ROWS, truncate=60)

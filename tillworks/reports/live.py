@@ -104,7 +104,7 @@ def city_trend(purchases: DataFrame, seconds: int = 10 * MINUTE) -> DataFrame:
     """Each city's purchases and revenue in every bucket from its first purchase to its last."""
     bucket = bucket_start("event_time", seconds).alias("bucket_start")
     buckets = tally(timed(purchases, "city"), "city", bucket).drop("priced")
-    return gap_free(buckets, seconds, "city").drop("position")
+    return gap_free(buckets, seconds, by=["city"]).drop("position")
 
 
 def channel_comparison(clean: DataFrame, purchases: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
 
-from tillworks.functions.lines import csv_field_count, is_int32, is_number
+from tillworks.functions.lines import CSV_OPTIONS, csv_field_count, is_int32, is_number
 from tillworks.functions.text import has_content
 from tillworks.operators.cleaning import blank_invalid, count_copies, rejection_reason
 from tillworks.operators.joins import lookup
@@ -94,37 +94,38 @@ def _profile_of(field: StructField) -> str:
 def csv_audit(lines: DataFrame) -> DataFrame:
     """Per archived CSV file: whether its header is right, and how many lines have which fault.
 
-    All lines are counted in one pass, and the faults of the first are then taken off again.
+    Lines are counted by their combination of faults, which leaves a few rows per file. The header
+    is then taken out of the combination that has the file's first line.
     """
     names = RAW_TRANSACTION.names
-    parsed = lines.where(has_content("line")).withColumns(
-        {
-            "width": csv_field_count("line"),
-            "cells": F.from_csv("line", ", ".join(f"{name} string" for name in names)),
-        }
+    as_text = ", ".join(f"{name} string" for name in names)
+    parsed = lines.withColumns(
+        {"width": csv_field_count("line"), "cells": F.from_csv("line", as_text, CSV_OPTIONS)}
     )
-    checks = {
-        "data_lines": F.lit(True),
+    faults = {
         "short_lines": F.col("width") < len(names),
         "long_lines": F.col("width") > len(names),
         "bad_prices": ~is_number("cells.price"),
         "bad_quantities": ~is_int32("cells.quantity"),
     }
-    header_ok = (F.col("line") == ",".join(names)).alias("ok")
-    audited = (
-        parsed.withColumns(checks)
+    kinds = parsed.groupBy(
+        "file_name",
+        has_content("line").alias("filled"),
+        (F.col("line") == ",".join(names)).alias("names_columns"),
+        *(fault.alias(name) for name, fault in faults.items()),
+    ).agg(F.count("*").alias("lines"), F.min("line_no").alias("first_line"))
+
+    header_line = F.expr("min(IF(filled, first_line, NULL))").over(Window.partitionBy("file_name"))
+    return (
+        kinds.withColumn("has_header", F.col("first_line").eqNullSafe(header_line))
+        .withColumn("lines", F.expr("IF(filled, lines - int(has_header), 0)"))
         .groupBy("file_name")
         .agg(
-            F.min_by(F.struct(header_ok, *checks), "line_no").alias("header"),
-            *(F.count_if(name).alias(name) for name in checks),
+            F.expr("any(has_header AND names_columns) AS header_ok"),
+            F.sum("lines").alias("data_lines"),
+            *(F.expr(f"sum(IF({name}, lines, 0)) AS {name}") for name in faults),
         )
     )
-    all_files = lines.select("file_name").distinct()
-    return all_files.join(audited, "file_name", "left").selectExpr(
-        "file_name",
-        "header.ok IS TRUE AS header_ok",
-        *(f"coalesce({name}, 0) - IF(header.{name}, 1, 0) AS {name}" for name in checks),
-    )
 
 
 def id_conflicts(clean: DataFrame) -> DataFrame:

@@ -12,13 +12,30 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _settings_lock = RLock()
 
 
 def build_session(app_name: str, master: str | None = None) -> SparkSession:
-    """A session for the command line. Sizing is left to ``spark-submit`` and the cluster."""
+    """A session for the command line. On a cluster, its sizing is left to ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name)
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in local_sizing(spark).items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on this machine alone."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def local_sizing(spark: SparkSession) -> dict[str, str]:
+    """Defaults for a local session: a shuffle partition per core rather than Spark's 200."""
+    if not is_local(spark):
+        return {}
+    return {SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
 
 
 @contextmanager

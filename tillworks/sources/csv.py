@@ -5,6 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillworks.functions.lines import CSV_OPTIONS
 from tillworks.schemas import RAW_TRANSACTION
 
 # Served files keep every name as it is: standard doubled quotes, and no trimming.
@@ -23,7 +24,8 @@ def read_raw_csv(spark: SparkSession, path: str, schema: StructType = RAW_TRANSA
     Fields bind by position whatever the header says. No line stops the read: a missing, empty or
     unparsable field is null, and extra fields are ignored.
     """
-    return spark.read.csv(path, schema, header=True, mode="PERMISSIVE", recursiveFileLookup=True)
+    reader = spark.read.options(**CSV_OPTIONS)
+    return reader.csv(path, schema, header=True, recursiveFileLookup=True)
 
 
 def replace_served_csv(rows: DataFrame, path: str) -> None:

@@ -12,6 +12,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks.session import is_local
 from tillworks.sources.filesystem import FileSystem
 
 _application_folders: dict[tuple[str, str], str] = {}
@@ -20,11 +21,10 @@ _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
-    context = spark.sparkContext
-    named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named.rstrip("/")
-    if context.master.startswith("local"):
+    if is_local(spark):
         return tempfile.gettempdir()
     raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach")
 

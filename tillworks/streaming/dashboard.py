@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.operators import panels
+from tillworks.operators.purchases import TimeBounds
 from tillworks.sources.versioned import SnapshotTable
 from tillworks.streaming.files import watch_parquet
 from tillworks.streaming.ingest import start_ingest
@@ -11,7 +12,11 @@ from tillworks.streaming.sinks import KEEP_RUNNING, Trigger, for_each_batch
 
 
 def start_panel_refresh(
-    purchases: DataFrame, output: str, checkpoint: str, trigger: Trigger = KEEP_RUNNING
+    purchases: DataFrame,
+    output: str,
+    checkpoint: str,
+    trigger: Trigger = KEEP_RUNNING,
+    trend_bounds: TimeBounds | None = None,
 ) -> StreamingQuery:
     """Publish all panels over all history after each micro-batch.
 
@@ -23,7 +28,7 @@ def start_panel_refresh(
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         summary.commit(panels.merge_summaries(summary.read(), panels.summarize(batch)), batch_id)
-        published.commit(panels.draw_panels(summary.read()), batch_id)
+        published.commit(panels.draw_panels(summary.read(), trend_bounds), batch_id)
 
     return for_each_batch(purchases, refresh, checkpoint, trigger)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from tillworks.functions.lines import JSON_OPTIONS
+from tillworks.functions.lines import CSV_OPTIONS, JSON_OPTIONS
 from tillworks.schemas import PURCHASE, RAW_TRANSACTION
 
 
@@ -30,7 +30,7 @@ def watch_csv(
     schema: StructType = RAW_TRANSACTION,
 ) -> DataFrame:
     """The rows of new headed CSV files, read as leniently as by the batch job."""
-    return _watch(spark, files_per_batch).csv(folder, schema, header=True)
+    return _watch(spark, files_per_batch).options(**CSV_OPTIONS).csv(folder, schema, header=True)
 
 
 def watch_parquet(

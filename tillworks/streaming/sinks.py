@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillworks.session import default_settings
+from tillworks.session import default_settings, local_sizing
 from tillworks.sources.scratch import scratch_scope
 from tillworks.sources.versioned import VersionedTable
 
@@ -75,7 +75,7 @@ def commit_updates(
             then()
 
     writer = aggregated.writeStream.outputMode("update").foreachBatch(commit)
-    with default_settings(aggregated.sparkSession, _STATE_ON_DISK):
+    with default_settings(table.spark, _STATE_ON_DISK | local_sizing(table.spark)):
         return _start(writer, checkpoint, trigger)
 
 
