@@ -34,6 +34,7 @@ AWKWARD_NAMES = [
     "carriage\r\nreturn",
     "50% off: a/b=c",
     "__HIVE_DEFAULT_PARTITION__",
+    "draft._COPYING_",
     "long " * 80,
 ]
 BAD_DATES = [None, "", "2024-3-2", "2024/03/02", "2023-02-29", " 2024-03-02", "2024-03-02 10:00:00"]

@@ -15,7 +15,7 @@ from tests.compare import assert_same_rows, rows_of, sql_rows
 from tillworks.models import anomalies
 from tillworks.models.categories import classify_products
 from tillworks.models.forecast import backtest_revenue, forecast_revenue
-from tillworks.models.propensity import repeat_purchase_propensity
+from tillworks.models.propensity import backtest_repeat_purchases
 from tillworks.models.recommendations import backtest_recommendations
 from tillworks.models.segments import customer_segments
 from tillworks.operators.cleaning import clean_transactions
@@ -91,7 +91,7 @@ def test_the_forecast_repeats_a_weekly_pattern_despite_a_freak_day(spark):
 
 
 def test_propensities_rank_well_without_seeing_the_test_period(clean, sample_dir):
-    result = repeat_purchase_propensity(clean)
+    result = backtest_repeat_purchases(clean)
     facts = sql_rows(
         sample_dir,
         "SELECT customer_id, count(DISTINCT transaction_id) FILTER (age >= 90), min(age) < 90 "
@@ -105,7 +105,7 @@ def test_propensities_rank_well_without_seeing_the_test_period(clean, sample_dir
     assert area >= 0.8 and result.area_under_roc == pytest.approx(area, abs=0.01)
     assert table.probability.mean() == pytest.approx(table.bought_again.mean(), abs=0.1)
 
-    blind = repeat_purchase_propensity(without_most_of_the_last_days(clean, 90)).customers
+    blind = backtest_repeat_purchases(without_most_of_the_last_days(clean, 90)).customers
     both = table.merge(blind.toPandas(), on="customer_id", how="outer")
     assert np.allclose(both.probability_x, both.probability_y, atol=1e-6)
 

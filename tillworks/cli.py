@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.operators.panels import PANEL_COLUMNS
 from tillworks.plans import batch, compaction, serving
 from tillworks.plans.deliveries import Warehouse
+from tillworks.plans.reporting import REPORTS, run_report
 from tillworks.plans.snapshot import dashboard_snapshot, show_dashboard
 from tillworks.queries import all_queries
 from tillworks.session import build_session
@@ -81,6 +82,11 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     compaction.compact_landed(spark, args.input, args.output)
 
 
+def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run a report on CSV exports, a clean table or a landed folder."""
+    return run_report(spark, args.name, args.input)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a ready-made query on a folder of source tables."""
     return all_queries()[args.name](spark, args.input)
@@ -130,9 +136,9 @@ def build_parser() -> argparse.ArgumentParser:
     report("current", _current).add_argument("job", choices=FOLLOWERS)
     report("snapshot", _snapshot)
     job("compact", _compact, "output")
-    report("query", _query).add_argument(
-        "name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s"
-    )
+    listed = {"metavar": "NAME", "help": "one of: %(choices)s"}
+    report("report", _report).add_argument("name", choices=REPORTS, **listed)
+    report("query", _query).add_argument("name", choices=sorted(all_queries()), **listed)
     return parser
 
 

@@ -1,7 +1,7 @@
 """The chance that a customer buys again soon.
 
 A logistic regression learns, one period further back, how past activity foretold the next period.
-It is then moved forward by one period, so nothing from the test period reaches a probability.
+It is then moved forward by one period, so it never sees the period that it predicts.
 """
 
 from typing import NamedTuple
@@ -33,20 +33,30 @@ class Propensities(NamedTuple):
     area_under_roc: float | None
 
 
-def repeat_purchase_propensity(lines: DataFrame, days: int = 90) -> Propensities:
-    """Predict who of the earlier customers buys in the last ``days`` days of valid order lines."""
-    orders = with_age(lines.select("customer_id", "transaction_id", "transaction_date").distinct())
-    training, current = concurrently(
-        lines.sparkSession,
-        lambda: materialize(_customers_as_of(orders, 2 * days, days), "training"),
-        lambda: materialize(_customers_as_of(orders, days, days), "customers"),
-    )
-    scored = current.withColumn("probability", _learn_probability(training))
+def predict_repeat_purchases(lines: DataFrame, days: int = 90) -> DataFrame:
+    """Each customer's chance of buying in the ``days`` after the valid order lines end."""
+    return _scored(lines, 0, days).select("customer_id", "past_orders", "probability")
+
+
+def backtest_repeat_purchases(lines: DataFrame, days: int = 90) -> Propensities:
+    """Predict which of the earlier customers buy in the last ``days`` of the valid order lines."""
+    scored = _scored(lines, days, days)
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
     return Propensities(
         scored.selectExpr("customer_id", "past_orders", "label = 1 AS bought_again", "probability"),
-        evaluator.evaluate(scored) if _has_both_outcomes(current) else None,
+        evaluator.evaluate(scored) if _has_both_outcomes(scored) else None,
+    )
+
+
+def _scored(lines: DataFrame, age: int, days: int) -> DataFrame:
+    """The customers of ``age`` days ago, with a ``probability`` from what was known then."""
+    orders = with_age(lines.select("customer_id", "transaction_id", "transaction_date").distinct())
+    training, current = concurrently(
+        lines.sparkSession,
+        lambda: materialize(_customers_as_of(orders, age + days, days), "training"),
+        lambda: materialize(_customers_as_of(orders, age, days), "customers"),
     )
+    return current.withColumn("probability", _learn_probability(training))
 
 
 def _customers_as_of(orders: DataFrame, age: int, days: int) -> DataFrame:

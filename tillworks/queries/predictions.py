@@ -41,7 +41,7 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each earlier customer's chance of buying in the last 90 days, and whether they did."""
-    result = propensity.repeat_purchase_propensity(_inputs.valid(spark, data_dir))
+    result = propensity.backtest_repeat_purchases(_inputs.valid(spark, data_dir))
     log.info("Area under the ROC curve: %s", result.area_under_roc)
     return result.customers
 

@@ -14,8 +14,9 @@ from tillworks.sources.parquet import read_parquet, replace_partitioned
 
 _STORED = schema_of(CLEAN_TRANSACTION, category_name=StringType())
 # Up to 80 printable ASCII characters fit a 255-byte name even when each needs escaping. A leading
-# double underscore is kept for digests and for Spark's own folder of nulls.
-_FITS_FOLDER_NAME = r"^(?!__)[ -~]{0,80}\z"
+# double underscore is kept for digests and for Spark's folder of nulls, and Spark does not list a
+# folder that is named like an unfinished copy.
+_FITS_FOLDER_NAME = r"^(?!__)[ -~]{0,80}(?<!\._COPYING_)\z"
 
 
 def _folder_of(category: Column) -> Column:

@@ -8,6 +8,8 @@ from pyspark.sql.types import StructType
 from tillworks.functions.lines import CSV_OPTIONS
 from tillworks.schemas import RAW_TRANSACTION
 
+# Spark numbers the rows of a task in the low 33 bits of an id.
+_ROWS_PER_TASK = 2**33
 # Served files keep every name as it is: standard doubled quotes, and no trimming.
 _SERVED_FORMAT = {
     "header": True,
@@ -28,6 +30,21 @@ def read_raw_csv(spark: SparkSession, path: str, schema: StructType = RAW_TRANSA
     return reader.csv(path, schema, header=True, recursiveFileLookup=True)
 
 
+def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The unparsed lines of the files under ``path``: file_name, line_no and line.
+
+    Within a file ``line_no`` grows from line to line, but not in steps of one: the blocks of a
+    large file are read by different tasks.
+    """
+    place_in_task = f"monotonically_increasing_id() % {_ROWS_PER_TASK}"
+    return spark.read.text(path, recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS file_name",
+        f"CAST(_metadata.file_block_start AS decimal(20)) * {_ROWS_PER_TASK} + {place_in_task} "
+        "AS line_no",
+        "value AS line",
+    )
+
+
 def replace_served_csv(rows: DataFrame, path: str) -> None:
     """Replace a headed CSV table. Sorted rows stay in order over the files taken by name."""
     rows.write.mode("overwrite").options(**_SERVED_FORMAT).csv(path)
