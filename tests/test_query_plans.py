@@ -9,6 +9,8 @@ from tests.compare import rows_of, sql_rows
 from tillworks.operators.joins import lookup
 from tillworks.queries import all_queries, live, sales, sql
 from tillworks.session import default_settings
+from tillworks.sources.tables import load_table
+from tillworks.streaming.spans import near
 
 
 @pytest.fixture
@@ -48,6 +50,12 @@ def test_top_lists_per_group_are_cut_before_their_shuffle(spark, sample_dir, pla
     assert "row_number(), 5, Partial" in plan_of(sales.top_products_per_category(spark, sample_dir))
 
 
+def test_the_reach_of_a_micro_batch_is_pushed_to_the_scan(spark, sample_dir, plan_of):
+    stored = load_table(spark, sample_dir, "landed_purchases")
+    plan = plan_of(stored.where(near(stored.limit(5), "landed_at", margin=60)))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(landed_at,2025", plan)
+
+
 def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark, as_if_large, plan_of):
     tiny_thresholds = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",

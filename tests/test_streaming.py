@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests import shop
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 from tillworks.cli import main
+from tillworks.functions.times import DAY
 from tillworks.plans.compaction import describe_compacted
 from tillworks.plans.snapshot import dashboard_snapshot
 from tillworks.queries import live, sql, streams
@@ -25,6 +26,7 @@ from tillworks.streaming.ingest import start_ingest
 from tillworks.streaming.jobs import FOLLOWERS
 from tillworks.streaming.replay import Replay, in_waves, stage_in_order
 from tillworks.streaming.sinks import DRAIN
+from tillworks.streaming.spans import few_spans, near
 
 STATEMENT_OF_JOB = {
     "dashboard": "live_metrics_refresh",
@@ -72,6 +74,20 @@ def test_any_arrival_order_and_a_replayed_batch_give_the_same_result(spark, awkw
     assert_matches_sql(job.read(spark, replay.output), awkward_dir, statement)
 
 
+def test_a_wrong_clock_does_not_bring_all_history_within_reach(spark):
+    def table(*times):
+        rows = [(datetime.fromisoformat(time),) for time in times]
+        return spark.createDataFrame(rows, "time timestamp_ntz")
+
+    batch = table("1970-01-01 00:00", "2025-06-17 23:00", "2025-06-18 01:00")
+    wanted = table("1970-01-01 00:01", "2025-06-17 22:59", "2025-06-18 01:01")
+    stored = wanted.union(table("1970-01-01 00:02", "2024-01-01 00:00", "2025-06-18 01:02"))
+    assert_same_rows(rows_of(stored.where(near(batch, "time", margin=60))), rows_of(wanted))
+    assert stored.where(near(table(), "time")).isEmpty()
+    days = [(day * DAY, day * DAY + 1) for day in (0, 3, 50, 54, 90)]
+    assert few_spans(days, limit=2) == [(0, 3 * DAY + 1), (50 * DAY, 90 * DAY + 1)]
+
+
 def test_ingest_takes_one_file_at_a_time_and_each_name_once(spark, tmp_path):
     options = stream_options(tmp_path)
     for number in range(3):

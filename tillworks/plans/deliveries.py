@@ -49,6 +49,7 @@ class Warehouse:
             "transaction_date date, category string, revenue double, "
             "delivery_no int, added_rows long, revenue_before double",
             keys=_DAY_KEYS,
+            fold_every=None,
         )
         self.restatements = AppendTable(
             spark,
@@ -127,7 +128,8 @@ class Warehouse:
         an anti-join would always shuffle the stored side. Only the matches are compared in full.
         """
         stored = self.clean.read().select(*RAW_TRANSACTION.names)
-        dates = delivery.selectExpr("string(transaction_date)").distinct().take(_MAX_LISTED_DATES)
+        days = delivery.select("transaction_date").distinct()
+        dates = days.selectExpr("string(transaction_date)").take(_MAX_LISTED_DATES)
         if not dates:
             return delivery
         if len(dates) < _MAX_LISTED_DATES:

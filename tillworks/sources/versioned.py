@@ -79,7 +79,10 @@ class VersionedTable:
         return True
 
     def follow(self, source: "VersionedTable", derive: Callable[[DataFrame], DataFrame]) -> None:
-        """Catch up with ``source``: commit ``derive`` of each of its commits that is newer."""
+        """Catch up with ``source``: commit ``derive`` of each of its commits that is newer.
+
+        A source that merges its folders must be followed at least once per tier of commits.
+        """
         own = self.versions()
         for version in source.versions():
             if not own or version > own[-1]:

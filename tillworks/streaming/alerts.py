@@ -8,13 +8,15 @@ from tillworks.functions.times import HOUR, MINUTE, bucket_start, clock_seconds,
 from tillworks.operators.purchases import tally, timed
 from tillworks.sources.versioned import AppendTable, SumTable, UpsertTable
 from tillworks.streaming.sinks import KEEP_RUNNING, Trigger, for_each_batch
-from tillworks.streaming.spans import time_span
+from tillworks.streaming.spans import near
 
 HOP_SECONDS = 10 * MINUTE
 SPIKE_BUCKET_SECONDS = 5 * MINUTE
 SPIKE_MIN_PURCHASES = 5
 SPIKE_FACTOR = 3
 
+_BLOCK = ["user_id", "block"]
+
 
 def hop_table(spark: SparkSession, output: str) -> UpsertTable:
     """Sightings of a user that closely follow one in another city."""
@@ -48,42 +50,46 @@ def start_city_hop_alerts(
     def update(batch: DataFrame, batch_id: int) -> None:
         sightings.commit(batch.distinct(), batch_id)
         new = sightings.changes(batch_id)
-        users = new.select("user_id").distinct()
-        in_reach = F.col("event_time").between(*time_span(new, "event_time", within))
-        is_new = F.col("version") == batch_id
+        in_reach, is_new = near(new, "event_time", within), F.col("version") == batch_id
         nearby = sightings.read(narrow=lambda rows: rows.where(in_reach).withColumn("new", is_new))
-        alerts.commit(_affected_hops(nearby.join(users, "user_id", "semi"), within), batch_id)
+        touched = _in_blocks(new, within).select(*_BLOCK).distinct()
+        affected = _in_blocks(nearby, within).join(touched, _BLOCK, "semi")
+        alerts.commit(_hops(affected, within), batch_id)
 
     located = timed(purchases, "user_id", "city").select(*alerts.keys)
     return for_each_batch(located, update, checkpoint, trigger)
 
 
-def _affected_hops(sightings: DataFrame, within: int) -> DataFrame:
+def _in_blocks(sightings: DataFrame, within: int) -> DataFrame:
+    """Cut each user's timeline into blocks, so that a busy user is spread over many tasks.
+
+    A block also gets the sightings of the last ``within`` seconds before it.
+    """
+    second, length = F.col("second"), 12 * within
+    blocks = F.array_distinct(F.array(floor_to(second, length), floor_to(second + within, length)))
+    numbered = sightings.withColumn("second", clock_seconds("event_time"))
+    return numbered.withColumn("block", F.explode(blocks))
+
+
+def _hops(sightings: DataFrame, within: int) -> DataFrame:
     """The alerts of sightings that are ``new``, or follow a new one ``within`` so many seconds.
 
     No sightings are paired up. In time order, with the cities of one second descending, the
-    latest other city is the row before the last change of city. A user's timeline is cut into
-    blocks that each borrow the end of the one before, so a busy user is spread over many tasks.
+    latest other city is the row before the last change of city, unless a smaller city follows
+    in the same second.
     """
-    block_seconds = 12 * within
-    second = F.col("second")
-    blocks = F.array_distinct(
-        F.array(floor_to(second, block_seconds), floor_to(second + within, block_seconds))
-    )
-    block = Window.partitionBy("user_id", "block")
+    block = Window.partitionBy(*_BLOCK)
     in_order = block.orderBy("second", F.desc("city"))
     by_time = block.orderBy("second")
     previous = F.lag(F.struct("second", "event_time", "city")).over(in_order)
     before_change = F.last(F.expr("IF(previous.city != city, previous, NULL)"), ignorenulls=True)
     same_second = F.expr("IF(smallest < city, struct(second, event_time, smallest AS city), NULL)")
     return (
-        sightings.withColumn("second", clock_seconds("event_time"))
-        .withColumn("block", F.explode(blocks))
-        .withColumn("previous", previous)
+        sightings.withColumn("previous", previous)
         .withColumns(
             {
                 "smallest": F.min("city").over(by_time.rangeBetween(0, 0)),
-                "last_new": F.max(F.when(F.col("new"), second)).over(by_time),
+                "last_new": F.expr("max(IF(new, second, NULL))").over(by_time),
             }
         )
         .withColumn("other", F.coalesce(same_second, before_change.over(in_order)))
@@ -136,7 +142,7 @@ def start_revenue_spikes(
     def judge(batch: DataFrame, batch_id: int) -> None:
         totals.commit(tally(batch, *totals.keys), batch_id)
         changed = totals.changes(batch_id).selectExpr(*totals.keys, "true AS changed")
-        in_reach = F.col("bucket_start").between(*time_span(changed, "bucket_start", HOUR))
+        in_reach = near(changed, "bucket_start", HOUR)
         verdicts = (
             totals.read(narrow=lambda rows: rows.where(in_reach))
             .join(changed, totals.keys, "left")

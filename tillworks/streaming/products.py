@@ -9,7 +9,7 @@ from tillworks.operators.ordering import largest_first, top_per_group
 from tillworks.operators.purchases import tally, timed
 from tillworks.sources.versioned import SnapshotTable, SumTable, UpsertTable
 from tillworks.streaming.sinks import KEEP_RUNNING, Trigger, for_each_batch
-from tillworks.streaming.spans import time_span
+from tillworks.streaming.spans import near
 
 HEAVY_SHARE = 0.005
 COUNTERS = 2000
@@ -43,9 +43,9 @@ def start_hourly_leaderboard(
     def rank(batch: DataFrame, batch_id: int) -> None:
         totals.commit(tally(batch, *totals.keys), batch_id)
         hours = totals.changes(batch_id).select("hour_start").distinct()
-        in_span = F.col("hour_start").between(*time_span(hours, "hour_start"))
+        in_reach = near(hours, "hour_start")
         touched = totals.read(
-            narrow=lambda rows: rows.where(in_span).join(hours, "hour_start", "semi")
+            narrow=lambda rows: rows.where(in_reach).join(hours, "hour_start", "semi")
         )
         leaders = top_per_group(touched, ["hour_start"], largest_first("revenue", "product"), k)
         board.commit(leaders, batch_id)

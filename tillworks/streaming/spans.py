@@ -1,18 +1,35 @@
-"""Limiting a stored table to the stretch of time that a micro-batch can affect."""
+"""Limiting a stored table to the stretches of time that a micro-batch can affect."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.times import clock_seconds, clock_time
+from tillworks.functions.times import DAY, clock_seconds, clock_time, floor_to
 
+_MAX_SPANS = 8
 
-def time_span(rows: DataFrame, time: str, margin: int = 0) -> tuple[Column, Column]:
-    """The first and last ``time`` in ``rows``, ``margin`` seconds further out; null if no rows.
 
-    They are constants, so a filter on them reaches the Parquet scan and skips older history.
+def near(rows: DataFrame, time: str, margin: int = 0, until: str | None = None) -> Column:
+    """A filter that keeps at least the stored rows within ``margin`` seconds of one of ``rows``.
+
+    Both have their time in column ``time``; stored rows that last a while end at ``until``. The
+    bounds are constants, so they reach the Parquet scan and let it skip other history.
+    """
+    seconds = clock_seconds(time)
+    days = rows.groupBy(floor_to(seconds, DAY)).agg(F.min(seconds), F.max(seconds)).collect()
+    wanted = F.lit(False)
+    for first, last in few_spans(sorted(day[1:] for day in days)):
+        earliest, latest = clock_time(F.lit(first - margin)), clock_time(F.lit(last + margin))
+        wanted |= (F.col(until or time) >= earliest) & (F.col(time) <= latest)
+    return wanted
+
+
+def few_spans(spans: list[tuple[int, int]], limit: int = _MAX_SPANS) -> list[tuple[int, int]]:
+    """Cover sorted ``spans`` of seconds with at most ``limit``, leaving out the widest gaps.
+
+    One purchase from a badly wrong clock then doesn't pull in all the history in between.
     """
-    first, last = rows.agg(clock_seconds(F.min(time)), clock_seconds(F.max(time))).first()
-    return (
-        clock_time(F.lit(first).cast("long") - margin),
-        clock_time(F.lit(last).cast("long") + margin),
-    )
+    gaps = [(before[1], after[0]) for before, after in zip(spans, spans[1:])]
+    wide = sorted((gap for gap in gaps if gap[1] - gap[0] > DAY), key=lambda gap: gap[0] - gap[1])
+    inner = [bound for gap in sorted(wide[: limit - 1]) for bound in gap]
+    bounds = [spans[0][0], *inner, spans[-1][1]] if spans else []
+    return list(zip(bounds[::2], bounds[1::2]))

@@ -9,7 +9,7 @@ from tillworks.operators.frames import cached
 from tillworks.operators.purchases import tallies, timed, with_event_time
 from tillworks.sources.versioned import UpsertTable
 from tillworks.streaming.sinks import KEEP_RUNNING, Trigger, commit_updates, for_each_batch
-from tillworks.streaming.spans import time_span
+from tillworks.streaming.spans import near
 
 SESSION_GAP = 30 * MINUTE
 
@@ -69,10 +69,9 @@ def start_sessions(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         with cached(_session_pieces(batch, gap)) as pieces:
-            # A piece ends within a gap of its start, and joins sessions a gap beyond that.
-            first, last = time_span(pieces, "session_start", 2 * gap)
-            # Sessions only grow, so this cannot keep an old version of one and drop a newer.
-            in_reach = (F.col("session_end") >= first) & (F.col("session_start") <= last)
+            # A piece ends within a gap of its start and joins sessions a gap beyond that. Sessions
+            # only grow, so the filter cannot keep an old version of one and drop a newer.
+            in_reach = near(pieces, "session_start", 2 * gap, until="session_end")
             stored = table.read(
                 narrow=lambda rows: rows.where(in_reach).join(pieces, "user_id", "semi")
             )
