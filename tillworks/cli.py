@@ -136,9 +136,15 @@ def build_parser() -> argparse.ArgumentParser:
     report("current", _current).add_argument("job", choices=FOLLOWERS)
     report("snapshot", _snapshot)
     job("compact", _compact, "output")
-    listed = {"metavar": "NAME", "help": "one of: %(choices)s"}
-    report("report", _report).add_argument("name", choices=REPORTS, **listed)
-    report("query", _query).add_argument("name", choices=sorted(all_queries()), **listed)
+    report("report", _report).add_argument(
+        "name", choices=REPORTS, metavar="NAME", help="one of: %(choices)s"
+    )
+    query = report("query", _query)
+    query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of those below")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(
+        f"{name}\n    {run.__doc__.splitlines()[0]}" for name, run in all_queries().items()
+    )
     return parser
 
 

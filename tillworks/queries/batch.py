@@ -21,7 +21,11 @@ from tillworks.sources.tables import load_table
 
 
 def batch_etl_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The curated tables and the counts of the batch job, run on the CSV exports."""
+    """The curated tables and the counts of the batch job, run on the CSV exports.
+
+    There is one row per output and name: category revenue, the top five products, each customer's
+    average, and under ``audit`` the raw, clean and removed counts.
+    """
     output = scratch_path(spark, "batch")
     counts = batch.run_batch(spark, _inputs.csv_folder(spark, data_dir), output)
     audit = spark.range(1).select(*(F.lit(n).alias(name) for name, n in counts._asdict().items()))
@@ -30,7 +34,11 @@ def batch_etl_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_etl_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five tables after a second batch run, on the deliveries, that stopped and was rerun."""
+    """The five tables after a second batch run, on the deliveries, that stopped and was rerun.
+
+    Their rows and totals must be those of the deliveries alone: recovering from a failure takes
+    nothing but running the job again.
+    """
     tables = batch.BatchTables(spark, scratch_path(spark, "batch"))
     batch.publish_batch(_inputs.raw(spark, data_dir), tables)
     deliveries = load_table(spark, data_dir, "transaction_deliveries").drop("delivery_no")
@@ -41,7 +49,11 @@ def batch_etl_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def serving_kpi_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four CSV tables of the serving job as read back, with the two rankings numbered."""
+    """The four CSV tables of the serving job as read back, with the two rankings numbered.
+
+    These are the files that spreadsheets and BI tools pick up: total revenue, the top ten
+    products, category revenue and customer averages.
+    """
     clean_path = _inputs.stored_clean_table(spark, data_dir)
     served = serving.run_serving(spark, clean_path, scratch_path(spark, "serving"))._asdict()
     rankings = {name: served.pop(name) for name in ("top_products", "category_revenue")}
@@ -50,19 +62,28 @@ def serving_kpi_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_chart_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bars of the category chart, from the stored clean table."""
+    """The bars of the category chart, from the stored clean table.
+
+    Drawing is left to whatever tool shows them.
+    """
     return serving.category_chart(spark, _inputs.stored_clean_table(spark, data_dir))
 
 
 def raw_to_serving_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The served figures after the whole batch flow has run on the CSV exports."""
+    """The served figures after the whole batch flow has run on the CSV exports.
+
+    This is the nightly run in one call: the batch, serving and chart jobs in turn.
+    """
     exports = _inputs.csv_folder(spark, data_dir)
     result = serving.run_batch_flow(spark, exports, scratch_path(spark, "batch"))
     return _stacked("kpi", result.served._asdict())
 
 
 def category_partitioned_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each folder of the per-category table holds when it is read back."""
+    """What each folder of the per-category table holds when it is read back.
+
+    Null and empty categories come back together as null; any other name comes back unchanged.
+    """
     return (
         read_category_table(spark, _stored_by_category(spark, data_dir))
         .groupBy("category")
@@ -75,7 +96,10 @@ def category_partitioned_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_slice_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products of the leading category, read from that category's folder alone."""
+    """The products of the leading category, read from that category's folder alone.
+
+    Drilling down like this is what the per-category table is kept for.
+    """
     path = _stored_by_category(spark, data_dir)
     table = read_category_table(spark, path)
     leader = leading_category(table)
@@ -120,7 +144,11 @@ def cache_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_clean_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean table after all deliveries were merged into it."""
+    """The clean table after all deliveries were merged into it.
+
+    It has the rows of a full rebuild, each with the delivery that added it, at the cost of writing
+    only what is new.
+    """
     warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
     for delivery_no, rows in _loads(spark, data_dir):
         warehouse.merge_clean(rows, delivery_no)
@@ -128,7 +156,10 @@ def incremental_clean_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer averages after each delivery's customers were upserted."""
+    """The customer averages after each delivery's customers were upserted.
+
+    Counts and totals are stored rather than means, so the averages equal those of a full rebuild.
+    """
     warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
     for delivery_no, rows in _loads(spark, data_dir):
         warehouse.merge_clean(rows, delivery_no)
@@ -137,7 +168,10 @@ def incremental_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def incremental_revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log of every daily category revenue that a delivery changed."""
+    """The log of every daily category revenue that a delivery changed.
+
+    Late rows alter days that were already reported; the log says which, when and by how much.
+    """
     warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
     for delivery_no, rows in _loads(spark, data_dir):
         warehouse.merge_clean(rows, delivery_no)

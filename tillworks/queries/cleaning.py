@@ -14,12 +14,18 @@ from tillworks.sources.tables import load_table
 
 
 def csv_typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row of the CSV exports, with unparsable cells as nulls."""
+    """Every row of the CSV exports, with unparsable cells as nulls.
+
+    Nothing is dropped at this point, so the cleaning can account for every line that came.
+    """
     return read_raw_csv(spark, _inputs.csv_folder(spark, data_dir))
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The faults in each CSV export that the lenient read hides."""
+    """The faults in each CSV export that the lenient read hides.
+
+    Wrong headers, short and long lines and bad numbers show which sender needs a word.
+    """
     return quality.csv_audit(load_table(spark, data_dir, "transaction_csv_lines"))
 
 
@@ -29,12 +35,18 @@ def record_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing, distinct and commonest values of each raw column."""
+    """Missing, distinct and commonest values of each raw column.
+
+    Run before a load, it shows a column that has gone empty or a value that will skew a job.
+    """
     return quality.column_profile(_inputs.raw(spark, data_dir))
 
 
 def dedupe_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct raw rows, and how often each came."""
+    """The distinct raw rows, and how often each came.
+
+    Valid or not, rows are repeats only if they agree in all seven columns.
+    """
     return cleaning.count_copies(_inputs.raw(spark, data_dir))
 
 
@@ -65,7 +77,11 @@ def derive_total_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean table, written and read back."""
+    """The clean table, written and read back.
+
+    It holds the valid, distinct order lines with a typed date and an amount, and every batch
+    report builds on it.
+    """
     return read_clean_table(spark, _inputs.stored_clean_table(spark, data_dir))
 
 
@@ -75,12 +91,19 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows each cleaning rule removes."""
+    """How many rows each cleaning rule removes.
+
+    A sudden change at one stage points to the kind of fault that an export has picked up.
+    """
     return quality.cleaning_funnel(_inputs.raw(spark, data_dir))
 
 
 def rejected_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantine of removed rows and their reasons, written and read back."""
+    """The quarantine of removed rows and their reasons, written and read back.
+
+    Together with the clean table it accounts for every raw row, so faults can be mended at their
+    source.
+    """
     rejected = quality.rejected_rows(_inputs.raw(spark, data_dir))
     path = scratch_path(spark, "quarantine")
     replace_parquet(rejected, path)
@@ -88,7 +111,11 @@ def rejected_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transaction_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order ids whose clean rows contradict each other."""
+    """Order ids whose clean rows contradict each other.
+
+    Cleaning removes only exact repeats, so a reused id or a line sent again with another quantity
+    survives it and counts as revenue.
+    """
     return quality.id_conflicts(_inputs.clean(spark, data_dir))
 
 

@@ -17,12 +17,18 @@ from tillworks.sources.tables import load_table, table_path
 
 
 def live_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One refresh of all dashboard panels."""
+    """One refresh of all dashboard panels.
+
+    Headline figures, rankings, trend and latest purchases all describe the same landed rows.
+    """
     return dashboard_snapshot(spark, table_path(data_dir, "landed_purchases"))
 
 
 def live_kpi_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four headline figures and their labels."""
+    """The four headline figures and their labels.
+
+    These are the tiles at the top of the dashboard.
+    """
     return purchases.kpi_tiles(_inputs.purchases(spark, data_dir))
 
 
@@ -94,17 +100,26 @@ def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def city_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A gap-free ten-minute trend for every city."""
+    """A gap-free ten-minute trend for every city.
+
+    Empty buckets are zeros, so that a chart does not draw a line across a quiet night.
+    """
     return live.city_trend(_inputs.purchases(spark, data_dir))
 
 
 def purchase_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stretches of two minutes or more without any purchase."""
+    """Stretches of two minutes or more without any purchase.
+
+    In a busy shop they point to a stopped producer rather than to absent customers.
+    """
     return live.outages(_inputs.purchases(spark, data_dir))
 
 
 def landing_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the landing ran behind the purchases, hour by hour."""
+    """How far the landing ran behind the purchases, hour by hour.
+
+    A rising median means a backlog; a long tail means late rows; a negative lag, a wrong clock.
+    """
     return live.landing_lag(_inputs.purchases(spark, data_dir))
 
 
@@ -114,13 +129,19 @@ def resent_purchase_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def channel_product_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's batch revenue beside its live revenue."""
+    """Each product's batch revenue beside its live revenue.
+
+    It shows what sells in only one of the two flows.
+    """
     clean = _inputs.clean(spark, data_dir)
     return live.channel_comparison(clean, _inputs.purchases(spark, data_dir))
 
 
 def purchase_price_vs_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's daily live price beside its last known batch price."""
+    """Each product's daily live price beside its last known batch price.
+
+    The batch price is that of the last earlier day with sales, however long ago.
+    """
     clean = _inputs.clean(spark, data_dir)
     return live.price_against_batch(clean, _inputs.purchases(spark, data_dir))
 
@@ -131,7 +152,10 @@ def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_landed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The purchases of both producers, stored in one folder as they are and read as one table."""
+    """The purchases of both producers, stored in one folder as they are and read as one table.
+
+    The older producer has another column order and no times, and its files need no rewriting.
+    """
     folder = scratch_path(spark, "landed")
     for batch in _both_layouts(spark, data_dir):
         batch.write.mode("append").parquet(folder)
@@ -139,7 +163,10 @@ def union_landed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_landed_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each day's folder holds once hourly landed files are compacted by event day."""
+    """What each day's folder holds once hourly landed files are compacted by event day.
+
+    A stream leaves a great many small files, which slow down every later read.
+    """
     landed, compact = scratch_path(spark, "landed"), scratch_path(spark, "compact")
     hour = times.floor_to(times.clock_seconds("landed_at"), times.HOUR)
     hourly = _inputs.purchases(spark, data_dir).withColumn("hour", hour)

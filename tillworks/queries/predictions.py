@@ -11,12 +11,18 @@ log = logging.getLogger(__name__)
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer in one of five segments."""
+    """Every customer in one of five segments.
+
+    Unlike fixed scores, the segments follow the groups that the data actually has.
+    """
     return segments.customer_segments(_inputs.clean(spark, data_dir))
 
 
 def category_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast and actual daily revenue per category over the last four weeks."""
+    """Forecast and actual daily revenue per category over the last four weeks.
+
+    The forecast sees only earlier days, so this measures how far it can be trusted.
+    """
     result = forecast.backtest_revenue(_inputs.clean(spark, data_dir))
     log.info("Absolute error %s, against %s for a flat mean", result.error, result.baseline_error)
     return result.forecasts
@@ -28,7 +34,10 @@ def category_revenue_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten new products for every customer."""
+    """Ten new products for every customer.
+
+    They are learned without the last 90 days, on which they are judged against the best sellers.
+    """
     result = recommendations.backtest_recommendations(_inputs.valid(spark, data_dir))
     customers = max(result.testable_customers, 1)
     log.info(
@@ -40,20 +49,29 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each earlier customer's chance of buying in the last 90 days, and whether they did."""
+    """Each earlier customer's chance of buying in the last 90 days, and whether they did.
+
+    Customers with many past orders and a low chance are the ones about to be lost.
+    """
     result = propensity.backtest_repeat_purchases(_inputs.valid(spark, data_dir))
     log.info("Area under the ROC curve: %s", result.area_under_roc)
     return result.customers
 
 
 def product_category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A category for every product, from its name alone."""
+    """A category for every product, from its name alone.
+
+    It files the products that never came with one; a held-out quarter of the others tests it.
+    """
     result = categories.classify_products(_inputs.clean(spark, data_dir))
     log.info("Accuracy on held-out products: %s", result.accuracy)
     return result.products
 
 
 def purchase_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every purchase, scored on arrival by how unusual it is."""
+    """Every purchase, scored on arrival by how unusual it is.
+
+    ``reason`` names what is most unusual about it, and ``review`` marks the few worth a look.
+    """
     output = _inputs.stream_purchases(spark, data_dir, anomalies.start_anomaly_scoring)
     return anomalies.score_table(spark, output).read()

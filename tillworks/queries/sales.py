@@ -30,7 +30,10 @@ def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def units_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole range, numbered by units sold."""
+    """The whole range, numbered by units sold.
+
+    The published lists stop at five and ten products; this shows the long tail too.
+    """
     return catalog.product_ranking(_inputs.clean(spark, data_dir))
 
 
@@ -45,17 +48,28 @@ def preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stratified_transaction_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A weighted hundredth of each category's rows, but a hundred at least."""
+    """A weighted hundredth of each category's rows, but a hundred at least.
+
+    It is small enough to explore in a notebook, keeps rare categories visible and is the same on
+    every run.
+    """
     return stratified_sample(_inputs.valid(spark, data_dir), "category")
 
 
 def daily_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily revenue per category, with a moving average and a running total."""
+    """Daily revenue per category, with a moving average and a running total.
+
+    The seven-day average smooths out the strong weekly rhythm.
+    """
     return revenue.daily_category_revenue(_inputs.clean(spark, data_dir))
 
 
 def monthly_category_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly revenue per category, with its share and growth."""
+    """Monthly revenue per category, with its share and growth.
+
+    Growth is against the calendar month before and the same month a year earlier, and null where
+    the category sold nothing then.
+    """
     return revenue.monthly_category_growth(_inputs.clean(spark, data_dir))
 
 
@@ -65,37 +79,58 @@ def monthly_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, units and buyers from the grand total down to month, category and product."""
+    """Revenue, units and buyers from the grand total down to month, category and product.
+
+    Buyers cannot be added up from a lower level, so a drill-down needs every level computed.
+    """
     return revenue.revenue_rollup(_inputs.clean(spark, data_dir))
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five best sellers of every category in every month."""
+    """The five best sellers of every category in every month.
+
+    The overall top ten says little about the smaller categories.
+    """
     return revenue.top_products_per_category(_inputs.clean(spark, data_dir))
 
 
 def order_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact monthly percentiles of order value."""
+    """Exact monthly percentiles of order value.
+
+    They show the spread that an average hides.
+    """
     return revenue.order_value_percentiles(_inputs.clean(spark, data_dir))
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The range in classes A, B and C by cumulative share of revenue."""
+    """The range in classes A, B and C by cumulative share of revenue.
+
+    Class A makes the first 80% of revenue and B the next 15%, which says where stock matters most.
+    """
     return catalog.abc_classes(_inputs.clean(spark, data_dir))
 
 
 def product_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spellings that split one product, mapped to its usual name."""
+    """Spellings that split one product, mapped to its usual name.
+
+    Rankings compare names exactly, so case, spacing and Unicode form can cost a product its place.
+    """
     return catalog.name_variants(_inputs.clean(spark, data_dir))
 
 
 def fill_missing_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Category revenue once rows without a category take their product's usual one."""
+    """Category revenue once rows without a category take their product's usual one.
+
+    The filled rows are also reported apart, and total revenue does not change.
+    """
     return catalog.revenue_with_filled_categories(_inputs.clean(spark, data_dir))
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean rows whose price is far from their product's median."""
+    """Clean rows whose price is far from their product's median.
+
+    A price four times too high or too low is usually a slipped decimal point.
+    """
     medians = catalog.median_prices(_inputs.clean(spark, data_dir))
     # Deduplicating the few outliers gives the same rows as deduplicating the whole table again.
     return catalog.price_outliers(_inputs.valid(spark, data_dir), medians).distinct()
@@ -107,61 +142,97 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How strongly quantity responds to price in each category."""
+    """How strongly quantity responds to price in each category.
+
+    A value of -0.5 means that a price 10% higher goes with about 5% fewer units per line.
+    """
     return catalog.price_elasticity(_inputs.clean(spark, data_dir))
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer's scores on recency, frequency and spend."""
+    """Every customer's scores on recency, frequency and spend.
+
+    Each runs from 1 to 5 against all other customers, as a simple way to pick whom to address.
+    """
     return customers.rfm_scores(_inputs.clean(spark, data_dir))
 
 
 def customer_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer's orders in sequence."""
+    """Every customer's orders in sequence.
+
+    The wait between orders and the spend so far are the raw material of loyalty analysis.
+    """
     return customers.order_history(_inputs.clean(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each month's new customers go on buying."""
+    """How each month's new customers go on buying.
+
+    Comparing cohorts at the same age tells growth in loyalty from growth in sign-ups.
+    """
     return customers.cohort_retention(_inputs.clean(spark, data_dir))
 
 
 def basket_pair_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products bought in one order, with support, confidence and lift."""
+    """Products bought in one order, with support, confidence and lift.
+
+    A lift well above 1 marks a pair that goes together for more reason than popularity.
+    """
     return baskets.pair_rules(_inputs.valid(spark, data_dir))
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All sets of products that are often ordered together."""
+    """All sets of products that are often ordered together.
+
+    Sets of any size count, as candidates for bundles.
+    """
     return baskets.frequent_product_sets(_inputs.valid(spark, data_dir))
 
 
 def product_affinity_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How central each product is among products ordered together."""
+    """How central each product is among products ordered together.
+
+    A central product brings others into the basket, which its own revenue does not show.
+    """
     return baskets.affinity_rank(_inputs.valid(spark, data_dir))
 
 
 def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products tied together by chains of strong co-purchase links."""
+    """Products tied together by chains of strong co-purchase links.
+
+    Families are what customers treat as belonging together, whatever the categories say.
+    """
     return baskets.product_families(_inputs.valid(spark, data_dir))
 
 
 def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of products bought by largely the same customers."""
+    """Pairs of products bought by largely the same customers.
+
+    Unlike basket pairs, these need not be bought at the same time.
+    """
     return baskets.similar_products(_inputs.valid(spark, data_dir))
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated buyers per category and period, all answered from stored monthly sketches."""
+    """Estimated buyers per category and period, all answered from stored monthly sketches.
+
+    Sketches merge without counting anyone twice, so a longer period needs no second scan.
+    """
     sketches = estimates.monthly_buyer_sketches(_inputs.valid(spark, data_dir))
     return estimates.buyers_by_period(materialize(sketches, "sketches"))
 
 
 def approx_rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated buyers in the past 7 and 30 days, for every trading day."""
+    """Estimated buyers in the past 7 and 30 days, for every trading day.
+
+    Exact figures would repeat every customer for each day of each window.
+    """
     return estimates.rolling_active_customers(_inputs.valid(spark, data_dir))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated quantiles of line amounts per category."""
+    """Estimated quantiles of line amounts per category.
+
+    Each is the amount of a real line, found without sorting the category.
+    """
     return estimates.amount_quantiles(_inputs.clean(spark, data_dir))

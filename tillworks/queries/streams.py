@@ -32,7 +32,10 @@ _BACKLOG_BATCHES = 8
 
 
 def stream_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed table once the stream job has drained the JSON files."""
+    """The landed table once the stream job has drained the JSON files.
+
+    Nothing is cleaned on the way in, so later jobs can change their rules without losing data.
+    """
     replay, files = _inputs.staged_json(spark, data_dir)
     replay.deliver(files)
     ingest.start_ingest(spark, *replay.folders, DRAIN, files_per_batch(files)).awaitTermination()
@@ -77,7 +80,10 @@ def stream_checkpoint_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_rate_limit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which micro-batch lands each file of a backlog that is drained an eighth at a time."""
+    """Which micro-batch lands each file of a backlog that is drained an eighth at a time.
+
+    The limit keeps micro-batches small after a long stop; files go oldest first.
+    """
     replay, files = _inputs.staged_json(spark, data_dir, lines_per_part=None)
     replay.deliver(files)
     limit = max(1, math.ceil(len(files) / _BACKLOG_BATCHES))
@@ -96,7 +102,11 @@ def stream_rate_limit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_validate_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many lines of each JSON file landed, and how many were set aside for which reason."""
+    """How many lines of each JSON file landed, and how many were set aside for which reason.
+
+    Unlike plain landing, this keeps the text of a bad line so that it can be mended and sent
+    again.
+    """
     replay, files = _inputs.staged_json(spark, data_dir)
     replay.deliver(files)
     lines = watch_lines(spark, replay.inbox, files_per_batch(files))
@@ -109,7 +119,11 @@ def stream_validate_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_to_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline figures and rankings after the whole live flow has run on the JSON files."""
+    """The headline figures and rankings after the whole live flow has run on the JSON files.
+
+    The files come in two waves with a stop between them. The trend and the latest purchases are
+    published too.
+    """
     replay, files = _inputs.staged_json(spark, data_dir)
     for wave in in_waves(files, 2):
         replay.deliver(wave)
@@ -121,74 +135,110 @@ def stream_to_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_metrics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All dashboard panels as last published by the refreshing stream."""
+    """All dashboard panels as last published by the refreshing stream.
+
+    They equal a snapshot over all history, though each refresh reads only the new purchases.
+    """
     output = _inputs.stream_purchases(spark, data_dir, dashboard.start_panel_refresh, restart=True)
     return dashboard.current_panels(spark, output)
 
 
 def stream_tumbling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue per ten seconds, with late rows counted in their old bucket."""
+    """Revenue per ten seconds, with late rows counted in their old bucket.
+
+    Only buckets with purchases are stored.
+    """
     output = _inputs.stream_purchases(spark, data_dir, revenue.start_tumbling_revenue, restart=True)
     return revenue.bucket_table(spark, output).read()
 
 
 def stream_sliding_city_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's revenue over an hour, every quarter of an hour."""
+    """Each city's revenue over an hour, every quarter of an hour.
+
+    Overlapping windows give a steadier view than the ten-second trend.
+    """
     output = _inputs.stream_purchases(spark, data_dir, revenue.start_sliding_city_revenue)
     return revenue.city_window_table(spark, output).read()
 
 
 def stream_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily live revenue by the category that each product has in the batch flow."""
+    """Daily live revenue by the category that each product has in the batch flow.
+
+    Purchases carry no category of their own; one whose product has none counts under null.
+    """
     categories = materialize(usual_categories(_inputs.clean(spark, data_dir)), "categories")
     job = partial(revenue.start_category_revenue, categories=categories)
     return revenue.category_day_table(spark, _inputs.stream_purchases(spark, data_dir, job)).read()
 
 
 def stream_hourly_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten products with most revenue in each hour."""
+    """The ten products with most revenue in each hour.
+
+    A late purchase can reorder the board of a past hour.
+    """
     output = _inputs.stream_purchases(spark, data_dir, products.start_hourly_leaderboard)
     return products.leaderboard_table(spark, output).read()
 
 
 def stream_heavy_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products on about half a percent of all purchases or more."""
+    """The products on about half a percent of all purchases or more.
+
+    Counts are estimates from a summary whose size is fixed, however large the range grows.
+    """
     output = _inputs.stream_purchases(spark, data_dir, products.start_heavy_products)
     return products.heavy_products(spark, output)
 
 
 def stream_dedupe_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct purchase once."""
+    """Each distinct purchase once.
+
+    The producer sends some again, and there is no event id to tell by.
+    """
     output = _inputs.stream_purchases(spark, data_dir, dedupe.start_purchase_dedupe, restart=True)
     return dedupe.distinct_purchase_table(spark, output).read()
 
 
 def stream_clean_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales per category of the deliveries, cleaned as they arrive."""
+    """Sales per category of the deliveries, cleaned as they arrive.
+
+    The rules are the batch job's, so figures need not wait for its next run.
+    """
     deliveries = load_table(spark, data_dir, "transaction_deliveries")
     output = replay_table(deliveries, F.col("delivery_no"), dedupe.start_cleaning, restart=True)
     return dedupe.category_sales_table(spark, output).read()
 
 
 def stream_user_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored profile of each user."""
+    """The stored profile of each user.
+
+    It has their purchases, spend, first and last time, and the city where they last bought.
+    """
     output = _inputs.stream_purchases(spark, data_dir, users.start_user_profiles, restart=True)
     return users.profile_table(spark, output).read()
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's shopping sessions."""
+    """Each user's shopping sessions.
+
+    A pause of over half an hour ends one, and a late purchase can extend a session or join two.
+    """
     output = _inputs.stream_purchases(spark, data_dir, users.start_sessions)
     return users.session_table(spark, output).read()
 
 
 def stream_city_hop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users seen in two cities within ten minutes."""
+    """Users seen in two cities within ten minutes.
+
+    That suggests a shared or stolen account.
+    """
     output = _inputs.stream_purchases(spark, data_dir, alerts.start_city_hop_alerts)
     return alerts.hop_table(spark, output).read()
 
 
 def stream_revenue_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-minute buckets in which a city's revenue jumps well above its past hour."""
+    """Five-minute buckets in which a city's revenue jumps well above its past hour.
+
+    A spike may be a promotion at work, a pricing error or fraud.
+    """
     output = _inputs.stream_purchases(spark, data_dir, alerts.start_revenue_spikes)
     return alerts.spike_table(spark, output).read()

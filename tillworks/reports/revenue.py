@@ -10,6 +10,7 @@ from tillworks.functions.times import month_start
 from tillworks.operators import sales
 from tillworks.operators.ordering import top_per_group
 from tillworks.operators.quantiles import interpolated_percentile, ranked_values
+from tillworks.sources.scratch import materialize
 
 PERCENTILES = (25, 50, 90, 99)
 
@@ -110,6 +111,8 @@ def top_products_per_category(clean: DataFrame, k: int = 5) -> DataFrame:
 def order_value_percentiles(clean: DataFrame) -> DataFrame:
     """Per month: the number of orders, their mean value and exact, interpolated percentiles."""
     values = sales.orders(clean).select(month_start("transaction_date"), "order_value")
+    # A recomputed sum may differ in its last digit, and would then be shuffled to another task.
+    values = materialize(values, "orders")
     return (
         ranked_values(values, ["month"], "order_value")
         .groupBy("month")
