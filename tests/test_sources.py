@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of, sql_rows
 from tests.shop import AWKWARD_NAMES, INFINITY
+from tillworks.plans.snapshot import landed_snapshot
 from tillworks.schemas import CLEAN_TRANSACTION, PURCHASE
 from tillworks.sources import archive, scratch
 from tillworks.sources.category_table import read_category_table, replace_category_table
 from tillworks.sources.csv import read_raw_csv, read_served_csv, replace_served_csv
-from tillworks.sources.landed import landed_snapshot
 from tillworks.sources.tables import load_table
 from tillworks.sources.versioned import AppendTable, SnapshotTable, SumTable, UpsertTable
 from tillworks.streaming.replay import replay_table

@@ -14,9 +14,11 @@ from tests import shop
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 from tillworks.cli import main
 from tillworks.functions.times import DAY
+from tillworks.plans.batch import replace_clean_table
 from tillworks.plans.compaction import describe_compacted
 from tillworks.plans.snapshot import dashboard_snapshot
 from tillworks.queries import live, sql, streams
+from tillworks.schemas import PURCHASE, RAW_TRANSACTION
 from tillworks.sources.landed import read_landed
 from tillworks.sources.tables import load_table
 from tillworks.streaming import products
@@ -141,6 +143,20 @@ def test_a_stop_between_landing_and_quarantine_loses_no_line(spark, tmp_path):
     )
 
 
+def test_landed_purchases_take_their_category_from_the_stored_clean_table(spark, tmp_path):
+    options = stream_options(tmp_path)
+    with pytest.raises(SystemExit, match="needs --clean"):
+        main(["follow", "categories", *options])
+
+    raw = spark.createDataFrame([("T", "C", "Kite", "Toys", 1.0, 1, "2024-01-01")], RAW_TRANSACTION)
+    replace_clean_table(raw, f"{tmp_path}/clean")
+    bought = [(1, product, 4.0, None, None) for product in ("Kite", "Kite", "kite", None, None)]
+    spark.createDataFrame(bought, PURCHASE).write.mode("append").parquet(f"{tmp_path}/input")
+    main(["follow", "categories", f"--clean={tmp_path}/clean", *options])
+    totals = FOLLOWERS["categories"].read(spark, f"{tmp_path}/output")
+    assert_same_rows(rows_of(totals), [(None, "Toys", 2, 8.0), (None, None, 3, 12.0)])
+
+
 def test_streamed_exports_count_a_row_once_across_a_replay(spark, tmp_path):
     options = stream_options(tmp_path)
     for name, lines in (("first.csv", shop.DIRTY_CSV[:4]), ("again.csv", shop.DIRTY_CSV)):

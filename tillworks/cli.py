@@ -63,8 +63,11 @@ def _live_flow(spark: SparkSession, args: argparse.Namespace) -> None:
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep one streaming job's tables current from a watched folder."""
     job = FOLLOWERS[args.job]
+    if job.needs_clean and not args.clean:
+        raise SystemExit(f"The {args.job} job needs --clean")
+    tables = {"clean": batch.read_clean_table(spark, args.clean)} if job.needs_clean else {}
     stream = job.watch(spark, args.input, args.files_per_batch)
-    job.start(stream, args.output, args.checkpoint, _trigger(args)).awaitTermination()
+    job.start(stream, args.output, args.checkpoint, _trigger(args), **tables).awaitTermination()
 
 
 def _current(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -132,7 +135,9 @@ def build_parser() -> argparse.ArgumentParser:
     )
     stream("ingest", _ingest, files_per_batch=1)
     stream("live-flow", _live_flow)
-    stream("follow", _follow).add_argument("job", choices=FOLLOWERS)
+    follow = stream("follow", _follow)
+    follow.add_argument("job", choices=FOLLOWERS)
+    follow.add_argument("--clean", metavar="PATH", help="the clean table, for the categories job")
     report("current", _current).add_argument("job", choices=FOLLOWERS)
     report("snapshot", _snapshot)
     job("compact", _compact, "output")

@@ -1,4 +1,4 @@
-"""One refresh of the live dashboard over everything landed so far."""
+"""Everything landed so far, at one moment: as rows, and as the dashboard's panels."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.columns import ColumnOrName
 from tillworks.functions.money import whole_currency
 from tillworks.operators.panels import draw_panels, summarize
-from tillworks.operators.purchases import LATEST_ROWS, TimeBounds
+from tillworks.operators.purchases import LATEST_ROWS, TimeBounds, with_event_time
 from tillworks.sources.landed import read_landed
 from tillworks.sources.scratch import materialize
 
@@ -18,6 +18,11 @@ _TILE_SYMBOLS = {
 }
 
 
+def landed_snapshot(spark: SparkSession, landed_path: str, strict: bool = False) -> DataFrame:
+    """The committed purchases with ``event_time``; if ``strict``, a bad timestamp is an error."""
+    return with_event_time(read_landed(spark, landed_path), strict)
+
+
 def dashboard_snapshot(
     spark: SparkSession, landed_path: str, trend_bounds: TimeBounds | None = None
 ) -> DataFrame:

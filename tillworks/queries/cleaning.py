@@ -116,7 +116,7 @@ def transaction_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     Cleaning removes only exact repeats, so a reused id or a line sent again with another quantity
     survives it and counts as revenue.
     """
-    return quality.id_conflicts(_inputs.clean(spark, data_dir))
+    return quality.id_conflicts(_inputs.valid(spark, data_dir))
 
 
 def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:

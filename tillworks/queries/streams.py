@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.purchases import tally
 from tillworks.queries import _inputs
-from tillworks.reports.catalog import usual_categories
 from tillworks.schemas import LANDED_PURCHASE
 from tillworks.sources.archive import archived_name
 from tillworks.sources.landed import read_landed
-from tillworks.sources.scratch import materialize
 from tillworks.sources.tables import load_table
 from tillworks.streaming import (
     alerts,
@@ -166,8 +164,7 @@ def stream_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Purchases carry no category of their own; one whose product has none counts under null.
     """
-    categories = materialize(usual_categories(_inputs.clean(spark, data_dir)), "categories")
-    job = partial(revenue.start_category_revenue, categories=categories)
+    job = partial(revenue.start_category_revenue, clean=_inputs.clean(spark, data_dir))
     return revenue.category_day_table(spark, _inputs.stream_purchases(spark, data_dir, job)).read()
 
 

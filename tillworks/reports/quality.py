@@ -6,7 +6,12 @@ from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
 
 from tillworks.functions.lines import CSV_OPTIONS, csv_field_count, is_int32, is_number
 from tillworks.functions.text import has_content
-from tillworks.operators.cleaning import blank_invalid, count_copies, rejection_reason
+from tillworks.operators.cleaning import (
+    blank_invalid,
+    count_copies,
+    derive_total_amount,
+    rejection_reason,
+)
 from tillworks.operators.joins import lookup
 from tillworks.operators.ranges import explode_range
 from tillworks.schemas import RAW_TRANSACTION
@@ -128,8 +133,13 @@ def csv_audit(lines: DataFrame) -> DataFrame:
     )
 
 
-def id_conflicts(clean: DataFrame) -> DataFrame:
-    """Order ids with several customers, several dates, or one product on several rows."""
+def id_conflicts(lines: DataFrame) -> DataFrame:
+    """Order ids with several customers, several dates, or one product on several clean rows.
+
+    ``lines`` are valid order lines. They may hold repeats: only those of suspect ids are cleaned.
+    """
+    suspects = materialize(_suspect_ids(lines), "suspects")
+    clean = derive_total_amount(lines.join(suspects, "transaction_id", "semi").distinct())
     facets = ("customer_id", "transaction_date", "product")
     per_facet = clean.groupingSets(
         [["transaction_id", facet] for facet in facets], "transaction_id", *facets
@@ -147,6 +157,24 @@ def id_conflicts(clean: DataFrame) -> DataFrame:
     )
 
 
+def _suspect_ids(lines: DataFrame) -> DataFrame:
+    """The ids in conflict and a few others, found from a summary of four numbers per id.
+
+    Each named product sets one of 64 bits, so a repeated one leaves fewer bits than lines.
+    """
+    buyer_and_day = "xxhash64(customer_id, transaction_date)"
+    product_bit = "IF(product IS NULL, 0, shiftleft(1L, pmod(hash(product), 64)))"
+    return (
+        lines.groupBy("transaction_id")
+        .agg(
+            F.expr(f"min({buyer_and_day}) < max({buyer_and_day}) AS reused"),
+            F.expr(f"bit_count(bit_or({product_bit})) < count(product) AS repeated"),
+        )
+        .where("reused OR repeated")
+        .select("transaction_id")
+    )
+
+
 def delivery_drift(raw: DataFrame, deliveries: DataFrame) -> DataFrame:
     """How each delivery differs from the ``raw`` history, to stop a bad export before its load.
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillworks.operators.purchases import with_event_time
 from tillworks.schemas import PURCHASE
 from tillworks.sources.filesystem import FileSystem
 from tillworks.sources.parquet import read_parquet
@@ -19,8 +18,3 @@ def read_landed(spark: SparkSession, path: str, schema: StructType = PURCHASE) -
     if not FileSystem(spark, path).exists(path):
         return spark.createDataFrame([], schema)
     return read_parquet(spark, path, schema)
-
-
-def landed_snapshot(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
-    """The landed purchases with ``event_time``; if ``strict``, a bad timestamp fails the read."""
-    return with_event_time(read_landed(spark, path), strict)

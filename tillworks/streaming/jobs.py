@@ -4,22 +4,26 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.models import anomalies
 from tillworks.sources.versioned import VersionedTable
 from tillworks.streaming import alerts, dashboard, dedupe, products, quarantine, revenue, users
 from tillworks.streaming.files import watch_csv, watch_lines, watch_parquet
-from tillworks.streaming.sinks import StreamJob
 
 Reader = Callable[[SparkSession, str], DataFrame]
 
 
 class Follower(NamedTuple):
-    """How to ``start`` a job, ``read`` its current result, and ``watch`` its input folder."""
+    """How to ``start`` a job, ``read`` its current result, and ``watch`` its input folder.
 
-    start: StreamJob
+    A job that ``needs_clean`` also takes the clean transactions when it starts.
+    """
+
+    start: Callable[..., StreamingQuery]
     read: Reader
     watch: Callable[[SparkSession, str, int | None], DataFrame] = watch_parquet
+    needs_clean: bool = False
 
 
 def _rows_of(table: Callable[[SparkSession, str], VersionedTable]) -> Reader:
@@ -30,6 +34,9 @@ FOLLOWERS = {
     "dashboard": Follower(dashboard.start_panel_refresh, dashboard.current_panels),
     "buckets": Follower(revenue.start_tumbling_revenue, _rows_of(revenue.bucket_table)),
     "cities": Follower(revenue.start_sliding_city_revenue, _rows_of(revenue.city_window_table)),
+    "categories": Follower(
+        revenue.start_category_revenue, _rows_of(revenue.category_day_table), needs_clean=True
+    ),
     "leaders": Follower(products.start_hourly_leaderboard, _rows_of(products.leaderboard_table)),
     "heavy-products": Follower(products.start_heavy_products, products.heavy_products),
     "profiles": Follower(users.start_user_profiles, _rows_of(users.profile_table)),

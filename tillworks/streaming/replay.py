@@ -55,10 +55,10 @@ def stage_in_order(
     """Write ``rows`` as Parquet in slices of similar size along a numeric ``order``, unshuffled."""
     shares = [cut / slices for cut in range(1, slices + 1)]
     cuts = rows.agg(F.percentile_approx(order, shares, 100)).first()[0] or []
-    slice_no = sum(((order > cut).cast("int") for cut in cuts), F.lit(0))
+    slice_no = sum((F.when(order > cut, 1).otherwise(0) for cut in cuts[:-1]), F.lit(0))
     rows.withColumn("slice", slice_no).write.partitionBy("slice").parquet(folder)
     files = FileSystem(rows.sparkSession, folder)
-    paths = [path for n in range(slices + 1) for path in files.glob(folder, f"slice={n}/part-*")]
+    paths = [path for n in range(slices) for path in files.glob(folder, f"slice={n}/part-*")]
     return [StagedFile(1000 * n, f"{n}.parquet", path) for n, path in enumerate(paths, 1)]
 
 

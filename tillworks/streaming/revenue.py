@@ -6,6 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.functions.times import parse_event_time
 from tillworks.operators.purchases import TREND_SECONDS, tally, timed
+from tillworks.reports.catalog import usual_categories
+from tillworks.sources.scratch import materialize
 from tillworks.sources.versioned import SumTable, UpsertTable
 from tillworks.streaming.sinks import KEEP_RUNNING, Trigger, commit_updates, for_each_batch
 
@@ -69,12 +71,14 @@ def start_category_revenue(
     checkpoint: str,
     trigger: Trigger = KEEP_RUNNING,
     *,
-    categories: DataFrame,
+    clean: DataFrame,
 ) -> StreamingQuery:
-    """Keep daily revenue per category current, given a stored ``category`` per ``product``.
+    """Keep daily revenue current by each product's usual category in the ``clean`` transactions.
 
-    A micro-batch is totalled by product before the join, so a best seller joins once per day.
+    The categories are fixed when the job starts. A micro-batch is totalled by product before it
+    meets them, so a best seller joins once per day.
     """
+    categories = materialize(usual_categories(clean), "categories")
     table = category_day_table(purchases.sparkSession, output)
 
     def add(batch: DataFrame, batch_id: int) -> None:
