@@ -1,6 +1,7 @@
 """Reports run from the command line on what the jobs have stored."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.compare import rows_of
 from tests.shop import DIRTY_CSV
@@ -30,9 +31,14 @@ def test_predictions_from_all_history_cover_every_customer(spark, clean_path, tm
     def customers(path):
         return set(rows_of(spark.read.parquet(path).select("customer_id")))
 
-    main(["report", name, "--input", clean_path, "--output", str(tmp_path)])
+    main(["report", name, "--input", clean_path, "--output", f"{tmp_path}/out"])
     # The guest account has bought the whole range, so nothing is left to recommend to it.
-    assert customers(str(tmp_path)) | {("guest",)} == customers(clean_path)
+    assert customers(f"{tmp_path}/out") | {("guest",)} == customers(clean_path)
+
+
+def test_a_report_never_replaces_an_existing_folder(spark, clean_path, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        main(["report", "cohorts", "--input", clean_path, "--output", str(tmp_path)])
 
 
 def test_a_query_shows_its_first_rows(spark, awkward_dir, capsys):

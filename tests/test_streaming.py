@@ -15,7 +15,7 @@ from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_row
 from tillworks.cli import main
 from tillworks.functions.times import DAY
 from tillworks.plans.batch import replace_clean_table
-from tillworks.plans.compaction import describe_compacted
+from tillworks.plans.compaction import describe_compacted, read_compacted
 from tillworks.plans.snapshot import dashboard_snapshot
 from tillworks.queries import live, sql, streams
 from tillworks.schemas import PURCHASE, RAW_TRANSACTION
@@ -237,4 +237,4 @@ def test_compaction_keeps_every_row_in_one_file_per_small_day(spark, awkward_dir
     for _ in range(2):
         main(["compact", "--input", landed, "--output", compact])
     assert_same_rows(rows_of(describe_compacted(spark, compact)), expected)
-    assert_same_rows(rows_of(spark.read.parquet(compact).drop("event_date")), rows_of(purchases))
+    assert_same_rows(rows_of(read_compacted(spark, compact).drop("event_date")), rows_of(purchases))

@@ -14,7 +14,6 @@ from tillworks.plans.snapshot import dashboard_snapshot, show_dashboard
 from tillworks.queries import all_queries
 from tillworks.session import build_session
 from tillworks.sources.csv import read_raw_csv
-from tillworks.sources.parquet import replace_parquet
 from tillworks.streaming.dashboard import run_live_flow
 from tillworks.streaming.ingest import start_ingest
 from tillworks.streaming.jobs import FOLLOWERS
@@ -114,7 +113,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     def report(name: str, run: Command) -> argparse.ArgumentParser:
         command = job(name, run)
-        command.add_argument("--output", metavar="PATH", help="write Parquet instead of showing")
+        command.add_argument("--output", metavar="PATH", help="a new folder to write Parquet to")
         return command
 
     def stream(name: str, run: Command, files_per_batch: int = 0) -> argparse.ArgumentParser:
@@ -162,7 +161,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if result is None:
         return
     if args.output:
-        replace_parquet(result, args.output)
+        result.write.parquet(args.output)
     elif result.columns == PANEL_COLUMNS:
         show_dashboard(result)
     else:

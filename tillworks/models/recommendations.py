@@ -1,8 +1,8 @@
 """Recommending products that go with what a customer has bought.
 
 A product's score for a customer adds up, over the products they own, the confidence that a basket
-with the owned one also holds it. Popularity adds less than any confidence, so it settles ties and
-fills short lists. The lists are exact for this score, though no customer meets the whole range.
+with the owned one also holds it. A product that nothing points to scores by popularity, below any
+confidence. The lists are exact for this score, though no customer meets the whole range.
 """
 
 from typing import NamedTuple
@@ -83,10 +83,12 @@ def recommend(model: Recommender, k: int = 10) -> DataFrame:
         .where("owned = 0")
     )
     best = top_per_group(scored, ["customer_id"], [F.desc("points"), "rank"], k)
-    popularity = f"1 - rank / {model.catalog.count() + 1}"
-    return best.join(model.catalog, "rank").selectExpr(
-        "customer_id", "position", "product", f"(points + {popularity}) / {_POINTS} AS score"
+    popularity = f"{MIN_CONFIDENCE} * (1 - rank / {model.catalog.count() + 1})"
+    named = best.join(model.catalog, "rank").withColumn(
+        "score", F.expr(f"greatest(points / {_POINTS}, {popularity})")
     )
+    listed = top_per_group(named, ["customer_id"], largest_first("score", "product"), k)
+    return listed.select("customer_id", "position", "product", "score")
 
 
 def backtest_recommendations(lines: DataFrame, k: int = 10, days: int = 90) -> Recommendations:

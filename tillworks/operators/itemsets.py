@@ -1,9 +1,10 @@
 """All sets of items that enough groups hold in full, found level by level with joins.
 
-A group is never gathered or enumerated. It is only asked whether it holds one more item of a
-candidate set, so a group with every item in it costs one row per candidate.
+Beyond the frequent pairs, a group is only ever asked whether it holds one more item of a
+candidate set. Even a group with every item in it thus costs just one row per candidate.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -18,28 +19,9 @@ _LAST = "element_at(items, -1)"
 
 
 def frequent_sets(index: Incidence, min_groups: int) -> DataFrame:
-    """Every set of two or more items in at least ``min_groups`` groups: ``names`` and ``shared``.
-
-    Sets are grown from their rarest item, which keeps the lists of their holders short.
-    """
-    pairs = materialize(overlapping_pairs(index, min_groups), "pairs")
-    levels = [pairs.selectExpr("array(item, other) AS items", "shared")]
-    candidates = _candidates(levels[-1], pairs)
-    if not candidates.isEmpty():
-        in_play = candidates.selectExpr("explode(items) AS item").distinct()
-        members = materialize(index.members().join(in_play, "item", "semi"), "members")
-        singles = members.selectExpr("group", "array(item) AS items")
-        prefixes = candidates.selectExpr(f"{_PREFIX} AS items").distinct()
-        holders = _holders(prefixes, singles, members)
-        while True:
-            holders = materialize(_holders(candidates, holders, members), "holders")
-            counted = holders.groupBy("items").agg(F.count("*").alias("shared"))
-            levels.append(materialize(counted.where(f"shared >= {min_groups}"), "sets"))
-            candidates = _candidates(levels[-1], pairs)
-            if candidates.isEmpty():
-                break
-
-    listed = reduce(DataFrame.union, levels).selectExpr("*", "explode(items) AS item")
+    """Every set of two or more items in ``min_groups`` groups or more: names and ``shared``."""
+    found = reduce(DataFrame.union, _levels(index, min_groups))
+    listed = found.selectExpr("*", "explode(items) AS item")
     return (
         index.named(listed, item="name")
         .groupBy("items", "shared")
@@ -48,6 +30,28 @@ def frequent_sets(index: Incidence, min_groups: int) -> DataFrame:
     )
 
 
+def _levels(index: Incidence, min_groups: int) -> Iterator[DataFrame]:
+    """The frequent sets of each size in turn, as ``items`` and ``shared``.
+
+    Sets are grown from their rarest item, which keeps the lists of their holders short.
+    """
+    pairs = materialize(overlapping_pairs(index, min_groups), "pairs")
+    frequent = pairs.selectExpr("array(item, other) AS items", "shared")
+    yield frequent
+
+    candidates = _candidates(frequent, pairs)
+    in_play = candidates.selectExpr("explode(items) AS item").distinct()
+    members = materialize(index.members().join(in_play, "item", "semi"), "members")
+    prefixes = candidates.selectExpr(f"{_PREFIX} AS items").distinct()
+    holders = _holders(prefixes, members.selectExpr("group", "array(item) AS items"), members)
+    while not candidates.isEmpty():
+        holders = materialize(_holders(candidates, holders, members), "holders")
+        counted = holders.groupBy("items").agg(F.count("*").alias("shared"))
+        frequent = materialize(counted.where(f"shared >= {min_groups}"), "sets")
+        yield frequent
+        candidates = _candidates(frequent, pairs)
+
+
 def _candidates(frequent: DataFrame, pairs: DataFrame) -> DataFrame:
     """Frequent sets plus an item that is frequent both with their last item and with the rest."""
     extended = (

@@ -20,21 +20,21 @@ from tillworks.sources.scratch import materialize
 _PAIR = ("item", "item_groups", "other", "other_groups")
 
 
-def overlapping_pairs(
-    index: Incidence, min_shared: int = 1, min_jaccard: Fraction = Fraction(0)
-) -> DataFrame:
+def overlapping_pairs(index: Incidence, min_shared: int = 1, min_jaccard: float = 0) -> DataFrame:
     """The pairs whose ``shared`` groups are ``min_shared`` and ``min_jaccard`` of their union.
 
     Each pair comes once, as item, item_groups, other, other_groups and shared, with the rarer
     item first.
     """
-    part, whole = min_jaccard.as_integer_ratio()
+    # In whole numbers, a pair that is exactly at the threshold is sure to pass.
+    part, whole = Fraction(min_jaccard).limit_denominator().as_integer_ratio()
 
     def qualifies(shared: str) -> str:
         union = f"item_groups + other_groups - {shared}"
         return f"{shared} >= {min_shared} AND {shared} * {whole} >= ({union}) * {part}"
 
     def counted(meetings: DataFrame) -> DataFrame:
+        # Two items cannot share more groups than the rarer one has.
         possible = meetings.where(qualifies("item_groups"))
         return possible.groupBy(*_PAIR).agg(F.count("*").alias("shared"))
 
@@ -58,6 +58,7 @@ def both_ways(pairs: DataFrame) -> DataFrame:
 
 
 def _meet_in_small_groups(small: DataFrame) -> DataFrame:
+    """One row per two members of a small group. The size limit bounds each list and its pairs."""
     return (
         spread(small, "group")
         .groupBy("group")
@@ -102,8 +103,8 @@ def _meet_in_blocks(crowded: DataFrame) -> DataFrame:
         "item_groups AS other_groups",
     )
     return (
-        spread(ones, "group", "block")
-        .join(others.hint("shuffle_hash"), ["group", "block"])
+        spread(others, "group", "block")
+        .join(ones.hint("merge"), ["group", "block"])
         .where("item_groups < other_groups OR item_groups = other_groups AND item < other")
         .select(*_PAIR)
     )
@@ -125,6 +126,7 @@ def _with_most_to_gain(pairs: DataFrame, crowded: DataFrame) -> DataFrame:
 
 
 def _add_set_aside(pairs: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Complete each count by looking for the partner in the groups that the asker set aside."""
     asked = crowded.where("set_aside").selectExpr("item AS asker", "group")
     answers = crowded.selectExpr("group", "item AS partner", "true AS found")
     return (

@@ -11,22 +11,29 @@ from tillworks.sources.landed import read_landed
 from tillworks.sources.parquet import read_parquet, replace_partitioned
 
 COMPACT_PURCHASE = schema_of(LANDED_PURCHASE, event_date=DateType())
+_TABLE = "purchases"
 
 
 def compact_landed(spark: SparkSession, landed_path: str, output: str) -> None:
-    """Replace ``output`` with all landed rows, one folder per event day.
+    """Replace the compact table under ``output`` with all landed rows, one folder per event day.
 
     Rows without a valid time share the null folder. The landed folder is left as it is.
     """
     event_date = parse_event_time("timestamp").cast("date")
     purchases = read_landed(spark, landed_path, LANDED_PURCHASE)
-    replace_partitioned(purchases.withColumn("event_date", event_date), output, ["event_date"])
+    dated = purchases.withColumn("event_date", event_date)
+    replace_partitioned(dated, f"{output}/{_TABLE}", ["event_date"])
 
 
-def describe_compacted(spark: SparkSession, path: str) -> DataFrame:
-    """Per event day of a compacted table: its rows, revenue, landing times and files."""
+def read_compacted(spark: SparkSession, output: str) -> DataFrame:
+    """The compact table under ``output``."""
+    return read_parquet(spark, f"{output}/{_TABLE}", COMPACT_PURCHASE)
+
+
+def describe_compacted(spark: SparkSession, output: str) -> DataFrame:
+    """Per event day of the compact table: its rows, revenue, landing times and files."""
     return (
-        read_parquet(spark, path, COMPACT_PURCHASE)
+        read_compacted(spark, output)
         .groupBy("event_date")
         .agg(
             F.count("*").alias("row_count"),

@@ -50,7 +50,7 @@ def affinity_rank(lines: DataFrame, iterations: int = 10) -> DataFrame:
 
 
 def product_families(
-    lines: DataFrame, min_baskets: int = 3, min_jaccard: Fraction = Fraction(1, 20)
+    lines: DataFrame, min_baskets: int = 3, min_jaccard: float = 0.05
 ) -> DataFrame:
     """Products tied by chains of strong links. A family is named after its first product."""
     baskets = _baskets(lines)
@@ -65,15 +65,14 @@ def product_families(
 
 
 def similar_products(
-    lines: DataFrame, min_buyers: int = 10, min_similarity: Fraction = Fraction(1, 5)
+    lines: DataFrame, min_buyers: int = 10, min_similarity: float = 0.2
 ) -> DataFrame:
     """All pairs of products whose sets of buyers have at least this Jaccard similarity."""
     buyers = index_groups(lines, "customer_id", "product", min_groups=min_buyers)
-    pairs = overlapping_pairs(
-        buyers,
-        min_shared=math.ceil(2 * min_buyers * min_similarity / (1 + min_similarity)),
-        min_jaccard=min_similarity,
-    )
+    jaccard = Fraction(min_similarity).limit_denominator()
+    # Even two products with the fewest buyers allowed must share this many.
+    min_shared = math.ceil(2 * min_buyers * jaccard / (1 + jaccard))
+    pairs = overlapping_pairs(buyers, min_shared, min_similarity)
     return buyers.named(pairs, item="one", other="two").selectExpr(
         "least(one, two) AS product_a",
         "greatest(one, two) AS product_b",
