@@ -27,7 +27,7 @@ def outcomes(spark, request):
         for item in request.session.items
         if item.function is test_query
     ]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {
         (name, tables): pool.submit(check, spark, name, request.getfixturevalue(tables))
         for name, tables in selected

@@ -3,7 +3,9 @@
 import json
 import math
 import random
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
@@ -22,12 +24,12 @@ from tillworks.schemas import PURCHASE, RAW_TRANSACTION
 from tillworks.sources.landed import read_landed
 from tillworks.sources.tables import load_table
 from tillworks.streaming import products
-from tillworks.streaming.dashboard import current_panels
+from tillworks.streaming.dashboard import current_panels, run_live_flow
 from tillworks.streaming.files import watch_parquet
 from tillworks.streaming.ingest import start_ingest
 from tillworks.streaming.jobs import FOLLOWERS
 from tillworks.streaming.replay import Replay, in_waves, stage_in_order
-from tillworks.streaming.sinks import DRAIN
+from tillworks.streaming.sinks import DRAIN, Trigger
 from tillworks.streaming.spans import few_spans, near
 
 STATEMENT_OF_JOB = {
@@ -128,6 +130,22 @@ def test_the_live_flow_revises_an_old_bucket_and_agrees_with_a_snapshot(spark, t
     assert "|3|$35|$11|1|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_the_running_live_flow_refreshes_until_its_landing_is_stopped(spark, tmp_path):
+    folders = [option.split("=")[1] for option in stream_options(tmp_path)[:3]]
+    drop_purchase(tmp_path, "a.json", 7, 10.5)
+    first_refresh = tmp_path / "checkpoint/dashboard/commits/0"
+    with ThreadPoolExecutor(1) as pool:
+        flow = pool.submit(run_live_flow, spark, *folders, Trigger(interval="200 milliseconds"))
+        deadline = time.monotonic() + 120
+        while not (first_refresh.exists() or flow.done() or time.monotonic() > deadline):
+            time.sleep(0.1)
+        landing_id = json.loads((tmp_path / "checkpoint/landing/metadata").read_text())["id"]
+        spark.streams.get(landing_id).stop()
+        flow.result()
+    assert spark.streams.active == []
+    assert current_panels(spark, folders[1]).where("panel = 'total_revenue'").first().value == 10.5
+
+
 def test_a_stop_between_landing_and_quarantine_loses_no_line(spark, tmp_path):
     options = stream_options(tmp_path)
     (tmp_path / "input/a b+c.json").write_text("\n".join(shop.BROKEN_JSON))

@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from tillworks.streaming.ingest import start_ingest
 from tillworks.streaming.jobs import FOLLOWERS
 from tillworks.streaming.sinks import KEEP_RUNNING, Trigger
 
+log = logging.getLogger(__name__)
+
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
 
@@ -157,11 +160,16 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillworks").setLevel(logging.INFO)
+    began = time.monotonic()
     result = args.run(build_session("tillworks", args.master), args)
-    if result is None:
-        return
-    if args.output:
-        result.write.parquet(args.output)
+    if result is not None:
+        _deliver(result, args.output)
+    log.info("Finished in %.1f seconds", time.monotonic() - began)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     elif result.columns == PANEL_COLUMNS:
         show_dashboard(result)
     else:

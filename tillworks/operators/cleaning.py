@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.times import parse_date
 from tillworks.operators.frames import keep_parsed
 
+# The columns that a clean row must have, and those that must be above zero.
 REQUIRED_COLUMNS = ("transaction_id", "customer_id", "price", "quantity")
 POSITIVE_COLUMNS = ("price", "quantity")
 

@@ -16,7 +16,9 @@ from tillworks.functions.times import bucket_start, clock_seconds, clock_time, p
 from tillworks.operators.frames import keep_parsed
 from tillworks.operators.ordering import largest_first
 from tillworks.operators.ranges import fill_gaps
+from tillworks.sources.scratch import materialize
 
+# The width of the dashboard's trend buckets, and the length of its list of latest purchases.
 TREND_SECONDS = 10
 LATEST_ROWS = 30
 
@@ -106,7 +108,8 @@ def revenue_trend(
     purchases: DataFrame, seconds: int = TREND_SECONDS, bounds: TimeBounds | None = None
 ) -> DataFrame:
     """The revenue of every bucket from the first purchase to the last, empty ones included."""
-    return gap_free(tumbling_revenue(purchases, seconds), seconds, bounds=bounds).drop("position")
+    buckets = materialize(tumbling_revenue(purchases, seconds), "buckets")
+    return gap_free(buckets, seconds, bounds=bounds).drop("position")
 
 
 def newest_first() -> list[Column]:

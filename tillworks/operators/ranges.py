@@ -32,7 +32,8 @@ def explode_range(
 def fill_gaps(series: DataFrame, bucket: str, step: int, by: Sequence[str] = ()) -> DataFrame:
     """Add a row of zeros for each missing ``bucket`` between a group's first and last one.
 
-    ``position`` numbers the buckets of a group from 1.
+    ``position`` numbers the buckets of a group from 1. ``series`` is read twice, so it should be
+    a stored table.
     """
     spans = series.groupBy(*by).agg(F.min(bucket).alias("first"), F.max(bucket).alias("last"))
     grid = explode_range(spans, "first", "last", bucket, step).select(

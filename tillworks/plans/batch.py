@@ -17,6 +17,7 @@ from tillworks.sources.parquet import read_parquet, replace_parquet
 
 log = logging.getLogger(__name__)
 
+# The length of the curated top list, and the curated tables with their columns.
 CURATED_TOP_PRODUCTS = 5
 _CURATED_SCHEMAS = {
     "category_revenue": "category string, total_revenue double",

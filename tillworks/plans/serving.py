@@ -16,6 +16,7 @@ from tillworks.sources.csv import read_served_csv, replace_served_csv
 
 log = logging.getLogger(__name__)
 
+# The length of the served top list, and how many customer averages the job shows.
 SERVED_TOP_PRODUCTS = 10
 SHOWN_CUSTOMERS = 5
 

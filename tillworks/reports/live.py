@@ -50,24 +50,23 @@ def landing_lag(landed: DataFrame, late_after: int = MINUTE) -> DataFrame:
 def outages(purchases: DataFrame, seconds: int = TREND_SECONDS, min_buckets: int = 12) -> DataFrame:
     """The runs of at least ``min_buckets`` trend buckets without any purchase.
 
-    Gaps are found within each day in parallel, and those over midnight from one row per day.
+    Each day finds its own gaps. Only a day's first bucket then still lacks the one ``before`` it,
+    so the window that finds the gaps over midnight gathers just one row per day.
     """
-    filled = (
+    day = Window.partitionBy("day")
+    end_of_earlier_day = F.lag("day_end").over(Window.partitionBy("before").orderBy("bucket"))
+    return (
         timed(purchases)
         .select(floor_to(clock_seconds("event_time"), seconds).alias("bucket"))
         .distinct()
         .withColumn("day", floor_to("bucket", DAY))
-    )
-    within_days = filled.select(
-        F.lag("bucket").over(Window.partitionBy("day").orderBy("bucket")).alias("before"), "bucket"
-    )
-    between_days = (
-        filled.groupBy("day")
-        .agg(F.min("bucket").alias("bucket"), F.max("bucket").alias("last"))
-        .select(F.lag("last").over(Window.orderBy("day")), "bucket")
-    )
-    return (
-        within_days.union(between_days)
+        .select(
+            "bucket",
+            F.lag("bucket").over(day.orderBy("bucket")).alias("before"),
+            F.max("bucket").over(day).alias("day_end"),
+        )
+        .where(f"before IS NULL OR bucket - before > {min_buckets * seconds}")
+        .withColumn("before", F.coalesce("before", end_of_earlier_day))
         .select(
             clock_time(F.col("before") + seconds).alias("gap_start"),
             clock_time("bucket").alias("gap_end"),
@@ -104,7 +103,7 @@ def city_trend(purchases: DataFrame, seconds: int = 10 * MINUTE) -> DataFrame:
     """Each city's purchases and revenue in every bucket from its first purchase to its last."""
     bucket = bucket_start("event_time", seconds).alias("bucket_start")
     buckets = tally(timed(purchases, "city"), "city", bucket).drop("priced")
-    return gap_free(buckets, seconds, by=["city"]).drop("position")
+    return gap_free(materialize(buckets, "buckets"), seconds, by=["city"]).drop("position")
 
 
 def channel_comparison(clean: DataFrame, purchases: DataFrame) -> DataFrame:

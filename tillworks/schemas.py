@@ -19,6 +19,7 @@ def schema_of(*bases: StructType, **columns: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
 
 
+# The fields of an export, in the order of its CSV columns.
 RAW_TRANSACTION = schema_of(
     transaction_id=StringType(),
     customer_id=StringType(),
@@ -33,6 +34,7 @@ CLEAN_TRANSACTION = schema_of(
 )
 DELIVERED_TRANSACTION = schema_of(RAW_TRANSACTION, delivery_no=IntegerType())
 
+# The fields of a streamed JSON purchase. Its price is the purchase's whole revenue.
 PURCHASE = schema_of(
     user_id=LongType(),
     product=StringType(),
@@ -45,5 +47,6 @@ LEGACY_PURCHASE = schema_of(
     user_id=LongType(), city=StringType(), product=StringType(), price=DoubleType()
 )
 
+# Files of either flow, archived as one row per line.
 FILE_LINE = schema_of(file_name=StringType(), line_no=LongType(), line=StringType())
 ARRIVED_FILE_LINE = schema_of(FILE_LINE, arrived_at=TimestampNTZType())

@@ -1,5 +1,7 @@
 """Keeping the dashboard's panels current while purchases stream in."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -60,19 +62,18 @@ def run_live_flow(
     once the input is drained or, when running on, as soon as either of the two queries ends.
     """
     landed = f"{output}/landed"
-    landing = start_ingest(
-        spark, input_path, landed, f"{checkpoint}/landing", trigger, files_per_batch
-    )
-    queries = [landing]
-    try:
+    with ExitStack() as running:
+        landing = start_ingest(
+            spark, input_path, landed, f"{checkpoint}/landing", trigger, files_per_batch
+        )
+        running.callback(landing.stop)
         if trigger.drain:
-            queries.pop().awaitTermination()
-        queries.append(start_dashboard(spark, landed, output, f"{checkpoint}/dashboard", trigger))
-        while not any(query.awaitTermination(1) for query in queries):
-            pass
-    finally:
-        for query in queries:
-            query.stop()
+            landing.awaitTermination()
+        refresh = start_dashboard(spark, landed, output, f"{checkpoint}/dashboard", trigger)
+        running.callback(refresh.stop)
+        while not refresh.awaitTermination(timeout=1):
+            if not trigger.drain and landing.awaitTermination(timeout=1):
+                break
 
 
 def current_panels(spark: SparkSession, output: str) -> DataFrame:
