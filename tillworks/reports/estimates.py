@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillworks.functions.times import month_start
 from tillworks.reports.revenue import PERCENTILES
 
-# 4,096 registers take 4 KB and have a standard error of 1.6%.
-_LOG_REGISTERS = 12
+# 8,192 registers take 8 KB and have a standard error of 1.2%.
+_LOG_REGISTERS = 13
 # Ranks are off by at most one part in this many.
 _QUANTILE_ACCURACY = 2000
 
