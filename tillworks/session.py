@@ -27,8 +27,8 @@ def build_session(app_name: str, master: str | None = None) -> SparkSession:
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether the session runs on this machine alone."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether the session runs in one process, without executors of its own."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def local_sizing(spark: SparkSession) -> dict[str, str]:

@@ -26,6 +26,14 @@ class FileSystem:
         """Create a folder and its parents, unless they exist."""
         self._fs.mkdirs(self._path(path))
 
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Write a small new file."""
+        stream = self._fs.create(self._path(path), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder."""
         if not self._fs.rename(self._path(source), self._path(target)):
