@@ -33,27 +33,21 @@ def running_totals(
     ranged = materialize(
         rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()), "ranges"
     )
-    in_range = Window.partitionBy("_slice")
-    preceding = in_range.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    zero = F.lit(0)
-    before = {name: F.coalesce(F.sum(value).over(preceding), zero) for name, value in sums.items()}
-    before |= {name: F.max(value).over(preceding) for name, value in maxima.items()}
     sliced = ranged.withColumn("_slice", F.struct("_range", *by))
-
-    if len(ranged.inputFiles()) <= 1:
-        overall = {name: F.sum(value).over(in_range) for name, value in sums.items()}
-    else:
-        sliced = sliced.join(_carried_over(sliced, by, sums, maxima), "_slice")
-        overall = {name: F.col(f"_overall_{name}") for name in sums}
-        for name in sums:
-            before[name] += F.coalesce(f"_carried_{name}", zero)
-        for name in maxima:
-            before[name] = F.greatest(before[name], f"_carried_{name}")
-
-    return sliced.select(
+    in_slice = Window.partitionBy("_slice").orderBy(*order)
+    preceding = in_slice.rowsBetween(Window.unboundedPreceding, -1)
+    zero = F.lit(0)
+    before = {
+        name: F.coalesce(F.sum(value).over(preceding), zero) + F.coalesce(f"_carried_{name}", zero)
+        for name, value in sums.items()
+    } | {
+        name: F.greatest(F.max(value).over(preceding), f"_carried_{name}")
+        for name, value in maxima.items()
+    }
+    return sliced.join(_carried_over(sliced, by, sums, maxima), "_slice").select(
         *rows.columns,
         *(value.alias(f"{name}_before") for name, value in before.items()),
-        *(value.alias(f"{name}_overall") for name, value in overall.items()),
+        *(F.col(f"_overall_{name}").alias(f"{name}_overall") for name in sums),
     )
 
 
