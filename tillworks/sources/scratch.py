@@ -29,7 +29,8 @@ def shared_folder(spark: SparkSession) -> str:
     raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach")
 
 
-def _application_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """The application's own folder in the scratch space, which lasts until it ends."""
     shared = shared_folder(spark)
     application = spark.sparkContext.applicationId, shared
     if application not in _application_folders:
@@ -43,7 +44,7 @@ def _application_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new path in the scratch space. Nothing exists there yet."""
-    parent = _scope_folder.get() or _application_folder(spark)
+    parent = _scope_folder.get() or application_folder(spark)
     return f"{parent}/{purpose}-{uuid.uuid4().hex}"
 
 

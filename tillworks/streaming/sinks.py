@@ -34,6 +34,7 @@ DRAIN = Trigger(drain=True)
 
 # Starts a query, given its input stream, output folder, checkpoint folder and trigger.
 StreamJob = Callable[[DataFrame, str, str, Trigger], StreamingQuery]
+BatchHandler = Callable[[DataFrame, int], object]
 
 
 def append_to_parquet(
@@ -44,7 +45,7 @@ def append_to_parquet(
 
 
 def for_each_batch(
-    stream: DataFrame, handle: Callable[[DataFrame, int], object], checkpoint: str, trigger: Trigger
+    stream: DataFrame, handle: BatchHandler, checkpoint: str, trigger: Trigger, mode: str = "append"
 ) -> StreamingQuery:
     """Call ``handle(rows, batch_id)`` per micro-batch. After a stop it may get the last again."""
 
@@ -52,7 +53,17 @@ def for_each_batch(
         with scratch_scope(stream.sparkSession):
             handle(batch, batch_id)
 
-    return _start(stream.writeStream.foreachBatch(handle_in_scope), checkpoint, trigger)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle_in_scope)
+    return _start(writer, checkpoint, trigger)
+
+
+def for_each_update(
+    aggregated: DataFrame, handle: BatchHandler, checkpoint: str, trigger: Trigger
+) -> StreamingQuery:
+    """Hand ``handle`` the rows of a streaming aggregate that each micro-batch changed."""
+    spark = aggregated.sparkSession
+    with default_settings(spark, _STATE_ON_DISK | local_sizing(spark)):
+        return for_each_batch(aggregated, handle, checkpoint, trigger, mode="update")
 
 
 def commit_updates(
@@ -74,9 +85,7 @@ def commit_updates(
         if then:
             then()
 
-    writer = aggregated.writeStream.outputMode("update").foreachBatch(commit)
-    with default_settings(table.spark, _STATE_ON_DISK | local_sizing(table.spark)):
-        return _start(writer, checkpoint, trigger)
+    return for_each_update(aggregated, commit, checkpoint, trigger)
 
 
 def _start(writer: DataStreamWriter, checkpoint: str, trigger: Trigger) -> StreamingQuery:
