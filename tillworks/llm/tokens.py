@@ -7,8 +7,10 @@ the words that it has not seen lately. The ids are those of encoding each text i
 
 import json
 import os
+from bisect import bisect_left
 from functools import lru_cache
-from itertools import chain
+from itertools import accumulate
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +25,7 @@ from tillworks.llm.batches import binary_array, byte_view, offsets_of, ranges
 SLICE_BYTES = 3 << 20
 
 _CACHED_WORDS = 1 << 20
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 128
 
 # Steps of a tokenizer file that treat each word on its own, and those that also cut between words.
 _WORDWISE_STEPS = (
@@ -74,7 +76,7 @@ class WordCache:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of UTF-8 ``texts`` end to end, without special tokens, and their offsets."""
         data, offsets = byte_view(texts)
-        is_cut = _word_ends(data) if self._by_word else np.zeros(len(data) + 1, bool)
+        is_cut = self._cuts_in(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
@@ -104,16 +106,24 @@ class WordCache:
         self._ids = pa.concat_arrays([self._ids, ids])
 
     def _ask_library(self, words: pa.Array) -> pa.ListArray:
-        lengths, ids = [], []
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words.slice(start, _WORDS_PER_CALL).to_pylist()
-            texts = [word.decode(errors="replace") for word in some]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            encoded = [encoding.ids for encoding in encodings]
-            lengths.extend(map(len, encoded))
-            ids.extend(chain.from_iterable(encoded))
-        offsets = offsets_of(np.array(lengths, np.int64)).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.array(ids, np.uint32))
+        """Encode ``words``. Each call costs, so they go in runs that the tokenizer cuts apart."""
+        data, offsets = byte_view(words)
+        can_follow = self._cuts_in(data)[offsets]
+        can_follow[::_WORDS_PER_CALL] = False
+        runs = np.flatnonzero(~can_follow).tolist()
+        ids, firsts = [], []
+        for start, stop in zip(runs, runs[1:]):
+            texts = [word.decode(errors="replace") for word in words[start:stop].to_pylist()]
+            encoding = self._tokenizer.encode("".join(texts), add_special_tokens=False)
+            token_starts = list(map(itemgetter(0), encoding.offsets))
+            word_starts = accumulate(map(len, texts[:-1]), initial=0)
+            firsts += [len(ids) + bisect_left(token_starts, at) for at in word_starts]
+            ids += encoding.ids
+        bounds = np.array([*firsts, len(ids)], np.int32)
+        return pa.ListArray.from_arrays(bounds, np.array(ids, np.uint32))
+
+    def _cuts_in(self, data: np.ndarray) -> np.ndarray:
+        return _word_ends(data) if self._by_word else np.zeros(len(data) + 1, bool)
 
 
 _word_cache = lru_cache(maxsize=1)(WordCache)
