@@ -25,8 +25,10 @@ _WORD_BITS = 32
 _WORD = 1 << _WORD_BITS
 
 _MAX_ALPHABET = 1 << (_ROW_BITS - 1)
-_ORDER1_CELLS = 1 << 19
-_ORDER2_SLOTS = 1 << 17
+# Under 512 rows, so that their running frequencies fit 31 bits.
+_ORDER1_CELLS = (1 << 18) - 1
+_ORDER2_SLOTS = 1 << 16
+_SIGNPOST_BITS = 11
 # How many observations of a context count as much as the order-0 distribution.
 _ORDER0_EVIDENCE = 32
 _CONFIDENCE_STATES = 32
@@ -43,9 +45,9 @@ def encode_block(ids: np.ndarray) -> bytes:
     lanes = math.isqrt(4 * len(ids))
     steps = -(-len(ids) // lanes)
     grid = np.pad(symbols, (0, lanes * steps - len(ids))).reshape(lanes, steps).T.copy()
-    model, coder = _Model(len(alphabet), lanes, len(ids)), _Encoder(lanes, steps)
+    model, coder = _Model(len(alphabet), lanes, steps), _Encoder(lanes, steps)
     for row in grid:
-        coder.put(*model.observe(row.astype(np.int64)))
+        coder.put(*model.observe(row))
     word_counts, words = coder.finish()
     header = _HEADER.pack(_MAGIC, len(ids), len(alphabet), lanes, zlib.crc32(ids))
     body = b"".join([header, alphabet, word_counts.astype("<u2"), words.astype("<u4")])
@@ -62,8 +64,8 @@ def decode_block(block: bytes) -> np.ndarray:
     word_counts = np.frombuffer(body, "<u2", lanes, _HEADER.size + alphabet.nbytes)
     words = np.frombuffer(body, "<u4", offset=_HEADER.size + alphabet.nbytes + word_counts.nbytes)
 
-    model, coder = _Model(alphabet_size, lanes, count), _Decoder(word_counts, words)
     grid = np.empty((-(-count // lanes), lanes), "<u4")
+    model, coder = _Model(alphabet_size, lanes, len(grid)), _Decoder(word_counts, words)
     for row in grid:
         symbols = model.symbols_at(coder.positions())
         coder.take(*model.observe(symbols))
@@ -98,19 +100,20 @@ class _Model:
     streak in this context and its last three hits in this lane.
 
     The guesses change at every step. Frequencies and weights are brought up to date whenever the
-    steps taken have doubled. All arithmetic is on integers, so every machine decodes alike.
+    steps taken have doubled, for as long as that many steps remain to profit. All arithmetic is
+    exact, so every machine decodes alike.
     """
 
-    def __init__(self, symbols: int, lanes: int, count: int):
+    def __init__(self, symbols: int, lanes: int, steps: int):
         self._symbols = symbols
-        self._contexts = max(1, min(symbols, min(_ORDER1_CELLS, count) // symbols))
+        self._contexts = max(1, min(symbols, min(_ORDER1_CELLS, lanes * steps) // symbols))
         self._counts = np.zeros((self._contexts, symbols), np.int64)
         self._guesses = np.zeros(_ORDER2_SLOTS, np.int32)
         self._earned = np.full(_CONFIDENCE_STATES, 1 << (_WEIGHT_BITS - 2))
         self._uses = np.ones(_CONFIDENCE_STATES, np.int64)
-        self._last = self._before_last = self._recent_hits = np.zeros(lanes, np.int64)
-        self._uncounted = []
-        self._steps = 0
+        self._last = self._before_last = self._recent_hits = np.zeros(lanes, np.int32)
+        self._refreshes = [1 << bit for bit in range(2, steps.bit_length() - 1)]
+        self._step = 0
         self._refresh()
         self._predict()
 
@@ -118,46 +121,56 @@ class _Model:
         """The symbol whose interval holds each lane's position."""
         guess_start = (self._cumulative.take(self._row + self._guess) - self._floor) * self._scale
         unboosted = np.minimum(positions, np.maximum(positions - self._boost, guess_start))
-        in_table = ((unboosted / self._scale).astype(np.int64) + self._floor).astype(np.uint32)
-        return self._cumulative[1:].searchsorted(in_table, side="right") - self._row
+        in_table = (unboosted / self._scale).astype(np.int32) + self._floor
+        if self._signposts is None:
+            stretches = np.diff((self._cumulative - 1) >> _SIGNPOST_BITS)
+            self._signposts = np.repeat(np.arange(len(stretches), dtype=np.int32), stretches)
+        # A signpost names the cell at the start of its stretch. Only rare symbols need a search.
+        cells, ends = self._signposts.take(in_table >> _SIGNPOST_BITS), self._cumulative[1:]
+        further = np.flatnonzero(ends.take(cells) <= in_table)
+        cells[further] = ends.searchsorted(in_table[further], side="right")
+        return cells - self._row
 
     def observe(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and size of the intervals of ``symbols``. The model then learns from them."""
-        cell = self._row + symbols
+        cell = (self._row + symbols).astype(np.intp)
         low, high = self._cumulative.take(cell), self._cumulative[1:].take(cell)
         hit = symbols == self._guess
         boost = self._boost * hit
         start = (low - self._floor) * self._scale + self._boost * (self._guess < symbols)
         size = (high - low) * self._scale + boost
 
-        hits = np.flatnonzero(hit)
-        np.add.at(self._earned, self._state[hits], (boost[hits] << _WEIGHT_BITS) // size[hits])
-        self._uses += np.bincount(self._state, minlength=_CONFIDENCE_STATES)
-        self._guesses.put(self._slot, symbols << 2 | np.minimum(self._streak * hit + 1, 3))
+        self._guesses[self._slot] = symbols << 2 | np.minimum(self._streak * hit + 1, 3)
         self._recent_hits = (self._recent_hits << 1 | hit) & 7
         self._before_last, self._last = self._last, symbols
-        self._uncounted.append(cell)
-        self._steps += 1
-        if self._steps >= 4 and self._steps.bit_count() == 1:
-            self._refresh()
+        self._step += 1
+        if self._refreshes:
+            self._tally(cell, np.flatnonzero(hit), size)
+            if self._step == self._refreshes[0]:
+                del self._refreshes[0]
+                self._refresh()
         self._predict()
-        return start.view(np.uint64), size.view(np.uint64)
+        return start.astype(np.uint64), size.astype(np.uint64)
 
     def _predict(self) -> None:
-        self._row = np.minimum(self._last, self._contexts - 1) * self._symbols
-        self._floor = self._cumulative.take(self._row)
-        self._slot = (self._before_last * 40503 + self._last) & (_ORDER2_SLOTS - 1)
-        entry = self._guesses.take(self._slot).astype(np.int64)
+        context = np.minimum(self._last, self._contexts - 1)
+        self._row, self._floor = context * self._symbols, context << _ROW_BITS
+        pair = self._before_last * 40503 + self._last
+        self._slot = (pair & (_ORDER2_SLOTS - 1)).astype(np.intp)
+        entry = self._guesses.take(self._slot)
         self._guess, self._streak = entry >> 2, entry & 3
         self._state = self._recent_hits << 2 | self._streak
         weight = self._weights.take(self._state)
         self._scale, self._boost = (1 << _WEIGHT_BITS) - weight, weight << _ROW_BITS
 
+    def _tally(self, cell: np.ndarray, hits: np.ndarray, size: np.ndarray) -> None:
+        np.add.at(self._counts.ravel(), cell, 1)
+        shares = (self._boost[hits].astype(np.int64) << _WEIGHT_BITS) // size[hits]
+        np.add.at(self._earned, self._state[hits], shares)
+        self._uses += np.bincount(self._state, minlength=_CONFIDENCE_STATES)
+
     def _refresh(self) -> None:
-        """Mix orders 0 and 1 into one table of running frequencies, none of them zero."""
-        if self._uncounted:
-            np.add.at(self._counts.ravel(), np.concatenate(self._uncounted), 1)
-            self._uncounted = []
+        """Mix orders 0 and 1 into running frequencies: none zero, and ``2**_ROW_BITS`` a row."""
         # Symbols are numbered by frequency, so Zipf's law serves until there are counts.
         order0 = 16 * self._counts.sum(axis=0) + 4096 // np.arange(8, self._symbols + 8) + 1
         mixed = self._counts << 16
@@ -165,10 +178,12 @@ class _Model:
         room = (1 << _ROW_BITS) - self._symbols
         mixed *= (room << 40) // mixed.sum(axis=1, keepdims=True)
         mixed >>= 40
-        mixed += 1
-        self._cumulative = np.zeros(mixed.size + 1, np.uint32)
-        np.cumsum(mixed.ravel(), dtype=np.uint32, out=self._cumulative[1:])
-        self._weights = np.clip(self._earned // self._uses, 1, (1 << _WEIGHT_BITS) - 1)
+        mixed[:, 0] += room - mixed.sum(axis=1)
+        self._cumulative = np.zeros(mixed.size + 1, np.int32)
+        np.cumsum(mixed.ravel().astype(np.int32) + 1, dtype=np.int32, out=self._cumulative[1:])
+        self._signposts = None
+        weights = np.clip(self._earned // self._uses, 1, (1 << _WEIGHT_BITS) - 1)
+        self._weights = weights.astype(np.int32)
 
 
 class _Encoder:
@@ -203,7 +218,7 @@ class _Encoder:
 
     def _emit(self, lanes: np.ndarray) -> None:
         low, place = self._low[lanes], self._next[lanes]
-        self._words.put(place, (low >> _WORD_BITS) + self._carry[lanes] * np.uint64(_WORD))
+        self._words.ravel()[place] = (low >> _WORD_BITS) + self._carry[lanes] * np.uint64(_WORD)
         self._next[lanes] = place + len(self._next)
         self._carry[lanes] = False
         self._low[lanes] = low << _WORD_BITS
@@ -222,7 +237,7 @@ class _Decoder:
 
     def positions(self) -> np.ndarray:
         """Where each lane's code lies within ``2**_TOTAL_BITS``."""
-        return (self._code // (self._range >> _TOTAL_BITS)).view(np.int64)
+        return (self._code // (self._range >> _TOTAL_BITS)).astype(np.int32)
 
     def take(self, start: np.ndarray, size: np.ndarray) -> None:
         """Narrow each lane's range to the interval of the symbol found there."""
