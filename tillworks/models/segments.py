@@ -14,8 +14,6 @@ from tillworks.sources.scratch import materialize
 
 _MEASURES = ("recency_days", "frequency", "spend")
 _AXES = ("x", "y", "z")
-_CELLS_PER_DEVIATION = 16
-_MIN_CELLS_PER_SEGMENT = 20
 _RESTARTS = 3
 
 
@@ -23,13 +21,11 @@ def customer_segments(clean: DataFrame, k: int = 5, seed: int = 0) -> DataFrame:
     """Each customer's activity and ``segment``, from 0 for the lowest spend to k - 1."""
     customers = customer_activity(clean)
     points = _standardized(customers)
-    cells = _weighted_cells(points, _CELLS_PER_DEVIATION)
-    if cells.count() < k * _MIN_CELLS_PER_SEGMENT:
-        cells = _weighted_cells(points, per_deviation=None)
-        if cells.count() < 2:
-            return customers.withColumn("segment", F.lit(0))
+    distinct = _distinct_points(points)
+    if distinct.count() < 2:
+        return customers.withColumn("segment", F.lit(0))
 
-    starts = (partial(_fit, cells, k, seed + restart) for restart in range(_RESTARTS))
+    starts = (partial(_fit, distinct, k, seed + restart) for restart in range(_RESTARTS))
     model = min(concurrently(clean.sparkSession, *starts), key=lambda m: m.summary.trainingCost)
     centres = [tuple(reversed(centre)) for centre in model.clusterCenters()]
     by_spend = F.lit([sorted(centres).index(centre) for centre in centres])
@@ -49,19 +45,13 @@ def _standardized(customers: DataFrame) -> DataFrame:
     )
 
 
-def _weighted_cells(points: DataFrame, per_deviation: int | None) -> DataFrame:
-    """The points merged on a fine grid, or only where equal, as weighted means.
-
-    All iterations and restarts then run on a table whose size hardly depends on the customers.
-    """
-    cell = [F.floor(F.col(axis) * per_deviation) for axis in _AXES] if per_deviation else _AXES
-    merged = points.groupBy(*cell).agg(
-        array_to_vector(F.array(*map(F.avg, _AXES))).alias("features"),
-        F.count("*").alias("customers"),
-    )
-    return materialize(merged.select("features", "customers"), "cells")
+def _distinct_points(points: DataFrame) -> DataFrame:
+    """Every distinct point, weighted by the number of customers at it."""
+    counted = points.groupBy(*_AXES).agg(F.count("*").alias("customers"))
+    features = array_to_vector(F.array(*_AXES)).alias("features")
+    return materialize(counted.select(features, "customers"), "points")
 
 
-def _fit(cells: DataFrame, k: int, seed: int) -> KMeansModel:
+def _fit(points: DataFrame, k: int, seed: int) -> KMeansModel:
     k_means = KMeans(k=k, seed=seed, weightCol="customers", initSteps=4, maxIter=100, tol=0.005)
-    return k_means.fit(cells)
+    return k_means.fit(points)
