@@ -1,8 +1,8 @@
 """The clean table with one folder per category.
 
 Categories are free text, and not all text can name a folder: it may be too long, or depend on
-the locale of the machine that writes it. Such a category gets a folder named by its digest and
-keeps its real name in an extra column, which is null in all other rows.
+the locale of the machine that writes it. So every row holds its true ``category``, and the table
+is partitioned by ``category_folder``: the category where that is safe, and its digest elsewhere.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType
 from tillworks.schemas import CLEAN_TRANSACTION, schema_of
 from tillworks.sources.parquet import read_parquet, replace_partitioned
 
-_STORED = schema_of(CLEAN_TRANSACTION, category_name=StringType())
+_STORED = schema_of(CLEAN_TRANSACTION, category_folder=StringType())
 # Up to 80 printable ASCII characters fit a 255-byte name even when each needs escaping. A leading
 # double underscore is kept for digests and for Spark's folder of nulls, and Spark does not list a
 # folder that is named like an unfinished copy.
@@ -26,20 +26,21 @@ def _folder_of(category: Column) -> Column:
 
 def replace_category_table(clean: DataFrame, path: str) -> None:
     """Replace the table at ``path``. Null and empty categories share one folder."""
-    category = F.col("category")
-    stored = clean.withColumns(
-        {
-            "category": _folder_of(category),
-            "category_name": F.when(~category.rlike(_FITS_FOLDER_NAME), category),
-        }
-    )
-    replace_partitioned(stored, path, ["category"])
+    stored = clean.withColumn("category_folder", _folder_of(F.col("category")))
+    replace_partitioned(stored, path, ["category_folder"])
 
 
 def read_category_table(spark: SparkSession, path: str, category: str | None = None) -> DataFrame:
-    """The table with the clean table's columns; given ``category``, from its folder alone."""
+    """The table with the clean table's columns; given ``category``, from its folder alone.
+
+    An empty category is read as null, like the others in its folder.
+    """
     stored = read_parquet(spark, path, _STORED)
     if category is not None:
-        stored = stored.where(F.col("category") == _folder_of(F.lit(category)))
-    named = stored.withColumn("category", F.coalesce("category_name", "category"))
-    return named.drop("category_name")
+        stored = stored.where(F.col("category_folder") == _folder_of(F.lit(category)))
+    return stored.withColumn("category", F.nullif("category", F.lit(""))).drop("category_folder")
+
+
+def read_stored_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Exactly the rows that were written, with empty categories kept apart from null ones."""
+    return read_parquet(spark, path, _STORED).drop("category_folder")
