@@ -1,10 +1,14 @@
 """Inspecting single lines of CSV or JSON text."""
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType, IntegerType, StructType
 
 from tillworks.functions.columns import ColumnOrName, as_column
+from tillworks.schemas import schema_of
 
 # Even a permissive read fails on a line with more fields than maxColumns.
 CSV_OPTIONS = {"mode": "PERMISSIVE", "maxColumns": "1000000"}
@@ -14,6 +18,8 @@ JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 _QUOTED_FIELD = r'(?<![^,])"(?:[^"\\]++|\\.)*+"?'
 _NUMBER = r"^(?:[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|Infinity)|NaN)\z"
 _DIGITS = r"^[+-]?\d++\z"
+# A field name that no producer can know.
+_END_MARK = f"end_{uuid.uuid4().hex}"
 
 
 def csv_field_count(line: ColumnOrName) -> Column:
@@ -34,16 +40,58 @@ def is_int32(text: ColumnOrName) -> Column:
     return F.when(text.isNotNull(), text.rlike(_DIGITS) & text.try_cast("int").isNotNull())
 
 
-def parse_json_object(line: ColumnOrName, schema: StructType) -> Column:
+def as_text(schema: StructType) -> str:
+    """A schema with the same names in which every column is text."""
+    return ", ".join(f"{name} string" for name in schema.names)
+
+
+def typed_cells(schema: StructType) -> list[Column]:
+    """Columns of CSV cells read :func:`as_text`, cast to their types; null where one fails.
+
+    Spark's own CSV parser would also take ``12.5d``, ``0x1p3`` or ``Inf`` for a number.
+    """
+    checks = {DoubleType(): is_number, IntegerType(): is_int32}
+    cells = []
+    for field in schema:
+        cell, check = F.col(field.name).try_cast(field.dataType), checks.get(field.dataType)
+        cells.append((F.when(check(field.name), cell) if check else cell).alias(field.name))
+    return cells
+
+
+def parse_json_object(line: ColumnOrName, schema: StructType, strict: bool = False) -> Column:
     """The fields of ``line``, or null unless it is one complete JSON object and nothing more.
 
-    A mistyped field is null within the result. Spark's parser stops at the end of the first
-    value; parsing the line as the head of a two-element array makes it notice trailing text.
+    A mistyped field is null within the result. Unless ``strict``, NaN and Infinity are numbers.
+    """
+    objects = _parse_array(F.concat(F.lit("["), line, F.lit("]")), schema, strict)
+    return _let(objects, lambda found: F.when(F.size(found) == 1, found[0]))
+
+
+def parse_json_records(line: ColumnOrName, schema: StructType) -> Column:
+    """The objects of a line that is one object or an array of them. Any other gives one null."""
+    line = as_column(line)
+    listed = F.when(line.rlike(r"^\s*+\["), _parse_array(line, schema))
+    return F.coalesce(listed, F.array(parse_json_object(line, schema)))
+
+
+def _parse_array(text: Column, schema: StructType, strict: bool = False) -> Column:
+    """The elements of ``text``, or null unless it is one array of objects and nothing more.
+
+    Spark's parser stops at the end of the first value. Here the text is the head of a pair whose
+    tail is a mark, so the mark is found in second place only if nothing came between the two.
     """
-    wrapped = F.concat(F.lit("["), line, F.lit(",null]"))
-    elements = F.from_json(wrapped, ArrayType(schema), JSON_OPTIONS)
-    return F.transform(F.array(elements), _sole_object)[0]
+    pair = F.concat(F.lit("["), text, F.lit(f',[{{"{_END_MARK}":true}}]]'))
+    marked = schema_of(schema, **{_END_MARK: BooleanType()})
+    options = JSON_OPTIONS | {"allowNonNumericNumbers": str(not strict)}
+
+    def head(parsed: Column) -> Column:
+        has_mark = F.get(F.get(parsed, 1), 0)[_END_MARK]
+        objects = F.transform(parsed[0], lambda element: element.dropFields(_END_MARK))
+        return F.when(has_mark & F.forall(F.get(parsed, 0), F.isnotnull), objects)
+
+    return _let(F.from_json(pair, ArrayType(ArrayType(marked)), options), head)
 
 
-def _sole_object(elements: Column) -> Column:
-    return F.when((F.size(elements) == 2) & F.get(elements, 1).isNull(), elements[0])
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]

@@ -8,7 +8,11 @@ WITH csv_fields AS NOT MATERIALIZED (
 ),
 csv_rows AS NOT MATERIALIZED (
     SELECT fields[1] AS transaction_id, fields[2] AS customer_id, fields[3] AS product,
-           fields[4] AS category, try_cast(fields[5] AS DOUBLE) AS price,
+           fields[4] AS category,
+           try_cast(
+               regexp_extract(fields[5], '^([+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|Infinity)|NaN)$')
+               AS DOUBLE
+           ) AS price,
            try_cast(regexp_extract(fields[6], '^[+-]?\d+$') AS INTEGER) AS quantity,
            fields[7] AS transaction_date
     FROM csv_fields
@@ -72,7 +76,8 @@ json_rows AS NOT MATERIALIZED (
            if(json_type(doc, '$.price') IN ('BIGINT', 'UBIGINT', 'DOUBLE'),
               try_cast(doc ->> 'price' AS DOUBLE), NULL) AS price,
            doc ->> 'city' AS city, doc ->> 'timestamp' AS "timestamp",
-           file_name, doc IS NOT NULL AS well_formed
+           file_name, doc IS NOT NULL AS well_formed,
+           regexp_matches(doc, '"price"\s*:\s*Infinity') AS spelled_infinite
     FROM (
         SELECT file_name, if(json_valid(line) AND ltrim(line) LIKE '{%', line, NULL) AS doc
         FROM purchase_json_lines

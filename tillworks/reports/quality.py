@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
 
-from tillworks.functions.lines import CSV_OPTIONS, csv_field_count, is_int32, is_number
+from tillworks.functions.lines import CSV_OPTIONS, as_text, csv_field_count, is_int32, is_number
 from tillworks.functions.text import has_content
 from tillworks.operators.cleaning import (
     blank_invalid,
@@ -103,10 +103,8 @@ def csv_audit(lines: DataFrame) -> DataFrame:
     is then taken out of the combination that has the file's first line.
     """
     names = RAW_TRANSACTION.names
-    as_text = ", ".join(f"{name} string" for name in names)
-    parsed = lines.withColumns(
-        {"width": csv_field_count("line"), "cells": F.from_csv("line", as_text, CSV_OPTIONS)}
-    )
+    cells = F.from_csv("line", as_text(RAW_TRANSACTION), CSV_OPTIONS)
+    parsed = lines.withColumns({"width": csv_field_count("line"), "cells": cells})
     faults = {
         "short_lines": F.col("width") < len(names),
         "long_lines": F.col("width") > len(names),
@@ -139,7 +137,7 @@ def id_conflicts(lines: DataFrame) -> DataFrame:
     ``lines`` are valid order lines. They may hold repeats: only those of suspect ids are cleaned.
     """
     suspects = materialize(_suspect_ids(lines), "suspects")
-    clean = derive_total_amount(lines.join(suspects, "transaction_id", "semi").distinct())
+    clean = derive_total_amount(lookup(lines, suspects, ["transaction_id"], "semi").distinct())
     facets = ("customer_id", "transaction_date", "product")
     per_facet = clean.groupingSets(
         [["transaction_id", facet] for facet in facets], "transaction_id", *facets

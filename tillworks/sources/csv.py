@@ -3,9 +3,10 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillworks.functions.lines import CSV_OPTIONS
+from tillworks.functions.lines import CSV_OPTIONS, as_text, typed_cells
 from tillworks.schemas import RAW_TRANSACTION
 
 # Spark numbers the rows of a task in the low 33 bits of an id.
@@ -26,8 +27,8 @@ def read_raw_csv(spark: SparkSession, path: str, schema: StructType = RAW_TRANSA
     Fields bind by position whatever the header says. No line stops the read: a missing, empty or
     unparsable field is null, and extra fields are ignored.
     """
-    reader = spark.read.options(**CSV_OPTIONS)
-    return reader.csv(path, schema, header=True, recursiveFileLookup=True)
+    reader = spark.read.options(**CSV_OPTIONS, header=True, recursiveFileLookup=True)
+    return reader.csv(path, as_text(schema)).select(*typed_cells(schema))
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -56,3 +57,17 @@ def read_served_csv(spark: SparkSession, path: str, schema: StructType | str) ->
     never_a_value = uuid.uuid4().hex
     reader = spark.read.options(**_SERVED_FORMAT, multiLine=True, nullValue=never_a_value)
     return reader.schema(schema).csv(path)
+
+
+def read_served_column(spark: SparkSession, folder: str, name: str, width: int = 32) -> DataFrame:
+    """The ``file`` and cells of column ``name``, from all CSV files under ``folder`` that have it.
+
+    The column is looked for among a file's first ``width``. Its header is returned like a cell.
+    """
+    reader = spark.read.options(**_SERVED_FORMAT, multiLine=True).option("header", False)
+    schema = ", ".join(f"cell_{place} string" for place in range(width))
+    rows = reader.csv(folder, schema, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    cells = rows.selectExpr("_metadata.file_path AS file", "posexplode(array(*)) AS (place, cell)")
+    columns = cells.where(F.col("cell") == name).select("file", "place").distinct()
+    found = cells.na.drop().join(columns, ["file", "place"])
+    return found.select("file", F.col("cell").alias(name))

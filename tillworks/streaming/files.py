@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from tillworks.functions.lines import CSV_OPTIONS, JSON_OPTIONS
+from tillworks.functions.lines import CSV_OPTIONS, as_text, parse_json_records, typed_cells
+from tillworks.functions.text import has_content
 from tillworks.schemas import PURCHASE, RAW_TRANSACTION
 
 
@@ -19,8 +20,14 @@ def watch_json(
     files_per_batch: int | None = None,
     schema: StructType = PURCHASE,
 ) -> DataFrame:
-    """The JSON lines of new files. A mistyped field is null; a broken line is a row of nulls."""
-    return _watch(spark, files_per_batch).schema(schema).options(**JSON_OPTIONS).json(folder)
+    """One row per JSON object in the lines of new files, with its ``source_file``.
+
+    A line holds one object or an array of them, and a mistyped field is null. Any other line that
+    is not blank, such as an object with text after it, is a row of nulls.
+    """
+    lines = watch_lines(spark, folder, files_per_batch).where(has_content("line"))
+    records = F.explode(parse_json_records("line", schema)).alias("record")
+    return lines.select(records, "source_file").select("record.*", "source_file")
 
 
 def watch_csv(
@@ -30,7 +37,8 @@ def watch_csv(
     schema: StructType = RAW_TRANSACTION,
 ) -> DataFrame:
     """The rows of new headed CSV files, read as leniently as by the batch job."""
-    return _watch(spark, files_per_batch).options(**CSV_OPTIONS).csv(folder, schema, header=True)
+    reader = _watch(spark, files_per_batch).options(**CSV_OPTIONS, header=True)
+    return reader.csv(folder, as_text(schema)).select(*typed_cells(schema))
 
 
 def watch_parquet(

@@ -7,7 +7,7 @@ from pyspark.sql.types import LongType, StringType
 
 from tillworks.schemas import PURCHASE, schema_of
 from tillworks.sources.versioned import AppendTable
-from tillworks.streaming.files import source_file, watch_json
+from tillworks.streaming.files import watch_json
 from tillworks.streaming.sinks import KEEP_RUNNING, Trigger, append_to_parquet, for_each_batch
 
 
@@ -24,7 +24,7 @@ def start_ingest(
     One file per micro-batch suits a trickle. If files come faster than the trigger, raise
     ``files_per_batch`` or pass None for no limit; otherwise the backlog grows for ever.
     """
-    purchases = watch_json(spark, input_path, files_per_batch)
+    purchases = watch_json(spark, input_path, files_per_batch).drop("source_file")
     return append_to_parquet(purchases, output, checkpoint, trigger)
 
 
@@ -44,7 +44,7 @@ def start_traced_ingest(
 ) -> StreamingQuery:
     """Like :func:`start_ingest`, noting each row's file and micro-batch to audit a backlog."""
     table = traced_table(spark, output)
-    purchases = watch_json(spark, input_path, files_per_batch).select("*", source_file())
+    purchases = watch_json(spark, input_path, files_per_batch)
 
     def land(batch: DataFrame, batch_id: int) -> None:
         table.commit(batch.withColumn("batch_no", F.lit(batch_id)), batch_id)

@@ -21,10 +21,14 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         .withColumn("purchase", parse_json_object("line", PURCHASE))
         .select("*", "purchase.*")
     )
+    # NaN and Infinity are no JSON numbers, but 1e999, which reads as infinite too, is one.
+    is_number = F.when(F.col("price") < float("inf"), True).otherwise(
+        parse_json_object("line", PURCHASE, strict=True).price.isNotNull()
+    )
     verdict = (
         F.when(F.isnull("purchase"), "malformed")
         .when(F.isnull("user_id"), "bad_user")
-        .when(F.expr("(price > 0 AND price < double('Infinity')) IS NOT TRUE"), "bad_price")
+        .when(F.expr("(price > 0) IS NOT TRUE") | ~is_number, "bad_price")
         .when(parse_event_time("timestamp").isNull(), "bad_time")
         .otherwise("ok")
     )
