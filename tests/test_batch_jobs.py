@@ -68,8 +68,8 @@ def test_a_rerun_leaves_no_earlier_category_even_with_dynamic_overwrite(spark, t
         for lines in (DIRTY_CSV, later):
             main(["batch", "--input", export(tmp_path / "raw.csv", lines), "--output", output])
     tables = BatchTables(spark, output)
-    folders = Path(tables.by_category_path).glob("category=*")
-    assert [folder.name for folder in folders] == ["category=Toys"]
+    folders = Path(tables.by_category_path).glob("category_folder=*")
+    assert [folder.name for folder in folders] == ["category_folder=Toys"]
     assert {row.row_count for row in tables.describe().collect()} == {1}
 
 
@@ -94,7 +94,7 @@ def test_deliveries_that_stop_midway_or_come_again_load_once(spark, awkward_dir,
         load(5)
 
     for table, name in [
-        (warehouse.clean.read(), "incremental_clean_merge"),
+        (warehouse.clean_rows(), "incremental_clean_merge"),
         (warehouse.customer_averages(), "incremental_customer_upsert"),
         (warehouse.restatements.read(), "incremental_revenue_restatement"),
     ]:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.times import parse_date
 from tillworks.operators.frames import keep_parsed
+from tillworks.schemas import RAW_TRANSACTION
 
 # The columns that a clean row must have, and those that must be above zero.
 REQUIRED_COLUMNS = ("transaction_id", "customer_id", "price", "quantity")
@@ -64,6 +65,22 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
     return derive_total_amount(dedupe_rows(valid_transactions(raw)))
 
 
+def row_digest() -> Column:
+    """128 bits of the SHA-256 of a row's seven values, to compare rows without moving them."""
+    values = F.to_json(F.array(*(F.col(name).cast("string") for name in RAW_TRANSACTION.names)))
+    return F.unhex(F.substring(F.sha2(values, 256), 1, 32)).alias("row_digest")
+
+
+def not_among(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``row_digest`` is not in ``known``, of which nothing else is read.
+
+    Finding the matches first lets Spark broadcast the digests of a few ``rows``, where an
+    anti-join would always shuffle those of ``known``.
+    """
+    matches = known.select("row_digest").join(rows, "row_digest", "semi")
+    return rows.join(matches, "row_digest", "anti").select(*rows.columns)
+
+
 def rejection_reason() -> Column:
     """The first cleaning rule that a raw row breaks, or null if it is valid."""
     missing = reduce(operator.or_, map(F.isnull, REQUIRED_COLUMNS)) | F.isnan("price")

@@ -6,9 +6,9 @@ with the clean table's commits, so whatever a stopped load left undone is done b
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import BinaryType, IntegerType
 
-from tillworks.operators.cleaning import clean_transactions
+from tillworks.operators.cleaning import clean_transactions, not_among, row_digest
 from tillworks.operators.joins import lookup
 from tillworks.schemas import CLEAN_TRANSACTION, RAW_TRANSACTION, schema_of
 from tillworks.sources.scratch import materialize, scratch_scope
@@ -16,8 +16,6 @@ from tillworks.sources.versioned import AppendTable, UpsertTable
 
 # Below any delivery number.
 _OPENING_VERSION = -(2**31) - 1
-# A delivery with more dates than this is compared with the whole table.
-_MAX_LISTED_DATES = 4000
 _DAY_KEYS = ("transaction_date", "category")
 
 
@@ -33,7 +31,7 @@ class Warehouse:
         self.clean = AppendTable(
             spark,
             f"{folder}/clean",
-            schema_of(CLEAN_TRANSACTION, delivery_no=IntegerType()),
+            schema_of(CLEAN_TRANSACTION, delivery_no=IntegerType(), row_digest=BinaryType()),
             fold_every=None,
         )
         self.customers = UpsertTable(
@@ -66,17 +64,20 @@ class Warehouse:
         self.restate_revenue()
 
     def merge_clean(self, raw: DataFrame, delivery_no: int | None) -> None:
-        """Add the delivery's distinct valid rows that equal no stored row."""
+        """Add the delivery's distinct valid rows that equal no stored row.
+
+        Every row is stored with its digest, and only that column of the history is read.
+        """
         version = _OPENING_VERSION if delivery_no is None else delivery_no
         loaded = self.clean.versions()
         if version in loaded:
             return
         if loaded and version < loaded[-1]:
             raise ValueError(f"Delivery {delivery_no} cannot be loaded after delivery {loaded[-1]}")
-        rows = clean_transactions(raw)
+        rows = clean_transactions(raw).select("*", row_digest())
         with scratch_scope(self.spark):
             if loaded:
-                rows = self._not_yet_stored(materialize(rows, "delivery"))
+                rows = not_among(materialize(rows, "delivery"), self.clean.read())
             by_date = rows.sortWithinPartitions("transaction_date")
             self.clean.commit(by_date.withColumn("delivery_no", F.lit(delivery_no)), version)
 
@@ -89,6 +90,10 @@ class Warehouse:
         self.daily_revenue.follow(self.clean, self._daily_totals)
         self.restatements.follow(self.daily_revenue, _log_entries)
 
+    def clean_rows(self) -> DataFrame:
+        """The clean rows of all loads, each with the delivery that added it."""
+        return self.clean.read().drop("row_digest")
+
     def customer_averages(self) -> DataFrame:
         """Each customer's rows, their mean amount and the last delivery that added one."""
         return self.customers.read().selectExpr(
@@ -120,25 +125,6 @@ class Warehouse:
             "*", "coalesce(revenue_before, 0) + added_revenue AS revenue"
         )
 
-    def _not_yet_stored(self, delivery: DataFrame) -> DataFrame:
-        """The delivered rows that equal no stored row.
-
-        Files are sorted by date, so the scan skips the dates that the delivery lacks. Stored rows
-        are then matched by hash, a join that can broadcast the hashes of a small delivery where
-        an anti-join would always shuffle the stored side. Only the matches are compared in full.
-        """
-        stored = self.clean.read().select(*RAW_TRANSACTION.names)
-        days = delivery.select("transaction_date").distinct()
-        dates = days.selectExpr("string(transaction_date)").take(_MAX_LISTED_DATES)
-        if not dates:
-            return delivery
-        if len(dates) < _MAX_LISTED_DATES:
-            listed = ", ".join(f"DATE '{date}'" for (date,) in dates)
-            stored = stored.where(f"transaction_date IN ({listed})")
-        row_hash = F.xxhash64(*RAW_TRANSACTION.names).alias("row_hash")
-        matches = stored.select("*", row_hash).join(delivery.select(row_hash), "row_hash", "semi")
-        return lookup(delivery, matches, RAW_TRANSACTION.names, "anti")
-
 
 def _log_entries(changed_days: DataFrame) -> DataFrame:
     restated = changed_days.where("delivery_no IS NOT NULL")
