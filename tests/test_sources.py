@@ -78,9 +78,11 @@ def test_any_category_survives_its_folder_and_is_read_alone(spark, tmp_path):
     table = read_category_table(spark, path)
     assert table.schema == CLEAN_TRANSACTION
     assert_same_rows(rows_of(table), [row(name or None) for name in AWKWARD_NAMES])
+    plainly_read = spark.read.parquet(path).select(*CLEAN_TRANSACTION.names)
+    assert_same_rows(rows_of(plainly_read), list(map(row, AWKWARD_NAMES)))
 
     # Made-up damage in another folder shows that the reads below never open it.
-    next(tmp_path.glob("category=desk lamp/*.parquet")).write_text("not Parquet")
+    next(tmp_path.glob("category_folder=desk lamp/*.parquet")).write_text("not Parquet")
     for name in ("007", "Desk Lamp", "50% off: a/b=c", "Crème", AWKWARD_NAMES[-1]):
         assert rows_of(read_category_table(spark, path, name)) == [row(name)]
 
@@ -142,14 +144,22 @@ def test_a_deletion_outlives_the_merging_of_its_folder(spark, tmp_path):
     assert sorted(rows_of(table.read())) == [(2, 20), (3, 3), (4, 4)]
 
 
-def test_old_snapshots_are_removed_only_by_the_writer_that_made_them(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(SnapshotTable, "KEPT_FOR_READERS", 2)
+def test_old_snapshots_are_removed_only_by_the_writer_that_made_them(spark, tmp_path):
     SnapshotTable(spark, str(tmp_path), COUNTS).commit(one_row(spark, 0, 0), 0)
-    table = SnapshotTable(spark, str(tmp_path), COUNTS)
+    table = SnapshotTable(spark, str(tmp_path), COUNTS, kept_for_readers=2)
     for version in range(1, 5):
         table.commit(one_row(spark, version, 0), version)
     assert rows_of(table.read()) == [(4, 0)]
     assert table.versions() == [0, 3, 4]
+    assert table.superseded() == [f"{tmp_path}/tier=0/version={version}" for version in (0, 3)]
+
+
+def test_following_too_late_raises_rather_than_skip_commits(spark, tmp_path):
+    source = AppendTable(spark, str(tmp_path / "source"), COUNTS, fold_every=2)
+    for version in range(5):
+        source.commit(one_row(spark, version, 1), version)
+    with pytest.raises(ValueError, match="no longer has the commits"):
+        AppendTable(spark, str(tmp_path / "copy"), COUNTS).follow(source, lambda rows: rows)
 
 
 def test_a_scope_removes_its_own_scratch_tables_only(spark):

@@ -8,6 +8,7 @@ So that an endless stream does not leave endless folders, every ``fold_every`` f
 are merged into one of the next. A table has one writer at a time.
 """
 
+import math
 import re
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -36,8 +37,8 @@ class VersionedTable:
 
     Args:
         keys: the columns that identify a row, for tables that merge rows.
-        cluster_by: the time column that readers filter on. Merged folders are sorted by it, so
-            that Parquet statistics let such a filter skip old data.
+        cluster_by: the column that readers filter on. Merged folders are sorted by it, so
+            that Parquet statistics let such a filter skip the rest.
         fold_every: how many folders make a full tier; None keeps every commit as it is.
     """
 
@@ -64,6 +65,15 @@ class VersionedTable:
         """The commits whose own folders are still there, in order. The newest always is."""
         return sorted(folder.version for folder in self._complete() if folder.tier == 0)
 
+    def superseded(self) -> list[str]:
+        """The folders that the table no longer needs.
+
+        A writer removes only what it wrote itself, so those of earlier runs stay. Whoever runs
+        the job may remove them once their readers and followers have moved on.
+        """
+        complete = self._complete()
+        return sorted(map(self._location, set(complete) - set(self._current(complete))))
+
     def commit(self, rows: DataFrame, version: int) -> bool:
         """Store the table's columns of ``rows`` as commit ``version``.
 
@@ -78,14 +88,21 @@ class VersionedTable:
         self._tidy(earlier)
         return True
 
+    def commit_next(self, rows: DataFrame) -> None:
+        """Store ``rows`` as the commit after the newest."""
+        self.commit(rows, max(self.versions(), default=-1) + 1)
+
     def follow(self, source: "VersionedTable", derive: Callable[[DataFrame], DataFrame]) -> None:
         """Catch up with ``source``: commit ``derive`` of each of its commits that is newer.
 
         A source that merges its folders must be followed at least once per tier of commits.
+        If a commit that is due has been merged away, this raises rather than skip it.
         """
-        own = self.versions()
-        for version in source.versions():
-            if not own or version > own[-1]:
+        reached, available = max(self.versions(), default=-math.inf), source.versions()
+        if any(f.version > reached and f.version not in available for f in source._complete()):
+            raise ValueError(f"{source.path} no longer has the commits that {self.path} lacks")
+        for version in available:
+            if version > reached:
                 self.commit(derive(source.changes(version)), version)
 
     def read(self, narrow: Narrow | None = None) -> DataFrame:
@@ -201,12 +218,16 @@ class UpsertTable(VersionedTable):
 
 
 class SnapshotTable(VersionedTable):
-    """The rows of the newest commit alone."""
+    """The rows of the newest commit alone. A reader has ``kept_for_readers`` commits to end."""
 
-    KEPT_FOR_READERS = 16
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, kept_for_readers: int = 16
+    ):
+        super().__init__(spark, path, schema)
+        self._kept_for_readers = kept_for_readers
 
     def _current(self, folders: Sequence[_Folder]) -> list[_Folder]:
         return sorted(folders)[-1:]
 
     def _tidy(self, earlier: list[_Folder]) -> None:
-        self._remove_written(keep=self._written[-self.KEPT_FOR_READERS :])
+        self._remove_written(keep=self._written[-self._kept_for_readers :])
