@@ -24,7 +24,7 @@ from tillworks.schemas import PURCHASE, RAW_TRANSACTION
 from tillworks.sources.landed import read_landed
 from tillworks.sources.tables import load_table
 from tillworks.streaming import products
-from tillworks.streaming.dashboard import current_panels, run_live_flow
+from tillworks.streaming.dashboard import PanelTable, current_panels, run_live_flow, start_dashboard
 from tillworks.streaming.files import watch_parquet
 from tillworks.streaming.ingest import start_ingest
 from tillworks.streaming.jobs import FOLLOWERS
@@ -130,6 +130,23 @@ def test_the_live_flow_revises_an_old_bucket_and_agrees_with_a_snapshot(spark, t
     assert "|3|$35|$11|1|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_a_refresh_on_a_year_of_history_writes_only_what_changed(spark, tmp_path):
+    landed, output, checkpoint = (str(tmp_path / name) for name in ("in", "out", "checkpoint"))
+    year = spark.range(365).selectExpr(
+        "id AS user_id",
+        "string(id) AS product",
+        "2D AS price",
+        "string(id % 5) AS city",
+        "date_add(DATE '2023-01-01', int(id)) || ' 12:00:00' AS timestamp",
+    )
+    for purchases in (year, year.where("user_id = 100")):
+        purchases.write.mode("append").parquet(landed)
+        start_dashboard(spark, landed, output, checkpoint, DRAIN).awaitTermination()
+    written = PanelTable(spark, output).changes(1).select("panel", "revenue")
+    assert dict(rows_of(written)) == {"city": 148, "product": 4, "trend": 4, "latest": None}
+    assert written.count() == 4
+
+
 def test_the_running_live_flow_refreshes_until_its_landing_is_stopped(spark, tmp_path):
     folders = [option.split("=")[1] for option in stream_options(tmp_path)[:3]]
     drop_purchase(tmp_path, "a.json", 7, 10.5)

@@ -5,7 +5,9 @@ newest rows. Summaries of separate batches merge into the summary of all their r
 snapshot and a stream draw the same panels in the same way.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.times import bucket_start
@@ -17,12 +19,9 @@ SUMMARY_SCHEMA = (
     "panel string, city string, product string, event_time timestamp_ntz, "
     "purchases long, priced long, revenue double, user_id long, price double"
 )
-PANEL_SCHEMA = (
-    "panel string, position long, user_id long, product string, city string, "
-    "event_time timestamp_ntz, value double"
-)
 PANEL_COLUMNS = ["panel", "position", "user_id", "product", "city", "event_time", "value"]
 _KEYS = ("city", "product", "event_time")
+TALLY_KEYS = ("panel", *_KEYS)
 
 
 def summarize(purchases: DataFrame) -> DataFrame:
@@ -44,11 +43,15 @@ def summarize(purchases: DataFrame) -> DataFrame:
 
 def merge_summaries(*summaries: DataFrame) -> DataFrame:
     """The summary of all the purchases behind ``summaries``."""
-    rows = union_batches(*summaries)
+    return combine_tallies(union_batches(*summaries), F.sum)
+
+
+def combine_tallies(rows: DataFrame, combine: Callable[[str], Column]) -> DataFrame:
+    """Reduce the ``rows`` of several summaries to one, with ``combine`` of each key's figures."""
     tallied = (
         rows.where("panel != 'latest'")
-        .groupBy("panel", *_KEYS)
-        .agg(*(F.sum(name).alias(name) for name in ("purchases", "priced", "revenue")))
+        .groupBy(*TALLY_KEYS)
+        .agg(*(combine(name).alias(name) for name in ("purchases", "priced", "revenue")))
     )
     latest = rows.where("panel = 'latest'").orderBy(*live.newest_first()).limit(live.LATEST_ROWS)
     return union_batches(tallied, latest)

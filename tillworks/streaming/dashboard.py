@@ -3,34 +3,52 @@
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.operators import panels
+from tillworks.operators.joins import lookup
 from tillworks.operators.purchases import TimeBounds
-from tillworks.sources.versioned import SnapshotTable
+from tillworks.sources.scratch import materialize
+from tillworks.sources.versioned import VersionedTable
 from tillworks.streaming.files import watch_parquet
 from tillworks.streaming.ingest import start_ingest
 from tillworks.streaming.sinks import KEEP_RUNNING, Trigger, for_each_batch
+from tillworks.streaming.spans import near
+
+
+class PanelTable(VersionedTable):
+    """The published figures of all panels, each from the newest refresh that changed it."""
+
+    def __init__(self, spark: SparkSession, output: str):
+        super().__init__(spark, f"{output}/panels", panels.SUMMARY_SCHEMA)
+
+    def _merge(self, stored: DataFrame) -> DataFrame:
+        return panels.combine_tallies(stored, lambda n: F.max_by(n, "version")).drop("version")
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        return rows.orderBy(*panels.TALLY_KEYS)
 
 
 def start_panel_refresh(
-    purchases: DataFrame,
-    output: str,
-    checkpoint: str,
-    trigger: Trigger = KEEP_RUNNING,
-    trend_bounds: TimeBounds | None = None,
+    purchases: DataFrame, output: str, checkpoint: str, trigger: Trigger = KEEP_RUNNING
 ) -> StreamingQuery:
-    """Publish all panels over all history after each micro-batch.
+    """Bring all panels up to date over all history after each micro-batch.
 
-    Old purchases are never read again: each micro-batch is merged into a stored summary, and the
-    panels are drawn from that and published in one commit.
+    A refresh publishes, in one commit, the new totals of just the cities, products and trend
+    buckets that its purchases touch, and the newest of those purchases. Old purchases are never
+    read again, and neither positions nor empty buckets are stored.
     """
-    summary = _summary_table(purchases.sparkSession, output)
-    published = _panel_table(purchases.sparkSession, output)
+    published = PanelTable(purchases.sparkSession, output)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        summary.commit(panels.merge_summaries(summary.read(), panels.summarize(batch)), batch_id)
-        published.commit(panels.draw_panels(summary.read(), trend_bounds), batch_id)
+        added = materialize(panels.summarize(batch), "added")
+        touched = added.where("panel != 'latest'").select(*panels.TALLY_KEYS)
+        in_reach = F.isnull("event_time") | near(touched, "event_time")
+        before = published.read(
+            narrow=lambda rows: lookup(rows.where(in_reach), touched, panels.TALLY_KEYS, "semi")
+        )
+        published.commit(panels.merge_summaries(before.where("panel != 'latest'"), added), batch_id)
 
     return for_each_batch(purchases, refresh, checkpoint, trigger)
 
@@ -76,17 +94,8 @@ def run_live_flow(
                 break
 
 
-def current_panels(spark: SparkSession, output: str) -> DataFrame:
+def current_panels(
+    spark: SparkSession, output: str, trend_bounds: TimeBounds | None = None
+) -> DataFrame:
     """The last complete refresh; before the first, the panels of no purchases."""
-    published = _panel_table(spark, output)
-    if published.versions():
-        return published.read()
-    return panels.draw_panels(_summary_table(spark, output).read().limit(0))
-
-
-def _summary_table(spark: SparkSession, output: str) -> SnapshotTable:
-    return SnapshotTable(spark, f"{output}/summary", panels.SUMMARY_SCHEMA)
-
-
-def _panel_table(spark: SparkSession, output: str) -> SnapshotTable:
-    return SnapshotTable(spark, f"{output}/panels", panels.PANEL_SCHEMA)
+    return panels.draw_panels(PanelTable(spark, output).read(), trend_bounds)

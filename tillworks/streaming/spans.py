@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.times import DAY, clock_seconds, clock_time, floor_to
+from tillworks.functions.times import HOUR, clock_seconds, clock_time, floor_to
 
-_MAX_SPANS = 8
+_MAX_SPANS = 32
 
 
 def near(rows: DataFrame, time: str, margin: int = 0, until: str | None = None) -> Column:
@@ -15,9 +15,10 @@ def near(rows: DataFrame, time: str, margin: int = 0, until: str | None = None)
     bounds are constants, so they reach the Parquet scan and let it skip other history.
     """
     seconds = clock_seconds(time)
-    days = rows.groupBy(floor_to(seconds, DAY)).agg(F.min(seconds), F.max(seconds)).collect()
+    by_hour = rows.where(F.isnotnull(time)).groupBy(floor_to(seconds, HOUR))
+    hours = by_hour.agg(F.min(seconds), F.max(seconds)).collect()
     wanted = F.lit(False)
-    for first, last in few_spans(sorted(day[1:] for day in days)):
+    for first, last in few_spans(sorted(hour[1:] for hour in hours)):
         earliest, latest = clock_time(F.lit(first - margin)), clock_time(F.lit(last + margin))
         wanted |= (F.col(until or time) >= earliest) & (F.col(time) <= latest)
     return wanted
@@ -26,10 +27,10 @@ def near(rows: DataFrame, time: str, margin: int = 0, until: str | None = None)
 def few_spans(spans: list[tuple[int, int]], limit: int = _MAX_SPANS) -> list[tuple[int, int]]:
     """Cover sorted ``spans`` of seconds with at most ``limit``, leaving out the widest gaps.
 
-    One purchase from a badly wrong clock then doesn't pull in all the history in between.
+    A late purchase, or one from a wrong clock, then doesn't pull in all the history in between.
     """
     gaps = [(before[1], after[0]) for before, after in zip(spans, spans[1:])]
-    wide = sorted((gap for gap in gaps if gap[1] - gap[0] > DAY), key=lambda gap: gap[0] - gap[1])
+    wide = sorted((gap for gap in gaps if gap[1] - gap[0] > HOUR), key=lambda gap: gap[0] - gap[1])
     inner = [bound for gap in sorted(wide[: limit - 1]) for bound in gap]
     bounds = [spans[0][0], *inner, spans[-1][1]] if spans else []
     return list(zip(bounds[::2], bounds[1::2]))
