@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.functions.times import HOUR, MINUTE, bucket_start, clock_seconds, floor_to
 from tillworks.operators.purchases import tally, timed
-from tillworks.sources.versioned import AppendTable, SumTable, UpsertTable
-from tillworks.streaming.sinks import KEEP_RUNNING, Trigger, for_each_batch
+from tillworks.sources.versioned import SumTable, UpsertTable
+from tillworks.streaming.sinks import KEEP_RUNNING, Trigger, commit_updates, for_each_batch
 from tillworks.streaming.spans import near
 
 HOP_SECONDS = 10 * MINUTE
@@ -37,27 +37,20 @@ def start_city_hop_alerts(
 ) -> StreamingQuery:
     """Alert when a user buys in two cities ``within`` so many seconds, in any order of arrival.
 
-    More purchases can add an alert or move its other end, but never withdraw it.
+    More purchases can add an alert or move its other end, but never withdraw it. The sightings
+    are kept in Spark's state by user and block of time, and a micro-batch judges only the blocks
+    that it adds to, however late its rows are.
     """
     alerts = hop_table(purchases.sparkSession, output)
-    sightings = AppendTable(
-        purchases.sparkSession,
-        f"{output}/sightings",
-        "user_id long, event_time timestamp_ntz, city string",
-        cluster_by="event_time",
+    sightings = _in_blocks(timed(purchases, "user_id", "city").select(*alerts.keys), within)
+    blocks = sightings.groupBy(*_BLOCK).agg(
+        F.collect_set(F.struct("second", "event_time", "city")).alias("sightings")
     )
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        sightings.commit(batch.distinct(), batch_id)
-        new = sightings.changes(batch_id)
-        in_reach, is_new = near(new, "event_time", within), F.col("version") == batch_id
-        nearby = sightings.read(narrow=lambda rows: rows.where(in_reach).withColumn("new", is_new))
-        touched = _in_blocks(new, within).select(*_BLOCK).distinct()
-        affected = _in_blocks(nearby, within).join(touched, _BLOCK, "semi")
-        alerts.commit(_hops(affected, within), batch_id)
+    def judge(touched: DataFrame) -> DataFrame:
+        return _hops(touched.select(*_BLOCK, F.inline("sightings")), within)
 
-    located = timed(purchases, "user_id", "city").select(*alerts.keys)
-    return for_each_batch(located, update, checkpoint, trigger)
+    return commit_updates(blocks, alerts, checkpoint, trigger, derive=judge)
 
 
 def _in_blocks(sightings: DataFrame, within: int) -> DataFrame:
@@ -72,7 +65,7 @@ def _in_blocks(sightings: DataFrame, within: int) -> DataFrame:
 
 
 def _hops(sightings: DataFrame, within: int) -> DataFrame:
-    """The alerts of sightings that are ``new``, or follow a new one ``within`` so many seconds.
+    """The sightings of whole blocks that follow one in another city ``within`` so many seconds.
 
     No sightings are paired up. In time order, with the cities of one second descending, the
     latest other city is the row before the last change of city, unless a smaller city follows
@@ -80,21 +73,14 @@ def _hops(sightings: DataFrame, within: int) -> DataFrame:
     """
     block = Window.partitionBy(*_BLOCK)
     in_order = block.orderBy("second", F.desc("city"))
-    by_time = block.orderBy("second")
     previous = F.lag(F.struct("second", "event_time", "city")).over(in_order)
     before_change = F.last(F.expr("IF(previous.city != city, previous, NULL)"), ignorenulls=True)
     same_second = F.expr("IF(smallest < city, struct(second, event_time, smallest AS city), NULL)")
     return (
         sightings.withColumn("previous", previous)
-        .withColumns(
-            {
-                "smallest": F.min("city").over(by_time.rangeBetween(0, 0)),
-                "last_new": F.expr("max(IF(new, second, NULL))").over(by_time),
-            }
-        )
+        .withColumn("smallest", F.min("city").over(block.orderBy("second").rangeBetween(0, 0)))
         .withColumn("other", F.coalesce(same_second, before_change.over(in_order)))
-        .where(f"second >= block AND second - least(last_new, other.second) <= {within}")
-        .na.drop(subset=["last_new", "other"])
+        .where(f"second >= block AND second - other.second <= {within}")
         .selectExpr("*", "other.event_time AS other_time", "other.city AS other_city")
     )
 

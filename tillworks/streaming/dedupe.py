@@ -11,20 +11,20 @@ from tillworks.sources.versioned import AppendTable, SumTable
 from tillworks.streaming.sinks import KEEP_RUNNING, Trigger, commit_updates
 
 
-def first_occurrences(stream: DataFrame) -> DataFrame:
-    """Each distinct row, emitted in update mode by the micro-batch that first sees it.
+def _with_earlier_copies(stream: DataFrame) -> DataFrame:
+    """Rows whose ``_copies`` add up, in each micro-batch, to the copies seen before it.
 
     On a stream, ``dropDuplicates`` shuffles every copy of a row to one task. An aggregate
-    combines copies before the shuffle. It remembers when each row was seen; the time is that of
-    the micro-batch, which Spark logs, so a replay emits the same rows.
+    combines copies before the shuffle. Its counts include the micro-batch's own rows, so each of
+    those comes along and takes one off.
     """
-    return (
-        stream.withColumn("_seen_at", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("_seen_at") == F.max("_seen_at")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
+    so_far = stream.groupBy(*stream.columns).agg(F.count("*").alias("_copies"))
+    return so_far.union(stream.withColumn("_copies", F.lit(-1)))
+
+
+def _first_occurrences(batch: DataFrame) -> DataFrame:
+    earlier = batch.groupBy(*batch.drop("_copies").columns).agg(F.sum("_copies").alias("_copies"))
+    return earlier.where("_copies = 0").drop("_copies")
 
 
 def distinct_purchase_table(spark: SparkSession, output: str) -> AppendTable:
@@ -37,8 +37,8 @@ def start_purchase_dedupe(
 ) -> StreamingQuery:
     """Append each purchase when first seen. With no event id, all five fields identify it."""
     table = distinct_purchase_table(purchases.sparkSession, output)
-    new = first_occurrences(purchases.select(*PURCHASE.names))
-    return commit_updates(new, table, checkpoint, trigger)
+    counted = _with_earlier_copies(purchases.select(*PURCHASE.names))
+    return commit_updates(counted, table, checkpoint, trigger, derive=_first_occurrences)
 
 
 def clean_table(spark: SparkSession, output: str) -> AppendTable:
@@ -62,5 +62,8 @@ def start_cleaning(
     def add_to_categories() -> None:
         categories.follow(clean, lambda added: added.groupBy("category").agg(*sales_totals()))
 
-    new = first_occurrences(valid_transactions(raw.select(*RAW_TRANSACTION.names)))
-    return commit_updates(derive_total_amount(new), clean, checkpoint, trigger, add_to_categories)
+    def new_rows(batch: DataFrame) -> DataFrame:
+        return derive_total_amount(_first_occurrences(batch))
+
+    counted = _with_earlier_copies(valid_transactions(raw.select(*RAW_TRANSACTION.names)))
+    return commit_updates(counted, clean, checkpoint, trigger, new_rows, then=add_to_categories)

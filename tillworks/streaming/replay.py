@@ -1,6 +1,7 @@
 """Running stored data through a streaming job, to backfill its tables or to try it out."""
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from tillworks.streaming.sinks import DRAIN, StreamJob
 
 MICRO_BATCHES = 3
 
+_MOVES_AT_ONCE = 16
+
 
 class Replay:
     """Scratch folders for one streaming job: a watched inbox, its output and its checkpoint."""
@@ -33,10 +36,14 @@ class Replay:
 
     def deliver(self, files: Sequence[StagedFile]) -> None:
         """Move ``files`` into the inbox, each dated by its arrival."""
-        for file in files:
+
+        def move(file: StagedFile) -> None:
             self._files.set_modified(file.path, file.arrived_millis)
             self._files.move(file.path, f"{self.inbox}/{file.name}")
 
+        with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+            list(pool.map(move, files))
+
 
 def in_waves(files: Sequence[StagedFile], waves: int) -> list[Sequence[StagedFile]]:
     """``files`` cut into so many consecutive runs of nearly equal length."""

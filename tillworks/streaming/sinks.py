@@ -71,15 +71,17 @@ def commit_updates(
     table: VersionedTable,
     checkpoint: str,
     trigger: Trigger,
+    derive: Callable[[DataFrame], DataFrame] | None = None,
     then: Callable[[], object] | None = None,
 ) -> StreamingQuery:
     """Commit the rows of a streaming aggregate that each micro-batch changed to ``table``.
 
-    ``then`` is called after each commit, to bring dependent tables up to date.
+    ``derive`` turns those rows into the table's, and must read them all. ``then`` is called after
+    each commit, to bring dependent tables up to date.
     """
 
     def commit(updates: DataFrame, batch_id: int) -> None:
-        if not table.commit(updates, batch_id):
+        if not table.commit(derive(updates) if derive else updates, batch_id):
             # A replayed micro-batch must still be computed, or Spark won't advance its state.
             updates.write.format("noop").mode("overwrite").save()
         if then:
