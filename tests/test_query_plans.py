@@ -7,11 +7,19 @@ from pyspark.sql import DataFrame
 
 from tests.compare import rows_of, sql_rows
 from tillworks.operators.joins import lookup
+from tillworks.plans.deliveries import Warehouse
 from tillworks.queries import all_queries, live, sales, sql
+from tillworks.reports.quality import id_conflicts
 from tillworks.session import default_settings
 from tillworks.sources.tables import load_table
 from tillworks.streaming.spans import near
 
+TINY_SKEW_THRESHOLDS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+}
+
 
 @pytest.fixture
 def plan_of(capsys):
@@ -57,19 +65,46 @@ def test_the_reach_of_a_micro_batch_is_pushed_to_the_scan(spark, sample_dir, pla
 
 
 def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark, as_if_large, plan_of):
-    tiny_thresholds = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
     rows = spark.range(0, 60_000, numPartitions=6).selectExpr(
         "id", "nullif(IF(id % 10 < 9, 0, id), 19) AS key"
     )
-    with default_settings(spark, tiny_thresholds):
+    with default_settings(spark, TINY_SKEW_THRESHOLDS):
         joined = lookup(rows, rows.groupBy("key").count(), ["key"])
         assert len(joined.collect()) == 60_000
         assert "skew=true" in plan_of(joined)
 
 
+def test_an_order_id_on_a_third_of_the_rows_is_split(spark, as_if_large, plan_of):
+    lines = spark.range(0, 90_000, numPartitions=6).selectExpr(
+        "IF(id % 3 = 0, 'hot', string(id)) AS transaction_id",
+        "string(id) AS customer_id",
+        "string(hash(id)) AS product",
+        "2D AS price",
+        "1 AS quantity",
+        "DATE '2024-01-01' AS transaction_date",
+    )
+    with default_settings(spark, TINY_SKEW_THRESHOLDS):
+        conflicts = id_conflicts(lines)
+        assert [row[:3] for row in conflicts.collect()] == [("hot", 30_000, 30_000)]
+        assert "skew=true" in plan_of(conflicts)
+
+
+def test_a_delivery_reads_only_the_digests_of_history(spark, sample_dir, tmp_path, plan_of):
+    raw = load_table(spark, sample_dir, "raw_transactions")
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.merge_clean(raw, None)
+    plans = []
+    warehouse.clean.commit = lambda rows, version: plans.append(plan_of(rows))
+    warehouse.merge_clean(raw, 1)
+    history = re.findall(r"Location: .*/clean/tier.*\n(?:.+\n)*?ReadSchema: (.*)", plans[0])
+    assert history == ["struct<row_digest:binary>"]
+
+
+def test_a_plain_count_has_one_exchange_and_reads_no_column(spark, sample_dir, plan_of):
+    plan = plan_of(live.live_transaction_count(spark, sample_dir))
+    assert steps(plan).count("Exchange") == 1 and "ReadSchema: struct<>" in plan
+
+
 @pytest.mark.parametrize(
     "name", ["category_ranking", "top_products", "live_city_ranking", "live_product_ranking"]
 )

@@ -34,17 +34,18 @@ def live_kpi_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_transaction_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of landed rows, whatever they hold."""
-    return live_kpi_tiles(spark, data_dir).select("total_transactions")
+    return _overall_tally(spark, data_dir).selectExpr("purchases AS total_transactions")
 
 
 def live_total_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sum of all known prices."""
-    return live_kpi_tiles(spark, data_dir).select("total_revenue")
+    return _overall_tally(spark, data_dir).selectExpr("revenue AS total_revenue")
 
 
 def live_avg_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean of all known prices."""
-    return live_kpi_tiles(spark, data_dir).select("avg_transaction")
+    tally = _overall_tally(spark, data_dir)
+    return tally.selectExpr("try_divide(revenue, priced) AS avg_transaction")
 
 
 def live_distinct_cities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,3 +178,7 @@ def compact_landed_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _both_layouts(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [_inputs.purchases(spark, data_dir), load_table(spark, data_dir, "legacy_purchases")]
+
+
+def _overall_tally(spark: SparkSession, data_dir: str) -> DataFrame:
+    return purchases.tally(_inputs.purchases(spark, data_dir))
