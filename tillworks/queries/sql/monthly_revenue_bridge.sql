@@ -13,4 +13,4 @@ SELECT month, coalesce(sum(earlier.amount), 0) AS previous_revenue,
        sum(sold.amount) AS revenue
 FROM sold FULL JOIN earlier USING (month, item)
 GROUP BY month
-HAVING count(sold.units) > 0
+HAVING month <= (SELECT max(month) FROM sold)

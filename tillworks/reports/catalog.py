@@ -9,6 +9,7 @@ from tillworks.operators import sales
 from tillworks.operators.joins import lookup
 from tillworks.operators.ordering import largest_first, running_totals, with_position
 from tillworks.operators.quantiles import discrete_percentile, ranked_values
+from tillworks.sources.scratch import materialize
 
 
 def product_ranking(clean: DataFrame) -> DataFrame:
@@ -105,19 +106,32 @@ def price_outliers(lines: DataFrame, medians: DataFrame, factor: float = 4) -> D
     )
 
 
-def price_history(clean: DataFrame) -> DataFrame:
+def price_history(clean: DataFrame, factor: float = 4) -> DataFrame:
     """The spells in which each product kept one price, and the change from the spell before.
 
-    A day's price is the commonest one, which ignores the odd mistyped line. A spell lasts until
-    the day before the next begins; the current one has no end.
+    A day's price is the commonest one. A spell that would rest on a single line, at a price off
+    the product's median by more than ``factor``, is taken for a typing error and left out. A spell
+    lasts until the day before the next begins; the current one has no end.
     """
     by_day = Window.partitionBy("product").orderBy("valid_from")
-    return (
-        clean.where("product IS NOT NULL")
-        .groupBy("product", F.col("transaction_date").alias("valid_from"), "price")
+    lines = clean.where("product IS NOT NULL").select("product", "transaction_date", "price")
+    lines = materialize(lines, "prices")
+    days = (
+        lines.groupBy("product", F.col("transaction_date").alias("valid_from"), "price")
         .agg(F.count("*").alias("row_count"))
         .groupBy("product", "valid_from")
-        .agg(F.min_by("price", _commonest_first("price")).alias("price"))
+        .agg(
+            F.min_by("price", _commonest_first("price")).alias("price"),
+            F.max("row_count").alias("row_count"),
+        )
+    )
+    price = F.col("price")
+    lasts = (price == F.lag(price).over(by_day)) | (price == F.lead(price).over(by_day))
+    is_usual = price.between(F.col("median_price") / factor, F.col("median_price") * factor)
+    return (
+        days.join(median_prices(lines, min_rows=1), "product")
+        .withColumn("is_trusted", is_usual | lasts | (F.col("row_count") > 1))
+        .where("is_trusted")
         .withColumn("previous", F.lag("price").over(by_day))
         .where("price IS DISTINCT FROM previous")
         .select(

@@ -50,11 +50,12 @@ def monthly_category_growth(clean: DataFrame) -> DataFrame:
 
 
 def revenue_bridge(clean: DataFrame) -> DataFrame:
-    """Why each trading month's revenue differs from that of the calendar month before.
+    """Why each month's revenue differs from that of the calendar month before.
 
     For a product sold in both, the change splits into ``volume_effect``, at the old mean price,
     and ``price_effect``. The others count as ``new_products`` or, negatively, ``lost_products``.
-    The four add up to revenue minus previous_revenue.
+    The four add up to revenue minus previous_revenue. A month in which trade pauses has its row,
+    so all the changes add up to the revenue of the last trading month.
     """
     sold = clean.groupBy(month_start("transaction_date"), "product").agg(*sales.sales_totals())
     side_by_side = (
@@ -78,7 +79,9 @@ def revenue_bridge(clean: DataFrame) -> DataFrame:
             F.expr("sum(IF(units IS NULL, -previous, 0)) AS lost_products"),
             F.sum("revenue").alias("revenue"),
         )
-        .where("revenue > 0")
+        .withColumn("is_past_the_end", F.lead("month").over(Window.orderBy("month")).isNull())
+        .where("NOT is_past_the_end")
+        .drop("is_past_the_end")
     )
 
 
