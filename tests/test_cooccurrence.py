@@ -89,6 +89,14 @@ def test_a_group_holding_every_item_is_never_squared(spark):
     assert rows_of(item_page_rank(index, 1).groupBy("links").count()) == [(items - 1, items)]
 
 
+def test_two_overlapping_giant_groups_have_exact_link_counts(spark):
+    """Meeting each member of one with each word of its bitmap would take four billion rows."""
+    size, shift = 500_000, 1000
+    rows = spark.range(size).selectExpr(f"posexplode(array(id, id + {shift})) AS (basket, product)")
+    links = item_page_rank(index_groups(rows, "basket", "product"), 1).groupBy("links").count()
+    assert dict(rows_of(links)) == {size - 1: 2 * shift, size + shift - 1: size - shift}
+
+
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain = [(n, n + 1) for n in range(120)]
     star = [(500, n) for n in range(400, 450)]

@@ -60,37 +60,53 @@ def _through_hubs(crowded: DataFrame, offers: DataFrame) -> DataFrame:
 def _link_counts(links: DataFrame, crowded: DataFrame | None) -> DataFrame:
     """How many different items each item shares a group with.
 
-    An item's largest crowded group contributes its size without being listed. The partners from
-    elsewhere are gathered as bitmaps, 64 items to a word, and counted if outside that group.
+    Items in the same crowded groups have the same partners through them, so those are counted once
+    for each such set, by its first item. The set's largest group contributes its size without being
+    listed. All other partners are gathered as bitmaps, 64 items to a word.
     """
     if crowded is None:
         return links.groupBy("item").agg(F.count("*").alias("links"))
 
-    def as_bit(item: str) -> tuple[str, str]:
-        return f"{item} div 64 AS word", f"shiftleft(1L, int({item} % 64)) AS bits"
-
-    bitmaps = (
-        crowded.selectExpr("group", *as_bit("item"))
-        .groupBy("group", "word")
-        .agg(F.bit_or("bits").alias("bits"))
+    def bitmaps(rows: DataFrame, owner: str, member: str, name: str) -> DataFrame:
+        by_word = rows.groupBy(owner, F.expr(f"{member} div 64 AS word"))
+        return by_word.agg(F.expr(f"bit_or(shiftleft(1L, int({member} % 64))) AS {name}"))
+
+    peers = materialize(_by_crowded_groups(crowded), "peers")
+    firsts = peers.where("item = first_item").drop("first_item")
+    members = bitmaps(crowded, "group", "item", "members")
+    in_lesser_groups = (
+        crowded.join(firsts.selectExpr("item", "group AS largest"), "item")
+        .where("group != largest")
+        .join(members, "group")
+        .groupBy(F.col("item").alias("first_item"), F.col("largest").alias("group"), "word")
+        .agg(F.bit_or("members").alias("lesser"))
     )
-    largest = (
-        crowded.groupBy("item")
-        .agg(F.max(F.struct("crowd", "group")).alias("largest"))
-        .select("item", "largest.*")
+    through_crowds = (
+        in_lesser_groups.join(members, ["group", "word"], "left")
+        .selectExpr("first_item", "bit_count(lesser & ~coalesce(members, 0)) AS links")
+        .union(firsts.selectExpr("item", "crowd - 1"))
+        .groupBy("first_item")
+        .agg(F.sum("links").alias("links"))
     )
-    in_lesser_crowds = crowded.join(largest, ["item", "group"], "anti").join(bitmaps, "group")
-    outside_largest = (
-        links.selectExpr("item", *as_bit("other"))
-        .union(in_lesser_crowds.select("item", "word", "bits"))
-        .groupBy("item", "word")
-        .agg(F.bit_or("bits").alias("partners"))
-        .join(largest, "item", "left")
-        .join(bitmaps, ["group", "word"], "left")
-        .selectExpr("item", "bit_count(partners & ~coalesce(bits, 0)) AS links")
+    elsewhere = (
+        bitmaps(links, "item", "other", "partners")
+        .join(peers, "item", "left")
+        .join(members, ["group", "word"], "left")
+        .join(in_lesser_groups.drop("group"), ["first_item", "word"], "left")
+        .selectExpr("item", "bit_count(partners & ~coalesce(members, 0) & ~coalesce(lesser, 0))")
     )
-    return (
-        outside_largest.union(largest.selectExpr("item", "crowd - 1"))
-        .groupBy("item")
-        .agg(F.sum("links").alias("links"))
+    counts = peers.join(through_crowds, "first_item").select("item", "links").union(elsewhere)
+    return counts.groupBy("item").agg(F.sum("links").alias("links"))
+
+
+def _by_crowded_groups(crowded: DataFrame) -> DataFrame:
+    """Per item: its largest ``group`` and that ``crowd``, and the first item with the same groups.
+
+    A set of groups is known by a 128-bit digest, so no item's groups have to be listed.
+    """
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "group")) for seed in (1, 2)))
+    items = crowded.groupBy("item").agg(
+        digest.alias("groups"), F.max(F.struct("crowd", "group")).alias("largest")
     )
+    firsts = items.groupBy("groups").agg(F.min("item").alias("first_item"))
+    return lookup(items, firsts, ["groups"]).select("item", "first_item", "largest.*")
