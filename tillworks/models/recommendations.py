@@ -1,8 +1,12 @@
 """Recommending products that go with what a customer has bought.
 
-A product's score for a customer adds up, over the products they own, the confidence that a basket
-with the owned one also holds it. A product that nothing points to scores by popularity, below any
-confidence. The lists are exact for this score, though no customer meets the whole range.
+Every basket that holds a product has one vote on what goes with it, split evenly among its other
+products. The confidence of a link is its share of those votes, so a product's confidences add up
+to one at most and it cannot have more than ``1 / MIN_CONFIDENCE`` rules, however large its baskets.
+
+A product's score for a customer adds up the confidences that their own products give it. One that
+nothing points to scores by popularity, below any confidence. The lists are exact for this score,
+though no customer meets the whole range.
 """
 
 from typing import NamedTuple
@@ -11,17 +15,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.frames import union_batches
-from tillworks.operators.incidence import index_groups
+from tillworks.operators.incidence import SMALL_GROUP_LIMIT, index_groups
 from tillworks.operators.ordering import largest_first, top_per_group, with_position
-from tillworks.operators.overlap import both_ways, overlapping_pairs
+from tillworks.operators.overlap import both_ways, close_meetings
 from tillworks.operators.ranges import explode_range
 from tillworks.operators.recency import with_age
 from tillworks.session import concurrently
 from tillworks.sources.scratch import materialize
 
-# A weaker link than this is taken for chance.
+# A weaker link than this is taken for chance. Crowded baskets alone cannot reach this confidence,
+# so every rule is among the pairs that share a small basket.
 MIN_SHARED_BASKETS = 2
-MIN_CONFIDENCE = 0.02
+MIN_CONFIDENCE = 1 / SMALL_GROUP_LIMIT
 # Imagined extra baskets, which lower the confidence that a rarely bought product can give.
 _PRIOR_BASKETS = 5
 # Confidence is summed in whole millionths, so scores don't depend on the order of addition.
@@ -123,10 +128,15 @@ def _ownership(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _rules(lines: DataFrame) -> DataFrame:
     baskets = index_groups(lines, "transaction_id", "product")
-    points = f"shared * {_POINTS} div (item_groups + {_PRIOR_BASKETS}) AS points"
+    pairs = (
+        close_meetings(baskets)
+        .groupBy("item", "item_groups", "other", "other_groups")
+        .agg(F.count("*").alias("shared"), F.expr(f"sum({_POINTS} div (crowd - 1)) AS votes"))
+        .where(f"shared >= {MIN_SHARED_BASKETS}")
+    )
     rules = (
-        both_ways(overlapping_pairs(baskets, MIN_SHARED_BASKETS))
-        .selectExpr("item", "other", points)
+        both_ways(pairs)
+        .selectExpr("item", "other", f"votes div (item_groups + {_PRIOR_BASKETS}) AS points")
         .where(f"points >= {MIN_CONFIDENCE * _POINTS}")
     )
     return baskets.named(rules, item="product", other="suggestion")

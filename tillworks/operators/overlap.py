@@ -39,7 +39,7 @@ def overlapping_pairs(index: Incidence, min_shared: int = 1, min_jaccard: float
         return possible.groupBy(*_PAIR).agg(F.count("*").alias("shared"))
 
     common_enough = f"item_groups >= {min_shared}"
-    meetings = _meet_in_small_groups(index.small.where(common_enough))
+    meetings = _meet_in_small_groups(index.small.where(common_enough)).drop("crowd")
     if index.crowded is None:
         return counted(meetings).where(qualifies("shared"))
 
@@ -50,11 +50,29 @@ def overlapping_pairs(index: Incidence, min_shared: int = 1, min_jaccard: float
     return _add_set_aside(hopeful, crowded).where(qualifies("shared"))
 
 
+def close_meetings(index: Incidence) -> DataFrame:
+    """Every group, of any size, shared by two items that share at least one small group.
+
+    Gives one row per pair and group, with the columns of a pair and the group's size as ``crowd``.
+    """
+    meetings = _meet_in_small_groups(index.small)
+    if index.crowded is None:
+        return meetings
+    in_crowds = (
+        meetings.select(*_PAIR)
+        .distinct()
+        .join(index.crowded.select("item", "group", "crowd"), "item")
+        .join(index.crowded.selectExpr("item AS other", "group"), ["other", "group"], "semi")
+    )
+    return meetings.unionByName(in_crowds.drop("group"))
+
+
 def both_ways(pairs: DataFrame) -> DataFrame:
-    """Each of :func:`overlapping_pairs` as it is and with its two items swapped."""
+    """Each of ``pairs`` as it is and with its two items swapped."""
     as_is = ", ".join(_PAIR)
     swapped = ", ".join(f"{old} AS {new}" for old, new in zip(_PAIR[2:] + _PAIR[:2], _PAIR))
-    return pairs.selectExpr(f"inline(array(struct({as_is}), struct({swapped})))", "shared")
+    measures = pairs.drop(*_PAIR).columns
+    return pairs.selectExpr(f"inline(array(struct({as_is}), struct({swapped})))", *measures)
 
 
 def _meet_in_small_groups(small: DataFrame) -> DataFrame:
@@ -67,6 +85,7 @@ def _meet_in_small_groups(small: DataFrame) -> DataFrame:
         .selectExpr(
             "first.item",
             "first.item_groups",
+            "size(members) AS crowd",
             "inline(slice(members, place + 2, size(members))) AS (other_groups, other)",
         )
     )
