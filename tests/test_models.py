@@ -1,6 +1,7 @@
 """The models: their quality on held-out data, and that this data never reaches them."""
 
 import hashlib
+import logging
 import math
 import random
 from collections import Counter, defaultdict
@@ -16,12 +17,14 @@ from tillworks.models import anomalies
 from tillworks.models.categories import classify_products
 from tillworks.models.forecast import backtest_revenue, forecast_revenue
 from tillworks.models.propensity import backtest_repeat_purchases
-from tillworks.models.recommendations import backtest_recommendations
+from tillworks.models.recommendations import backtest_recommendations, learn, recommend
 from tillworks.models.segments import customer_segments
 from tillworks.operators.cleaning import clean_transactions
 from tillworks.queries import predictions
 from tillworks.schemas import PURCHASE
 from tillworks.sources.tables import load_table
+from tillworks.streaming.files import watch_parquet
+from tillworks.streaming.sinks import DRAIN
 
 AGED = "SELECT *, (SELECT max(transaction_date) FROM clean) - transaction_date AS age FROM clean"
 
@@ -80,6 +83,12 @@ def test_the_forecast_beats_a_flat_mean_without_seeing_the_test_days(clean):
     assert_same_rows(rows_of(blind.drop("actual")), rows_of(result.forecasts.drop("actual")))
 
 
+def test_with_more_history_the_forecast_errs_a_fifth_less_than_a_flat_mean(spark, data_root):
+    raw = load_table(spark, f"{data_root}/sf0.1", "raw_transactions")
+    result = backtest_revenue(clean_transactions(raw))
+    assert result.error <= 0.8 * result.baseline_error
+
+
 def test_the_forecast_repeats_a_weekly_pattern_despite_a_freak_day(spark):
     days = spark.range(70).selectExpr(
         "string(NULL) AS category",
@@ -181,26 +190,62 @@ def test_recommendations_are_new_complete_and_in_order(spark, request, tables):
         assert hits >= 1.25 * popularity_hits
 
 
-def test_planted_anomalies_score_highest_for_the_right_reason(spark):
-    draw = random.Random(5)
+def test_two_giant_orders_make_no_rules_but_count_towards_those_of_small_ones(spark):
+    """The billion pairs that they share could not be listed in the time that this test takes."""
+    giants = spark.range(50_000).selectExpr("explode(array('A', 'B')) AS order", "id AS product")
+    small = spark.createDataFrame([("C", 7), ("C", 8), ("D", 7)], "order string, product long")
+    lines = giants.union(small).selectExpr(
+        "order AS transaction_id", "order AS customer_id", "string(product) AS product"
+    )
+    model = learn(lines)
+    assert model.rules.count() == 2
+    best = recommend(model, k=1).select("customer_id", "product")
+    assert sorted(rows_of(best)) == [("C", "0"), ("D", "8")]
+
+
+@pytest.mark.parametrize(
+    "query, report",
+    [
+        (predictions.category_revenue_forecast, "Absolute error"),
+        (predictions.product_recommendations, "Hit rate"),
+        (predictions.repeat_purchase_propensity, "Area under the ROC curve"),
+        (predictions.product_category_classifier, "Accuracy on held-out products"),
+    ],
+)
+def test_each_model_reports_its_score(spark, awkward_dir, caplog, query, report):
+    with caplog.at_level(logging.INFO, "tillworks"):
+        query(spark, awkward_dir)
+    (record,) = (record for record in caplog.records if record.name == predictions.__name__)
+    assert record.getMessage().startswith(report)
+
+
+def test_each_facet_raises_a_review_alone_and_a_burst_cannot_vouch_for_itself(spark, tmp_path):
+    draw, noon = random.Random(5), "2025-06-17 12:00:00"
 
     def ordinary(user):
-        product, price = draw.choice([("Cable", 10), ("Lamp", 40), ("Chair", 80)])
+        product, price = draw.choice([("Cable", 10), ("Lamp", 40), ("Chair", 80)][: user + 1])
         timestamp = f"2025-06-17 {draw.randrange(9, 18):02}:00:00"
         return (user, product, price * draw.uniform(0.9, 1.1), f"City {user % 3}", timestamp)
 
-    # Made-up oddities, each unusual in one respect.
+    # Made-up oddities, each unusual in one respect. The first comes three hundred times.
+    burst = (None, "Cable", 200.0, "City 1", noon)
     planted = {
-        (1, "Cable", 200.0, "City 1", "2025-06-17 12:00:00"): "price_for_product",
-        (2, "Lamp", 40.0, "City 0", "2025-06-17 12:00:00"): "city_for_user",
+        burst: "price_for_product",
+        (0, "Chair", 80.0, "City 0", noon): "price_for_user",
+        (2, "Lamp", 40.0, "City 0", noon): "city_for_user",
         (3, "Lamp", 40.0, "City 0", "2025-06-17 03:00:00"): "hour_for_city",
-        (4, "Lamp", -40.0, "City 1", "2025-06-17 12:00:00"): "kind_of_price",
+        (4, "Lamp", -40.0, "City 1", noon): "kind_of_price",
     }
-    rows = [*(ordinary(n % 20) for n in range(2000)), *planted]
-    purchases = spark.createDataFrame(rows, PURCHASE)
-    scored = anomalies.score_purchases(purchases, anomalies.count_observations(purchases))
-    highest = scored.orderBy(F.desc("score")).take(len(planted))
-    assert {tuple(row)[:5]: row.reason for row in highest} == planted
+    history = [ordinary(n % 20) for n in range(2000)]
+    arriving = [*(ordinary(n % 20) for n in range(200)), *planted, *[burst] * 299]
+    inbox, output, checkpoint = (str(tmp_path / name) for name in ("in", "out", "checkpoint"))
+    for rows in (history, arriving):
+        spark.createDataFrame(rows, PURCHASE).write.mode("append").parquet(inbox)
+        stream = watch_parquet(spark, inbox)
+        anomalies.start_anomaly_scoring(stream, output, checkpoint, DRAIN).awaitTermination()
+    reviewed = anomalies.score_table(spark, output).read().where("review").collect()
+    assert {tuple(row)[:5]: row.reason for row in reviewed} == planted
+    assert len(reviewed) == 304 and all(row[row.reason] >= 1 for row in reviewed)
 
 
 def test_every_streamed_purchase_gets_one_finite_score(spark, awkward_dir):

@@ -1,48 +1,79 @@
-"""Scoring each arriving purchase by how much it departs from the purchases seen so far.
+"""Scoring each arriving purchase by how much it departs from the purchases seen before it.
 
-The model is a set of counts: how often each value came in each context, such as a price for a
-product or a city for a user. Counts add up, so it learns from every micro-batch. A purchase gets
-one surprise per facet, roughly the log of how much likelier the usual value is than its own.
+The model is a set of counts: how often each value came in each context, such as a price band for
+a product or a city for a user. A micro-batch is scored against the earlier ones and only then
+learned, so a burst of odd purchases cannot vouch for itself. Every facet is scaled so that 1 is
+worth a review on its own.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType, DoubleType, StringType
+from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, StringType
 
 from tillworks.operators.joins import lookup
 from tillworks.operators.purchases import with_event_time
 from tillworks.schemas import PURCHASE, schema_of
-from tillworks.sources.scratch import materialize
+from tillworks.session import concurrently
 from tillworks.sources.versioned import AppendTable, SumTable
 from tillworks.streaming.sinks import KEEP_RUNNING, Trigger, for_each_batch
 
-REVIEW_SCORE = 8.0
+REVIEW_SCORE = 1.0
 
 _BANDS_PER_DOUBLING = 4
 _PRICE_BAND = (
     f"IF(price > 0 AND price < double('inf'), floor(log2(price) * {_BANDS_PER_DOUBLING}), NULL)"
 )
-_PRICE_KIND = "IF(abs(price) < double('inf'), string(sign(price)), 'missing')"
-# Each facet as (context, value). Prices are judged by distance, the others by rarity.
-_PRICE_FACETS = {
-    "price_for_product": ("product", _PRICE_BAND),
-    "price_for_user": ("user_id", _PRICE_BAND),
-}
-_FACETS = _PRICE_FACETS | {
-    "city_for_user": ("user_id", "city"),
-    "hour_for_city": ("city", "hour(event_time)"),
-    "kind_of_price": ("'shop'", _PRICE_KIND),
-}
+# Cities are counted by slot, which bounds the profile of a user who is seen everywhere.
+_CITY_SLOT = "IF(city IS NULL, NULL, pmod(hash(city), 1024))"
 # Until a context has many purchases, its prices are assumed to vary by about a doubling.
-_PRIOR_PURCHASES = 5
+_PRIOR_PURCHASES = 3
+# A value that was never seen counts as seen this often.
+_UNSEEN_COUNT = 0.1
+# A learned facet asks for a review where the usual value is e to this power times as likely.
+_REVIEW_LOG_ODDS = 6
+# Whatever history says, no purchase should cost nothing or less. A missing price is half as odd.
+_KIND_OF_PRICE = """CASE WHEN price IS NULL OR isnan(price) THEN 0.5D
+                         WHEN price <= 0 OR price = double('inf') THEN 1D ELSE 0D END"""
+
+
+def _by_distance(profile: Column, band: Column) -> Column:
+    """Log odds against a price, beyond the usual ones, if log prices are Laplace distributed."""
+    return F.abs(band - profile.median) / profile.spread - 1
+
+
+def _by_rarity(profile: Column, value: Column) -> Column:
+    """Log odds of the commonest value against this one."""
+    seen = F.when(value.isNotNull(), F.coalesce(profile.counts[value], F.lit(0)))
+    return F.ln((profile.most + _UNSEEN_COUNT) / (seen + _UNSEEN_COUNT))
+
+
+class _Facet(NamedTuple):
+    name: str
+    value: str
+    log_odds: Callable[[Column, Column], Column]
+
+
+_FACETS_BY_CONTEXT = {
+    "product": [_Facet("price_for_product", _PRICE_BAND, _by_distance)],
+    "user_id": [
+        _Facet("price_for_user", _PRICE_BAND, _by_distance),
+        _Facet("city_for_user", _CITY_SLOT, _by_rarity),
+    ],
+    "city": [_Facet("hour_for_city", "hour(event_time)", _by_rarity)],
+}
+_FACETS = [*(f.name for facets in _FACETS_BY_CONTEXT.values() for f in facets), "kind_of_price"]
 
 
 def score_table(spark: SparkSession, output: str) -> AppendTable:
-    """Every purchase with its surprises, their sum ``score`` and the largest one's ``reason``."""
-    surprises = dict.fromkeys(_FACETS, DoubleType())
+    """Every purchase with its facets, their Euclidean norm ``score`` and the largest's name."""
+    facets = dict.fromkeys(_FACETS, DoubleType())
     schema = schema_of(
-        PURCHASE, **surprises, score=DoubleType(), reason=StringType(), review=BooleanType()
+        PURCHASE, **facets, score=DoubleType(), reason=StringType(), review=BooleanType()
     )
     return AppendTable(spark, f"{output}/scores", schema)
 
@@ -54,78 +85,85 @@ def start_anomaly_scoring(
     trigger: Trigger = KEEP_RUNNING,
     review_score: float = REVIEW_SCORE,
 ) -> StreamingQuery:
-    """Learn from each micro-batch, then score it. Later purchases never change a score."""
-    scores = score_table(purchases.sparkSession, output)
-    model = SumTable(
-        purchases.sparkSession,
-        f"{output}/model",
-        "facet string, context string, value string, count long",
-        keys=["facet", "context", "value"],
-    )
+    """Score each micro-batch, then learn from it. Later purchases never change a score.
+
+    A facet is 0 where a field is missing or its context has no history, as at the very start.
+    """
+    spark = purchases.sparkSession
+    scores = score_table(spark, output)
+    models = {context: _count_table(spark, output, context) for context in _FACETS_BY_CONTEXT}
 
-    def learn_and_score(batch: DataFrame, batch_id: int) -> None:
-        model.commit(count_observations(batch), batch_id)
-        seen = model.changes(batch_id)
-        counts = model.read(narrow=lambda rows: rows.join(seen, ["facet", "context"], "semi"))
-        scores.commit(score_purchases(batch, counts, review_score), batch_id)
+    def score_and_learn(batch: DataFrame, batch_id: int) -> None:
+        scored = batch
+        for context, model in models.items():
+            touched = batch.select(context).distinct()
+            counts = model.read(narrow=partial(lookup, table=touched, keys=[context], how="semi"))
+            scored = _with_facets(scored, context, counts)
+        # Scores are committed first, so a replay never meets a model that has seen its rows.
+        scores.commit(_with_verdict(scored, review_score), batch_id)
+        lessons = (partial(m.commit, _counts(batch, c), batch_id) for c, m in models.items())
+        concurrently(spark, *lessons)
 
-    return for_each_batch(purchases.select(*PURCHASE.names), learn_and_score, checkpoint, trigger)
+    timed = with_event_time(purchases.select(*PURCHASE.names))
+    return for_each_batch(timed, score_and_learn, checkpoint, trigger)
 
 
-def count_observations(purchases: DataFrame) -> DataFrame:
-    """The model of ``purchases``: a ``count`` per facet, context and value."""
+def _count_table(spark: SparkSession, output: str, context: str) -> SumTable:
+    keys = {context: PURCHASE[context].dataType, "facet": StringType(), "value": IntegerType()}
+    schema = schema_of(**keys, count=LongType())
+    return SumTable(spark, f"{output}/model/{context}", schema, list(keys), cluster_by=context)
+
+
+def _counts(purchases: DataFrame, context: str) -> DataFrame:
+    """How often each value of each facet came in each ``context``."""
     observations = ", ".join(
-        f"struct('{facet}' AS facet, string({context}) AS context, string({value}) AS value)"
-        for facet, (context, value) in _FACETS.items()
+        f"struct('{facet.name}' AS facet, int({facet.value}) AS value)"
+        for facet in _FACETS_BY_CONTEXT[context]
     )
-    observed = with_event_time(purchases).selectExpr(f"inline(array({observations}))").na.drop()
+    observed = purchases.selectExpr(context, f"inline(array({observations}))").na.drop()
     return observed.groupBy(*observed.columns).count()
 
 
-def score_purchases(
-    purchases: DataFrame, counts: DataFrame, review_score: float = REVIEW_SCORE
-) -> DataFrame:
-    """Score ``purchases`` that ``counts`` include. A facet with a missing field scores 0."""
-    surprises = materialize(_surprises(counts).where("surprise > 0"), "surprises")
-    scored = with_event_time(purchases)
-    for facet, (context, value) in _FACETS.items():
-        keyed = scored.selectExpr("*", f"string({context}) AS context", f"string({value}) AS value")
-        known = surprises.where(f"facet = '{facet}'").selectExpr(
-            "context", "value", f"surprise AS {facet}"
-        )
-        scored = lookup(keyed, known, ["context", "value"]).drop("context", "value")
-
-    largest = ", ".join(f"struct({facet} AS surprise, '{facet}' AS facet)" for facet in _FACETS)
-    return (
-        scored.na.fill(0.0, list(_FACETS))
-        .selectExpr(*purchases.columns, *_FACETS, f"{' + '.join(_FACETS)} AS score")
-        .selectExpr(
-            "*",
-            f"IF(score > 0, greatest({largest}).facet, NULL) AS reason",
-            f"score >= {review_score} AS review",
-        )
+def _with_facets(purchases: DataFrame, context: str, counts: DataFrame) -> DataFrame:
+    """Add the facets of one context, through a single join with its profiles."""
+    facets = _FACETS_BY_CONTEXT[context]
+    by_name = (F.expr(f"first(profile) FILTER (WHERE facet = '{f.name}') {f.name}") for f in facets)
+    profiles = _profiles(counts, context).groupBy(context).agg(*by_name)
+    log_odds = {f.name: f.log_odds(F.col(f.name), F.expr(f"int({f.value})")) for f in facets}
+    return lookup(purchases, profiles, [context]).withColumns(
+        {name: F.greatest(odds / _REVIEW_LOG_ODDS, F.lit(0.0)) for name, odds in log_odds.items()}
     )
 
 
-def _surprises(counts: DataFrame) -> DataFrame:
-    """The surprise of each counted value within its context.
+def _profiles(counts: DataFrame, context: str) -> DataFrame:
+    """Per context and facet: the counts and their maximum, the median and the mean distance."""
+    values = Window.partitionBy(context, "facet")
+    count, value = F.col("count"), F.col("value")
+    in_upper_half = 2 * F.sum(count).over(values.orderBy(value)) >= F.sum(count).over(values)
+    distances = F.sum(count * F.abs(value - F.col("median")))
+    distances += _PRIOR_PURCHASES * _BANDS_PER_DOUBLING
+    spread = distances / (F.sum(count) + _PRIOR_PURCHASES)
+    profile = F.struct(
+        F.map_from_entries(F.collect_list(F.struct(value, count))).alias("counts"),
+        F.max(count).alias("most"),
+        F.max("median").alias("median"),
+        F.greatest(spread, F.lit(1)).alias("spread"),
+    )
+    return (
+        counts.repartition(context)
+        .withColumn("upper_value", F.when(in_upper_half, value))
+        .withColumn("median", F.min("upper_value").over(values))
+        .groupBy(context, "facet")
+        .agg(profile.alias("profile"))
+    )
 
-    For a price it is how far its distance from the median band exceeds the mean distance of the
-    context's other purchases, in units of that mean: a log-likelihood ratio if log prices follow
-    a Laplace distribution. The unit is never finer than the bands themselves.
-    """
-    context = Window.partitionBy("facet", "context")
-    count, band, distance = F.col("count"), F.col("band"), F.col("distance")
-    total = F.sum(count).over(context)
-    in_upper_half = 2 * F.sum(count).over(context.orderBy(band)) >= total
-    summed_distance = F.sum(count * distance).over(context) + _PRIOR_PURCHASES * _BANDS_PER_DOUBLING
-    usual_distance = (summed_distance - distance) / (total + _PRIOR_PURCHASES - 1)
-    by_distance = distance / F.greatest(usual_distance, F.lit(1)) - 1
-    by_rarity = F.ln(F.max(count).over(context) / count)
-    is_price = F.col("facet").isin(*_PRICE_FACETS)
+
+def _with_verdict(scored: DataFrame, review_score: float) -> DataFrame:
+    squares = " + ".join(f"{facet} * {facet}" for facet in _FACETS)
+    largest = ", ".join(f"struct({facet} AS size, '{facet}' AS facet)" for facet in _FACETS)
     return (
-        counts.withColumn("band", F.when(is_price, F.col("value").try_cast("int")))
-        .withColumn("upper_band", F.when(in_upper_half, band))
-        .withColumn("distance", F.abs(band - F.min("upper_band").over(context)))
-        .select("facet", "context", "value", F.coalesce(by_distance, by_rarity).alias("surprise"))
+        scored.withColumn("kind_of_price", F.expr(_KIND_OF_PRICE))
+        .withColumn("score", F.expr(f"sqrt({squares})"))
+        .withColumn("reason", F.expr(f"IF(score > 0, greatest({largest}).facet, NULL)"))
+        .withColumn("review", F.col("score") >= review_score)
     )

@@ -13,7 +13,7 @@ from tillworks.sources.archive import (
 from tillworks.sources.parquet import replace_parquet
 from tillworks.sources.scratch import scratch_path
 from tillworks.sources.tables import load_table
-from tillworks.streaming.replay import Replay, replay_table
+from tillworks.streaming.replay import MICRO_BATCHES, Replay, replay_table
 from tillworks.streaming.sinks import StreamJob
 
 
@@ -61,8 +61,12 @@ def staged_json(
 
 
 def stream_purchases(
-    spark: SparkSession, data_dir: str, job: StreamJob, restart: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    job: StreamJob,
+    restart: bool = False,
+    micro_batches: int = MICRO_BATCHES,
 ) -> str:
     """The output folder of ``job`` after it has seen all purchases in their order of landing."""
     landed = purchases(spark, data_dir)
-    return replay_table(landed, clock_seconds("landed_at"), job, restart=restart)
+    return replay_table(landed, clock_seconds("landed_at"), job, micro_batches, restart)

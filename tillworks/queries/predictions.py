@@ -72,6 +72,8 @@ def purchase_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every purchase, scored on arrival by how unusual it is.
 
     ``reason`` names what is most unusual about it, and ``review`` marks the few worth a look.
+    The purchases come in eight micro-batches, of which the first has no history to depart from.
     """
-    output = _inputs.stream_purchases(spark, data_dir, anomalies.start_anomaly_scoring)
+    job = anomalies.start_anomaly_scoring
+    output = _inputs.stream_purchases(spark, data_dir, job, micro_batches=8)
     return anomalies.score_table(spark, output).read()
