@@ -8,10 +8,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.operators.panels import PANEL_COLUMNS
-from tillworks.plans import batch, compaction, serving
+from tillworks.plans import batch, compaction, erasure, repair, serving
 from tillworks.plans.deliveries import Warehouse
 from tillworks.plans.reporting import REPORTS, run_report
 from tillworks.plans.snapshot import dashboard_snapshot, show_dashboard
+from tillworks.plans.star import StarSchema
 from tillworks.queries import all_queries
 from tillworks.session import build_session
 from tillworks.sources.csv import read_raw_csv
@@ -28,6 +29,8 @@ Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 def _batch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean raw CSV exports and replace the clean and curated tables."""
     batch.run_batch(spark, args.input, args.output)
+    if args.quarantine:
+        repair.Quarantine(spark, args.quarantine).replace(read_raw_csv(spark, args.input))
 
 
 def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -50,6 +53,22 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     Warehouse(spark, args.output).load(read_raw_csv(spark, args.input), args.delivery_no)
 
 
+def _star(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load one delivery of CSV exports into the fact and dimension tables."""
+    StarSchema(spark, args.output).load(read_raw_csv(spark, args.input), args.delivery_no)
+
+
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the quarantined rows whose date can be repaired to the batch job's tables."""
+    tables, quarantine = batch.BatchTables(spark, args.output), repair.Quarantine(spark, args.input)
+    repair.repair_dates(tables, quarantine).groupBy("outcome").count().show()
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase the customers that a Parquet table lists from the published tables."""
+    erasure.erase_customers(spark, args.output, args.serving, spark.read.parquet(args.input))
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land the JSON purchases of a watched folder in Parquet."""
     folders = args.input, args.output, args.checkpoint
@@ -128,13 +147,18 @@ def build_parser() -> argparse.ArgumentParser:
         )
         return command
 
-    job("batch", _batch, "output")
+    job("batch", _batch, "output").add_argument(
+        "--quarantine", metavar="PATH", help="a folder to keep the rejected rows in"
+    )
     job("serve", _serve, "output")
     report("chart", _chart)
     job("batch-flow", _batch_flow, "output")
-    job("load", _load, "output").add_argument(
-        "--delivery-no", type=int, help="leave out for the opening load"
-    )
+    for name, load in (("load", _load), ("star", _star)):
+        job(name, load, "output").add_argument(
+            "--delivery-no", type=int, help="leave out for the opening load"
+        )
+    job("repair", _repair, "output")
+    job("erase", _erase, "output", "serving")
     stream("ingest", _ingest, files_per_batch=1)
     stream("live-flow", _live_flow)
     follow = stream("follow", _follow)

@@ -16,6 +16,11 @@ DAY = 24 * HOUR
 ISO_DATE = "yyyy-MM-dd"
 _DATE_SHAPE = r"^\d\d\d\d-\d\d-\d\d\z"
 _TIME_SHAPE = r"^\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
+# Year, month and day with dashes or slashes, or day, month and year; then perhaps a time of day.
+_LOOSE_DATE = (
+    r"^ *+(?:(\d{4})([-/])(\d\d?)\2(\d\d?)|(\d\d?)-(\d\d?)-(\d{4}))"
+    r"(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)? *+\z"
+)
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
@@ -28,6 +33,16 @@ def parse_date(text: ColumnOrName, fmt: str = ISO_DATE) -> Column:
     return F.when(text.rlike(_DATE_SHAPE), text.try_cast("date"))
 
 
+def parse_loose_date(text: ColumnOrName) -> Column:
+    """The real date that ``text`` spells as yyyy-M-d, yyyy/M/d or d-M-yyyy, or else null.
+
+    Outer spaces and a trailing time of day are ignored. An impossible day is never shifted.
+    """
+    text = as_column(text)
+    ordered = F.regexp_replace(text, _LOOSE_DATE, "$1$7-$3$6-$4$5")
+    return F.when(text.rlike(_LOOSE_DATE), ordered.try_cast("date"))
+
+
 def parse_event_time(text: ColumnOrName, strict: bool = False) -> Column:
     """The zone-less time in ``text`` if it is real and written exactly ``yyyy-MM-dd HH:mm:ss``.
 

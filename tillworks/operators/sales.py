@@ -26,8 +26,9 @@ def units_by_product(clean: DataFrame) -> DataFrame:
 
 
 def avg_transaction_by_customer(clean: DataFrame) -> DataFrame:
-    """The mean amount of each customer's order lines."""
-    return clean.groupBy("customer_id").agg(F.avg("total_amount").alias("avg_transaction_value"))
+    """The mean amount of each customer's order lines. Lines of erased customers are nobody's."""
+    known = clean.where("customer_id IS NOT NULL")
+    return known.groupBy("customer_id").agg(F.avg("total_amount").alias("avg_transaction_value"))
 
 
 def sales_totals() -> list[Column]:

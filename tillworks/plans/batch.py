@@ -89,6 +89,12 @@ def run_batch(spark: SparkSession, input_path: str, output: str) -> CleaningCoun
 def publish_batch(raw: DataFrame, tables: BatchTables) -> CleaningCounts:
     """Replace all five tables from ``raw``, which is read and deduplicated only once."""
     counts = replace_clean_table(raw, tables.clean_path)
+    replace_derived_tables(tables)
+    return counts
+
+
+def replace_derived_tables(tables: BatchTables) -> None:
+    """Replace the copy by category and the curated tables from the flat clean table."""
     clean = tables.clean()
     writes = [
         partial(replace_parquet, rows, tables.curated_paths[name])
@@ -97,7 +103,6 @@ def publish_batch(raw: DataFrame, tables: BatchTables) -> CleaningCounts:
     concurrently(
         tables.spark, partial(replace_category_table, clean, tables.by_category_path), *writes
     )
-    return counts
 
 
 def curate(clean: DataFrame) -> dict[str, DataFrame]:

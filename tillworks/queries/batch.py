@@ -9,8 +9,9 @@ from tillworks.functions.times import month_start
 from tillworks.operators import sales
 from tillworks.operators.frames import cached, union_batches
 from tillworks.operators.ordering import with_position
-from tillworks.plans import batch, serving
+from tillworks.plans import batch, erasure, repair, serving
 from tillworks.plans.deliveries import Warehouse
+from tillworks.plans.star import StarSchema
 from tillworks.queries import _inputs
 from tillworks.reports.catalog import leading_category
 from tillworks.sources.category_table import read_category_table, replace_category_table
@@ -152,7 +153,7 @@ def incremental_clean_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
     for delivery_no, rows in _loads(spark, data_dir):
         warehouse.merge_clean(rows, delivery_no)
-    return warehouse.clean.read()
+    return warehouse.clean_rows()
 
 
 def incremental_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,6 +180,43 @@ def incremental_revenue_restatement(spark: SparkSession, data_dir: str) -> DataF
     return warehouse.restatements.read()
 
 
+def sales_star_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts and revenue of every member of the star schema, after all loads.
+
+    Reporting tools join on its integer keys, which no later delivery changes.
+    """
+    star = StarSchema(spark, scratch_path(spark, "warehouse"))
+    for delivery_no, rows in _loads(spark, data_dir):
+        star.load(rows, delivery_no)
+    return star.member_totals()
+
+
+def quarantine_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each order line that was rejected only for how its date is written.
+
+    Those that can be read after all, and repeat no other, join the clean and curated tables.
+    """
+    raw = _inputs.raw(spark, data_dir)
+    tables = batch.BatchTables(spark, scratch_path(spark, "shop"))
+    quarantine = repair.Quarantine(spark, scratch_path(spark, "quarantine"))
+    batch.publish_batch(raw, tables)
+    quarantine.replace(raw)
+    return repair.repair_dates(tables, quarantine)
+
+
+def customer_erasure_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published clean table after erasing the customers who have not bought for a year.
+
+    Their rows stay without ids, so revenue and units are what they were.
+    """
+    folder = scratch_path(spark, "shop")
+    tables, served = batch.BatchTables(spark, folder), scratch_path(spark, "serving")
+    batch.publish_batch(_inputs.raw(spark, data_dir), tables)
+    serving.run_serving(spark, tables.clean_path, served)
+    erasure.erase_customers(spark, folder, served, erasure.inactive_customers(tables.clean()))
+    return tables.clean()
+
+
 def _loads(spark: SparkSession, data_dir: str) -> Iterator[tuple[int | None, DataFrame]]:
     """The opening load, then each delivery in order."""
     yield None, _inputs.raw(spark, data_dir)
