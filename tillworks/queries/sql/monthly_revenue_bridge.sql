@@ -10,7 +10,7 @@ SELECT month, coalesce(sum(earlier.amount), 0) AS previous_revenue,
        coalesce(sum((sold.unit_price - earlier.unit_price) * sold.units), 0) AS price_effect,
        sum(if(earlier.units IS NULL, sold.amount, 0)) AS new_products,
        sum(if(sold.units IS NULL, -earlier.amount, 0)) AS lost_products,
-       sum(sold.amount) AS revenue
+       coalesce(sum(sold.amount), 0) AS revenue
 FROM sold FULL JOIN earlier USING (month, item)
 GROUP BY month
 HAVING month <= (SELECT max(month) FROM sold)
