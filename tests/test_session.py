@@ -1,6 +1,7 @@
 """Temporary settings and concurrent actions."""
 
 import threading
+from contextlib import ExitStack
 
 import pytest
 
@@ -29,3 +30,12 @@ def test_a_failure_is_raised_once_the_other_actions_have_ended(spark):
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, lambda: 1 / 0, lambda: ended.append(spark.range(3).count()))
     assert ended == [3]
+
+
+def test_overlapping_blocks_keep_a_default_until_the_last_ends(spark):
+    key = "spark.sql.files.maxRecordsPerFile"
+    with ExitStack() as longer:
+        with default_settings(spark, {key: "5"}):
+            longer.enter_context(default_settings(spark, {key: "5"}))
+        assert spark.conf.get(key, None) == "5"
+    assert spark.conf.get(key, None) is None

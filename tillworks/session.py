@@ -1,10 +1,11 @@
 """Starting a session, and running several Spark jobs on it at once."""
 
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
-from threading import RLock
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,7 +15,8 @@ T = TypeVar("T")
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-_settings_lock = RLock()
+_settings_lock = Lock()
+_users: Counter[tuple[SparkSession, str]] = Counter()
 
 
 def build_session(app_name: str, master: str | None = None) -> SparkSession:
@@ -40,16 +42,29 @@ def local_sizing(spark: SparkSession) -> dict[str, str]:
 
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those of ``defaults`` that the session does not set itself."""
+    """Within the block, apply those of ``defaults`` that the session does not set itself.
+
+    Blocks may overlap across threads. A default is withdrawn when the last that uses it ends.
+    """
     with _settings_lock:
-        unset = [key for key in defaults if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, defaults[key])
-        try:
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
+        held = [key for key in defaults if (spark, key) in _users or _is_unset(spark, key)]
+        for key in held:
+            if (spark, key) not in _users:
+                spark.conf.set(key, defaults[key])
+            _users[spark, key] += 1
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            for key in held:
+                _users[spark, key] -= 1
+                if not _users[spark, key]:
+                    del _users[spark, key]
+                    spark.conf.unset(key)
+
+
+def _is_unset(spark: SparkSession, key: str) -> bool:
+    return spark.conf.get(key, None) is None
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
