@@ -49,8 +49,8 @@ def top_inner_products(
     vector: Column,
     is_query: Column,
     k: int = 10,
-    queries_per_block: int = 2048,
-    values_per_block: int = 1 << 19,
+    queries_per_block: int = 8192,
+    values_per_block: int = 1 << 20,
 ) -> DataFrame:
     """For each row where ``is_query`` holds, the ``k`` other rows with the highest scores.
 
@@ -116,8 +116,7 @@ def search_block(
     by_length = np.argsort(-length, kind="stable")
     best = np.zeros((3, 0), np.int64)
     bar = np.full(len(queries), -np.inf)
-    for start in range(0, len(by_length), _CANDIDATES_PER_STEP):
-        some = by_length[start : start + _CANDIDATES_PER_STEP]
+    for some in _growing_steps(by_length, k + 1):
         reach = query_length * length[some[0]]
         needed = bar - _ROUNDING * reach
         asking = np.flatnonzero(reach >= needed)
@@ -139,6 +138,14 @@ def search_block(
     return best
 
 
+def _growing_steps(items: np.ndarray, first: int) -> Iterator[np.ndarray]:
+    """Runs of ``items`` that start short, since nothing is pruned before there are k scores."""
+    start, size = 0, first
+    while start < len(items):
+        yield items[start : start + size]
+        start, size = start + size, min(2 * size, _CANDIDATES_PER_STEP)
+
+
 def _rotate(vectors: np.ndarray, basis: Basis) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The length of each vector, its leading coordinates and the length of the others."""
     rotated = vectors.astype(np.float64) @ basis.rotation
