@@ -22,8 +22,8 @@ from tillworks.llm.batches import Batches, Columns, map_partitions, map_texts
 from tillworks.llm.tables import (
     TEXT_SETTINGS,
     doc_id,
+    drop_rows,
     id_order,
-    keep_rows,
     locator,
     store,
     stored,
@@ -120,8 +120,8 @@ def find_exact_duplicates(
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that :func:`find_exact_duplicates` keeps, unchanged."""
     docs = stored(docs)
-    kept = find_exact_duplicates(docs).where("kept")
-    return keep_rows(docs, locator(docs), kept.select("locator"))
+    copies = find_exact_duplicates(docs).where("NOT kept")
+    return drop_rows(docs, locator(docs), copies.select("locator"))
 
 
 def _arrivals(docs: DataFrame, digest: Digest) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillworks.llm.batches import Columns, byte_view, map_texts, offsets_of, ranges, sums_between
 from tillworks.llm.byte_cnn import ByteCnn, train_byte_cnn
-from tillworks.llm.tables import doc_id, keep_rows, row_key, store, stored, text_bytes
+from tillworks.llm.tables import doc_id, drop_rows, row_key, store, stored, text_bytes
 from tillworks.operators.ordering import top_per_group
 
 UNDETERMINED = "und"
@@ -42,21 +42,12 @@ def train_language_model(
 ) -> LanguageModel:
     """Fit a model to the ``text`` and ``lang`` of a bounded sample of ``labelled``.
 
-    The sample holds up to ``per_language`` documents of each language and ``max_documents`` in
-    all, chosen by a hash of the text, with 512 bytes from a random place in each. Rows without a
+    The sample holds up to ``per_language`` distinct texts of each language and ``max_documents``
+    in all, chosen by their hash, with 512 bytes from a random place in each. Rows without a
     language or a letter teach nothing. ``network_options`` go to :func:`train_byte_cnn`.
     """
-    lot = F.xxhash64("text")
-    places = F.greatest(F.length("text") - _EXCERPT_BYTES + 1, F.lit(1))
-    excerpt = F.substring("text", F.pmod(lot, places).cast("int") + 1, _EXCERPT_BYTES)
-    excerpts = (
-        labelled.where(F.col("lang").isNotNull() & _has_letter())
-        .select(F.col("lang").cast("string"), text_bytes())
-        .select("lang", lot.alias("lot"), excerpt.alias("text"))
-    )
-    sample = top_per_group(excerpts, ["lang"], ["lot"], per_language)
-    sample = store(sample.orderBy("position", "lang").limit(max_documents), "language-sample")
-    sample = sample.toArrow().sort_by([("lang", "ascending"), ("position", "ascending")])
+    sample = _excerpts(labelled, per_language, max_documents).toArrow()
+    sample = sample.sort_by([("lang", "ascending"), ("lot", "ascending")])
     if not sample.num_rows:
         return LanguageModel((), None)
     labels = sample["lang"].combine_chunks().dictionary_encode()
@@ -102,8 +93,23 @@ def keep_identified(
     docs = stored(docs)
     found = F.col("lang_pred")
     wanted = found != UNDETERMINED if languages is None else found.isin(*languages)
-    accepted = identify_languages(docs, model).where(wanted & (F.col("score") >= min_score))
-    return keep_rows(docs, row_key(docs), accepted.select("row_key"))
+    rejected = identify_languages(docs, model).where(~wanted | (F.col("score") < min_score))
+    return drop_rows(docs, row_key(docs), rejected.select("row_key"))
+
+
+def _excerpts(labelled: DataFrame, per_language: int, max_documents: int) -> DataFrame:
+    """The training sample. It is drawn on hashes alone, so no other text is shuffled."""
+    texts = (
+        labelled.where(F.col("lang").isNotNull() & _has_letter())
+        .select(F.col("lang").cast("string"), text_bytes())
+        .withColumn("lot", F.xxhash64("text"))
+    )
+    lots = top_per_group(texts.select("lang", "lot").distinct(), ["lang"], ["lot"], per_language)
+    drawn = F.broadcast(lots.orderBy("position", "lang").limit(max_documents))
+    places = F.greatest(F.length("text") - _EXCERPT_BYTES + 1, F.lit(1))
+    excerpt = F.substring("text", F.pmod("lot", places).cast("int") + 1, _EXCERPT_BYTES)
+    sample = texts.join(drawn, ["lang", "lot"], "semi").withColumn("text", excerpt)
+    return store(sample.distinct(), "language-sample")
 
 
 def _has_letter() -> Column:

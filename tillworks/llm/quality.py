@@ -21,7 +21,7 @@ from tillworks.llm.batches import (
     ranges,
     sums_between,
 )
-from tillworks.llm.tables import doc_id, keep_rows, row_key, store, stored, text_bytes
+from tillworks.llm.tables import doc_id, drop_rows, row_key, store, stored, text_bytes
 from tillworks.llm.text_signals import FEATURE_BITS, LABELLERS, Words
 from tillworks.llm.weak_labels import LabelModel, fit_label_model, logistic
 
@@ -95,8 +95,8 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5)
 def keep_good(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
     """The rows of ``docs`` that score at least ``threshold``, unchanged."""
     docs = stored(docs)
-    good = score_quality(docs, model, threshold).where("keep")
-    return keep_rows(docs, row_key(docs), good.select("row_key"))
+    poor = score_quality(docs, model, threshold).where("NOT keep")
+    return drop_rows(docs, row_key(docs), poor.select("row_key"))
 
 
 def _packed(words: Words) -> pa.Array:

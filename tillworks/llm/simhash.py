@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillworks.llm.batches import Columns, map_texts
 from tillworks.llm.pigeonring import link_fingerprints
-from tillworks.llm.tables import doc_id, id_order, keep_rows, row_key, store, stored, text_bytes
+from tillworks.llm.tables import doc_id, drop_rows, id_order, row_key, store, stored, text_bytes
 from tillworks.operators.components import connected_components
 
 _SEED = 42
@@ -76,5 +76,5 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows of ``docs`` that :func:`near_duplicate_groups` keeps, unchanged."""
     docs = stored(docs)
-    kept = near_duplicate_groups(docs, shingle_words, max_distance).where("kept")
-    return keep_rows(docs, row_key(docs), kept.select("row_key"))
+    copies = near_duplicate_groups(docs, shingle_words, max_distance).where("NOT kept")
+    return drop_rows(docs, row_key(docs), copies.select("row_key"))

@@ -74,9 +74,13 @@ def text_bytes() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text")
 
 
-def keep_rows(table: DataFrame, place: Column, chosen: DataFrame) -> DataFrame:
-    """The rows of ``table`` whose ``place`` is listed in the only column of ``chosen``."""
-    return _boxed(table, place).join(chosen.toDF("place"), "place", "semi").select("row.*")
+def drop_rows(table: DataFrame, place: Column, rejected: DataFrame) -> DataFrame:
+    """``table`` without the rows whose ``place`` is listed in the only column of ``rejected``.
+
+    Where Spark finds that list small it broadcasts it, and the texts are not shuffled.
+    """
+    rejected = store(rejected.toDF("place").hint("rebalance"), "rejected")
+    return _boxed(table, place).join(rejected, "place", "anti").select("row.*")
 
 
 def repeat_rows(table: DataFrame, copies: DataFrame) -> DataFrame:
