@@ -2,10 +2,10 @@
 
 import inspect
 import zlib
+from itertools import cycle
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.compare import assert_same_rows, rows_of
@@ -63,14 +63,18 @@ def test_held_out_languages_are_found_without_their_labels(spark, sample_dir, tm
     assert sum(predicted.get(row.doc_id) == row.lang for row in rows) > 0.98 * len(held_out)
 
 
-def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, sample_dir):
-    tables = [queries.read_documents(spark, sample_dir)]
+def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, sample_dir, tmp_path):
+    rows = rows_of(queries.read_documents(spark, sample_dir).drop("n_chars"))
+    # Made up for the test: a text without letters, and a copy that differs in case.
+    rows += [(-1, "12 34", "en", "s"), (-2, rows[0][1].replace("a", "A"), "en", "s")]
+    data_dir = write_corpus(spark, tmp_path, rows)
+    tables = [queries.read_documents(spark, data_dir)]
     for name, stage in corpus_pipeline.STAGES:
-        tables.append(store(stage(spark, tables[-1], sample_dir), name))
+        tables.append(store(stage(spark, tables[-1], data_dir), name))
     raw, known, distinct, apart, mixed = (tally(table, "*") for table in tables[:-1])
     assert all(table.dtypes == tables[0].dtypes for table in tables[:-1])
 
-    assert apart < distinct < known <= raw and known.total() > 0.99 * raw.total()
+    assert apart < distinct < known < raw and known.total() > 0.99 * raw.total()
     assert len({b"".join(row[1].encode().split()) for row in known}) == distinct.total()
     prints = [fingerprint(row[1].encode()) for row in apart]
     assert all((a ^ b).bit_count() > 3 for i, a in enumerate(prints) for b in prints[:i])
@@ -80,11 +84,11 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, sample
 
     assert mixed <= apart + apart and words(mixed) == pytest.approx(1.5 * words(apart), rel=0.02)
     assert tally(tables[-1].where("start = 0"), "doc_id") == tally(tables[-2], "doc_id")
-    assert tally(corpus_pipeline.run(spark, sample_dir), "*") == tally(tables[-1], "*")
+    assert tally(corpus_pipeline.run(spark, data_dir), "*") == tally(tables[-1], "*")
 
 
 def test_the_pipeline_takes_odd_rows_and_no_rows(spark, tmp_path, empty_corpus):
-    rows = [(*row, ["aa", None][i % 2], [None, "s"][i % 2]) for i, row in enumerate(odd_documents())]
+    rows = [row + tags for row, tags in zip(odd_documents(), cycle([("aa", None), (None, "s")]))]
     packed = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows))
     packed_ids = {doc_id for (doc_id,) in tally(packed, "doc_id")}
     assert 40 in packed_ids and not packed_ids & {-2, -1, 0, 2, None}

@@ -1,4 +1,4 @@
-"""Exact deduplication against a dictionary of texts, over micro-batches, restarts and collisions."""
+"""Exact deduplication against brute force, over micro-batches, restarts and collisions."""
 
 from collections import Counter, defaultdict
 

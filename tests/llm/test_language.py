@@ -44,7 +44,7 @@ def test_gradients_match_finite_differences():
 
 def test_every_part_of_a_long_text_counts(spark, model):
     late_majority = f"{prose(1, 3000, LETTERS['aa'])} {prose(2, 7000, LETTERS['bb'])}"
-    rows = [(0, late_majority), *((1 + i, prose(99, 20, s)) for i, s in enumerate(LETTERS.values()))]
+    rows = list(enumerate([late_majority, *(prose(99, 20, some) for some in LETTERS.values())]))
     found = identify_languages(frame(spark, rows), model).orderBy("doc_id").collect()
     assert [row.lang_pred for row in found] == ["bb", *LETTERS]
     assert found[0].score == pytest.approx(0.7, abs=0.03)
@@ -61,7 +61,7 @@ def test_only_texts_without_a_letter_are_undetermined(spark, model):
     found = identify_languages(frame(spark, rows), model).collect()
     expected = Counter((i, not any(map(str.isalpha, text or ""))) for i, text in rows)
     assert Counter((row.doc_id, row.lang_pred == "und") for row in found) == expected
-    assert all(0 <= row.score <= 1 and (row.score == 0) == (row.lang_pred == "und") for row in found)
+    assert all(row.score == 0 if row.lang_pred == "und" else 0 < row.score <= 1 for row in found)
 
 
 def test_the_filter_rejects_mixtures_and_unwanted_languages(spark, model):

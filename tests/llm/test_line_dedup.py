@@ -68,7 +68,12 @@ def test_the_earliest_stays_and_a_far_earlier_line_hides_no_match(spark):
 
 @pytest.mark.parametrize(
     "rule",
-    [LineRule(), LineRule(max_edits=2, tokens_per_edit=3), LineRule(characters), LineRule(max_edits=0)],
+    [
+        LineRule(),
+        LineRule(max_edits=2, tokens_per_edit=3),
+        LineRule(characters),
+        LineRule(max_edits=0),
+    ],
     ids=["a word", "two words", "a character", "exact"],
 )
 def test_random_lines_match_brute_force(spark, rule):

@@ -26,7 +26,7 @@ def brute_force(rows, length):
             if window in seen:
                 gone[start : start + length] = b"\1" * length
             seen.add(window)
-        runs = [list(run) for is_gone, run in groupby(range(len(data)), gone.__getitem__) if is_gone]
+        runs = [list(run) for went, run in groupby(range(len(data)), gone.__getitem__) if went]
         kept = bytes(byte for byte, is_gone in zip(data, gone) if not is_gone)
         results[doc_id, len(data), tuple((run[0], run[-1] + 1) for run in runs), kept] += 1
     return results

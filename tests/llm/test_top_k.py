@@ -68,7 +68,8 @@ def test_bounds_spare_most_exact_scores(monkeypatch):
         return exact_scores(queries, candidates, query, *rest)
 
     monkeypatch.setattr(top_k, "_exact_scores", counting)
-    best = top_k.search_block(vectors[:50], vectors, np.full(50, -1), top_k.Basis(np.eye(32), 8), 10)
+    basis = top_k.Basis(np.eye(32), leading=8)
+    best = top_k.search_block(vectors[:50], vectors, np.full(50, -1), basis, k=10)
     expected = -np.sort(-vectors[:50] @ vectors.T)[:, :10]
     assert np.array_equal(best[2].reshape(50, 10), expected)
     assert sum(scored) < 0.05 * 50 * len(vectors)

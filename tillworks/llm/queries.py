@@ -36,9 +36,10 @@ FROM bare WINDOW merit AS (PARTITION BY text ORDER BY size DESC, doc_id NULLS LA
 NEAREST_VECTORS_SQL = """
 WITH vectors AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, vec_id,
-        list_transform(embedding, x -> floor(1024 * x::DOUBLE)) AS vector
+        list_transform(embedding, lambda x: floor(1024 * x::DOUBLE)) AS vector
     FROM embeddings
-    WHERE vec_id IS NOT NULL AND len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
+    WHERE vec_id IS NOT NULL
+        AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
 )
 SELECT q.vec_id AS query_id,
     row_number() OVER (
