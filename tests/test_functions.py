@@ -88,7 +88,8 @@ def test_text_checks(apply, check, passing, failing):
 
 
 def test_only_one_complete_json_object_parses(apply):
-    broken = ['{"price":', "{} x", "{},{}", "{}] x", "{},null]", "[{}]", "null", "1", "{'price': 1}"]
+    broken = ['{"price":', "{} x", "{},{}", "{}] x", "{},null]"]
+    broken += ["[{}]", "null", "1", "{'price': 1}"]
     mistyped = ' {"user_id": "u1", "price": 3, "extra": [1]} '
     parsed = apply(lambda line: lines.parse_json_object(line, PURCHASE), ["{}", mistyped, *broken])
     assert parsed == [(None,) * 5, (None, None, 3.0, None, None)] + [None] * len(broken)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of, sql_rows
 from tests.shop import AWKWARD_NAMES, INFINITY
+from tillworks.cli import main
 from tillworks.plans.snapshot import landed_snapshot
 from tillworks.schemas import CLEAN_TRANSACTION, PURCHASE
 from tillworks.sources import archive, scratch
@@ -154,6 +155,18 @@ def test_old_snapshots_are_removed_only_by_the_writer_that_made_them(spark, tmp_
     assert table.superseded() == [f"{tmp_path}/tier=0/version={version}" for version in (0, 3)]
 
 
+def test_a_table_is_whole_without_the_folders_listed_as_superseded(spark, tmp_path, capsys):
+    def table():
+        return SumTable(spark, str(tmp_path / "totals"), COUNTS, ["key"], fold_every=2)
+
+    for version in range(6):
+        table().commit(one_row(spark, 1, 1), version)
+    main(["superseded", f"--input={tmp_path}"])
+    for folder in capsys.readouterr().out.splitlines():
+        shutil.rmtree(folder.removeprefix("file:"))
+    assert len(commit_folders(tmp_path / "totals")) == 3 and rows_of(table().read()) == [(1, 6)]
+
+
 def test_following_too_late_raises_rather_than_skip_commits(spark, tmp_path):
     source = AppendTable(spark, str(tmp_path / "source"), COUNTS, fold_every=2)
     for version in range(5):

@@ -16,6 +16,7 @@ from tillworks.plans.star import StarSchema
 from tillworks.queries import all_queries
 from tillworks.session import build_session
 from tillworks.sources.csv import read_raw_csv
+from tillworks.sources.versioned import superseded_folders
 from tillworks.streaming.dashboard import run_live_flow
 from tillworks.streaming.ingest import start_ingest
 from tillworks.streaming.jobs import FOLLOWERS
@@ -106,6 +107,12 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     compaction.compact_landed(spark, args.input, args.output)
 
 
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders that the tables of a job's output folder no longer need."""
+    for folder in superseded_folders(spark, args.input):
+        print(folder)
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a report on CSV exports, a clean table or a landed folder."""
     return run_report(spark, args.name, args.input)
@@ -167,6 +174,7 @@ def build_parser() -> argparse.ArgumentParser:
     report("current", _current).add_argument("job", choices=FOLLOWERS)
     report("snapshot", _snapshot)
     job("compact", _compact, "output")
+    job("superseded", _superseded)
     report("report", _report).add_argument(
         "name", choices=REPORTS, metavar="NAME", help="one of: %(choices)s"
     )

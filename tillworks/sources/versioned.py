@@ -231,3 +231,11 @@ class SnapshotTable(VersionedTable):
 
     def _tidy(self, earlier: list[_Folder]) -> None:
         self._remove_written(keep=self._written[-self._kept_for_readers :])
+
+
+def superseded_folders(spark: SparkSession, output: str) -> list[str]:
+    """The folders that were merged into others, in the table at ``output`` or those within it."""
+    files = FileSystem(spark, output)
+    tiers = [tier for depth in range(3) for tier in files.glob(output, "*/" * depth + "tier=0")]
+    tables = (VersionedTable(spark, tier.removesuffix("/tier=0"), StructType()) for tier in tiers)
+    return [folder for table in tables for folder in table.superseded()]
