@@ -2,7 +2,7 @@
 
 A source's target makes each of its documents due a fractional number of copies. Rounding those
 independently would miss the target by the square root of their number. The pivotal method
-(Deville and Tillé, 1998) rounds them in pairs instead: words are moved at random from one to the
+(Deville and Tillé, 1998) settles them in pairs instead: words are moved at random from one to the
 other until one holds none or all of its own, and the other goes on to the next pairing. No words
 are made or lost, so a source misses its target only by the rounding of its last document.
 """

@@ -6,6 +6,8 @@ tables and apply their decisions to the texts afterwards.
 """
 
 from collections.abc import Callable
+from itertools import count, pairwise
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,9 @@ TEXT_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
+_FILE_HASH_BITS = 62
+_seeds: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into the shared scratch space, where they outlive any executor."""
@@ -44,7 +49,8 @@ def stored(rows: DataFrame) -> DataFrame:
     """``rows`` as a plain Parquet scan. Only rows that are anything else are written out."""
     plan = rows._jdf.queryExecution().analyzed()
     is_scan = plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet"
-    return rows if is_scan else store(rows, "input")
+    reads_files_once = is_scan and len(plan.relation().inputFiles()) == len(rows._jdf.inputFiles())
+    return rows if reads_files_once else store(rows, "input")
 
 
 def locator(table: DataFrame) -> Column:
@@ -54,9 +60,24 @@ def locator(table: DataFrame) -> Column:
 
 
 def row_key(table: DataFrame) -> Column:
-    """The :func:`locator` as one number, which ascends within a file."""
+    """The :func:`locator` as one number: a hash of the file's path plus the row's place in it.
+
+    With very many files two of their ranges could meet. So the ranges are checked, from one row
+    per file, and the hash is seeded anew until they are apart.
+    """
     place = locator(table)
-    return (F.shiftrightunsigned(F.xxhash64(place.file), 2) + place.row).alias("row_key")
+
+    def key(seed: int, file: Column, row: Column | int) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(F.lit(seed), file), 64 - _FILE_HASH_BITS) + row
+
+    def keeps_files_apart(seed: int) -> bool:
+        files = table.groupBy(place.file.alias("file")).agg(F.max(place.row).alias("last"))
+        spans = files.select(key(seed, files.file, 0), key(seed, files.file, files.last)).collect()
+        return all(before[1] < after[0] for before, after in pairwise(sorted(spans)))
+
+    if table not in _seeds:
+        _seeds[table] = next(filter(keeps_files_apart, count()))
+    return key(_seeds[table], place.file, place.row).alias("row_key")
 
 
 def doc_id() -> Column:
