@@ -92,6 +92,25 @@ def test_a_wrong_clock_does_not_bring_all_history_within_reach(spark):
     assert few_spans(days, limit=2) == [(0, 3 * DAY + 1), (50 * DAY, 90 * DAY + 1)]
 
 
+def test_a_row_that_is_a_day_late_does_not_bring_that_day_within_reach(spark):
+    hours = spark.range(24).selectExpr("id", "make_timestamp_ntz(2025, 6, 17, id, 0, 0) AS time")
+    reached = hours.where(near(hours.where("id IN (0, 23)"), "time", margin=3600))
+    assert sorted(row.id for row in reached.collect()) == [0, 1, 22, 23]
+
+
+def test_a_late_sighting_touches_only_its_own_users_block(spark, tmp_path):
+    landed, output, checkpoint = (str(tmp_path / name) for name in ("in", "out", "checkpoint"))
+    history = [(n % 50, "P", 1.0, "A", f"2024-01-0{1 + n % 3} 13:00:00") for n in range(150)]
+    job, touched = FOLLOWERS["city-hops"], []
+    for rows in (history, [(7, "P", 1.0, "B", "2024-01-01 12:55:00")]):
+        spark.createDataFrame(rows, PURCHASE).write.mode("append").parquet(landed)
+        query = job.start(watch_parquet(spark, landed), output, checkpoint, DRAIN)
+        query.awaitTermination()
+        touched.append(query.lastProgress.stateOperators[0].numRowsUpdated)
+    assert touched == [150, 1]
+    assert rows_of(job.read(spark, output).select("user_id", "other_city")) == [(7, "B")]
+
+
 def test_ingest_takes_one_file_at_a_time_and_each_name_once(spark, tmp_path):
     options = stream_options(tmp_path)
     for number in range(3):
