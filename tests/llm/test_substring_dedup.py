@@ -84,3 +84,7 @@ def test_patchwork_matches_brute_force_however_many_seeds_are_crowded(spark, len
 @pytest.mark.parametrize("rows", [odd_documents(), [(1, None)], []], ids=["odd", "null", "none"])
 def test_odd_rows(spark, rows):
     assert cleaned(frame(spark, rows)) == brute_force(rows, 100)
+
+
+def test_millions_of_bytes_with_an_anchor_each_leave_one(spark):
+    assert cleaned(frame(spark, [(1, "z" * 3_000_000)])) == {(1, 3e6, ((1, 3e6),), b"z"): 1}

@@ -14,8 +14,8 @@ the anchors, seed by seed:
 Hashes only route the work. Which windows are equal is decided on their bytes.
 """
 
+from collections.abc import Iterator
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,6 @@ from tillworks.llm.batches import (
     map_texts,
     numbers,
     offsets_of,
-    ranges,
     run_starts,
 )
 from tillworks.llm.hashing import PrefixHashes, scramble
@@ -43,19 +42,7 @@ _CHUNK_WINDOWS = 1 << 15
 _STRETCH = "row_key long, start int, stop int, seed long, anchors int"
 _EXCERPT = "id_order long, row_key long, start int, stop int, crowded boolean, text binary"
 _SEGMENT = "seed long, id_order long, row_key long, start int, anchor int, text binary"
-_CLEANED = (
-    "doc_id long, n_bytes long, removed array<struct<start: long, stop: long>>, kept binary"
-)
-
-
-class _Anchors(NamedTuple):
-    """Per anchor: its text, the range of its windows' starts, its own place and its seed."""
-
-    text: np.ndarray
-    start: np.ndarray
-    stop: np.ndarray
-    place: np.ndarray
-    seed: np.ndarray
+_CLEANED = "doc_id long, n_bytes long, removed array<struct<start: long, stop: long>>, kept binary"
 
 
 def remove_repeated_passages(
@@ -133,22 +120,18 @@ def _fresh_in_crowds(excerpts: DataFrame, length: int) -> DataFrame:
 def _stretches(batch: pa.RecordBatch, length: int) -> Columns:
     """Each run of windows with one seed. Periodic text gives one run with many anchors."""
     data, offsets = byte_view(batch["text"])
-    found = _find_anchors(data, offsets, length)
-    first = run_starts(found.text, found.seed)
-    counts = np.diff(first, append=len(found.text))
-    text = found.text[first]
-    return (
-        batch["row_key"].take(text),
-        found.start[first] - offsets[text],
-        found.stop[first + counts - 1] - offsets[text],
-        found.seed[first],
-        counts,
-    )
+    runs = [np.zeros((5, 0), np.int64)]
+    for text, start, stop, _, seed in _find_anchors(data, offsets, length):
+        first = run_starts(text, seed)
+        counts = np.diff(first, append=len(text))
+        runs.append([text[first], start[first], stop[first + counts - 1], seed[first], counts])
+    text, start, stop, seed, counts = np.concatenate(runs, axis=1)
+    return batch["row_key"].take(text), start - offsets[text], stop - offsets[text], seed, counts
 
 
 def _excerpts(batch: pa.RecordBatch, length: int) -> Columns:
     """Join the adjacent suspect stretches of each text and cut out their bytes."""
-    data, offsets = byte_view(batch["text"])
+    texts = batch["text"].to_pylist()
     text = batch["suspects"].value_parent_indices().to_numpy()
     suspects = pa.RecordBatch.from_struct_array(batch["suspects"].flatten())
     order = np.lexsort((suspects["start"].to_numpy(), text))
@@ -162,7 +145,7 @@ def _excerpts(batch: pa.RecordBatch, length: int) -> Columns:
         start,
         stop,
         crowded[first],
-        _substrings(data, offsets[text] + start, stop - start + length - 1),
+        [texts[i][low : high + length - 1] for i, low, high in zip(text, start, stop)],
     )
 
 
@@ -170,23 +153,24 @@ def _segments(batch: pa.RecordBatch, length: int) -> Columns:
     """One row per anchor of these excerpts, leaving out later copies of a whole segment."""
     batch = batch.take(np.lexsort(numbers(batch, "start", "row_key", "id_order")))
     data, offsets = byte_view(batch["text"])
-    found = _find_anchors(data, offsets, length)
-    segments = _substrings(data, found.start, found.stop - found.start + length - 1)
-    distinct = _first_copies(segments)
-    text, start = found.text[distinct], found.start[distinct]
+    content, firsts = data.tobytes(), {}
+    for anchors in _find_anchors(data, offsets, length):
+        for text, start, stop, place, seed in anchors.T.tolist():
+            firsts.setdefault(content[start : stop + length - 1], (text, start, place, seed))
+    text, start, place, seed = np.array(list(firsts.values())).T
     return (
-        found.seed[distinct],
+        seed,
         batch["id_order"].take(text),
         batch["row_key"].take(text),
         batch["start"].to_numpy()[text] + start - offsets[text],
-        found.place[distinct] - start,
-        segments.take(distinct),
+        place - start,
+        list(firsts),
     )
 
 
 def _fresh_windows(batch: pa.RecordBatch, bounds: np.ndarray, length: int) -> Columns:
     """The ranges of windows that no earlier segment holds. Each seed's segments come by age."""
-    distinct = _first_copies(batch["text"])
+    _, distinct = np.unique(batch["text"].dictionary_encode().indices, return_index=True)
     batch, bounds = batch.take(distinct), np.searchsorted(distinct, bounds)
     data, offsets = byte_view(batch["text"])
     before = batch["anchor"].to_numpy()
@@ -227,36 +211,38 @@ def _cut_out(batch: pa.RecordBatch, length: int) -> Columns:
     )
     span_bounds = np.searchsorted(text, np.arange(len(offsets)))
     kept_offsets = offsets - offsets_of(stop - start)[span_bounds]
+    run_lengths = np.diff(np.stack([start, stop], axis=1).ravel(), prepend=0, append=len(data))
+    is_kept = np.repeat(np.arange(len(run_lengths)) % 2 == 0, run_lengths)
     return (
         batch["doc_id"],
         np.diff(offsets),
         pa.ListArray.from_arrays(span_bounds, spans),
-        binary_array(np.delete(data, ranges(start, stop - start)), kept_offsets),
+        binary_array(data[is_kept], kept_offsets),
     )
 
 
-def _find_anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> _Anchors:
-    """The anchors of all windows of the texts in ``data``. Of equal seeds the leftmost wins."""
+def _find_anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[np.ndarray]:
+    """The anchors of all windows of the texts in ``data``. Of equal seeds the leftmost wins.
+
+    Each chunk has five rows: an anchor's text, the start and stop of the range in which its windows
+    start, its own place, and its seed. An anchor whose windows lie in two chunks comes in both.
+    """
     seed_length = -(-length // 3)
     place_mask = np.uint64((1 << (_CHUNK_WINDOWS + length).bit_length()) - 1)
-    windows = len(data) - length + 1
-    chunks = [np.zeros((3, 0), np.int64)]
-    for low in range(0, windows, _CHUNK_WINDOWS):
+    for low in range(0, len(data) - length + 1, _CHUNK_WINDOWS):
         chunk = data[low : low + _CHUNK_WINDOWS + length - 1]
         seeds = scramble(PrefixHashes(chunk).of(slice(-seed_length), slice(seed_length, None)))
         ranked = seeds & ~place_mask | np.arange(len(seeds), dtype=np.uint64)
         lowest = _sliding_minimum(ranked, length - seed_length + 1)
         start = run_starts(lowest)
         place = (lowest[start] & place_mask).view(np.int64)
-        chunks.append(np.stack([low + start, low + place, seeds[place].view(np.int64)]))
-    found = np.concatenate(chunks, axis=1)
-    start, place, seed = found[:, run_starts(found[1])]
 
-    # The texts were scanned as one, so windows that cross from one to the next go now.
-    text = np.searchsorted(offsets, place, side="right") - 1
-    stop = np.minimum(start + np.diff(start, append=windows), offsets[text + 1] - length + 1)
-    start = np.maximum(start, offsets[text])
-    return _Anchors(*(column[start < stop] for column in (text, start, stop, place, seed)))
+        # The texts were scanned as one, so windows that cross from one to the next go now.
+        text = np.searchsorted(offsets, low + place, side="right") - 1
+        stop = np.minimum(low + np.append(start[1:], len(lowest)), offsets[text + 1] - length + 1)
+        start = np.maximum(low + start, offsets[text])
+        anchors = np.stack([text, start, stop, low + place, seeds[place].view(np.int64)])
+        yield anchors[:, start < stop]
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -266,12 +252,3 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
         values = np.minimum(values[:-step], values[step:])
         covered += step
     return values
-
-
-def _substrings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    return binary_array(data.take(ranges(starts, lengths)), offsets_of(lengths))
-
-
-def _first_copies(strings: pa.Array) -> np.ndarray:
-    """The index of the first of each set of equal ``strings``, ascending."""
-    return np.unique(strings.dictionary_encode().indices.to_numpy(), return_index=True)[1]
