@@ -91,7 +91,8 @@ def test_odd_rows(spark, rows):
     assert cleaned(frame(spark, rows), LineRule()) == brute_force(rows, LineRule())
 
 
-def test_a_very_long_line_with_one_word_more_goes(spark):
-    line = " ".join(map(str, range(100_000)))
-    rows = [(1, line), (2, line.replace(" 70000 ", " 70000 more "))]
-    assert cleaned(frame(spark, rows), LineRule()) == Counter([(1, line, 1, ()), (2, "", 1, (0,))])
+@pytest.mark.parametrize("words", [range(100_000), [0] * 100_000], ids=["distinct", "all equal"])
+def test_a_very_long_line_with_one_word_more_goes(spark, words):
+    line, longer = (" ".join(map(str, w)) for w in (words, [*words[:700], 0, *words[700:]]))
+    docs = frame(spark, [(1, line), (2, longer)])
+    assert cleaned(docs, LineRule()) == Counter([(1, line, 1, ()), (2, "", 1, (0,))])

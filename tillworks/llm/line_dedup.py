@@ -9,6 +9,7 @@ partner, so it is spared its variants.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -146,23 +147,8 @@ def _near_copies(suspects: DataFrame, rule: LineRule) -> DataFrame:
     schema = ", ".join(["variant long", "line long", *(f"{mark} int" for mark in marks)])
     variants = map_texts(lines.select("line", "text"), neighbourhoods, schema)
     meeting = _sharing(store(variants, "variants"), "variant").join(lines.drop("text"), "line")
-    meeting = meeting.select(
-        "variant",
-        F.array_remove(F.array(F.lit(-1), *marks), -1).alias("marks"),
-        F.struct(*_PLACE, "line").alias("place"),
-    )
-    meeting = store(meeting, "shared-variants")
-
-    # Lines that reach a variant by the same deletions are equally far from any other line there,
-    # so the earliest stands for them all, and a crowd of them is never paired up.
-    earliest = meeting.groupBy("variant", "marks").agg(F.min("place"))
-    earliest = store(earliest.toDF("variant", "earlier_marks", "earlier"), "earliest")
-    pairs = (
-        meeting.join(earliest, "variant")
-        .where(f"earlier < place AND size(array_union(marks, earlier_marks)) <= {rule.max_edits}")
-        .groupBy(F.col("place.line").alias("line"))
-        .agg(F.min("earlier").line.alias("earlier_line"))
-    )
+    meeting = meeting.select("variant", *marks, F.struct(*_PLACE, "line").alias("place"))
+    pairs = _earliest_partners(store(meeting, "shared-variants"), marks)
 
     def verify(batch: pa.RecordBatch) -> Columns:
         sides = (map(rule.tokenize, batch[side].to_pylist()) for side in ("text", "earlier_text"))
@@ -174,6 +160,31 @@ def _near_copies(suspects: DataFrame, rule: LineRule) -> DataFrame:
     return map_texts(both, verify, "row_key long, line_no int")
 
 
+def _earliest_partners(meeting: DataFrame, marks: list[str]) -> DataFrame:
+    """Each ``line`` with the earliest ``earlier_line`` whose marks at a variant are close enough.
+
+    Lines with ``own`` and ``other`` deletions are close if they have all marks in common that
+    exceed the bound. With those marks in the key, any line on one side matches any on the other.
+    The earliest then stands for its side, and no crowd of lines is ever paired up.
+    """
+    counts = range(len(marks) + 1)
+    sides = ", ".join(
+        f"struct({own} AS own, {other} AS other, array({', '.join(['-1', *common])}) AS common)"
+        for own, other in product(counts, counts)
+        for common in combinations(marks[:own], max(own + other - len(marks), 0))
+    )
+    deletions = sum(((F.col(mark) >= 0).cast("int") for mark in marks), F.lit(0))
+    keyed = meeting.selectExpr("*", f"inline(array({sides}))").where(F.col("own") == deletions)
+    earliest = keyed.groupBy("variant", "common", "own", "other").agg(F.min("place"))
+    earliest = store(earliest.toDF("variant", "common", "other", "own", "earlier"), "earliest")
+    return (
+        keyed.join(earliest, ["variant", "common", "own", "other"])
+        .where("earlier < place")
+        .groupBy(F.col("place.line").alias("line"))
+        .agg(F.min("earlier").line.alias("earlier_line"))
+    )
+
+
 def _sharing(rows: DataFrame, key: str) -> DataFrame:
     """The ``rows`` whose ``key`` occurs more than once."""
     shared = rows.groupBy(key).count().where("count > 1").select(key)
