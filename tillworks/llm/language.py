@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillworks.llm.batches import Columns, byte_view, map_texts, offsets_of, ranges, sums_between
 from tillworks.llm.byte_cnn import ByteCnn, train_byte_cnn
 from tillworks.llm.tables import doc_id, drop_rows, row_key, store, stored, text_bytes
-from tillworks.operators.ordering import top_per_group
+from tillworks.operators.ordering import with_position
 
 UNDETERMINED = "und"
 
@@ -104,8 +104,9 @@ def _excerpts(labelled: DataFrame, per_language: int, max_documents: int) -> Dat
         .select(F.col("lang").cast("string"), text_bytes())
         .withColumn("lot", F.xxhash64("text"))
     )
-    lots = top_per_group(texts.select("lang", "lot").distinct(), ["lang"], ["lot"], per_language)
-    drawn = F.broadcast(lots.orderBy("position", "lang").limit(max_documents))
+    lots = store(texts.select("lang", "lot").distinct(), "lots")
+    lowest = with_position(lots, ["lot"], by=["lang"]).where(F.col("position") <= per_language)
+    drawn = F.broadcast(lowest.orderBy("position", "lang").limit(max_documents))
     places = F.greatest(F.length("text") - _EXCERPT_BYTES + 1, F.lit(1))
     excerpt = F.substring("text", F.pmod("lot", places).cast("int") + 1, _EXCERPT_BYTES)
     sample = texts.join(drawn, ["lang", "lot"], "semi").withColumn("text", excerpt)
