@@ -22,7 +22,7 @@ from tillworks.llm.tokens import WordCache, tokenizer_file
 
 WORD_BPE = "word_bpe_49k.json"
 FRAGMENTS = [
-    *" \n\t\r.,'aZs7!éßΣİ漢🙂\xa0\x85\x1c",
+    *" \n\t\r.,'aZs7!#/éßΣİ漢🙂\xa0\x85\x1c",
     *"\N{COMBINING ACUTE ACCENT}\N{EM SPACE}\N{IDEOGRAPHIC SPACE}\N{LINE SEPARATOR}",
     *("'ll", "<|endoftext|>", " a", "e,"),
 ]

@@ -7,9 +7,8 @@ the words that it has not seen lately. The ids are those of encoding each text i
 
 import json
 import os
-from bisect import bisect_left
+import re
 from functools import lru_cache
-from itertools import accumulate
 from operator import itemgetter
 from pathlib import Path
 
@@ -22,9 +21,9 @@ from tokenizers import Tokenizer
 from tillworks.llm.batches import binary_array, byte_view, offsets_of, ranges
 
 # How much text to encode at once. More lets more words share one lookup.
-SLICE_BYTES = 3 << 20
+SLICE_BYTES = 4 << 20
 
-_CACHED_WORDS = 1 << 20
+_CACHED_WORDS = 1_500_000
 _WORDS_PER_CALL = 128
 
 # Steps of a tokenizer file that treat each word on its own, and those that also cut between words.
@@ -60,7 +59,7 @@ class DocumentEncoder:
 
 
 class WordCache:
-    """A tokenizer that remembers the ids of about ``capacity`` recently used words."""
+    """A tokenizer that remembers the ids of about ``capacity`` words."""
 
     def __init__(self, definition: str, capacity: int = _CACHED_WORDS):
         # Spark already runs a task on every core.
@@ -87,7 +86,7 @@ class WordCache:
         return ids, offsets_of(lengths)[np.searchsorted(cuts, offsets)]
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
-        """The ids of distinct ``words``. A full cache keeps only the words that are in use."""
+        """The ids of distinct ``words``."""
         wanted_at = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         hits = np.flatnonzero(wanted_at >= 0)
         entry = np.full(len(words), -1)
@@ -100,8 +99,10 @@ class WordCache:
         return ids
 
     def _remember(self, words: pa.Array, ids: pa.ListArray, in_use: np.ndarray) -> None:
-        if len(self._words) > self._capacity or self._words.nbytes > 32 * self._capacity:
-            self._words, self._ids = self._words.take(in_use), self._ids.take(in_use)
+        """A full cache keeps the words in use and its older half, as common words come early."""
+        if len(self._words) > self._capacity or self._words.nbytes > 24 * self._capacity:
+            kept = np.union1d(np.arange(len(self._words) // 2), in_use)
+            self._words, self._ids = self._words.take(kept), self._ids.take(kept)
         self._words = pa.concat_arrays([self._words, words])
         self._ids = pa.concat_arrays([self._ids, ids])
 
@@ -111,15 +112,16 @@ class WordCache:
         can_follow = self._cuts_in(data)[offsets]
         can_follow[::_WORDS_PER_CALL] = False
         runs = np.flatnonzero(~can_follow).tolist()
-        ids, firsts = [], []
+        texts = [word.decode("utf-8", "replace") for word in words.to_numpy(zero_copy_only=False)]
+        word_starts = offsets_of(np.fromiter(map(len, texts), np.int64))
+        ids, token_starts = [], [np.zeros(0, np.int64)]
         for start, stop in zip(runs, runs[1:]):
-            texts = [word.decode(errors="replace") for word in words[start:stop].to_pylist()]
-            encoding = self._tokenizer.encode("".join(texts), add_special_tokens=False)
-            token_starts = list(map(itemgetter(0), encoding.offsets))
-            word_starts = accumulate(map(len, texts[:-1]), initial=0)
-            firsts += [len(ids) + bisect_left(token_starts, at) for at in word_starts]
+            encoding = self._tokenizer.encode("".join(texts[start:stop]), add_special_tokens=False)
+            in_run = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
+            # A token of white space at the very end is reported to start beyond it.
+            token_starts.append(np.minimum(word_starts[start] + in_run, word_starts[stop] - 1))
             ids += encoding.ids
-        bounds = np.array([*firsts, len(ids)], np.int32)
+        bounds = np.searchsorted(np.concatenate(token_starts), word_starts)
         return pa.ListArray.from_arrays(bounds, np.array(ids, np.uint32))
 
     def _cuts_in(self, data: np.ndarray) -> np.ndarray:
@@ -130,15 +132,15 @@ _word_cache = lru_cache(maxsize=1)(WordCache)
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Mark each space or line end after a visible character, and each stop after a letter."""
+    """Mark each space or line end after a visible character, and punctuation after a letter."""
     padded = np.concatenate([np.zeros(3, np.uint8), data, np.zeros(1, np.uint8)])
     here, previous = padded[3:], padded[2:-1]
     # No white space starts with these lead bytes of two-byte and three-byte characters.
     visible = _within(previous, 0x21, 0x7E)
     visible |= _within(padded[1:-2], 0xC3, 0xDF) | _within(padded[:-3], 0xE4, 0xEF)
     blank = (here == ord(" ")) | (here == ord("\n"))
-    stop = (here == ord(".")) | (here == ord(","))
-    return blank & visible | stop & _within(previous, ord("a"), ord("z"))
+    after_letter = _within(previous | 0x20, ord("a"), ord("z"))
+    return blank & visible | _within(here, ord("!"), ord("/")) & after_letter
 
 
 def _within(data: np.ndarray, lowest: int, highest: int) -> np.ndarray:
@@ -158,7 +160,7 @@ def _works_by_word(definition: dict) -> bool:
     spanning_tokens = [
         token
         for token in definition.get("added_tokens", [])
-        if set(token["content"]) & set(" \n.,")
+        if re.search(r"[ \n!-/]", token["content"])
         or any(token[option] for option in ("lstrip", "rstrip", "single_word"))
     ]
     return (
