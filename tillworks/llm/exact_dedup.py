@@ -17,6 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillworks.llm.batches import Batches, Columns, map_partitions, map_texts
 from tillworks.llm.tables import (
@@ -33,6 +34,7 @@ from tillworks.operators.joins import lookup
 from tillworks.session import default_settings
 from tillworks.sources.scratch import scratch_path
 from tillworks.sources.versioned import AppendTable
+from tillworks.streaming.files import watch_parquet
 from tillworks.streaming.sinks import DRAIN, KEEP_RUNNING, Trigger, for_each_update
 
 Digest = Callable[[bytes], bytes]
@@ -65,8 +67,8 @@ def start_exact_dedup(
     digest: Digest = sha256,
 ) -> StreamingQuery:
     """Judge the documents of each Parquet file that appears in ``inbox``, where it must stay."""
-    schema = "doc_id long, text string"
-    arrivals = _arrivals(spark.readStream.schema(schema).parquet(inbox), digest)
+    schema = StructType.fromDDL("doc_id long, text string")
+    arrivals = _arrivals(watch_parquet(spark, inbox, schema=schema), digest)
     return _start(
         arrivals, lambda: spark.read.schema(schema).parquet(inbox), output, checkpoint, trigger
     )
@@ -94,19 +96,20 @@ def duplicate_groups(verdicts: DataFrame) -> DataFrame:
 
 
 def find_exact_duplicates(
-    docs: DataFrame, files_per_batch: int = 10_000, digest: Digest = sha256
+    docs: DataFrame, files_per_batch: int | None = None, digest: Digest = sha256
 ) -> DataFrame:
     """Run all ``docs`` through the stream and return their :func:`duplicate_groups`.
 
-    Null, empty and blank texts are all equal. A micro-batch takes the digests of up to
-    ``files_per_batch`` partitions of ``docs``; the texts stay where they are.
+    Null, empty and blank texts are all equal. Only digests are streamed; the texts stay where they
+    are. ``files_per_batch`` limits a micro-batch to so many partitions of ``docs``, at the price
+    that each one reads the files of its originals again.
     """
     spark, docs = docs.sparkSession, stored(docs)
     folder = scratch_path(spark, "exact-dedup")
     with default_settings(spark, TEXT_SETTINGS):
         _arrivals(docs, digest).write.parquet(f"{folder}/arrivals")
-    reader = spark.readStream.schema(_ARRIVAL).option("maxFilesPerTrigger", files_per_batch)
-    arrivals, output = reader.parquet(f"{folder}/arrivals"), f"{folder}/verdicts"
+    schema, output = StructType.fromDDL(_ARRIVAL), f"{folder}/verdicts"
+    arrivals = watch_parquet(spark, f"{folder}/arrivals", files_per_batch, schema)
     _start(arrivals, lambda: docs, output, f"{folder}/checkpoint", DRAIN).awaitTermination()
     return duplicate_groups(verdict_log(spark, output).read())
 
