@@ -129,7 +129,8 @@ def _suspect_lines(texts: DataFrame, distinct: DataFrame) -> DataFrame:
         rows, line_nos, lines = zip(*picked())
         return *_places(batch, rows), line_nos, lines
 
-    marked = texts.join(store(wanted, "wanted-lines"), "row_key")
+    # These lists grow with the corpus, and compress too well for their file size to be a guide.
+    marked = texts.join(store(wanted, "wanted-lines").hint("merge"), "row_key")
     return map_texts(marked, pick, f"{_PLACE_SCHEMA}, text binary")
 
 
