@@ -42,7 +42,8 @@ def encode_block(ids: np.ndarray) -> bytes:
     """Compress one or more unsigned 32-bit ``ids``."""
     ids = np.ascontiguousarray(ids, "<u4")
     alphabet, symbols = _rank_by_frequency(ids)
-    lanes = math.isqrt(4 * len(ids))
+    # More lanes mean fewer steps, but each adds about four bytes to the block.
+    lanes = math.isqrt(16 * len(ids))
     steps = -(-len(ids) // lanes)
     grid = np.pad(symbols, (0, lanes * steps - len(ids))).reshape(lanes, steps).T.copy()
     model, coder = _Model(len(alphabet), lanes, steps), _Encoder(lanes, steps)
@@ -69,7 +70,7 @@ def decode_block(block: bytes) -> np.ndarray:
     for row in grid:
         symbols = model.symbols_at(coder.positions())
         coder.take(*model.observe(symbols))
-        row[:] = alphabet.take(symbols)
+        row[:] = _gather(alphabet, symbols)
     ids = grid.T.ravel()[:count]
     if zlib.crc32(ids) != ids_checksum:
         raise CorruptBlockError("The ids of a token block do not match their checksum")
@@ -90,6 +91,11 @@ def _rank_by_frequency(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return distinct[order], rank_of_id[ids]
 
 
+def _gather(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``table[places]`` for places known to be valid, without the cost of checking them."""
+    return table.take(places, mode="wrap")
+
+
 class _Model:
     """Gives the next symbol of every lane an interval of ``2**_TOTAL_BITS``.
 
@@ -119,22 +125,23 @@ class _Model:
 
     def symbols_at(self, positions: np.ndarray) -> np.ndarray:
         """The symbol whose interval holds each lane's position."""
-        guess_start = (self._cumulative.take(self._row + self._guess) - self._floor) * self._scale
+        below_guess = _gather(self._cumulative, self._row + self._guess)
+        guess_start = (below_guess - self._floor) * self._scale
         unboosted = np.minimum(positions, np.maximum(positions - self._boost, guess_start))
         in_table = (unboosted / self._scale).astype(np.int32) + self._floor
         if self._signposts is None:
             stretches = np.diff((self._cumulative - 1) >> _SIGNPOST_BITS)
             self._signposts = np.repeat(np.arange(len(stretches), dtype=np.int32), stretches)
         # A signpost names the cell at the start of its stretch. Only rare symbols need a search.
-        cells, ends = self._signposts.take(in_table >> _SIGNPOST_BITS), self._cumulative[1:]
-        further = np.flatnonzero(ends.take(cells) <= in_table)
+        cells, ends = _gather(self._signposts, in_table >> _SIGNPOST_BITS), self._cumulative[1:]
+        further = np.flatnonzero(_gather(ends, cells) <= in_table)
         cells[further] = ends.searchsorted(in_table[further], side="right")
         return cells - self._row
 
     def observe(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and size of the intervals of ``symbols``. The model then learns from them."""
         cell = (self._row + symbols).astype(np.intp)
-        low, high = self._cumulative.take(cell), self._cumulative[1:].take(cell)
+        low, high = _gather(self._cumulative, cell), _gather(self._cumulative[1:], cell)
         hit = symbols == self._guess
         boost = self._boost * hit
         start = (low - self._floor) * self._scale + self._boost * (self._guess < symbols)
@@ -157,10 +164,10 @@ class _Model:
         self._row, self._floor = context * self._symbols, context << _ROW_BITS
         pair = self._before_last * 40503 + self._last
         self._slot = (pair & (_ORDER2_SLOTS - 1)).astype(np.intp)
-        entry = self._guesses.take(self._slot)
+        entry = _gather(self._guesses, self._slot)
         self._guess, self._streak = entry >> 2, entry & 3
         self._state = self._recent_hits << 2 | self._streak
-        weight = self._weights.take(self._state)
+        weight = _gather(self._weights, self._state)
         self._scale, self._boost = (1 << _WEIGHT_BITS) - weight, weight << _ROW_BITS
 
     def _tally(self, cell: np.ndarray, hits: np.ndarray, size: np.ndarray) -> None:
@@ -193,29 +200,32 @@ class _Encoder:
         self._low = np.zeros(lanes, np.uint64)
         self._range = np.full(lanes, 2**64 - 1, np.uint64)
         self._carry = np.zeros(lanes, bool)
-        self._words = np.zeros((steps + 2, lanes), np.uint64)
+        self._words = np.zeros((steps + 1, lanes), np.uint64)
         self._next = np.arange(lanes)
 
     def put(self, start: np.ndarray, size: np.ndarray) -> None:
         """Narrow each lane's range to its interval."""
         unit = self._range >> _TOTAL_BITS
-        shift = unit * start
-        self._low += shift
-        self._carry |= self._low < shift
+        self._raise_low(unit * start)
         self._range = unit * size
         self._emit(np.flatnonzero(self._range < _WORD))
 
     def finish(self) -> tuple[np.ndarray, np.ndarray]:
         """The number of code words of each lane, and the words lane by lane."""
         lanes = len(self._next)
-        for _ in range(2):
-            self._emit(np.arange(lanes))
+        # Every range holds a code whose last word is zero, and that word is not stored.
+        self._raise_low(np.uint64(_WORD - 1))
+        self._emit(np.arange(lanes))
         counts = self._next // lanes
         words = self._words[: counts.max()]
         for place in range(len(words) - 1, 0, -1):
             words[place - 1] += words[place] >> _WORD_BITS
         return counts, words.T[np.arange(len(words)) < counts[:, None]] & (_WORD - 1)
 
+    def _raise_low(self, amount: np.ndarray) -> None:
+        self._low += amount
+        self._carry |= self._low < amount
+
     def _emit(self, lanes: np.ndarray) -> None:
         low, place = self._low[lanes], self._next[lanes]
         self._words.ravel()[place] = (low >> _WORD_BITS) + self._carry[lanes] * np.uint64(_WORD)
@@ -229,8 +239,9 @@ class _Decoder:
     """The counterpart of :class:`_Encoder`. It tracks the code's distance from the low end."""
 
     def __init__(self, counts: np.ndarray, words: np.ndarray):
-        self._words = words.astype(np.uint64)
-        first = np.cumsum(counts, dtype=np.int64) - counts
+        ends = np.cumsum(counts, dtype=np.int64)
+        self._words = np.insert(words.astype(np.uint64), ends, 0)
+        first = ends - counts + np.arange(len(counts))
         self._code = self._words[first] << _WORD_BITS | self._words[first + 1]
         self._range = np.full(len(counts), 2**64 - 1, np.uint64)
         self._next = first + 2
