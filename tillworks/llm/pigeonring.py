@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tillworks.llm.batches import Batches, Columns, map_groups, map_partitions, numbers, run_starts
 from tillworks.llm.tables import store
+from tillworks.operators.frames import spread
 
 # The bits that form the ring, the number of a chain on it, and the bits under that chain's key.
 _BUCKET = ["ring", "chain", "key"]
@@ -76,7 +77,7 @@ def link_fingerprints(
     can_split = F.bit_count("free") >= _segment_count(max_distance)
     links = []
     while True:
-        members = map_partitions(pending.hint("rebalance"), assign, _MEMBER)
+        members = map_partitions(spread(pending, "fingerprint"), assign, _MEMBER)
         sizes = members.groupBy(*_BUCKET, "free").count()
         crowded = sizes.where((F.col("count") > max_bucket) & can_split).select(*_BUCKET)
         crowded = store(crowded, "crowded-buckets")
