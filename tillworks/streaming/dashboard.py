@@ -98,4 +98,5 @@ def current_panels(
     spark: SparkSession, output: str, trend_bounds: TimeBounds | None = None
 ) -> DataFrame:
     """The last complete refresh; before the first, the panels of no purchases."""
-    return panels.draw_panels(PanelTable(spark, output).read(), trend_bounds)
+    summary = materialize(PanelTable(spark, output).read(), "summary")
+    return panels.draw_panels(summary, trend_bounds)
