@@ -19,7 +19,16 @@ from pyspark.sql import functions as F
 
 from tillworks.llm.batches import Columns, map_texts, offsets_of
 from tillworks.llm.edit_distance import deletion_variants, part_keys, within_edits
-from tillworks.llm.tables import doc_id, id_order, row_key, store, store_outcome, stored, text_bytes
+from tillworks.llm.tables import (
+    doc_id,
+    id_order,
+    row_key,
+    shuffled,
+    store,
+    store_outcome,
+    stored,
+    text_bytes,
+)
 
 # Where a line stands. Of two lines, the one with the smaller place is earlier.
 _PLACE = ("id_order", "row_key", "line_no")
@@ -130,7 +139,7 @@ def _suspect_lines(texts: DataFrame, distinct: DataFrame) -> DataFrame:
         return *_places(batch, rows), line_nos, lines
 
     # These lists grow with the corpus, and compress too well for their file size to be a guide.
-    marked = texts.join(store(wanted, "wanted-lines").hint("merge"), "row_key")
+    marked = texts.join(shuffled(store(wanted, "wanted-lines")), "row_key")
     return map_texts(marked, pick, f"{_PLACE_SCHEMA}, text binary")
 
 
@@ -157,7 +166,7 @@ def _near_copies(suspects: DataFrame, rule: LineRule) -> DataFrame:
         return batch.select(["row_key", "line_no"]).filter(is_close).columns
 
     earlier_lines = lines.selectExpr("line AS earlier_line", "text AS earlier_text")
-    both = pairs.join(lines, "line").join(earlier_lines, "earlier_line")
+    both = pairs.join(shuffled(lines), "line").join(shuffled(earlier_lines), "earlier_line")
     return map_texts(both, verify, "row_key long, line_no int")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillworks.llm.batches import Columns, binary_array, map_texts, offsets_of
-from tillworks.llm.tables import doc_id, row_key, store, stored, text_bytes, whole_row
+from tillworks.llm.tables import doc_id, row_key, shuffled, store, stored, text_bytes, whole_row
 from tillworks.llm.tokens import SLICE_BYTES, DocumentEncoder
 from tillworks.operators.ordering import with_position
 
@@ -101,7 +101,7 @@ def pack_pieces(
     )
     placed = F.col("row").withField("sequence_id", F.col("sequence_id"))
     placed = placed.withField("offset", F.col("offset"))
-    joined = pieces.select(row_key(pieces), whole_row(pieces)).join(places, "row_key")
+    joined = pieces.select(row_key(pieces), whole_row(pieces)).join(shuffled(places), "row_key")
     return joined.select(placed.alias("row")).select("row.*")
 
 

@@ -34,7 +34,16 @@ from tillworks.llm.batches import (
 )
 from tillworks.llm.hashing import PrefixHashes, scramble
 from tillworks.llm.suffix_sort import Suffixes
-from tillworks.llm.tables import doc_id, id_order, row_key, store, store_outcome, stored, text_bytes
+from tillworks.llm.tables import (
+    doc_id,
+    id_order,
+    row_key,
+    shuffled,
+    store,
+    store_outcome,
+    stored,
+    text_bytes,
+)
 
 # Anchors are found for so many windows at a time, which keeps the arrays in the processor's cache.
 _CHUNK_WINDOWS = 1 << 15
@@ -93,7 +102,8 @@ def _suspect_excerpts(texts: DataFrame, length: int, max_anchors: int) -> DataFr
             .agg(F.collect_list(F.struct("start", "stop", "crowded")).alias("suspects"))
         )
 
-    marked = texts.join(store_outcome(texts.sparkSession, "suspects", suspects), "row_key")
+    by_text = store_outcome(texts.sparkSession, "suspects", suspects)
+    marked = texts.join(shuffled(by_text), "row_key")
     return store(map_texts(marked, partial(_excerpts, length=length), _EXCERPT), "excerpts")
 
 

@@ -25,6 +25,7 @@ TEXT_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
+_MAX_BROADCAST_PLACES = 250_000
 _FILE_HASH_BITS = 62
 _seeds: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
@@ -95,19 +96,34 @@ def text_bytes() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text")
 
 
+def shuffled(side: DataFrame) -> DataFrame:
+    """``side`` for a join in which neither side is broadcast, as any inner join with texts needs.
+
+    Spark judges a table by the size of its files, and there a million copies of a text take
+    hardly more room than one. A hot key of such a join is split by adaptive execution.
+    """
+    return side.hint("merge")
+
+
+def place_list(places: DataFrame) -> DataFrame:
+    """One column of row keys or locators, stored. Only a list counted to be short is broadcast."""
+    places = store(places.hint("rebalance"), "places")
+    return places if places.count() <= _MAX_BROADCAST_PLACES else shuffled(places)
+
+
 def drop_rows(table: DataFrame, place: Column, rejected: DataFrame) -> DataFrame:
     """``table`` without the rows whose ``place`` is listed in the only column of ``rejected``.
 
-    Where Spark finds that list small it broadcasts it, and the texts are not shuffled.
+    Where that list is short enough to be broadcast, the texts are not shuffled.
     """
-    rejected = store(rejected.toDF("place").hint("rebalance"), "rejected")
+    rejected = place_list(rejected.toDF("place"))
     return _boxed(table, place).join(rejected, "place", "anti").select("row.*")
 
 
 def repeat_rows(table: DataFrame, copies: DataFrame) -> DataFrame:
     """Each row of a :func:`stored` table as often as ``copies`` (row_key, copies) says."""
     wanted = copies.where("copies > 0").selectExpr("row_key AS place", "copies")
-    repeated = _boxed(table, row_key(table)).join(wanted, "place")
+    repeated = _boxed(table, row_key(table)).join(shuffled(wanted), "place")
     return repeated.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
