@@ -11,7 +11,10 @@ from tillworks.plans.deliveries import Warehouse
 from tillworks.queries import all_queries, live, sales, sql
 from tillworks.reports.quality import id_conflicts
 from tillworks.session import default_settings
+from tillworks.sources.scratch import materialize
 from tillworks.sources.tables import load_table
+from tillworks.streaming.files import watch_parquet
+from tillworks.streaming.sinks import DRAIN, for_each_update
 from tillworks.streaming.spans import near
 
 TINY_SKEW_THRESHOLDS = {
@@ -89,6 +92,25 @@ def test_an_order_id_on_a_third_of_the_rows_is_split(spark, as_if_large, plan_of
         assert "skew=true" in plan_of(conflicts)
 
 
+@pytest.mark.parametrize("keeps_state", [False, True])
+def test_a_hot_key_is_split_in_a_micro_batch(spark, tmp_path, as_if_large, plan_of, keeps_state):
+    rows = spark.range(0, 60_000, numPartitions=12).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
+    rows.write.parquet(f"{tmp_path}/inbox")
+    stream = watch_parquet(spark, f"{tmp_path}/inbox", files_per_batch=6, schema=rows.schema)
+    plans = []
+
+    def join_to_totals(batch, batch_id):
+        batch = materialize(batch.selectExpr("key", "md5(string(id)) AS payload"), "batch")
+        joined = lookup(batch, batch.groupBy("key").count(), ["key"])
+        assert len(joined.collect()) == 30_000
+        plans.append(plan_of(joined))
+
+    with default_settings(spark, TINY_SKEW_THRESHOLDS):
+        stream = stream.groupBy("id", "key").count() if keeps_state else stream
+        for_each_update(stream, join_to_totals, f"{tmp_path}/checkpoint", DRAIN).awaitTermination()
+    assert ["skew=true" in plan for plan in plans] == [True, True]
+
+
 def test_a_delivery_reads_only_the_digests_of_history(spark, sample_dir, tmp_path, plan_of):
     raw = load_table(spark, sample_dir, "raw_transactions")
     warehouse = Warehouse(spark, str(tmp_path))

@@ -1,15 +1,18 @@
 """Starting streaming queries: when they run, and where their output goes."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillworks.session import default_settings, local_sizing
 from tillworks.sources.scratch import scratch_scope
 from tillworks.sources.versioned import VersionedTable
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 # With no watermark, state only grows. It belongs on disk rather than on the executors' heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -51,9 +54,10 @@ def for_each_batch(
     stream: DataFrame, handle: BatchHandler, checkpoint: str, trigger: Trigger, mode: str = "append"
 ) -> StreamingQuery:
     """Call ``handle(rows, batch_id)`` per micro-batch. After a stop it may get the last again."""
+    spark = stream.sparkSession
 
     def handle_in_scope(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(stream.sparkSession):
+        with scratch_scope(spark), _as_adaptive_as(spark, batch.sparkSession):
             handle(batch, batch_id)
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle_in_scope)
@@ -93,6 +97,21 @@ def commit_updates(
     return for_each_update(aggregated, commit, checkpoint, trigger)
 
 
+@contextmanager
+def _as_adaptive_as(spark: SparkSession, batch_session: SparkSession) -> Iterator[None]:
+    """Within the block, let queries on a micro-batch adapt their plans if those of ``spark`` do.
+
+    Spark turns that off for a stream with state, whose partitions must stay as they are. But those
+    are planned before a handler runs, and its own joins need their hot keys split.
+    """
+    for_stream = batch_session.conf.get(_ADAPTIVE)
+    batch_session.conf.set(_ADAPTIVE, spark.conf.get(_ADAPTIVE))
+    try:
+        yield
+    finally:
+        batch_session.conf.set(_ADAPTIVE, for_stream)
+
+
 def _start(writer: DataStreamWriter, checkpoint: str, trigger: Trigger) -> StreamingQuery:
     schedule = {"availableNow": True} if trigger.drain else {"processingTime": trigger.interval}
     return writer.option("checkpointLocation", checkpoint).trigger(**schedule).start()
