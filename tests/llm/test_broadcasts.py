@@ -9,7 +9,7 @@ from tests.llm.corpora import frame, prose
 from tillworks.llm import exact_dedup, line_dedup, mixing, packing, substring_dedup, tables
 from tillworks.llm.tokens import tokenizer_file
 
-WIDE_COLUMNS = {"text", "earlier_text", "colliding_text", "row", "ids"}
+WIDE_COLUMN = re.compile(r"\w*text|row|ids")
 
 OPERATORS = {
     "exact": exact_dedup.drop_exact_duplicates,
@@ -42,7 +42,7 @@ def test_texts_are_never_broadcast(spark, monkeypatch, name):
 
     monkeypatch.setattr(DataFrameWriter, "parquet", inspect_and_write)
     assert not tables.store(OPERATORS[name](docs), "result").isEmpty()
-    assert not broadcast & WIDE_COLUMNS
+    assert not any(map(WIDE_COLUMN.fullmatch, broadcast)), broadcast
 
 
 @pytest.mark.parametrize("rejected, expected", [(10, {"place"}), (11, set())])

@@ -58,3 +58,19 @@ def test_state_on_disk_outlives_a_restart(spark, tmp_path):
     )
     groups = exact_dedup.duplicate_groups(verdicts)
     assert tally(groups, *GROUP_COLUMNS) == brute_force(waves[0] + waves[1])
+
+
+def test_a_hit_opens_only_the_files_that_it_needs(spark, tmp_path):
+    inbox, output, checkpoint = (str(tmp_path / name) for name in ("inbox", "out", "checkpoint"))
+
+    def deliver(rows):
+        frame(spark, rows).select("doc_id", "text").write.mode("append").parquet(inbox)
+        exact_dedup.start_exact_dedup(spark, inbox, output, checkpoint, DRAIN).awaitTermination()
+
+    deliver([(1, "never seen again")])
+    (unneeded,) = (tmp_path / "inbox").glob("part-*.parquet")
+    # Damage made up for the test: opening this file again would fail the stream.
+    unneeded.write_bytes(b"no longer Parquet")
+    deliver([(2, "twice"), (3, "twice")])
+    verdicts = exact_dedup.verdict_log(spark, output).read()
+    assert tally(verdicts.where("is_copy"), "doc_id", "first_id") == {(3, 2): 1}

@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -26,6 +26,8 @@ from tillworks.llm.tables import (
     drop_rows,
     id_order,
     locator,
+    place_list,
+    shuffled,
     store,
     stored,
     text_bytes,
@@ -39,6 +41,7 @@ from tillworks.streaming.sinks import DRAIN, KEEP_RUNNING, Trigger, for_each_upd
 
 Digest = Callable[[bytes], bytes]
 
+_FILE_BUCKETS = 1 << 14
 _WHITE_SPACE = b" \t\n\v\f\r"
 _ARRIVAL = "doc_id long, length long, locator struct<file: string, row: long>, digest binary"
 _VERDICT = f"{_ARRIVAL}, first_id long, is_copy boolean, colliding_text binary"
@@ -85,7 +88,7 @@ def duplicate_groups(verdicts: DataFrame) -> DataFrame:
     groups = verdicts.groupBy(*text).agg(
         F.min(merit).alias("best"), F.count("*").alias("group_size")
     )
-    return lookup(verdicts, groups, text, "inner").select(
+    return lookup(verdicts, shuffled(groups), text, "inner").select(
         "doc_id",
         F.col("best.doc_id").alias("keep_id"),
         "group_size",
@@ -151,7 +154,7 @@ def _start(
     def judge(batch: DataFrame, batch_id: int) -> None:
         rows = store(batch, "batch")
         touched = rows.where("first IS NOT NULL").select("digest", "first")
-        arrived = rows.where("first IS NULL").drop("first").join(touched, "digest")
+        arrived = rows.where("first IS NULL").drop("first").join(shuffled(touched), "digest")
         log.commit(_verdicts(store(arrived, "arrived"), contents()), batch_id)
 
     # Each micro-batch then holds both its documents and the entries of the state that they touch.
@@ -168,15 +171,9 @@ def _add_batch_id(batches: Batches) -> Iterator[Columns]:
 def _verdicts(arrived: DataFrame, contents: DataFrame) -> DataFrame:
     """Compare each document that hit an entry of the state with the text that the entry names."""
     is_hit = F.col("locator") != F.col("first.locator")
-    hits = arrived.where(is_hit).select("locator", F.col("first.locator").alias("original"))
-    texts = _fetch(contents, hits.select(F.explode(F.array(*hits.columns)).alias("locator")))
-    collisions = (
-        hits.join(texts.toDF("locator", "colliding_text"), "locator")
-        .join(texts.toDF("original", "original_text"), "original")
-        .where("colliding_text != original_text")
-        .select("locator", "colliding_text")
-    )
-    return arrived.join(collisions, "locator", "left").select(
+    collisions = _collisions(arrived.where(is_hit), contents)
+    collisions = collisions.select("locator", F.col("text").alias("colliding_text"))
+    return arrived.join(shuffled(collisions), "locator", "left").select(
         "doc_id",
         "length",
         "locator",
@@ -187,11 +184,34 @@ def _verdicts(arrived: DataFrame, contents: DataFrame) -> DataFrame:
     )
 
 
-def _fetch(contents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The text without white space at each ``wanted`` locator. Only their files are read."""
-    files = [row.file for row in wanted.select("locator.file").distinct().collect()]
-    place = locator(contents)
-    in_files = contents.where(place.file.isin(files)).select(place.alias("locator"), text_bytes())
+def _collisions(hits: DataFrame, contents: DataFrame) -> DataFrame:
+    """The locator and text of the ``hits`` whose bytes differ from their original's.
+
+    Grouping by the whole text makes that comparison, and combines copies before the shuffle. The
+    originals all differ, so each hit equals its own exactly if there are no more groups than them.
+    """
+    originals = place_list(hits.select("first.locator").distinct())
+    texts = _fetch(contents, hits.select(F.explode(F.array("locator", "first.locator"))))
+    distinct = texts.select("text").distinct()
+    if distinct.count() == originals.count():
+        return texts.limit(0)
+    original_texts = texts.join(originals, "locator", "semi")
+    others = store(distinct.join(shuffled(original_texts), "text", "anti"), "colliding-texts")
+    return texts.join(shuffled(others), "text", "semi")
+
+
+def _fetch(contents: DataFrame, locators: DataFrame) -> DataFrame:
+    """The text without white space at each of ``locators``.
+
+    Files are skipped by a short hash of their path, so the filter is bounded however many they are.
+    """
+
+    def bucket(place: Column) -> Column:
+        return F.pmod(F.xxhash64(place.file), F.lit(_FILE_BUCKETS))
+
+    wanted, place = place_list(locators.toDF("locator").distinct()), locator(contents)
+    buckets = [number for (number,) in wanted.select(bucket(wanted.locator)).distinct().collect()]
+    in_files = contents.where(bucket(place).isin(buckets))
     bare = F.regexp_replace(F.col("text").cast("string"), f"[{_WHITE_SPACE.decode()}]+", "")
-    found = in_files.join(wanted.distinct(), "locator", "semi")
+    found = in_files.select(place.alias("locator"), text_bytes()).join(wanted, "locator", "semi")
     return store(found.select("locator", bare.cast("binary").alias("text")), "texts")
