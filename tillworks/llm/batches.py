@@ -1,6 +1,8 @@
 """Running numpy code over Arrow batches inside Spark tasks."""
 
+import ctypes
 import io
+import sys
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -37,6 +39,17 @@ def ship_package(spark: SparkSession) -> None:
     _shipped_to.add(spark.sparkContext.applicationId)
 
 
+def release_freed_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Arrow and the C library each keep theirs, and Spark reuses its Python workers. Every worker,
+    idle or not, would otherwise stay as large as the most demanding task that it has run.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(ctypes.c_size_t(0))
+
+
 def map_partitions(
     rows: DataFrame, transform: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
@@ -49,6 +62,7 @@ def map_partitions(
         for columns in transform(batch for batch in batches if batch.num_rows):
             arrays = [pa.array(c, field.type) for c, field in zip(columns, target, strict=True)]
             yield pa.record_batch(arrays, schema=target)
+        release_freed_memory()
 
     return rows.mapInArrow(run, struct)
 

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tillworks.llm.batches import binary_array, byte_view, offsets_of, ranges
+from tillworks.llm.batches import binary_array, byte_view, offsets_of, ranges, release_freed_memory
 
 # How much text to encode at once. More lets more words share one lookup.
 SLICE_BYTES = 4 << 20
@@ -55,6 +55,7 @@ class DocumentEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts``, each followed by the end id, and the offsets between them."""
         ids, offsets = _word_cache(self._definition.value).encode(texts)
+        release_freed_memory()
         return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
 
