@@ -17,7 +17,12 @@ from tillworks.models import anomalies
 from tillworks.models.categories import classify_products
 from tillworks.models.forecast import backtest_revenue, forecast_revenue
 from tillworks.models.propensity import backtest_repeat_purchases
-from tillworks.models.recommendations import backtest_recommendations, learn, recommend
+from tillworks.models.recommendations import (
+    MIN_CONFIDENCE,
+    backtest_recommendations,
+    learn,
+    recommend,
+)
 from tillworks.models.segments import customer_segments
 from tillworks.operators.cleaning import clean_transactions
 from tillworks.queries import predictions
@@ -190,7 +195,7 @@ def test_recommendations_are_new_complete_and_in_order(spark, request, tables):
         assert hits >= 1.25 * popularity_hits
 
 
-def test_two_giant_orders_make_no_rules_but_count_towards_those_of_small_ones(spark):
+def test_two_giant_orders_link_their_products_without_listing_the_pairs(spark):
     """The billion pairs that they share could not be listed in the time that this test takes."""
     giants = spark.range(50_000).selectExpr("explode(array('A', 'B')) AS order", "id AS product")
     small = spark.createDataFrame([("C", 7), ("C", 8), ("D", 7)], "order string, product long")
@@ -201,6 +206,46 @@ def test_two_giant_orders_make_no_rules_but_count_towards_those_of_small_ones(sp
     assert model.rules.count() == 2
     best = recommend(model, k=1).select("customer_id", "product")
     assert sorted(rows_of(best)) == [("C", "0"), ("D", "8")]
+    assert model.bundle_rules.count() == 50_000
+
+
+def order_lines(spark, orders: dict):
+    """The lines of ``orders``, each bought by a customer of the same name."""
+    rows = [(name, name, product) for name, products in orders.items() for product in products]
+    return spark.createDataFrame(rows, "transaction_id string, customer_id string, product string")
+
+
+@pytest.mark.parametrize("count, size", [(1000, 130), (2, 38)])
+def test_products_that_meet_only_in_large_orders_are_linked(spark, count, size):
+    orders = {f"T{n}": ["A", "B", *(f"{n}-{i}" for i in range(size - 2))] for n in range(count)}
+    lists = recommend(learn(order_lines(spark, orders | {"single": ["A"]})), k=1)
+    (best,) = lists.where("customer_id = 'single'").collect()
+    assert (best.product, best.score) == ("B", pytest.approx(count / (count + 6), abs=1e-6))
+
+
+def test_lists_from_orders_of_all_sizes_match_brute_force(spark):
+    draw, products = random.Random(3), [f"P{n}" for n in range(320)]
+    sizes = [128, 129, 140, 200, 260, *(draw.randint(1, 6) for _ in range(150))]
+    orders = {f"T{n}": set(draw.sample(products, size)) for n, size in enumerate(sizes)}
+    staple = min(orders["T2"] & orders["T3"] & orders["T4"])
+    orders |= {f"S{n}": {staple, draw.choice(products)} for n in range(250)}
+    bought = Counter(product for order in orders.values() for product in order)
+    shared = Counter((one, other) for order in orders.values() for one in order for other in order)
+
+    def points(one, other):
+        confidence = shared[one, other] * 10**6 // (bought[one] + 5)
+        return confidence * (shared[one, other] >= 2 and confidence >= MIN_CONFIDENCE * 10**6)
+
+    expected = {}
+    for name, order in orders.items():
+        scores = {new: sum(points(own, new) for own in order) for new in bought.keys() - order}
+        best = sorted(scores, key=lambda new: (-scores[new], -bought[new], new))[:10]
+        expected |= {(name, new): scores[new] for new in best}
+    found = {
+        (row.customer_id, row.product): round(row.score * 10**6) * (row.score >= MIN_CONFIDENCE)
+        for row in recommend(learn(order_lines(spark, orders))).collect()
+    }
+    assert found == expected
 
 
 @pytest.mark.parametrize(

@@ -1,8 +1,9 @@
 """Recommending products that go with what a customer has bought.
 
-Every basket that holds a product has one vote on what goes with it, split evenly among its other
-products. The confidence of a link is its share of those votes, so a product's confidences add up
-to one at most and it cannot have more than ``1 / MIN_CONFIDENCE`` rules, however large its baskets.
+The confidence of a link is the share of a product's baskets, of any size, that also hold the other
+product. Products that lie in exactly the same crowded baskets form a bundle, and what those baskets
+say is kept once for the bundle, so two giant orders need not be spelled out as pairs. Pairs that
+also share a small basket get the rest of their confidence from a rule of their own.
 
 A product's score for a customer adds up the confidences that their own products give it. One that
 nothing points to scores by popularity, below any confidence. The lists are exact for this score,
@@ -15,18 +16,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.frames import union_batches
-from tillworks.operators.incidence import SMALL_GROUP_LIMIT, index_groups
+from tillworks.operators.incidence import SMALL_GROUP_LIMIT, Incidence, index_groups
 from tillworks.operators.ordering import largest_first, top_per_group, with_position
-from tillworks.operators.overlap import both_ways, close_meetings
+from tillworks.operators.overlap import both_ways, close_meetings, overlapping_pairs
 from tillworks.operators.ranges import explode_range
 from tillworks.operators.recency import with_age
 from tillworks.session import concurrently
 from tillworks.sources.scratch import materialize
 
-# A weaker link than this is taken for chance. Crowded baskets alone cannot reach this confidence,
-# so every rule is among the pairs that share a small basket.
+# A weaker link than this is taken for chance.
 MIN_SHARED_BASKETS = 2
-MIN_CONFIDENCE = 1 / SMALL_GROUP_LIMIT
+MIN_CONFIDENCE = 0.0078125
 # Imagined extra baskets, which lower the confidence that a rarely bought product can give.
 _PRIOR_BASKETS = 5
 # Confidence is summed in whole millionths, so scores don't depend on the order of addition.
@@ -39,12 +39,16 @@ class Recommender(NamedTuple):
     Attributes:
         catalog: product and rank.
         owned: customer_id and the rank of each product they bought.
-        rules: the points that owning a rank gives to a suggested_rank.
+        rules: the points that owning a rank gives to a suggested_rank, beyond those of its bundle.
+        bundles: rank, its bundle and its position there by rank. None without crowded baskets.
+        bundle_rules: the points that owning a rank gives to every product of a bundle.
     """
 
     catalog: DataFrame
     owned: DataFrame
     rules: DataFrame
+    bundles: DataFrame | None = None
+    bundle_rules: DataFrame | None = None
 
 
 class Recommendations(NamedTuple):
@@ -59,34 +63,33 @@ class Recommendations(NamedTuple):
 def learn(lines: DataFrame) -> Recommender:
     """A recommender from valid order lines."""
     lines = lines.where("product IS NOT NULL")
-    (catalog, owned), rules = concurrently(
-        lines.sparkSession, lambda: _ownership(lines), lambda: _rules(lines)
+    (catalog, owned), baskets = concurrently(
+        lines.sparkSession,
+        lambda: _ownership(lines),
+        lambda: index_groups(lines, "transaction_id", "product"),
     )
-    ranked = rules.join(catalog, "product").join(
-        catalog.toDF("suggestion", "suggested_rank"), "suggestion"
-    )
-    return Recommender(catalog, owned, materialize(ranked.drop("product", "suggestion"), "rules"))
+    rules = _rules(baskets, catalog)
+    if baskets.crowded is None:
+        return Recommender(catalog, owned, rules)
+    return Recommender(catalog, owned, rules, *_bundles(baskets, catalog))
 
 
 def recommend(model: Recommender, k: int = 10) -> DataFrame:
     """Each customer's ``k`` best products among those they don't own.
 
     For someone who owns n products, the k most popular others are among the first n + k ranks.
-    No product beyond those can make the list unless a rule suggests it.
+    The same holds within a bundle. No product beyond those can make the list unless a rule
+    suggests it.
     """
     sizes = model.owned.groupBy("customer_id").count()
     popular = explode_range(sizes, F.lit(1), F.col("count") + k, "rank")
     suggested = model.owned.join(model.rules, "rank")
-    scored = (
-        union_batches(
-            model.owned.withColumn("owned", F.lit(True)),
-            popular.selectExpr("customer_id", "rank", "0L AS points"),
-            suggested.selectExpr("customer_id", "suggested_rank AS rank", "points"),
-        )
-        .groupBy("customer_id", "rank")
-        .agg(F.sum("points").alias("points"), F.count("owned").alias("owned"))
-        .where("owned = 0")
+    candidates = union_batches(
+        model.owned.withColumn("owned", F.lit(True)),
+        popular.selectExpr("customer_id", "rank", "0L AS points"),
+        suggested.selectExpr("customer_id", "suggested_rank AS rank", "points"),
     )
+    scored = _unowned(candidates) if model.bundles is None else _with_bundles(model, candidates, k)
     best = top_per_group(scored, ["customer_id"], [F.desc("points"), "rank"], k)
     popularity = f"{MIN_CONFIDENCE} * (1 - rank / {model.catalog.count() + 1})"
     named = best.join(model.catalog, "rank").withColumn(
@@ -126,20 +129,92 @@ def _ownership(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return catalog, bought.join(catalog, "product").drop("product")
 
 
-def _rules(lines: DataFrame) -> DataFrame:
-    baskets = index_groups(lines, "transaction_id", "product")
+def _points(shared: str) -> str:
+    """The confidence that ``shared`` of a product's ``item_groups`` baskets give, or 0 if weak."""
+    points = f"{shared} * {_POINTS} div (item_groups + {_PRIOR_BASKETS})"
+    is_link = f"{shared} >= {MIN_SHARED_BASKETS} AND {points} >= {MIN_CONFIDENCE * _POINTS}"
+    return f"IF({is_link}, {points}, 0)"
+
+
+def _rules(baskets: Incidence, catalog: DataFrame) -> DataFrame:
+    in_crowds = F.count_if(F.col("crowd") > SMALL_GROUP_LIMIT)
     pairs = (
         close_meetings(baskets)
         .groupBy("item", "item_groups", "other", "other_groups")
-        .agg(F.count("*").alias("shared"), F.expr(f"sum({_POINTS} div (crowd - 1)) AS votes"))
+        .agg(F.count("*").alias("shared"), in_crowds.alias("in_crowds"))
         .where(f"shared >= {MIN_SHARED_BASKETS}")
     )
     rules = (
         both_ways(pairs)
-        .selectExpr("item", "other", f"votes div (item_groups + {_PRIOR_BASKETS}) AS points")
-        .where(f"points >= {MIN_CONFIDENCE * _POINTS}")
+        .selectExpr("item", "other", f"{_points('shared')} - {_points('in_crowds')} AS points")
+        .where("points > 0")
+    )
+    ranked = (
+        baskets.named(rules, item="product", other="suggestion")
+        .join(catalog, "product")
+        .join(catalog.toDF("suggestion", "suggested_rank"), "suggestion")
+    )
+    return materialize(ranked.drop("product", "suggestion"), "rules")
+
+
+def _bundles(baskets: Incidence, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The bundles, and the rules that crowded baskets support by themselves."""
+    bundle = F.sha2(F.to_json(F.sort_array(F.collect_list("group"))), 256)
+    members = (
+        baskets.crowded.groupBy("item", "item_groups")
+        .agg(bundle.alias("name"), F.count("*").alias("in_crowds"))
+        .where(f"in_crowds >= {MIN_SHARED_BASKETS}")
+    )
+    members = materialize(members, "bundle-members")
+    index = index_groups(baskets.crowded.join(members, "item"), "group", "name")
+    links = union_batches(
+        both_ways(overlapping_pairs(index, MIN_SHARED_BASKETS)).select("item", "other", "shared"),
+        index.items.selectExpr("item", "item AS other", "item_groups AS shared"),
+    )
+    numbered = members.join(index.items.selectExpr("name", "item AS bundle"), "name")
+    ranked = baskets.named(numbered, item="product").join(catalog, "product")
+    ranked = ranked.select("rank", "bundle", "item_groups")
+    placed = materialize(with_position(ranked, ["rank"], by=["bundle"]), "bundles")
+    rules = (
+        placed.join(links.withColumnRenamed("item", "bundle"), "bundle")
+        .selectExpr("rank", "other AS bundle", f"{_points('shared')} AS points")
+        .where("points > 0")
+    )
+    return placed.drop("item_groups"), materialize(rules, "bundle-rules")
+
+
+def _unowned(candidates: DataFrame) -> DataFrame:
+    """The total points of each candidate that its customer does not own."""
+    return (
+        candidates.groupBy("customer_id", "rank")
+        .agg(F.sum("points").alias("points"), F.count("owned").alias("owned"))
+        .where("owned = 0")
+    )
+
+
+def _with_bundles(model: Recommender, candidates: DataFrame, k: int) -> DataFrame:
+    """As :func:`_unowned`, with the points and the leading products of every suggested bundle."""
+    suggested = (
+        model.owned.join(model.bundle_rules, "rank")
+        .groupBy("customer_id", "bundle")
+        .agg(F.sum("points").alias("bundle_points"))
+    )
+    suggested = materialize(suggested, "suggested-bundles")
+    owned = model.owned.join(model.bundles, "rank").groupBy("customer_id", "bundle").count()
+    sizes = model.bundles.groupBy("bundle").agg(F.count("*").alias("size"))
+    wanted = suggested.join(owned, ["customer_id", "bundle"], "left").join(sizes, "bundle")
+    last = F.expr(f"least(coalesce(count, 0) + {k}, size)")
+    leaders = (
+        explode_range(wanted, F.lit(1), last, "position")
+        .join(model.bundles, ["bundle", "position"])
+        .selectExpr("customer_id", "rank", "0L AS points")
+    )
+    return (
+        _unowned(union_batches(candidates, leaders))
+        .join(model.bundles, "rank", "left")
+        .join(suggested, ["customer_id", "bundle"], "left")
+        .selectExpr("customer_id", "rank", "points + coalesce(bundle_points, 0) AS points")
     )
-    return baskets.named(rules, item="product", other="suggestion")
 
 
 def _new_to_customer(model: Recommender, lines: DataFrame) -> DataFrame:
