@@ -293,6 +293,20 @@ def test_each_facet_raises_a_review_alone_and_a_burst_cannot_vouch_for_itself(sp
     assert len(reviewed) == 304 and all(row[row.reason] >= 1 for row in reviewed)
 
 
+def test_a_new_city_never_inherits_the_count_of_another(spark, tmp_path):
+    visits = Counter({f"Town {n}": 1 + n % 3 for n in range(1500)} | {"Home": 100})
+    arriving = [*visits, *(f"Elsewhere {n}" for n in range(100))]
+    inbox, output, checkpoint = (str(tmp_path / name) for name in ("in", "out", "checkpoint"))
+    for product, cities in (("Cable", visits.elements()), ("Lamp", arriving)):
+        rows = [(7, product, 10.0, city, None) for city in (*cities, *[None] * 200)]
+        spark.createDataFrame(rows, PURCHASE).write.mode("append").parquet(inbox)
+        stream = watch_parquet(spark, inbox)
+        anomalies.start_anomaly_scoring(stream, output, checkpoint, DRAIN).awaitTermination()
+    scored = anomalies.score_table(spark, output).read().where("product = 'Lamp'")
+    expected = {city: math.log(100.1 / (visits[city] + 0.1)) / 6 for city in arriving} | {None: 0}
+    assert {row.city: row.city_for_user for row in scored.collect()} == pytest.approx(expected)
+
+
 def test_every_streamed_purchase_gets_one_finite_score(spark, awkward_dir):
     scored = predictions.purchase_anomaly_scores(spark, awkward_dir)
     landed = load_table(spark, awkward_dir, "landed_purchases").drop("landed_at")

@@ -28,8 +28,6 @@ _BANDS_PER_DOUBLING = 4
 _PRICE_BAND = (
     f"IF(price > 0 AND price < double('inf'), floor(log2(price) * {_BANDS_PER_DOUBLING}), NULL)"
 )
-# Cities are counted by slot, which bounds the profile of a user who is seen everywhere.
-_CITY_SLOT = "IF(city IS NULL, NULL, pmod(hash(city), 1024))"
 # Until a context has many purchases, its prices are assumed to vary by about a doubling.
 _PRIOR_PURCHASES = 3
 # A value that was never seen counts as seen this often.
@@ -48,8 +46,16 @@ def _by_distance(profile: Column, band: Column) -> Column:
 
 def _by_rarity(profile: Column, value: Column) -> Column:
     """Log odds of the commonest value against this one."""
-    seen = F.when(value.isNotNull(), F.coalesce(profile.counts[value], F.lit(0)))
-    return F.ln((profile.most + _UNSEEN_COUNT) / (seen + _UNSEEN_COUNT))
+    return _rarity(value, profile.counts[value], profile.most)
+
+
+def _rarity(value: Column, count: Column, most: Column) -> Column:
+    seen = F.when(value.isNotNull(), F.coalesce(count, F.lit(0)))
+    return F.ln((most + _UNSEEN_COUNT) / (seen + _UNSEEN_COUNT))
+
+
+def _scaled(log_odds: Column) -> Column:
+    return F.greatest(log_odds / _REVIEW_LOG_ODDS, F.lit(0.0))
 
 
 class _Facet(NamedTuple):
@@ -60,13 +66,12 @@ class _Facet(NamedTuple):
 
 _FACETS_BY_CONTEXT = {
     "product": [_Facet("price_for_product", _PRICE_BAND, _by_distance)],
-    "user_id": [
-        _Facet("price_for_user", _PRICE_BAND, _by_distance),
-        _Facet("city_for_user", _CITY_SLOT, _by_rarity),
-    ],
+    "user_id": [_Facet("price_for_user", _PRICE_BAND, _by_distance)],
     "city": [_Facet("hour_for_city", "hour(event_time)", _by_rarity)],
 }
-_FACETS = [*(f.name for facets in _FACETS_BY_CONTEXT.values() for f in facets), "kind_of_price"]
+_FACETS = ["price_for_product", "price_for_user", "city_for_user", "hour_for_city", "kind_of_price"]
+# Unlike bands and hours, cities have no bound, so their counts stay rows and never enter a profile.
+_USER_CITY = ["user_id", "city"]
 
 
 def score_table(spark: SparkSession, output: str) -> AppendTable:
@@ -92,17 +97,18 @@ def start_anomaly_scoring(
     spark = purchases.sparkSession
     scores = score_table(spark, output)
     models = {context: _count_table(spark, output, context) for context in _FACETS_BY_CONTEXT}
+    cities = _city_table(spark, output)
 
     def score_and_learn(batch: DataFrame, batch_id: int) -> None:
         scored = batch
         for context, model in models.items():
-            touched = batch.select(context).distinct()
-            counts = model.read(narrow=partial(lookup, table=touched, keys=[context], how="semi"))
-            scored = _with_facets(scored, context, counts)
+            scored = _with_facets(scored, context, _history(model, batch, context))
+        scored = _with_city_for_user(scored, _history(cities, batch, "user_id"))
         # Scores are committed first, so a replay never meets a model that has seen its rows.
         scores.commit(_with_verdict(scored, review_score), batch_id)
         lessons = (partial(m.commit, _counts(batch, c), batch_id) for c, m in models.items())
-        concurrently(spark, *lessons)
+        visits = batch.select(*_USER_CITY).na.drop().groupBy(*_USER_CITY).count()
+        concurrently(spark, *lessons, partial(cities.commit, visits, batch_id))
 
     timed = with_event_time(purchases.select(*PURCHASE.names))
     return for_each_batch(timed, score_and_learn, checkpoint, trigger)
@@ -114,6 +120,17 @@ def _count_table(spark: SparkSession, output: str, context: str) -> SumTable:
     return SumTable(spark, f"{output}/model/{context}", schema, list(keys), cluster_by=context)
 
 
+def _city_table(spark: SparkSession, output: str) -> SumTable:
+    schema = schema_of(**{key: PURCHASE[key].dataType for key in _USER_CITY}, count=LongType())
+    return SumTable(spark, f"{output}/model/user_city", schema, _USER_CITY, cluster_by="user_id")
+
+
+def _history(model: SumTable, batch: DataFrame, context: str) -> DataFrame:
+    """The stored counts of each ``context`` that occurs in ``batch``."""
+    touched = batch.select(context).distinct()
+    return model.read(narrow=partial(lookup, table=touched, keys=[context], how="semi"))
+
+
 def _counts(purchases: DataFrame, context: str) -> DataFrame:
     """How often each value of each facet came in each ``context``."""
     observations = ", ".join(
@@ -131,10 +148,18 @@ def _with_facets(purchases: DataFrame, context: str, counts: DataFrame) -> DataF
     profiles = _profiles(counts, context).groupBy(context).agg(*by_name)
     log_odds = {f.name: f.log_odds(F.col(f.name), F.expr(f"int({f.value})")) for f in facets}
     return lookup(purchases, profiles, [context]).withColumns(
-        {name: F.greatest(odds / _REVIEW_LOG_ODDS, F.lit(0.0)) for name, odds in log_odds.items()}
+        {name: _scaled(odds) for name, odds in log_odds.items()}
     )
 
 
+def _with_city_for_user(purchases: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add how much rarer each purchase's city is than its user's commonest."""
+    most = counts.groupBy("user_id").agg(F.max("count").alias("most"))
+    known = lookup(lookup(purchases, most, ["user_id"]), counts, _USER_CITY)
+    log_odds = _rarity(F.col("city"), F.col("count"), F.col("most"))
+    return known.withColumn("city_for_user", _scaled(log_odds)).drop("count", "most")
+
+
 def _profiles(counts: DataFrame, context: str) -> DataFrame:
     """Per context and facet: the counts and their maximum, the median and the mean distance."""
     values = Window.partitionBy(context, "facet")
