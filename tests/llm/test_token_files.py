@@ -75,6 +75,21 @@ def test_each_order_of_context_saves_bits():
     assert bits_per_id(rng.integers(1 << 20, size=size)) > 20
 
 
+def test_every_id_of_a_large_alphabet_is_a_context_of_its_own():
+    rng, alphabet = np.random.default_rng(0), 30_000
+    first = rng.integers(alphabet, size=1 << 20)
+    # Every second id follows from the one before it. Without that knowledge an id takes 14.9 bits.
+    pairs = np.stack([first, rng.permutation(alphabet)[first]], axis=1).ravel()
+    assert bits_per_id(pairs) < 11
+
+
+def test_a_pattern_that_starts_late_in_a_block_is_learned():
+    rng, lanes, steps = np.random.default_rng(0), 5760, 360
+    early = rng.integers(64, size=(lanes, steps // 2))
+    late = 64 + (early[:, -1:] + np.cumsum(rng.integers(1, 5, early.shape), axis=1)) % 64
+    assert bits_per_id(np.hstack([early, late]).ravel()) < 5
+
+
 def test_damage_anywhere_in_a_block_is_noticed():
     block = encode_block(np.arange(50) % 7)
     for at in range(len(block)):

@@ -14,7 +14,7 @@ import zlib
 
 import numpy as np
 
-_MAGIC = b"TWC1"
+_MAGIC = b"TWC2"
 # Magic, number of ids, size of the alphabet, number of lanes, CRC-32 of the ids.
 _HEADER = struct.Struct("<4sIIII")
 
@@ -25,12 +25,12 @@ _WORD_BITS = 32
 _WORD = 1 << _WORD_BITS
 
 _MAX_ALPHABET = 1 << (_ROW_BITS - 1)
-# Under 512 rows, so that their running frequencies fit 31 bits.
-_ORDER1_CELLS = (1 << 18) - 1
+_IN_ROW = (1 << _ROW_BITS) - 1
+_ORDER0_BITS = 26
 _ORDER2_SLOTS = 1 << 16
-_SIGNPOST_BITS = 11
 # How many observations of a context count as much as the order-0 distribution.
 _ORDER0_EVIDENCE = 32
+_LONGEST_REFRESH_GAP = 64
 _CONFIDENCE_STATES = 32
 
 
@@ -46,7 +46,7 @@ def encode_block(ids: np.ndarray) -> bytes:
     lanes = math.isqrt(16 * len(ids))
     steps = -(-len(ids) // lanes)
     grid = np.pad(symbols, (0, lanes * steps - len(ids))).reshape(lanes, steps).T.copy()
-    model, coder = _Model(len(alphabet), lanes, steps), _Encoder(lanes, steps)
+    model, coder = _Model(len(alphabet), lanes), _Encoder(lanes, steps)
     for row in grid:
         coder.put(*model.observe(row))
     word_counts, words = coder.finish()
@@ -66,10 +66,10 @@ def decode_block(block: bytes) -> np.ndarray:
     words = np.frombuffer(body, "<u4", offset=_HEADER.size + alphabet.nbytes + word_counts.nbytes)
 
     grid = np.empty((-(-count // lanes), lanes), "<u4")
-    model, coder = _Model(alphabet_size, lanes, len(grid)), _Decoder(word_counts, words)
+    model, coder = _Model(alphabet_size, lanes), _Decoder(word_counts, words)
     for row in grid:
-        symbols = model.symbols_at(coder.positions())
-        coder.take(*model.observe(symbols))
+        symbols, entries = model.symbols_at(coder.positions())
+        coder.take(*model.observe(symbols, entries))
         row[:] = _gather(alphabet, symbols)
     ids = grid.T.ravel()[:count]
     if zlib.crc32(ids) != ids_checksum:
@@ -96,101 +96,164 @@ def _gather(table: np.ndarray, places: np.ndarray) -> np.ndarray:
     return table.take(places, mode="wrap")
 
 
+def _last_at_most(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The last place in the sorted ``table`` that does not exceed each key."""
+    # Keys in order find their part of the table in the processor's cache.
+    bits = len(keys).bit_length()
+    ordered = np.sort(keys << bits | np.arange(len(keys)))
+    places = np.empty(len(keys), np.intp)
+    places[ordered & ((1 << bits) - 1)] = table.searchsorted(ordered >> bits, side="right") - 1
+    return places
+
+
+class _Frequencies:
+    """Orders 0 and 1 mixed: a row of ``2**_ROW_BITS`` for every previous symbol.
+
+    Only the pairs that were seen have an entry, besides one for symbol 0 that opens each row. A
+    symbol's width is 1, plus its part of the row's share for order 0, plus the mass of its entry.
+    """
+
+    def __init__(self, symbols: int):
+        self._symbols = symbols
+        self._pairs = np.arange(symbols, dtype=np.int64) << _ROW_BITS
+        self._counts = np.zeros(symbols, np.int64)
+        # Symbols are numbered by frequency, so Zipf's law serves until there are counts.
+        self._order0 = 4096 // np.arange(8, symbols + 8, dtype=np.int64) + 1
+        self._mix()
+
+    def learn(self, pairs: np.ndarray) -> None:
+        """Count ``pairs``, each a context shifted by ``_ROW_BITS`` and the symbol after it."""
+        pairs, counts = np.unique(pairs, return_counts=True)
+        np.add.at(self._order0, pairs & _IN_ROW, 16 * counts)
+        places = self._pairs.searchsorted(pairs, side="right")
+        is_known = self._pairs[places - 1] == pairs
+        known, new = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+        self._counts[places[known] - 1] += counts[known]
+        self._pairs = np.insert(self._pairs, places[new], pairs[new])
+        self._counts = np.insert(self._counts, places[new], counts[new])
+        self._mix()
+
+    def intervals(
+        self, contexts: np.ndarray, symbols: np.ndarray, entries: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Where each symbol starts and stops in its row. Known ``entries`` spare the search."""
+        pairs = contexts << _ROW_BITS | symbols
+        if entries is None:
+            entries = _last_at_most(self._pairs, pairs)
+        shares, through = _gather(self._shares, contexts), _gather(self._through, entries)
+        own = _gather(self._masses, entries) * (_gather(self._pairs, entries) == pairs)
+        low, high = self._below(shares, symbols), self._below(shares, symbols + 1)
+        return low + through - own, high + through
+
+    def find(self, contexts: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The symbol at each place of a row, and the row's last entry up to that symbol."""
+        if self._starts is None:
+            below = self._below(self._shares[self._pairs >> _ROW_BITS], self._pairs & _IN_ROW)
+            self._starts = (self._pairs & ~_IN_ROW) + below + self._through - self._masses
+        entries = _last_at_most(self._starts, contexts << _ROW_BITS | places)
+        symbols, shares = _gather(self._pairs, entries) & _IN_ROW, _gather(self._shares, contexts)
+        rest = places - _gather(self._through, entries)
+        # Between two entries only order 0 has a say, and bisection finds the symbol.
+        unseen = np.flatnonzero(self._below(shares, symbols + 1) <= rest)
+        shares, rest, found = shares[unseen], rest[unseen], np.zeros(len(unseen), np.int64)
+        for bit in reversed(range((self._symbols - 1).bit_length())):
+            further = np.minimum(found + (1 << bit), self._symbols)
+            found += (self._below(shares, further) <= rest) * (1 << bit)
+        symbols[unseen] = found
+        return symbols, entries
+
+    def _below(self, shares: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """The width of all lesser symbols in rows with these ``shares``, without their entries."""
+        return (_gather(self._running, symbols) * shares >> _ORDER0_BITS) + symbols
+
+    def _mix(self) -> None:
+        running = np.concatenate([[0], np.cumsum(self._order0)])
+        self._running = (running << _ORDER0_BITS) // running[-1]
+        firsts = np.flatnonzero(self._pairs & _IN_ROW == 0)
+        lengths = np.diff(firsts, append=len(self._pairs))
+        room = (1 << _ROW_BITS) - self._symbols
+        quarter = (room << 30) // (np.add.reduceat(self._counts, firsts) + _ORDER0_EVIDENCE)
+        # Each pair leaves three quarters of a count to order 0, as a pair seen once says little.
+        self._masses = np.maximum(4 * self._counts - 3, 0) * np.repeat(quarter, lengths) >> 32
+        in_rows = np.add.reduceat(self._masses, firsts)
+        self._through = np.cumsum(self._masses) - np.repeat(np.cumsum(in_rows) - in_rows, lengths)
+        self._shares = room - in_rows
+        self._starts = None
+
+
 class _Model:
     """Gives the next symbol of every lane an interval of ``2**_TOTAL_BITS``.
 
     Three predictions are mixed. Order 0 is the frequency of each symbol so far. Order 1 is its
-    frequency after the last symbol, and outweighs order 0 as that context is seen more; the rarer
-    symbols share one context. Order 2 guesses the symbol that last followed the last two. Its
-    weight is the share of probability that it has earned in the same state of confidence: its
-    streak in this context and its last three hits in this lane.
+    frequency after the last symbol, and outweighs order 0 as that context is seen more. Order 2
+    guesses the symbol that last followed the last two. Its weight is the share of probability that
+    it has earned in the same state of confidence: its streak in this context and its last three
+    hits in this lane.
 
     The guesses change at every step. Frequencies and weights are brought up to date whenever the
-    steps taken have doubled, for as long as that many steps remain to profit. All arithmetic is
-    exact, so every machine decodes alike.
+    steps taken have doubled, and after ``_LONGEST_REFRESH_GAP`` steps at the latest, to the end of
+    the block. All arithmetic is exact, so every machine decodes alike.
     """
 
-    def __init__(self, symbols: int, lanes: int, steps: int):
-        self._symbols = symbols
-        self._contexts = max(1, min(symbols, min(_ORDER1_CELLS, lanes * steps) // symbols))
-        self._counts = np.zeros((self._contexts, symbols), np.int64)
+    def __init__(self, symbols: int, lanes: int):
+        self._frequencies = _Frequencies(symbols)
+        self._new_pairs = []
         self._guesses = np.zeros(_ORDER2_SLOTS, np.int32)
         self._earned = np.full(_CONFIDENCE_STATES, 1 << (_WEIGHT_BITS - 2))
         self._uses = np.ones(_CONFIDENCE_STATES, np.int64)
-        self._last = self._before_last = self._recent_hits = np.zeros(lanes, np.int32)
-        self._refreshes = [1 << bit for bit in range(2, steps.bit_length() - 1)]
-        self._step = 0
-        self._refresh()
+        self._weights = self._earned.astype(np.int32)
+        self._last = self._before_last = np.zeros(lanes, np.int64)
+        self._recent_hits = np.zeros(lanes, np.int32)
+        self._step, self._next_refresh = 0, 4
         self._predict()
 
-    def symbols_at(self, positions: np.ndarray) -> np.ndarray:
-        """The symbol whose interval holds each lane's position."""
-        below_guess = _gather(self._cumulative, self._row + self._guess)
-        guess_start = (below_guess - self._floor) * self._scale
+    def symbols_at(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The symbol whose interval holds each lane's position, and its entry for ``observe``."""
+        guess_start = self._frequencies.intervals(self._last, self._guess)[0] * self._scale
         unboosted = np.minimum(positions, np.maximum(positions - self._boost, guess_start))
-        in_table = (unboosted / self._scale).astype(np.int32) + self._floor
-        if self._signposts is None:
-            stretches = np.diff((self._cumulative - 1) >> _SIGNPOST_BITS)
-            self._signposts = np.repeat(np.arange(len(stretches), dtype=np.int32), stretches)
-        # A signpost names the cell at the start of its stretch. Only rare symbols need a search.
-        cells, ends = _gather(self._signposts, in_table >> _SIGNPOST_BITS), self._cumulative[1:]
-        further = np.flatnonzero(_gather(ends, cells) <= in_table)
-        cells[further] = ends.searchsorted(in_table[further], side="right")
-        return cells - self._row
-
-    def observe(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return self._frequencies.find(self._last, (unboosted / self._scale).astype(np.int64))
+
+    def observe(
+        self, symbols: np.ndarray, entries: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The start and size of the intervals of ``symbols``. The model then learns from them."""
-        cell = (self._row + symbols).astype(np.intp)
-        low, high = _gather(self._cumulative, cell), _gather(self._cumulative[1:], cell)
+        symbols = symbols.astype(np.int64, copy=False)
+        low, high = self._frequencies.intervals(self._last, symbols, entries)
         hit = symbols == self._guess
         boost = self._boost * hit
-        start = (low - self._floor) * self._scale + self._boost * (self._guess < symbols)
+        start = low * self._scale + self._boost * (self._guess < symbols)
         size = (high - low) * self._scale + boost
 
+        self._tally(symbols, np.flatnonzero(hit), size)
         self._guesses[self._slot] = symbols << 2 | np.minimum(self._streak * hit + 1, 3)
         self._recent_hits = (self._recent_hits << 1 | hit) & 7
         self._before_last, self._last = self._last, symbols
         self._step += 1
-        if self._refreshes:
-            self._tally(cell, np.flatnonzero(hit), size)
-            if self._step == self._refreshes[0]:
-                del self._refreshes[0]
-                self._refresh()
+        if self._step == self._next_refresh:
+            self._refresh()
         self._predict()
         return start.astype(np.uint64), size.astype(np.uint64)
 
     def _predict(self) -> None:
-        context = np.minimum(self._last, self._contexts - 1)
-        self._row, self._floor = context * self._symbols, context << _ROW_BITS
-        pair = self._before_last * 40503 + self._last
-        self._slot = (pair & (_ORDER2_SLOTS - 1)).astype(np.intp)
+        self._slot = (self._before_last * 40503 + self._last) & (_ORDER2_SLOTS - 1)
         entry = _gather(self._guesses, self._slot)
         self._guess, self._streak = entry >> 2, entry & 3
         self._state = self._recent_hits << 2 | self._streak
         weight = _gather(self._weights, self._state)
         self._scale, self._boost = (1 << _WEIGHT_BITS) - weight, weight << _ROW_BITS
 
-    def _tally(self, cell: np.ndarray, hits: np.ndarray, size: np.ndarray) -> None:
-        np.add.at(self._counts.ravel(), cell, 1)
+    def _tally(self, symbols: np.ndarray, hits: np.ndarray, size: np.ndarray) -> None:
+        self._new_pairs.append(self._last << _ROW_BITS | symbols)
         shares = (self._boost[hits].astype(np.int64) << _WEIGHT_BITS) // size[hits]
         np.add.at(self._earned, self._state[hits], shares)
         self._uses += np.bincount(self._state, minlength=_CONFIDENCE_STATES)
 
     def _refresh(self) -> None:
-        """Mix orders 0 and 1 into running frequencies: none zero, and ``2**_ROW_BITS`` a row."""
-        # Symbols are numbered by frequency, so Zipf's law serves until there are counts.
-        order0 = 16 * self._counts.sum(axis=0) + 4096 // np.arange(8, self._symbols + 8) + 1
-        mixed = self._counts << 16
-        mixed += (order0 * _ORDER0_EVIDENCE << 16) // order0.sum()
-        room = (1 << _ROW_BITS) - self._symbols
-        mixed *= (room << 40) // mixed.sum(axis=1, keepdims=True)
-        mixed >>= 40
-        mixed[:, 0] += room - mixed.sum(axis=1)
-        self._cumulative = np.zeros(mixed.size + 1, np.int32)
-        np.cumsum(mixed.ravel().astype(np.int32) + 1, dtype=np.int32, out=self._cumulative[1:])
-        self._signposts = None
+        self._frequencies.learn(np.concatenate(self._new_pairs))
+        self._new_pairs = []
         weights = np.clip(self._earned // self._uses, 1, (1 << _WEIGHT_BITS) - 1)
         self._weights = weights.astype(np.int32)
+        self._next_refresh += min(self._step, _LONGEST_REFRESH_GAP)
 
 
 class _Encoder:
