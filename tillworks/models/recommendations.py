@@ -15,13 +15,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.frames import union_batches
+from tillworks.operators.frames import spread, union_batches
 from tillworks.operators.incidence import SMALL_GROUP_LIMIT, Incidence, index_groups
 from tillworks.operators.ordering import largest_first, top_per_group, with_position
 from tillworks.operators.overlap import both_ways, close_meetings, overlapping_pairs
 from tillworks.operators.ranges import explode_range
 from tillworks.operators.recency import with_age
-from tillworks.session import concurrently
+from tillworks.session import concurrently, fit_tasks
 from tillworks.sources.scratch import materialize
 
 # A weaker link than this is taken for chance.
@@ -31,6 +31,11 @@ MIN_CONFIDENCE = 0.0078125
 _PRIOR_BASKETS = 5
 # Confidence is summed in whole millionths, so scores don't depend on the order of addition.
 _POINTS = 1_000_000
+# A vote is one number: a rank, and in the low bits its points or the mark of an owned product.
+_POINT_BITS = _POINTS.bit_length()
+_OWNED = (1 << _POINT_BITS) - 1
+# A customer's votes are counted in one part for every so many products that they own.
+_OWNED_PER_PART = 128
 
 
 class Recommender(NamedTuple):
@@ -62,6 +67,7 @@ class Recommendations(NamedTuple):
 
 def learn(lines: DataFrame) -> Recommender:
     """A recommender from valid order lines."""
+    fit_tasks(lines)
     lines = lines.where("product IS NOT NULL")
     (catalog, owned), baskets = concurrently(
         lines.sparkSession,
@@ -75,28 +81,8 @@ def learn(lines: DataFrame) -> Recommender:
 
 
 def recommend(model: Recommender, k: int = 10) -> DataFrame:
-    """Each customer's ``k`` best products among those they don't own.
-
-    For someone who owns n products, the k most popular others are among the first n + k ranks.
-    The same holds within a bundle. No product beyond those can make the list unless a rule
-    suggests it.
-    """
-    sizes = model.owned.groupBy("customer_id").count()
-    popular = explode_range(sizes, F.lit(1), F.col("count") + k, "rank")
-    suggested = model.owned.join(model.rules, "rank")
-    candidates = union_batches(
-        model.owned.withColumn("owned", F.lit(True)),
-        popular.selectExpr("customer_id", "rank", "0L AS points"),
-        suggested.selectExpr("customer_id", "suggested_rank AS rank", "points"),
-    )
-    scored = _unowned(candidates) if model.bundles is None else _with_bundles(model, candidates, k)
-    best = top_per_group(scored, ["customer_id"], [F.desc("points"), "rank"], k)
-    popularity = f"{MIN_CONFIDENCE} * (1 - rank / {model.catalog.count() + 1})"
-    named = best.join(model.catalog, "rank").withColumn(
-        "score", F.expr(f"greatest(points / {_POINTS}, {popularity})")
-    )
-    listed = top_per_group(named, ["customer_id"], largest_first("score", "product"), k)
-    return listed.select("customer_id", "position", "product", "score")
+    """Each customer's ``k`` best products among those they don't own."""
+    return _lists(model, k).drop("rank")
 
 
 def backtest_recommendations(lines: DataFrame, k: int = 10, days: int = 90) -> Recommendations:
@@ -106,7 +92,7 @@ def backtest_recommendations(lines: DataFrame, k: int = 10, days: int = 90) -> R
     model = learn(lines.where(f"age >= {days}"))
     lists, bought_later = concurrently(
         spark,
-        lambda: materialize(recommend(model, k), "lists"),
+        lambda: materialize(_lists(model, k), "lists"),
         lambda: materialize(_new_to_customer(model, lines.where(f"age < {days}")), "held-out"),
     )
     testable = bought_later.select("customer_id").distinct()
@@ -117,16 +103,18 @@ def backtest_recommendations(lines: DataFrame, k: int = 10, days: int = 90) -> R
         spark,
         testable.count,
         lambda: _customers_hit(lists, bought_later),
-        lambda: _customers_hit(recommend(popularity_only, k), bought_later),
+        lambda: _customers_hit(_best(popularity_only, k), bought_later),
     )
-    return Recommendations(lists, *counts)
+    return Recommendations(lists.drop("rank"), *counts)
 
 
 def _ownership(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     bought = materialize(lines.select("customer_id", "product").distinct(), "bought")
     ranked = with_position(bought.groupBy("product").count(), largest_first("count", "product"))
     catalog = materialize(ranked.selectExpr("product", "position AS rank"), "catalog")
-    return catalog, bought.join(catalog, "product").drop("product")
+    # The owners of a product get the same votes, which compress well when they lie side by side.
+    owned = bought.join(catalog, "product").drop("product").sortWithinPartitions("rank")
+    return catalog, materialize(owned, "owned")
 
 
 def _points(shared: str) -> str:
@@ -183,16 +171,77 @@ def _bundles(baskets: Incidence, catalog: DataFrame) -> tuple[DataFrame, DataFra
     return placed.drop("item_groups"), materialize(rules, "bundle-rules")
 
 
-def _unowned(candidates: DataFrame) -> DataFrame:
+def _best(model: Recommender, k: int) -> DataFrame:
+    """The rank and points of each customer's ``k`` best products among those they don't own.
+
+    For someone who owns n products, the k most popular others are among the first n + k ranks.
+    The same holds within a bundle. No product beyond those can make the list unless a rule
+    suggests it.
+
+    All votes of an owned product go to its customer in one row, a ballot. They are unpacked only
+    in the task that counts them, and no more than ``k`` candidates of a part leave it.
+    """
+    sizes = model.owned.groupBy("customer_id").count()
+    sizes = sizes.withColumn("parts", F.ceil(F.col("count") / _OWNED_PER_PART))
+    sizes = materialize(sizes, "owned-counts")
+    split = sizes.where("parts > 1").drop("count")
+    split = materialize(split.hint("rebalance"), "split-customers")
+
+    ranks = f"sequence(part + 1, least(count + {k}, {model.catalog.count()}), parts)"
+    popular = sizes.withColumn("part", F.expr("explode(sequence(0L, parts - 1))")).selectExpr(
+        "customer_id", "part", f"transform({ranks}, rank -> {_vote('rank')}) AS votes"
+    )
+    suggestions = model.rules.groupBy("rank").agg(
+        F.collect_list(F.expr(_vote("suggested_rank", "points"))).alias("votes")
+    )
+    cast = model.owned.join(materialize(suggestions, "suggestions"), "rank", "left").selectExpr(
+        "customer_id", f"concat(array({_vote('rank', _OWNED)}), coalesce(votes, array())) AS votes"
+    )
+    ballots = union_batches(popular, _in_parts(cast, split))
+    scored = _unowned(ballots) if model.bundles is None else _with_bundles(model, ballots, split, k)
+    for group in (["customer_id", "part"], ["customer_id"]):
+        scored = top_per_group(scored, group, [F.desc("points"), "rank"], k).drop("position")
+    return scored.drop("part")
+
+
+def _lists(model: Recommender, k: int) -> DataFrame:
+    popularity = f"{MIN_CONFIDENCE} * (1 - rank / {model.catalog.count() + 1})"
+    named = _best(model, k).join(model.catalog, "rank").withColumn(
+        "score", F.expr(f"greatest(points / {_POINTS}, {popularity})")
+    )
+    listed = top_per_group(named, ["customer_id"], largest_first("score", "product"), k)
+    return listed.select("customer_id", "position", "product", "score", "rank")
+
+
+def _vote(rank: str, points: str | int = 0) -> str:
+    return f"shiftleft(bigint({rank}), {_POINT_BITS}) + {points}"
+
+
+def _in_parts(ballots: DataFrame, split: DataFrame) -> DataFrame:
+    """Add the ``part`` that counts each ballot. Votes of ``split`` customers are dealt by rank."""
+    pieces = "IF(parts IS NULL, array(votes), transform(votes, vote -> array(vote)))"
+    part = f"(shiftright(votes[0], {_POINT_BITS}) - 1) % coalesce(parts, 1)"
+    return (
+        ballots.join(split, "customer_id", "left")
+        .selectExpr("customer_id", "parts", f"explode({pieces}) AS votes")
+        .selectExpr("customer_id", f"{part} AS part", "votes")
+    )
+
+
+def _unowned(ballots: DataFrame) -> DataFrame:
     """The total points of each candidate that its customer does not own."""
+    points = F.col("vote").bitwiseAND(_OWNED)
     return (
-        candidates.groupBy("customer_id", "rank")
-        .agg(F.sum("points").alias("points"), F.count("owned").alias("owned"))
-        .where("owned = 0")
+        spread(ballots, "customer_id", "part", factor=2)
+        .select("customer_id", "part", F.explode("votes").alias("vote"))
+        .groupBy("customer_id", "part", F.shiftright("vote", _POINT_BITS).alias("rank"))
+        .agg(F.sum(points).alias("points"), F.max(points).alias("highest"))
+        .where(f"highest < {_OWNED}")
+        .drop("highest")
     )
 
 
-def _with_bundles(model: Recommender, candidates: DataFrame, k: int) -> DataFrame:
+def _with_bundles(model: Recommender, ballots: DataFrame, split: DataFrame, k: int) -> DataFrame:
     """As :func:`_unowned`, with the points and the leading products of every suggested bundle."""
     suggested = (
         model.owned.join(model.bundle_rules, "rank")
@@ -207,13 +256,13 @@ def _with_bundles(model: Recommender, candidates: DataFrame, k: int) -> DataFram
     leaders = (
         explode_range(wanted, F.lit(1), last, "position")
         .join(model.bundles, ["bundle", "position"])
-        .selectExpr("customer_id", "rank", "0L AS points")
+        .selectExpr("customer_id", f"array({_vote('rank')}) AS votes")
     )
     return (
-        _unowned(union_batches(candidates, leaders))
+        _unowned(union_batches(ballots, _in_parts(leaders, split)))
         .join(model.bundles, "rank", "left")
         .join(suggested, ["customer_id", "bundle"], "left")
-        .selectExpr("customer_id", "rank", "points + coalesce(bundle_points, 0) AS points")
+        .selectExpr("customer_id", "part", "rank", "points + coalesce(bundle_points, 0) AS points")
     )
 
 
@@ -224,11 +273,12 @@ def _new_to_customer(model: Recommender, lines: DataFrame) -> DataFrame:
         .select("customer_id", "product")
         .distinct()
         .join(model.catalog, "product", "left")
+        .drop("product")
         .join(model.owned, ["customer_id", "rank"], "anti")
         .join(model.owned.select("customer_id").distinct(), "customer_id", "semi")
     )
 
 
 def _customers_hit(lists: DataFrame, bought: DataFrame) -> int:
-    hits = lists.join(bought, ["customer_id", "product"], "semi")
+    hits = lists.join(bought, ["customer_id", "rank"], "semi")
     return hits.select("customer_id").distinct().count()

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import ColumnOrName
-from tillworks.session import SHUFFLE_PARTITIONS
+from tillworks.session import shuffle_partitions
 
 
 def record_count(rows: DataFrame) -> DataFrame:
@@ -35,13 +35,14 @@ def keep_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(parsed))).where(F.isnotnull(name))
 
 
-def spread(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
+def spread(rows: DataFrame, *keys: ColumnOrName, factor: int = 1) -> DataFrame:
     """Shuffle over the session's full number of partitions, by ``keys`` if any are given.
 
     This goes before a step that multiplies rows. Adaptive execution sizes tasks by their input
-    and would otherwise leave all of that work to a few of them.
+    and would otherwise leave all of that work to a few of them. A step that also has to hold the
+    rows that it makes can ask for ``factor`` times as many partitions.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS)), *keys)
+    return rows.repartition(factor * shuffle_partitions(rows.sparkSession), *keys)
 
 
 @contextmanager

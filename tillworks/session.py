@@ -1,5 +1,6 @@
-"""Starting a session, and running several Spark jobs on it at once."""
+"""Starting a session, sizing its tasks, and running several Spark jobs on it at once."""
 
+import math
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -9,11 +10,20 @@ from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_SCAN_PARTITIONS = "spark.sql.files.minPartitionNum"
+_SCAN_PARALLELISM = "spark.sql.leafNodeDefaultParallelism"
+
+# Either holds about 400,000 order lines, which take some 80 MB in a hash table.
+_PARQUET_BYTES_PER_TASK = 4 << 20
+_TEXT_BYTES_PER_TASK = 32 << 20
+# With more tasks than this, a shuffle's tiny blocks cost more than spilling does.
+_MOST_TASKS = 10_000
 
 _settings_lock = Lock()
 _users: Counter[tuple[SparkSession, str]] = Counter()
@@ -40,6 +50,40 @@ def local_sizing(spark: SparkSession) -> dict[str, str]:
     return {SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The partitions of a shuffle, before adaptive execution merges the small ones."""
+    keys = (SHUFFLE_PARTITIONS, _INITIAL_PARTITIONS)
+    return max(int(spark.conf.get(key) or 0) for key in keys)
+
+
+def fit_tasks(rows: DataFrame) -> None:
+    """Give scans and shuffles as many tasks as the files behind ``rows`` call for.
+
+    Spark gives a task up to 128 MB of files and a fixed share of each shuffle. Order lines are
+    twenty times as large in memory as in Parquet, so grouping them would fill the task and spill.
+
+    Plans read these settings only when they run, so they stay in the session. They are never
+    lowered, and adaptive execution still merges the partitions of a small shuffle.
+    """
+    spark = rows.sparkSession
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    needed = 0.0
+    for leaf in map(leaves.apply, range(leaves.size())):
+        if leaf.nodeName() == "LogicalRelation":
+            files = leaf.relation()
+            if files.getClass().getSimpleName() == "HadoopFsRelation":
+                is_parquet = files.toString() == "parquet"
+                share = _PARQUET_BYTES_PER_TASK if is_parquet else _TEXT_BYTES_PER_TASK
+                needed += files.sizeInBytes() / share
+    tasks = min(math.ceil(needed), _MOST_TASKS)
+    with _settings_lock:
+        scans = spark.conf.get(_SCAN_PARTITIONS, None) or spark.conf.get(_SCAN_PARALLELISM, None)
+        if tasks > int(scans or spark.sparkContext.defaultParallelism):
+            spark.conf.set(_SCAN_PARTITIONS, tasks)
+        if tasks > shuffle_partitions(spark):
+            spark.conf.set(_INITIAL_PARTITIONS, tasks)
+
+
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of ``defaults`` that the session does not set itself.
