@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.times import parse_date
 from tillworks.operators.frames import keep_parsed
+from tillworks.operators.screening import possible_matches
 from tillworks.schemas import RAW_TRANSACTION
 
 # The columns that a clean row must have, and those that must be above zero.
@@ -74,10 +75,11 @@ def row_digest() -> Column:
 def not_among(rows: DataFrame, known: DataFrame) -> DataFrame:
     """The ``rows`` whose ``row_digest`` is not in ``known``, of which nothing else is read.
 
-    Finding the matches first lets Spark broadcast the digests of a few ``rows``, where an
-    anti-join would always shuffle those of ``known``.
+    The matches are found first, among the few digests of ``known`` that pass a screen. An
+    anti-join would shuffle all of them, however few the ``rows`` are.
     """
-    matches = known.select("row_digest").join(rows, "row_digest", "semi")
+    candidates = possible_matches(known.select("row_digest"), rows, ["row_digest"])
+    matches = candidates.join(rows, "row_digest", "semi")
     return rows.join(matches, "row_digest", "anti").select(*rows.columns)
 
 

@@ -15,7 +15,7 @@ from tillworks.operators.ordering import with_position
 from tillworks.operators.ranges import explode_range
 from tillworks.plans.deliveries import Warehouse
 from tillworks.session import concurrently
-from tillworks.sources.scratch import materialize, scratch_scope
+from tillworks.sources.scratch import scratch_scope
 from tillworks.sources.versioned import AppendTable
 
 # The dimensions whose members are numbered, and the column that names a member.
@@ -52,7 +52,7 @@ class StarSchema:
         with scratch_scope(spark):
             follows = (partial(self.dimensions[n].follow, clean, f) for n, f in additions.items())
             concurrently(spark, *follows)
-            self.facts.follow(clean, self._new_facts)
+            self.facts.follow(clean, self._new_facts, audit=self.validate)
 
     def member_totals(self) -> DataFrame:
         """The facts and the revenue of every member of every dimension."""
@@ -93,12 +93,11 @@ class StarSchema:
 
     def _new_facts(self, added: DataFrame) -> DataFrame:
         facts = added.withColumn("date_key", _date_key(F.col("transaction_date")))
-        for dimension, column in _NUMBERED.items():
+        # Customers are the likeliest to need a shuffle. By then the other names are only keys.
+        for dimension, column in reversed(_NUMBERED.items()):
             members = self.dimensions[dimension].read().toDF(f"{dimension}_key", column)
             facts = lookup(facts, members, [column])
-        facts = materialize(facts.select(*self.facts.schema.names), "facts")
-        self.validate(facts)
-        return facts
+        return facts.select(*self.facts.schema.names)
 
 
 def _date_key(day: Column) -> Column:

@@ -1,6 +1,6 @@
 """Parquet tables that change by numbered commits, one per micro-batch or delivery.
 
-A commit writes only its own rows, to ``tier=0/version=N``, and counts once Spark has put its
+A commit writes only its own rows, to ``tier=0/version=N``, and counts once it has its
 ``_SUCCESS`` marker there. Readers therefore never see half a commit, a commit cut short is simply
 written again, and one that is repeated changes nothing.
 
@@ -21,6 +21,7 @@ from tillworks.schemas import schema_of
 from tillworks.sources.filesystem import FileSystem
 
 Narrow = Callable[[DataFrame], DataFrame]
+Audit = Callable[[DataFrame], None]
 
 FOLD_EVERY = 16
 
@@ -74,17 +75,18 @@ class VersionedTable:
         complete = self._complete()
         return sorted(map(self._location, set(complete) - set(self._current(complete))))
 
-    def commit(self, rows: DataFrame, version: int) -> bool:
+    def commit(self, rows: DataFrame, version: int, audit: Audit | None = None) -> bool:
         """Store the table's columns of ``rows`` as commit ``version``.
 
-        Returns False, storing nothing, if that already is the newest commit.
+        Returns False, storing nothing, if that already is the newest commit. ``audit`` is given
+        the rows as stored, before any reader sees them. If it raises, they are not committed.
         """
         earlier = self._current(self._complete())
         if earlier and earlier[-1].version == version:
             return False
         if earlier and earlier[-1].version > version:
             raise ValueError(f"{self.path} is at version {earlier[-1].version}, past {version}")
-        self._write(rows, _Folder(0, version))
+        self._write(rows, _Folder(0, version), audit)
         self._tidy(earlier)
         return True
 
@@ -92,7 +94,12 @@ class VersionedTable:
         """Store ``rows`` as the commit after the newest."""
         self.commit(rows, max(self.versions(), default=-1) + 1)
 
-    def follow(self, source: "VersionedTable", derive: Callable[[DataFrame], DataFrame]) -> None:
+    def follow(
+        self,
+        source: "VersionedTable",
+        derive: Callable[[DataFrame], DataFrame],
+        audit: Audit | None = None,
+    ) -> None:
         """Catch up with ``source``: commit ``derive`` of each of its commits that is newer.
 
         A source that merges its folders must be followed at least once per tier of commits.
@@ -103,7 +110,7 @@ class VersionedTable:
             raise ValueError(f"{source.path} no longer has the commits that {self.path} lacks")
         for version in available:
             if version > reached:
-                self.commit(derive(source.changes(version)), version)
+                self.commit(derive(source.changes(version)), version, audit)
 
     def read(self, narrow: Narrow | None = None) -> DataFrame:
         """The table as of its newest commit.
@@ -148,13 +155,16 @@ class VersionedTable:
             reader = reader.option("basePath", self.path)
         return reader.parquet(*map(self._location, folders)).drop("tier")
 
-    def _write(self, rows: DataFrame, folder: _Folder) -> None:
+    def _write(self, rows: DataFrame, folder: _Folder, audit: Audit | None = None) -> None:
         (
             rows.to(self._stored_schema)
             .write.mode("overwrite")
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", audit is None)
             .parquet(self._location(folder))
         )
+        if audit:
+            audit(self._scan([folder]).drop("version"))
+            self._files.write_bytes(f"{self._location(folder)}/_SUCCESS", b"")
         self._written.append(folder)
 
     def _tidy(self, earlier: list[_Folder]) -> None:
