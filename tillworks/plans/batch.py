@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 from tillworks.operators import cleaning, sales
 from tillworks.operators.frames import preview, union_batches
 from tillworks.schemas import CLEAN_TRANSACTION
-from tillworks.session import concurrently
-from tillworks.sources.category_table import read_category_table, replace_category_table
+from tillworks.session import concurrently, fit_tasks
+from tillworks.sources.category_table import (
+    large_categories,
+    read_category_table,
+    replace_category_table,
+)
 from tillworks.sources.csv import read_raw_csv
 from tillworks.sources.parquet import read_parquet, replace_parquet
 
@@ -96,13 +100,13 @@ def publish_batch(raw: DataFrame, tables: BatchTables) -> CleaningCounts:
 def replace_derived_tables(tables: BatchTables) -> None:
     """Replace the copy by category and the curated tables from the flat clean table."""
     clean = tables.clean()
+    fit_tasks(clean)
     writes = [
         partial(replace_parquet, rows, tables.curated_paths[name])
         for name, rows in curate(clean).items()
     ]
-    concurrently(
-        tables.spark, partial(replace_category_table, clean, tables.by_category_path), *writes
-    )
+    copy = partial(replace_category_table, clean, tables.by_category_path, large_categories(clean))
+    concurrently(tables.spark, copy, *writes)
 
 
 def curate(clean: DataFrame) -> dict[str, DataFrame]:

@@ -11,6 +11,7 @@ from pyspark.sql.types import DateType, StringType
 from tillworks.functions.times import parse_loose_date
 from tillworks.operators.cleaning import derive_total_amount, not_among, row_digest
 from tillworks.operators.joins import lookup
+from tillworks.operators.screening import possible_matches
 from tillworks.plans.batch import BatchTables, replace_derived_tables
 from tillworks.reports.quality import rejected_rows
 from tillworks.schemas import CLEAN_TRANSACTION, RAW_TRANSACTION, schema_of
@@ -42,7 +43,9 @@ def repair_dates(tables: BatchTables, quarantine: Quarantine) -> DataFrame:
     held = quarantine.rows.read()
     misdated = held.where("reason = 'bad_date'")
     with scratch_scope(tables.spark):
-        stored = materialize(tables.clean().select(row_digest()), "digests")
+        undated = [name for name in columns if name != "transaction_date"]
+        alike = possible_matches(tables.clean(), misdated, undated)
+        stored = materialize(alike.select(row_digest()), "digests")
         unlogged = materialize(lookup(misdated, quarantine.log.read(), columns, "anti"), "unlogged")
         if not unlogged.isEmpty():
             quarantine.log.commit_next(_outcomes(unlogged, stored))

@@ -14,7 +14,9 @@ from tillworks.operators.cleaning import (
 )
 from tillworks.operators.joins import lookup
 from tillworks.operators.ranges import explode_range
+from tillworks.operators.screening import with_may_match
 from tillworks.schemas import RAW_TRANSACTION
+from tillworks.session import fit_tasks
 from tillworks.sources.scratch import materialize
 
 # What is left after each stage of the cleaning, as an aggregate over the distinct raw rows.
@@ -52,9 +54,17 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
 
     Of equal rows all but one are duplicates, and that one gets the first rule it breaks. Copies
     are counted and expanded again, so a row repeated very often never gathers in one task.
+
+    A valid row whose hash occurs once is clean, so of most rows only that hash is shuffled.
     """
+    fit_tasks(raw)
+    hashed = raw.withColumn("_row_hash", F.xxhash64(*raw.columns))
+    repeated = hashed.groupBy("_row_hash").count().where("count > 1")
+    suspects = with_may_match(hashed, materialize(repeated, "repeated"), ["_row_hash"]).where(
+        F.col("may_match") | rejection_reason().isNotNull()
+    )
     rejected = (
-        count_copies(raw)
+        count_copies(suspects.select(*raw.columns))
         .withColumn("reason", rejection_reason())
         .where("reason IS NOT NULL OR copies > 1")
     )

@@ -5,6 +5,8 @@ the locale of the machine that writes it. So every row holds its true ``category
 is partitioned by ``category_folder``: the category where that is safe, and its digest elsewhere.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -17,6 +19,9 @@ _STORED = schema_of(CLEAN_TRANSACTION, category_folder=StringType())
 # double underscore is kept for digests and for Spark's folder of nulls, and Spark does not list a
 # folder that is named like an unfinished copy.
 _FITS_FOLDER_NAME = r"^(?!__)[ -~]{0,80}(?<!\._COPYING_)\z"
+# A large category has so many rows and this share of all rows, so there are at most a hundred.
+_LARGE_ROWS = 10_000
+_LARGE_SHARE = 0.01
 
 
 def _folder_of(category: Column) -> Column:
@@ -24,10 +29,25 @@ def _folder_of(category: Column) -> Column:
     return F.when(category.rlike(_FITS_FOLDER_NAME), category).otherwise(digest)
 
 
-def replace_category_table(clean: DataFrame, path: str) -> None:
-    """Replace the table at ``path``. Null and empty categories share one folder."""
+def _name_or_empty() -> Column:
+    return F.coalesce("category", F.lit(""))
+
+
+def large_categories(clean: DataFrame) -> list[str]:
+    """The categories of a stored table that are worth a file from every task. Null is empty."""
+    least = max(_LARGE_ROWS, _LARGE_SHARE * clean.count())
+    sizes = clean.groupBy(_name_or_empty()).count()
+    return [name for name, _ in sizes.where(F.col("count") >= least).collect()]
+
+
+def replace_category_table(clean: DataFrame, path: str, large: Sequence[str] = ()) -> None:
+    """Replace the table at ``path``. Null and empty categories share one folder.
+
+    The rows of the ``large`` categories are not shuffled. Naming any makes ``clean`` be read twice.
+    """
     stored = clean.withColumn("category_folder", _folder_of(F.col("category")))
-    replace_partitioned(stored, path, ["category_folder"])
+    in_place = _name_or_empty().isin(*large) if large else None
+    replace_partitioned(stored, path, ["category_folder"], in_place)
 
 
 def read_category_table(spark: SparkSession, path: str, category: str | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
@@ -23,15 +23,23 @@ def replace_parquet(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").parquet(path)
 
 
-def replace_partitioned(rows: DataFrame, path: str, by: Sequence[str]) -> None:
+def replace_partitioned(
+    rows: DataFrame, path: str, by: Sequence[str], in_place: Column | None = None
+) -> None:
     """Replace the whole table at ``path``, with one folder per value of ``by``.
 
     Rebalancing gives a small folder one file and spreads a large one over many tasks. Folders
     of an earlier write never survive, even in a session that overwrites dynamically.
+
+    Rows for which ``in_place`` is true are not rebalanced, but written by the task that reads them.
     """
+    if in_place is None:
+        placed = rows.hint("rebalance", *by)
+    else:
+        stays = in_place.eqNullSafe(True)
+        placed = rows.where(stays).union(rows.where(~stays).hint("rebalance", *by))
     (
-        rows.hint("rebalance", *by)
-        .write.mode("overwrite")
+        placed.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(*by)
         .parquet(path)
