@@ -8,6 +8,7 @@ from tillworks.queries import all_queries
 ROWS = 100_000
 QUERIES = [
     "cleaning_funnel",
+    "dedupe_rows",
 ]
 
 
