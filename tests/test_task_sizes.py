@@ -9,6 +9,7 @@ ROWS = 100_000
 QUERIES = [
     "cleaning_funnel",
     "dedupe_rows",
+    "rejected_transactions",
 ]
 
 
