@@ -10,6 +10,7 @@ QUERIES = [
     "cleaning_funnel",
     "dedupe_rows",
     "rejected_transactions",
+    "cache_reuse",
 ]
 
 
