@@ -11,6 +11,7 @@ QUERIES = [
     "dedupe_rows",
     "rejected_transactions",
     "cache_reuse",
+    "cleaning_audit",
 ]
 
 
