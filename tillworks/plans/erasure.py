@@ -11,8 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.operators.sales import avg_transaction_by_customer
+from tillworks.operators.screening import possible_matches, with_may_match
 from tillworks.plans.batch import BatchTables
-from tillworks.sources.category_table import read_stored_rows, replace_category_table
+from tillworks.session import fit_tasks
+from tillworks.sources.category_table import (
+    large_categories,
+    read_stored_rows,
+    replace_category_table,
+)
 from tillworks.sources.csv import read_served_column, replace_served_csv
 from tillworks.sources.parquet import replace_parquet
 from tillworks.sources.scratch import materialize, scratch_scope
@@ -59,10 +65,13 @@ def erase_customers(
     with scratch_scope(spark):
         # The list may be drawn from the very tables that are about to be replaced.
         listed = materialize(customers.select("customer_id").distinct(), "listed")
-        found = tables.clean().join(listed, "customer_id", "semi")
+        clean = tables.clean()
+        fit_tasks(clean)
+        found = _of_listed(clean, listed)
         counts = ErasureCounts(*found.agg(F.count_distinct("customer_id"), F.count("*")).first())
 
-        replace_category_table(_without_ids(tables.clean(), listed), tables.by_category_path)
+        erased = _without_ids(clean, listed)
+        replace_category_table(erased, tables.by_category_path, large_categories(clean))
         replace_flat_table()
         averages = tables.curated_paths["avg_transaction"]
         replace_parquet(avg_transaction_by_customer(tables.clean()), averages)
@@ -73,10 +82,17 @@ def erase_customers(
     return counts
 
 
+def _of_listed(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    return possible_matches(rows, listed, ["customer_id"]).join(listed, "customer_id", "semi")
+
+
 def _without_ids(clean: DataFrame, listed: DataFrame) -> DataFrame:
-    marked = clean.join(listed.withColumn("listed", F.lit(True)), "customer_id", "left")
+    """Only the rows that may be a listed customer's take part in the join, and in its shuffle."""
+    screened = with_may_match(clean, listed, ["customer_id"])
+    suspects, others = screened.where("may_match"), screened.where("NOT may_match")
+    marked = suspects.join(listed.withColumn("listed", F.lit(True)), "customer_id", "left")
     blanked = {name: F.when(F.isnull("listed"), F.col(name)) for name in _ERASED_COLUMNS}
-    return marked.withColumns(blanked).select(*clean.columns)
+    return marked.withColumns(blanked).select(*clean.columns).union(others.select(*clean.columns))
 
 
 def _verify_gone(listed: DataFrame, folder: str) -> None:
@@ -86,5 +102,5 @@ def _verify_gone(listed: DataFrame, folder: str) -> None:
     stored = reader.schema("customer_id string").parquet(folder)
     ids = stored.select(F.col("_metadata.file_path").alias("file"), "customer_id")
     ids = ids.union(read_served_column(spark, folder, "customer_id"))
-    if left := ids.join(listed, "customer_id", "semi").first():
+    if left := _of_listed(ids, listed).first():
         raise RuntimeError(f"{left.file} still holds a customer who is listed for erasure")
