@@ -12,6 +12,7 @@ QUERIES = [
     "rejected_transactions",
     "cache_reuse",
     "cleaning_audit",
+    "approx_amount_quantiles",
 ]
 
 
