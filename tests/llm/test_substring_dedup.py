@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import frame, in_id_order, odd_documents, prose
+from tests.work import recorded_tasks
 from tillworks.llm.hashing import BASE
 from tillworks.llm.substring_dedup import remove_repeated_passages
 from tillworks.llm.suffix_sort import Suffixes
@@ -88,3 +89,14 @@ def test_odd_rows(spark, rows):
 
 def test_millions_of_bytes_with_an_anchor_each_leave_one(spark):
     assert cleaned(frame(spark, [(1, "z" * 3_000_000)])) == {(1, 3e6, ((1, 3e6),), b"z"): 1}
+
+
+def test_the_edges_of_common_passages_are_not_shuffled_window_by_window(spark, tmp_path):
+    rng, passages = random.Random(0), [prose(seed, 60)[:110] for seed in range(4)]
+    rows = [(i, passages[i % 4].join(rng.randbytes(40).hex() for _ in "<>")) for i in range(1200)]
+    with recorded_tasks(spark, tmp_path) as tasks:
+        assert cleaned(frame(spark, rows), max_anchors=64) == brute_force(rows, 100)
+    by_stage = Counter()
+    for task in tasks:
+        by_stage[task.stage] += task.rows_shuffled
+    assert max(by_stage.values()) < 25 * len(rows)

@@ -11,6 +11,9 @@ the anchors, seed by seed:
    windows are equal exactly if both LCP arrays say so, and the earliest of equal ones is fresh.
 4. Every window of step 1 that is not fresh is cut out of its text.
 
+The windows of a very common seed are anchored again, at seeds nearly as long as they are. Those
+reach beyond a common passage into the text around it, and so tell its occurrences apart.
+
 Hashes only route the work. Which windows are equal is decided on their bytes.
 """
 
@@ -47,6 +50,8 @@ from tillworks.llm.tables import (
 
 # Anchors are found for so many windows at a time, which keeps the arrays in the processor's cache.
 _CHUNK_WINDOWS = 1 << 15
+# Long seeds are counted after their copies have gone, so each segment counts as so many anchors.
+_ANCHORS_PER_DISTINCT_SEGMENT = 16
 
 _STRETCH = "row_key long, start int, stop int, seed long, anchors int"
 _EXCERPT = "id_order long, row_key long, start int, stop int, crowded boolean, text binary"
@@ -66,16 +71,19 @@ def remove_repeated_passages(
     Returns per row: doc_id, n_bytes, the maximal ``removed`` spans (start, stop) and the ``kept``
     bytes. A cut may split a UTF-8 character. Null and short texts come back as they are, null as
     empty. A seed with more than ``max_anchors`` anchors is not brought to one task: its windows
-    are spread by their own bytes, with the same result.
+    are spread by longer seeds, and failing that by their own bytes, with the same result.
     """
     docs = stored(docs)
     texts = docs.select(row_key(docs), doc_id(), id_order(), text_bytes())
 
     def repeated_windows() -> DataFrame:
         excerpts = _suspect_excerpts(texts, min_length, max_anchors)
+        cut = partial(_segments, length=min_length, seed_length=_short_seed(min_length))
+        segments = map_texts(excerpts.where("NOT crowded"), cut, _SEGMENT)
+        told_apart, crowded = _by_long_seeds(excerpts.where("crowded"), min_length, max_anchors)
         fresh = [
-            store(_fresh_by_sorting(excerpts.where("NOT crowded"), min_length), "fresh"),
-            store(_fresh_in_crowds(excerpts.where("crowded"), min_length), "fresh"),
+            store(_fresh_by_sorting(segments.unionByName(told_apart), min_length), "fresh"),
+            store(_fresh_in_crowds(crowded, min_length), "fresh"),
         ]
         # Fresh ranges lie inside suspect ones, so their sorted ends bound the repeated ranges.
         ends = excerpts.select("row_key", "start", "stop").union(fresh[0]).union(fresh[1])
@@ -107,16 +115,28 @@ def _suspect_excerpts(texts: DataFrame, length: int, max_anchors: int) -> DataFr
     return store(map_texts(marked, partial(_excerpts, length=length), _EXCERPT), "excerpts")
 
 
-def _fresh_by_sorting(excerpts: DataFrame, length: int) -> DataFrame:
-    segments = map_texts(excerpts, partial(_segments, length=length), _SEGMENT)
+def _by_long_seeds(excerpts: DataFrame, length: int, max_anchors: int) -> list[DataFrame]:
+    """The first copy of each segment at a long seed: those few enough to sort, and the rest."""
+    cut = partial(_segments, length=length, seed_length=length - length // 8)
+    firsts = (
+        map_texts(excerpts, cut, _SEGMENT)
+        .groupBy("seed", "anchor", "text")
+        .agg(F.min(F.struct("id_order", "row_key", "start")).alias("first"))
+    )
+    segments = store(firsts.select("seed", "first.*", "anchor", "text"), "segments")
+    most = max(max_anchors // _ANCHORS_PER_DISTINCT_SEGMENT, 1)
+    crowded = store(segments.groupBy("seed").count().where(F.col("count") > most), "crowded-seeds")
+    return [segments.join(crowded, "seed", how) for how in ("anti", "semi")]
+
+
+def _fresh_by_sorting(segments: DataFrame, length: int) -> DataFrame:
     find = partial(_fresh_windows, length=length)
     age = ["id_order", "row_key", "start"]
     return map_groups(segments, ["seed"], age, find, "row_key long, start int, stop int")
 
 
-def _fresh_in_crowds(excerpts: DataFrame, length: int) -> DataFrame:
+def _fresh_in_crowds(segments: DataFrame, length: int) -> DataFrame:
     """The first occurrence of each window. Copies are combined before they are shuffled."""
-    segments = map_texts(excerpts, partial(_segments, length=length), _SEGMENT)
     shifts = F.sequence(F.lit(0), F.length("text") - length)
     place = F.struct("id_order", "row_key", (F.col("start") + F.col("shift")).alias("start"))
     return (
@@ -127,11 +147,15 @@ def _fresh_in_crowds(excerpts: DataFrame, length: int) -> DataFrame:
     )
 
 
+def _short_seed(length: int) -> int:
+    return -(-length // 3)
+
+
 def _stretches(batch: pa.RecordBatch, length: int) -> Columns:
     """Each run of windows with one seed. Periodic text gives one run with many anchors."""
     data, offsets = byte_view(batch["text"])
     runs = [np.zeros((5, 0), np.int64)]
-    for text, start, stop, _, seed in _find_anchors(data, offsets, length):
+    for text, start, stop, _, seed in _find_anchors(data, offsets, length, _short_seed(length)):
         first = run_starts(text, seed)
         counts = np.diff(first, append=len(text))
         runs.append([text[first], start[first], stop[first + counts - 1], seed[first], counts])
@@ -159,12 +183,12 @@ def _excerpts(batch: pa.RecordBatch, length: int) -> Columns:
     )
 
 
-def _segments(batch: pa.RecordBatch, length: int) -> Columns:
+def _segments(batch: pa.RecordBatch, length: int, seed_length: int) -> Columns:
     """One row per anchor of these excerpts, leaving out later copies of a whole segment."""
     batch = batch.take(np.lexsort(numbers(batch, "start", "row_key", "id_order")))
     data, offsets = byte_view(batch["text"])
     content, firsts = data.tobytes(), {}
-    for anchors in _find_anchors(data, offsets, length):
+    for anchors in _find_anchors(data, offsets, length, seed_length):
         for text, start, stop, place, seed in anchors.T.tolist():
             firsts.setdefault(content[start : stop + length - 1], (text, start, place, seed))
     text, start, place, seed = np.array(list(firsts.values())).T
@@ -231,13 +255,14 @@ def _cut_out(batch: pa.RecordBatch, length: int) -> Columns:
     )
 
 
-def _find_anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[np.ndarray]:
+def _find_anchors(
+    data: np.ndarray, offsets: np.ndarray, length: int, seed_length: int
+) -> Iterator[np.ndarray]:
     """The anchors of all windows of the texts in ``data``. Of equal seeds the leftmost wins.
 
     Each chunk has five rows: an anchor's text, the start and stop of the range in which its windows
     start, its own place, and its seed. An anchor whose windows lie in two chunks comes in both.
     """
-    seed_length = -(-length // 3)
     place_mask = np.uint64((1 << (_CHUNK_WINDOWS + length).bit_length()) - 1)
     for low in range(0, len(data) - length + 1, _CHUNK_WINDOWS):
         chunk = data[low : low + _CHUNK_WINDOWS + length - 1]
