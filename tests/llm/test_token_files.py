@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from tests.llm.corpora import ODD_TEXTS, frame, in_id_order, odd_documents, prose, tally
+from tillworks.llm import range_coder
 from tillworks.llm.range_coder import CorruptBlockError, decode_block, encode_block
 from tillworks.llm.token_files import read_token_files, with_stream_start, write_token_files
 from tillworks.llm.tokens import WordCache, tokenizer_file
@@ -90,6 +91,23 @@ def test_a_pattern_that_starts_late_in_a_block_is_learned():
     assert bits_per_id(np.hstack([early, late]).ravel()) < 5
 
 
+def test_pairs_of_common_ids_are_found_without_a_search(monkeypatch):
+    ids = np.random.default_rng(0).zipf(1.2, 50_000) % 3000
+    with monkeypatch.context() as patch:
+        patch.setattr(range_coder, "_last_at_most", lambda *_: pytest.fail("searched"))
+        block = encode_block(ids)
+    monkeypatch.setattr(range_coder, "_BITMAP_SYMBOLS", 1)
+    assert encode_block(ids) == block and np.array_equal(decode_block(block), ids)
+
+
+def test_cached_words_that_differ_only_in_the_middle_keep_their_own_ids():
+    library, cached = tokenizers(WORD_BPE)
+    text = " ".join(f"beginning{middle}andending" for middle in ("cat", "dog", "elk", "cat"))
+    for _ in range(2):
+        ids, _ = cached.encode(pa.array([text.encode()]))
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_damage_anywhere_in_a_block_is_noticed():
     block = encode_block(np.arange(50) % 7)
     for at in range(len(block)):

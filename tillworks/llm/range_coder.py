@@ -33,6 +33,11 @@ _ORDER0_EVIDENCE = 32
 _LONGEST_REFRESH_GAP = 64
 _CONFIDENCE_STATES = 32
 
+# Pairs of the commonest so many symbols are found in a bitmap, and the others by binary search.
+_BITMAP_SYMBOLS = 4096
+_QUANTILE_BITS = 16
+_FAN_BITS = 4
+
 
 class CorruptBlockError(ValueError):
     """A block does not match its checksums."""
@@ -48,7 +53,7 @@ def encode_block(ids: np.ndarray) -> bytes:
     grid = np.pad(symbols, (0, lanes * steps - len(ids))).reshape(lanes, steps).T.copy()
     model, coder = _Model(len(alphabet), lanes), _Encoder(lanes, steps)
     for row in grid:
-        coder.put(*model.observe(row))
+        coder.put(*model.observe(*model.locate(row)))
     word_counts, words = coder.finish()
     header = _HEADER.pack(_MAGIC, len(ids), len(alphabet), lanes, zlib.crc32(ids))
     body = b"".join([header, alphabet, word_counts.astype("<u2"), words.astype("<u4")])
@@ -68,8 +73,8 @@ def decode_block(block: bytes) -> np.ndarray:
     grid = np.empty((-(-count // lanes), lanes), "<u4")
     model, coder = _Model(alphabet_size, lanes), _Decoder(word_counts, words)
     for row in grid:
-        symbols, entries = model.symbols_at(coder.positions())
-        coder.take(*model.observe(symbols, entries))
+        symbols, low, high = model.symbols_at(coder.positions())
+        coder.take(*model.observe(symbols, low, high))
         row[:] = _gather(alphabet, symbols)
     ids = grid.T.ravel()[:count]
     if zlib.crc32(ids) != ids_checksum:
@@ -92,8 +97,8 @@ def _rank_by_frequency(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _gather(table: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """``table[places]`` for places known to be valid, without the cost of checking them."""
-    return table.take(places, mode="wrap")
+    """``table[places]`` without the cost of checking them. A place outside reads the nearer end."""
+    return table.take(places, mode="clip")
 
 
 def _last_at_most(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -106,6 +111,39 @@ def _last_at_most(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return places
 
 
+class _PairIndex:
+    """Finds a pair's place in a sorted list by counting the set bits before it in a bitmap."""
+
+    def __init__(self, symbols: int):
+        self._size = min(symbols, _BITMAP_SYMBOLS)
+        self._is_whole = symbols == self._size
+        self._row_words = -(-self._size // 64)
+        self._bits = np.zeros(self._size * self._row_words, np.uint64)
+
+    def update(self, pairs: np.ndarray, firsts: np.ndarray, added: np.ndarray) -> None:
+        """Follow ``pairs``, whose rows start at ``firsts``, after it has gained ``added``."""
+        if not self._is_whole:
+            added = added[np.maximum(added >> _ROW_BITS, added & _IN_ROW) < self._size]
+        words = (added >> _ROW_BITS) * self._row_words + ((added & _IN_ROW) >> 6)
+        np.add.at(self._bits, words, (1 << (~added & 63)).view(np.uint64))
+        counts = np.bitwise_count(self._bits).reshape(self._size, -1)
+        before = counts.cumsum(axis=1, dtype=np.int64) - counts + firsts[: self._size, None]
+        self._pairs, self._last_before = pairs, before.ravel() - 1
+
+    def last_up_to(self, contexts: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The place of the last pair up to each given one, and whether it is that very pair."""
+        words = contexts * self._row_words + (symbols >> 6)
+        bits = _gather(self._bits, words) >> (~symbols & 63).view(np.uint64)
+        places = _gather(self._last_before, words) + np.bitwise_count(bits)
+        is_listed = bits.view(np.int64) & 1
+        if not self._is_whole:
+            rare = np.flatnonzero(np.maximum(contexts, symbols) >= self._size)
+            pairs = contexts[rare] << _ROW_BITS | symbols[rare]
+            places[rare] = found = _last_at_most(self._pairs, pairs)
+            is_listed[rare] = _gather(self._pairs, found) == pairs
+        return places, is_listed
+
+
 class _Frequencies:
     """Orders 0 and 1 mixed: a row of ``2**_ROW_BITS`` for every previous symbol.
 
@@ -119,65 +157,111 @@ class _Frequencies:
         self._counts = np.zeros(symbols, np.int64)
         # Symbols are numbered by frequency, so Zipf's law serves until there are counts.
         self._order0 = 4096 // np.arange(8, symbols + 8, dtype=np.int64) + 1
-        self._mix()
+        self._index = _PairIndex(symbols)
+        self._mix(self._pairs)
 
     def learn(self, pairs: np.ndarray) -> None:
         """Count ``pairs``, each a context shifted by ``_ROW_BITS`` and the symbol after it."""
         pairs, counts = np.unique(pairs, return_counts=True)
-        np.add.at(self._order0, pairs & _IN_ROW, 16 * counts)
-        places = self._pairs.searchsorted(pairs, side="right")
-        is_known = self._pairs[places - 1] == pairs
-        known, new = np.flatnonzero(is_known), np.flatnonzero(~is_known)
-        self._counts[places[known] - 1] += counts[known]
-        self._pairs = np.insert(self._pairs, places[new], pairs[new])
-        self._counts = np.insert(self._counts, places[new], counts[new])
-        self._mix()
-
-    def intervals(
-        self, contexts: np.ndarray, symbols: np.ndarray, entries: np.ndarray | None = None
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Where each symbol starts and stops in its row. Known ``entries`` spare the search."""
-        pairs = contexts << _ROW_BITS | symbols
-        if entries is None:
-            entries = _last_at_most(self._pairs, pairs)
-        shares, through = _gather(self._shares, contexts), _gather(self._through, entries)
-        own = _gather(self._masses, entries) * (_gather(self._pairs, entries) == pairs)
-        low, high = self._below(shares, symbols), self._below(shares, symbols + 1)
-        return low + through - own, high + through
-
-    def find(self, contexts: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The symbol at each place of a row, and the row's last entry up to that symbol."""
+        symbols = pairs & _IN_ROW
+        np.add.at(self._order0, symbols, 16 * counts)
+        places, is_known = self._index.last_up_to(pairs >> _ROW_BITS, symbols)
+        new = np.flatnonzero(is_known == 0)
+        # Every pair moves up by the number of new ones up to it.
+        places += np.cumsum(1 - is_known)
+        is_old = np.ones(len(self._pairs) + len(new), bool)
+        is_old[places[new]] = False
+        old, merged = np.flatnonzero(is_old), np.zeros((2, len(is_old)), np.int64)
+        merged[0][old], merged[1][old] = self._pairs, self._counts
+        self._pairs, self._counts = merged
+        self._pairs[places] = pairs
+        np.add.at(self._counts, places, counts)
+        self._mix(pairs[new])
+
+    def starts(self, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """Where each symbol starts in its row."""
+        entries, is_own = self._index.last_up_to(contexts, symbols)
+        masses = _gather(self._through, entries + contexts + (1 - is_own))
+        return self._below(_gather(self._shares, contexts), symbols) + masses
+
+    def intervals(self, contexts: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each symbol starts and stops in its row."""
+        entries, is_own = self._index.last_up_to(contexts, symbols)
+        shares, after = _gather(self._shares, contexts), entries + contexts + 1
+        low = self._below(shares, symbols) + _gather(self._through, after - is_own)
+        return low, self._below(shares, symbols + 1) + _gather(self._through, after)
+
+    def find(self, contexts: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The symbol at each place of a row, and where it starts and stops."""
         if self._starts is None:
-            below = self._below(self._shares[self._pairs >> _ROW_BITS], self._pairs & _IN_ROW)
-            self._starts = (self._pairs & ~_IN_ROW) + below + self._through - self._masses
-        entries = _last_at_most(self._starts, contexts << _ROW_BITS | places)
-        symbols, shares = _gather(self._pairs, entries) & _IN_ROW, _gather(self._shares, contexts)
-        rest = places - _gather(self._through, entries)
-        # Between two entries only order 0 has a say, and bisection finds the symbol.
-        unseen = np.flatnonzero(self._below(shares, symbols + 1) <= rest)
-        shares, rest, found = shares[unseen], rest[unseen], np.zeros(len(unseen), np.int64)
-        for bit in reversed(range((self._symbols - 1).bit_length())):
-            further = np.minimum(found + (1 << bit), self._symbols)
-            found += (self._below(shares, further) <= rest) * (1 << bit)
-        symbols[unseen] = found
-        return symbols, entries
+            self._prepare_search()
+        rows = contexts << _ROW_BITS
+        entries = _last_at_most(self._starts, rows | places)
+        symbols, shares = _gather(self._pairs, entries) - rows, _gather(self._shares, contexts)
+        through = _gather(self._through, entries + contexts + 1)
+        low = _gather(self._starts, entries) - rows
+        high = self._below(shares, symbols + 1) + through
+        # Between two entries only order 0 has a say.
+        unseen = np.flatnonzero(high <= places)
+        shares, through = shares[unseen], through[unseen]
+        symbols[unseen] = found = self._by_order0(shares, places[unseen] - through)
+        low[unseen] = self._below(shares, found) + through
+        high[unseen] = self._below(shares, found + 1) + through
+        return symbols, low, high
+
+    def _by_order0(self, shares: np.ndarray, widths: np.ndarray) -> np.ndarray:
+        """The last symbol for which ``_below`` does not exceed each of ``widths``.
+
+        The quantiles of order 0 give most of them. A search finds those that they miss.
+        """
+        found, scale = 0, (1 << _QUANTILE_BITS) / shares
+        for _ in range(3):
+            found = _gather(self._quantiles, ((widths - found) * scale).astype(np.intp))
+        is_early = self._below(shares, found + 1) <= widths
+        missed = np.flatnonzero(is_early | (self._below(shares, found) > widths))
+        shares, widths, exact = shares[missed], widths[missed], np.zeros(len(missed), np.int64)
+        fan = np.arange(1, 1 << _FAN_BITS)[:, None]
+        for bit in reversed(range(0, (self._symbols - 1).bit_length(), _FAN_BITS)):
+            further = np.minimum(exact + (fan << bit), self._symbols)
+            exact += (self._below(shares, further) <= widths).sum(axis=0) << bit
+        found[missed] = exact
+        return found
 
     def _below(self, shares: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """The width of all lesser symbols in rows with these ``shares``, without their entries."""
-        return (_gather(self._running, symbols) * shares >> _ORDER0_BITS) + symbols
-
-    def _mix(self) -> None:
+        width = _gather(self._running, symbols)
+        width *= shares
+        width >>= _ORDER0_BITS
+        width += symbols
+        return width
+
+    def _prepare_search(self) -> None:
+        symbols = self._pairs & _IN_ROW
+        self._starts = self._below(np.repeat(self._shares, self._lengths), symbols)
+        self._starts += self._pairs
+        self._starts -= symbols
+        self._starts += np.delete(self._through, np.cumsum(self._lengths + 1) - 1)
+        bounds = (self._running >> (_ORDER0_BITS - _QUANTILE_BITS - 1)) + 1 >> 1
+        self._quantiles = np.repeat(np.arange(self._symbols), np.diff(bounds))
+
+    def _mix(self, added: np.ndarray) -> None:
         running = np.concatenate([[0], np.cumsum(self._order0)])
         self._running = (running << _ORDER0_BITS) // running[-1]
-        firsts = np.flatnonzero(self._pairs & _IN_ROW == 0)
-        lengths = np.diff(firsts, append=len(self._pairs))
+        firsts = self._pairs.searchsorted(np.arange(self._symbols) << _ROW_BITS)
+        self._lengths = np.diff(firsts, append=len(self._pairs))
         room = (1 << _ROW_BITS) - self._symbols
         quarter = (room << 30) // (np.add.reduceat(self._counts, firsts) + _ORDER0_EVIDENCE)
         # Each pair leaves three quarters of a count to order 0, as a pair seen once says little.
-        self._masses = np.maximum(4 * self._counts - 3, 0) * np.repeat(quarter, lengths) >> 32
-        in_rows = np.add.reduceat(self._masses, firsts)
-        self._through = np.cumsum(self._masses) - np.repeat(np.cumsum(in_rows) - in_rows, lengths)
+        masses = 4 * self._counts - 3
+        masses[firsts] = np.maximum(masses[firsts], 0)
+        masses *= np.repeat(quarter, self._lengths)
+        masses >>= 32
+        in_rows = np.add.reduceat(masses, firsts)
+        # The running masses of each row, after a zero: an entry's lies at entry + context + 1.
+        steps = np.insert(masses.astype(np.int32), firsts, np.append(0, -in_rows[:-1]))
+        self._through = np.cumsum(steps, out=steps)
         self._shares = room - in_rows
+        self._index.update(self._pairs, firsts, added)
         self._starts = None
 
 
@@ -201,58 +285,63 @@ class _Model:
         self._guesses = np.zeros(_ORDER2_SLOTS, np.int32)
         self._earned = np.full(_CONFIDENCE_STATES, 1 << (_WEIGHT_BITS - 2))
         self._uses = np.ones(_CONFIDENCE_STATES, np.int64)
-        self._weights = self._earned.astype(np.int32)
+        self._weights = self._earned.copy()
         self._last = self._before_last = np.zeros(lanes, np.int64)
         self._recent_hits = np.zeros(lanes, np.int32)
         self._step, self._next_refresh = 0, 4
         self._predict()
 
-    def symbols_at(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The symbol whose interval holds each lane's position, and its entry for ``observe``."""
-        guess_start = self._frequencies.intervals(self._last, self._guess)[0] * self._scale
+    def locate(self, symbols: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The ``symbols`` and where they start and stop in their rows, for ``observe``."""
+        symbols = symbols.astype(np.int64)
+        return symbols, *self._frequencies.intervals(self._last, symbols)
+
+    def symbols_at(self, positions: np.ndarray) -> tuple[np.ndarray, ...]:
+        """As ``locate``, for the symbol whose interval holds each lane's position."""
+        guess_start = self._frequencies.starts(self._last, self._guess) * self._scale
         unboosted = np.minimum(positions, np.maximum(positions - self._boost, guess_start))
         return self._frequencies.find(self._last, (unboosted / self._scale).astype(np.int64))
 
     def observe(
-        self, symbols: np.ndarray, entries: np.ndarray | None = None
+        self, symbols: np.ndarray, low: np.ndarray, high: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The start and size of the intervals of ``symbols``. The model then learns from them."""
-        symbols = symbols.astype(np.int64, copy=False)
-        low, high = self._frequencies.intervals(self._last, symbols, entries)
         hit = symbols == self._guess
-        boost = self._boost * hit
+        hits = np.flatnonzero(hit)
         start = low * self._scale + self._boost * (self._guess < symbols)
-        size = (high - low) * self._scale + boost
+        size = (high - low) * self._scale
+        size[hits] += self._boost[hits]
 
-        self._tally(symbols, np.flatnonzero(hit), size)
-        self._guesses[self._slot] = symbols << 2 | np.minimum(self._streak * hit + 1, 3)
+        self._tally(symbols, hits, size)
+        guesses = symbols.astype(np.int32) << 2 | 1
+        guesses[hits] += np.minimum(self._streak[hits], 2)
+        self._guesses[self._slot] = guesses
         self._recent_hits = (self._recent_hits << 1 | hit) & 7
         self._before_last, self._last = self._last, symbols
         self._step += 1
         if self._step == self._next_refresh:
             self._refresh()
         self._predict()
-        return start.astype(np.uint64), size.astype(np.uint64)
+        return start.view(np.uint64), size.view(np.uint64)
 
     def _predict(self) -> None:
         self._slot = (self._before_last * 40503 + self._last) & (_ORDER2_SLOTS - 1)
         entry = _gather(self._guesses, self._slot)
-        self._guess, self._streak = entry >> 2, entry & 3
-        self._state = self._recent_hits << 2 | self._streak
+        self._guess, self._streak = (entry >> 2).astype(np.int64), entry & 3
+        self._state = (self._recent_hits << 2 | self._streak).astype(np.intp)
         weight = _gather(self._weights, self._state)
         self._scale, self._boost = (1 << _WEIGHT_BITS) - weight, weight << _ROW_BITS
 
     def _tally(self, symbols: np.ndarray, hits: np.ndarray, size: np.ndarray) -> None:
         self._new_pairs.append(self._last << _ROW_BITS | symbols)
-        shares = (self._boost[hits].astype(np.int64) << _WEIGHT_BITS) // size[hits]
+        shares = (self._boost[hits] << _WEIGHT_BITS) // size[hits]
         np.add.at(self._earned, self._state[hits], shares)
         self._uses += np.bincount(self._state, minlength=_CONFIDENCE_STATES)
 
     def _refresh(self) -> None:
         self._frequencies.learn(np.concatenate(self._new_pairs))
         self._new_pairs = []
-        weights = np.clip(self._earned // self._uses, 1, (1 << _WEIGHT_BITS) - 1)
-        self._weights = weights.astype(np.int32)
+        self._weights = np.clip(self._earned // self._uses, 1, (1 << _WEIGHT_BITS) - 1)
         self._next_refresh += min(self._step, _LONGEST_REFRESH_GAP)
 
 
@@ -311,7 +400,7 @@ class _Decoder:
 
     def positions(self) -> np.ndarray:
         """Where each lane's code lies within ``2**_TOTAL_BITS``."""
-        return (self._code // (self._range >> _TOTAL_BITS)).astype(np.int32)
+        return (self._code // (self._range >> _TOTAL_BITS)).view(np.int64)
 
     def take(self, start: np.ndarray, size: np.ndarray) -> None:
         """Narrow each lane's range to the interval of the symbol found there."""

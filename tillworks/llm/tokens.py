@@ -19,6 +19,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tillworks.llm.batches import binary_array, byte_view, offsets_of, ranges, release_freed_memory
+from tillworks.llm.hashing import scramble
 
 # How much text to encode at once. More lets more words share one lookup.
 SLICE_BYTES = 4 << 20
@@ -72,6 +73,8 @@ class WordCache:
         self._capacity = capacity
         self._words = pa.array([], pa.binary())
         self._ids = pa.array([], pa.list_(pa.uint32()))
+        # The place in the cache of a word with each hash, or -1. A word has two slots to try.
+        self._places = np.full(1 << (2 * capacity).bit_length(), -1, np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of UTF-8 ``texts`` end to end, without special tokens, and their offsets."""
@@ -88,25 +91,53 @@ class WordCache:
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct ``words``."""
-        wanted_at = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        hits = np.flatnonzero(wanted_at >= 0)
-        entry = np.full(len(words), -1)
-        entry[wanted_at[hits]] = np.arange(len(hits))
-        misses = np.flatnonzero(entry < 0)
-        entry[misses] = len(hits) + np.arange(len(misses))
-        ids = pa.concat_arrays([self._ids.take(hits), self._ask_library(words.take(misses))])
-        ids = ids.take(entry)
-        self._remember(words.take(misses), ids.take(misses), hits)
+        places, misses = np.full(len(words), -1), np.arange(len(words))
+        for slots in self._slots(words):
+            held = self._places[slots[misses]]
+            asked, held = misses[held >= 0], held[held >= 0]
+            is_equal = np.asarray(pc.equal(words.take(asked), self._words.take(held)))
+            places[asked[is_equal]] = held[is_equal]
+            misses = np.flatnonzero(places < 0)
+        hits, new_words = np.flatnonzero(places >= 0), words.take(misses)
+        entry = np.empty(len(words), np.int64)
+        entry[np.concatenate([hits, misses])] = np.arange(len(words))
+        new_ids = self._ask_library(new_words)
+        ids = pa.concat_arrays([self._ids.take(places[hits]), new_ids]).take(entry)
+        self._remember(new_words, new_ids, places[hits])
         return ids
 
     def _remember(self, words: pa.Array, ids: pa.ListArray, in_use: np.ndarray) -> None:
         """A full cache keeps the words in use and its older half, as common words come early."""
         if len(self._words) > self._capacity or self._words.nbytes > 24 * self._capacity:
-            kept = np.union1d(np.arange(len(self._words) // 2), in_use)
-            self._words, self._ids = self._words.take(kept), self._ids.take(kept)
+            is_kept = np.arange(len(self._words)) < len(self._words) // 2
+            is_kept[in_use] = True
+            self._words, self._ids = self._words.filter(is_kept), self._ids.filter(is_kept)
+            self._places.fill(-1)
+            self._enter(self._words, 0)
+        self._enter(words, len(self._words))
         self._words = pa.concat_arrays([self._words, words])
         self._ids = pa.concat_arrays([self._ids, ids])
 
+    def _enter(self, words: pa.Array, first_place: int) -> None:
+        """Give each word its first slot if that is free, and else its second, whoever holds it."""
+        places = np.arange(first_place, first_place + len(words))
+        first, second = self._slots(words)
+        is_free = self._places[first] < 0
+        self._places[first[is_free]] = places[is_free]
+        is_left = self._places[first] != places
+        self._places[second[is_left]] = places[is_left]
+
+    def _slots(self, words: pa.Array) -> list[np.ndarray]:
+        """Two hashes of each word, from its length and eight bytes at either end."""
+        data, offsets = byte_view(words)
+        lengths = np.diff(offsets).view(np.uint64)
+        eights = np.ndarray(len(data) + 9, "<u8", np.pad(data, 8), strides=1)
+        beyond = 64 - 8 * np.minimum(lengths, 8)
+        head, tail = eights[offsets[:-1] + 8] << beyond, eights[offsets[1:]] >> beyond
+        hashes = scramble(scramble(scramble(head) + lengths) + tail)
+        spare_bits = 65 - len(self._places).bit_length()
+        return [(h >> spare_bits).view(np.int64) for h in (hashes, scramble(hashes))]
+
     def _ask_library(self, words: pa.Array) -> pa.ListArray:
         """Encode ``words``. Each call costs, so they go in runs that the tokenizer cuts apart."""
         data, offsets = byte_view(words)
