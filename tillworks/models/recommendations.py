@@ -36,6 +36,8 @@ _POINT_BITS = _POINTS.bit_length()
 _OWNED = (1 << _POINT_BITS) - 1
 # A customer's votes are counted in one part for every so many products that they own.
 _OWNED_PER_PART = 128
+# Among more parts than this, a ballot's votes are so thinly spread that they go one by one.
+_FEW_PARTS = 16
 
 
 class Recommender(NamedTuple):
@@ -219,12 +221,20 @@ def _vote(rank: str, points: str | int = 0) -> str:
 
 def _in_parts(ballots: DataFrame, split: DataFrame) -> DataFrame:
     """Add the ``part`` that counts each ballot. Votes of ``split`` customers are dealt by rank."""
-    pieces = "IF(parts IS NULL, array(votes), transform(votes, vote -> array(vote)))"
-    part = f"(shiftright(votes[0], {_POINT_BITS}) - 1) % coalesce(parts, 1)"
+
+    def part_of(vote: str) -> str:
+        return f"(shiftright({vote}, {_POINT_BITS}) - 1) % coalesce(parts, 1)"
+
+    by_part = f"transform(sequence(0L, parts - 1), n -> filter(votes, v -> {part_of('v')} = n))"
+    pieces = f"""CASE
+        WHEN parts IS NULL THEN array(votes)
+        WHEN parts <= {_FEW_PARTS} THEN filter({by_part}, piece -> size(piece) > 0)
+        ELSE transform(votes, vote -> array(vote))
+    END"""
     return (
         ballots.join(split, "customer_id", "left")
         .selectExpr("customer_id", "parts", f"explode({pieces}) AS votes")
-        .selectExpr("customer_id", f"{part} AS part", "votes")
+        .selectExpr("customer_id", f"{part_of('votes[0]')} AS part", "votes")
     )
 
 
