@@ -16,7 +16,7 @@ from tillworks.operators.joins import lookup
 from tillworks.operators.ranges import explode_range
 from tillworks.operators.screening import with_may_match
 from tillworks.schemas import RAW_TRANSACTION
-from tillworks.session import fit_tasks
+from tillworks.session import default_settings, fit_tasks, shuffle_partitions
 from tillworks.sources.scratch import materialize
 
 # What is left after each stage of the cleaning, as an aggregate over the distinct raw rows.
@@ -57,10 +57,18 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
 
     A valid row whose hash occurs once is clean, so of most rows only that hash is shuffled.
     """
+    spark = raw.sparkSession
     fit_tasks(raw)
     hashed = raw.withColumn("_row_hash", F.xxhash64(*raw.columns))
     repeated = hashed.groupBy("_row_hash").count().where("count > 1")
-    suspects = with_may_match(hashed, materialize(repeated, "repeated"), ["_row_hash"]).where(
+    # Hashes are so narrow that merging partitions by their bytes would give a task millions.
+    unmerged = {
+        "spark.sql.adaptive.coalescePartitions.minPartitionNum": str(shuffle_partitions(spark)),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    }
+    with default_settings(spark, unmerged):
+        repeated = materialize(repeated, "repeated")
+    suspects = with_may_match(hashed, repeated, ["_row_hash"]).where(
         F.col("may_match") | rejection_reason().isNotNull()
     )
     rejected = (
