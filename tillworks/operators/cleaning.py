@@ -12,10 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.times import parse_date
-from tillworks.operators.frames import keep_parsed
+from tillworks.operators.frames import keep_parsed, sized_for_grouping
 from tillworks.operators.screening import possible_matches
 from tillworks.schemas import RAW_TRANSACTION
-from tillworks.session import fit_tasks
 
 # The columns that a clean row must have, and those that must be above zero.
 REQUIRED_COLUMNS = ("transaction_id", "customer_id", "price", "quantity")
@@ -24,14 +23,12 @@ POSITIVE_COLUMNS = ("price", "quantity")
 
 def dedupe_rows(rows: DataFrame) -> DataFrame:
     """One of each set of rows equal in all columns. An order id alone never makes a repeat."""
-    fit_tasks(rows)
-    return rows.distinct()
+    return sized_for_grouping(rows).distinct()
 
 
 def count_copies(rows: DataFrame) -> DataFrame:
     """The distinct rows, with how many ``copies`` of each there were."""
-    fit_tasks(rows)
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    return sized_for_grouping(rows).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
 def drop_missing_required(rows: DataFrame, columns: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:

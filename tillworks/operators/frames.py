@@ -1,5 +1,6 @@
 """Small operators that apply to any table."""
 
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
@@ -8,7 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import ColumnOrName
-from tillworks.session import shuffle_partitions
+from tillworks.session import fit_tasks, largest_split, shuffle_partitions
+
+# The setting for how many rows of a row group one task may group. So many order lines take 400 MB.
+GROUPED_ROWS = "spark.tillworks.groupedRowsPerTask"
+_DEFAULT_GROUPED_ROWS = 1_500_000
 
 
 def record_count(rows: DataFrame) -> DataFrame:
@@ -45,6 +50,22 @@ def spread(rows: DataFrame, *keys: ColumnOrName, factor: int = 1) -> DataFrame:
     return rows.repartition(factor * shuffle_partitions(rows.sparkSession), *keys)
 
 
+def sized_for_grouping(rows: DataFrame) -> DataFrame:
+    """The same ``rows``, in tasks that can hold them even if each is a group of its own.
+
+    A row group that is too large for that is read by several tasks, each keeping its slice by
+    hash, so ``rows`` must be the same each time they are read. That adds no shuffle, and the
+    copies of a row are still combined before the grouping's own.
+    """
+    fit_tasks(rows)
+    per_task = int(rows.sparkSession.conf.get(GROUPED_ROWS, str(_DEFAULT_GROUPED_ROWS)))
+    slices = math.ceil(largest_split(rows) / per_task)
+    if slices <= 1:
+        return rows
+    slice_no = F.pmod(F.xxhash64("*"), slices)
+    return reduce(DataFrame.union, (rows.where(slice_no == n) for n in range(slices)))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several outputs are made from them."""

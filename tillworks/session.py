@@ -7,10 +7,11 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
 from threading import Lock
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
@@ -29,6 +30,12 @@ _settings_lock = Lock()
 _users: Counter[tuple[SparkSession, str]] = Counter()
 
 
+class _FileTable(NamedTuple):
+    rows: DataFrame
+    size: int
+    is_parquet: bool
+
+
 def build_session(app_name: str, master: str | None = None) -> SparkSession:
     """A session for the command line. On a cluster, its sizing is left to ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name)
@@ -66,15 +73,10 @@ def fit_tasks(rows: DataFrame) -> None:
     lowered, and adaptive execution still merges the partitions of a small shuffle.
     """
     spark = rows.sparkSession
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    needed = 0.0
-    for leaf in map(leaves.apply, range(leaves.size())):
-        if leaf.nodeName() == "LogicalRelation":
-            files = leaf.relation()
-            if files.getClass().getSimpleName() == "HadoopFsRelation":
-                is_parquet = files.toString() == "parquet"
-                share = _PARQUET_BYTES_PER_TASK if is_parquet else _TEXT_BYTES_PER_TASK
-                needed += files.sizeInBytes() / share
+    needed = sum(
+        table.size / (_PARQUET_BYTES_PER_TASK if table.is_parquet else _TEXT_BYTES_PER_TASK)
+        for table in _file_tables(rows)
+    )
     tasks = min(math.ceil(needed), _MOST_TASKS)
     with _settings_lock:
         scans = spark.conf.get(_SCAN_PARTITIONS, None) or spark.conf.get(_SCAN_PARALLELISM, None)
@@ -84,6 +86,33 @@ def fit_tasks(rows: DataFrame) -> None:
             spark.conf.set(_INITIAL_PARTITIONS, tasks)
 
 
+def largest_split(rows: DataFrame) -> int:
+    """The most rows that one task reads of the large Parquet files behind ``rows``, or 0.
+
+    A row group goes to one task however finely its file is split. No column is read for this,
+    and files that fit a task are not opened.
+    """
+    splits = (
+        table.rows.where(table.rows.metadataColumn("_metadata").file_size > _PARQUET_BYTES_PER_TASK)
+        .groupBy(F.spark_partition_id())
+        .count()
+        for table in _file_tables(rows)
+        if table.is_parquet and table.size > _PARQUET_BYTES_PER_TASK
+    )
+    return max((sizes.agg(F.max("count")).first()[0] or 0 for sizes in splits), default=0)
+
+
+def _file_tables(rows: DataFrame) -> Iterator[_FileTable]:
+    spark = rows.sparkSession
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    for leaf in map(leaves.apply, range(leaves.size())):
+        if leaf.nodeName() == "LogicalRelation":
+            files = leaf.relation()
+            if files.getClass().getSimpleName() == "HadoopFsRelation":
+                table = DataFrame(spark._jsparkSession.baseRelationToDataFrame(files), spark)
+                yield _FileTable(table, files.sizeInBytes(), files.toString() == "parquet")
+
+
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of ``defaults`` that the session does not set itself.
