@@ -10,6 +10,7 @@ ROWS = 40_000
 COPIES = 10_000
 QUERIES = [
     "dedupe_rows",
+    "cache_reuse",
 ]
 
 
