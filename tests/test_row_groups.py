@@ -11,6 +11,7 @@ COPIES = 10_000
 QUERIES = [
     "dedupe_rows",
     "cache_reuse",
+    "cleaning_audit",
 ]
 
 
