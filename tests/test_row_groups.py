@@ -16,6 +16,7 @@ QUERIES = [
     "category_chart_job",
     "clean_transactions",
     "parquet_scan",
+    "serving_kpi_job",
 ]
 
 

@@ -3,6 +3,8 @@
 import pytest
 
 from tests.work import made_up_lines, recorded_tasks
+from tillworks.operators.cleaning import clean_transactions
+from tillworks.plans.serving import run_serving
 from tillworks.queries import all_queries
 
 ROWS = 100_000
@@ -39,3 +41,19 @@ def test_no_task_groups_most_of_a_large_table(spark, large_dir, tmp_path, name):
         all_queries()[name](one_core, large_dir).write.format("noop").mode("overwrite").save()
     assert 0 < max(task.rows_shuffled for task in tasks) < ROWS / 2
     assert 0 < max(task.rows_fetched for task in tasks) < ROWS / 2
+
+
+def test_the_serving_job_sizes_its_tasks_when_it_runs_alone(spark, tmp_path):
+    lines = made_up_lines(spark, ROWS)
+    clean = clean_transactions(lines.withColumn("customer_id", lines.transaction_id))
+    writer = clean.coalesce(1).write.option("parquet.block.size", 1 << 19)
+    writer.parquet(f"{tmp_path}/clean", compression="none")
+    one_core = spark.newSession()
+    one_core.conf.set("spark.sql.leafNodeDefaultParallelism", 1)
+    one_core.conf.set("spark.sql.shuffle.partitions", 1)
+    one_core.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4m")
+    with recorded_tasks(spark, tmp_path) as tasks:
+        served = run_serving(one_core, f"{tmp_path}/clean", f"{tmp_path}/served")
+    assert served.avg_transaction.count() == ROWS
+    assert 0 < max(task.rows_shuffled for task in tasks) < ROWS / 2
+    assert 0 < max(task.rows_fetched for task in tasks) < ROWS / 2

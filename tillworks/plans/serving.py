@@ -11,7 +11,7 @@ from tillworks.operators import sales
 from tillworks.operators.frames import preview
 from tillworks.operators.ordering import with_position
 from tillworks.plans.batch import BatchTables, CleaningCounts, read_clean_table, run_batch
-from tillworks.session import concurrently
+from tillworks.session import concurrently, fit_tasks
 from tillworks.sources.csv import read_served_csv, replace_served_csv
 
 log = logging.getLogger(__name__)
@@ -41,6 +41,7 @@ class BatchFlowResult(NamedTuple):
 def run_serving(spark: SparkSession, clean_path: str, output: str) -> ServedTables:
     """Replace the four CSV tables under ``output``, show their heads and return them as read."""
     clean = read_clean_table(spark, clean_path)
+    fit_tasks(clean)
     figures = ServedTables(
         total_revenue=sales.total_revenue(clean),
         top_products=sales.top_products(clean, SERVED_TOP_PRODUCTS),
