@@ -17,6 +17,7 @@ QUERIES = [
     "clean_transactions",
     "parquet_scan",
     "serving_kpi_job",
+    "total_revenue",
 ]
 
 
