@@ -1,7 +1,10 @@
-"""What merging a delivery shuffles."""
+"""What merging a delivery shuffles and writes."""
+
+from pyspark.sql import functions as F
 
 from tests.work import made_up_lines, recorded_tasks
 from tillworks.plans.deliveries import Warehouse
+from tillworks.session import default_settings
 
 
 def test_a_delivery_too_large_to_broadcast_leaves_history_in_place(spark, tmp_path, as_if_large):
@@ -11,3 +14,21 @@ def test_a_delivery_too_large_to_broadcast_leaves_history_in_place(spark, tmp_pa
         warehouse.merge_clean(made_up_lines(spark, 200, first=19_900), 1)
     assert warehouse.clean_rows().count() == 20_100
     assert sum(task.rows_shuffled for task in tasks) < 2000
+
+
+def test_a_wide_product_range_is_stored_once_per_file(spark, tmp_path):
+    rows, products, name_bytes = 40_000, 2_000, 1024
+    product = f"pmod(xxhash64(transaction_id), {products})"
+    pieces = f"transform(sequence(1, {name_bytes // 128}), n -> sha2(concat(n, {product}), 512))"
+    lines = made_up_lines(spark, rows).withColumns(
+        {
+            "product": F.expr(f"array_join({pieces}, '')"),
+            "transaction_id": F.substring("transaction_id", 1, 16),
+        }
+    )
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionNum": "1"}):
+        warehouse.merge_clean(lines, None)
+    assert warehouse.clean_rows().count() == rows
+    stored = sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+    assert stored < products * name_bytes + rows * 50

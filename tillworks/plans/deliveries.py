@@ -17,6 +17,9 @@ from tillworks.sources.versioned import AppendTable, UpsertTable
 # Below any delivery number.
 _OPENING_VERSION = -(2**31) - 1
 _DAY_KEYS = ("transaction_date", "category")
+# Past this size of a column's dictionary, Parquet spells out the value of every further row. Its
+# own limit of 1 MB holds only some 30,000 product names.
+_LARGE_DICTIONARIES = {"parquet.dictionary.page.size": str(8 << 20)}
 
 
 class Warehouse:
@@ -33,6 +36,7 @@ class Warehouse:
             f"{folder}/clean",
             schema_of(CLEAN_TRANSACTION, delivery_no=IntegerType(), row_digest=BinaryType()),
             fold_every=None,
+            write_options=_LARGE_DICTIONARIES,
         )
         self.customers = UpsertTable(
             spark,

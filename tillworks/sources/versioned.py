@@ -10,7 +10,7 @@ are merged into one of the next. A table has one writer at a time.
 
 import math
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +41,7 @@ class VersionedTable:
         cluster_by: the column that readers filter on. Merged folders are sorted by it, so
             that Parquet statistics let such a filter skip the rest.
         fold_every: how many folders make a full tier; None keeps every commit as it is.
+        write_options: further options for the Parquet writer.
     """
 
     def __init__(
@@ -52,6 +53,7 @@ class VersionedTable:
         *,
         cluster_by: str | None = None,
         fold_every: int | None = FOLD_EVERY,
+        write_options: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.path = path
@@ -59,6 +61,7 @@ class VersionedTable:
         self.keys = list(keys)
         self._cluster_by = cluster_by
         self._fold_every = fold_every
+        self._write_options = write_options or {}
         self._files = FileSystem(spark, path)
         self._written: list[_Folder] = []
 
@@ -160,6 +163,7 @@ class VersionedTable:
             rows.to(self._stored_schema)
             .write.mode("overwrite")
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", audit is None)
+            .options(**self._write_options)
             .parquet(self._location(folder))
         )
         if audit:
