@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import ColumnOrName
-from tillworks.session import fit_tasks, largest_split, shuffle_partitions
+from tillworks.session import fit_tasks, largest_split, limit_merging, shuffle_partitions
 
 # The setting for how many rows of a row group one task may group. So many order lines take 400 MB.
 GROUPED_ROWS = "spark.tillworks.groupedRowsPerTask"
@@ -57,7 +57,7 @@ def sized_for_grouping(rows: DataFrame) -> DataFrame:
     hash, so ``rows`` must be the same each time they are read. That adds no shuffle, and the
     copies of a row are still combined before the grouping's own.
     """
-    fit_tasks(rows)
+    limit_merging(rows.sparkSession, fit_tasks(rows))
     per_task = int(rows.sparkSession.conf.get(GROUPED_ROWS, str(_DEFAULT_GROUPED_ROWS)))
     slices = math.ceil(largest_split(rows) / per_task)
     if slices <= 1:

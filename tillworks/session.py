@@ -17,6 +17,8 @@ T = TypeVar("T")
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_MERGED_PARTITIONS = "spark.sql.adaptive.coalescePartitions.minPartitionNum"
+_PARALLELISM_FIRST = "spark.sql.adaptive.coalescePartitions.parallelismFirst"
 _SCAN_PARTITIONS = "spark.sql.files.minPartitionNum"
 _SCAN_PARALLELISM = "spark.sql.leafNodeDefaultParallelism"
 
@@ -63,8 +65,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return max(int(spark.conf.get(key) or 0) for key in keys)
 
 
-def fit_tasks(rows: DataFrame) -> None:
-    """Give scans and shuffles as many tasks as the files behind ``rows`` call for.
+def fit_tasks(rows: DataFrame) -> int:
+    """Give scans and shuffles as many tasks as the files behind ``rows`` need, and say how many.
 
     Spark gives a task up to 128 MB of files and a fixed share of each shuffle. Order lines are
     twenty times as large in memory as in Parquet, so grouping them would fill the task and spill.
@@ -84,6 +86,20 @@ def fit_tasks(rows: DataFrame) -> None:
             spark.conf.set(_SCAN_PARTITIONS, tasks)
         if tasks > shuffle_partitions(spark):
             spark.conf.set(_INITIAL_PARTITIONS, tasks)
+    return tasks
+
+
+def limit_merging(spark: SparkSession, tasks: int) -> None:
+    """Keep adaptive execution from merging a large shuffle into fewer than ``tasks`` partitions.
+
+    It merges by compressed bytes, which say little about the memory that grouping the rows takes.
+    The setting stays in the session and is never lowered. Partitions under 1 MB are still merged.
+    """
+    with _settings_lock:
+        per_core = spark.conf.get(_PARALLELISM_FIRST).lower() == "true"
+        default = spark.sparkContext.defaultParallelism if per_core else 1
+        if tasks > int(spark.conf.get(_MERGED_PARTITIONS, None) or default):
+            spark.conf.set(_MERGED_PARTITIONS, tasks)
 
 
 def largest_split(rows: DataFrame) -> int:
