@@ -12,6 +12,7 @@ ROWS = 60_000
 MERGED_PARTITIONS = "spark.sql.adaptive.coalescePartitions.minPartitionNum"
 QUERIES = [
     "cache_reuse",
+    "cleaning_audit",
 ]
 
 
