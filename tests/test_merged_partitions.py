@@ -16,6 +16,7 @@ QUERIES = [
     "approx_amount_quantiles",
     "category_chart_job",
     "clean_transactions",
+    "parquet_scan",
 ]
 
 
