@@ -17,6 +17,7 @@ QUERIES = [
     "category_chart_job",
     "clean_transactions",
     "parquet_scan",
+    "total_revenue",
 ]
 
 
