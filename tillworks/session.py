@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 T = TypeVar("T")
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+_MERGING = "spark.sql.adaptive.coalescePartitions.enabled"
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _MERGED_PARTITIONS = "spark.sql.adaptive.coalescePartitions.minPartitionNum"
 _PARALLELISM_FIRST = "spark.sql.adaptive.coalescePartitions.parallelismFirst"
@@ -85,10 +87,16 @@ def fit_tasks(rows: DataFrame) -> int:
         if tasks > int(scans or spark.sparkContext.defaultParallelism):
             spark.conf.set(_SCAN_PARTITIONS, tasks)
         if tasks > shuffle_partitions(spark):
-            spark.conf.set(_INITIAL_PARTITIONS, tasks)
+            spark.conf.set(_shuffle_setting(spark), tasks)
     return tasks
 
 
+def _shuffle_setting(spark: SparkSession) -> str:
+    """The setting that sizes a shuffle. Spark ignores the adaptive one unless it may merge."""
+    merges = all(spark.conf.get(key).lower() == "true" for key in (_ADAPTIVE, _MERGING))
+    return _INITIAL_PARTITIONS if merges else SHUFFLE_PARTITIONS
+
+
 def limit_merging(spark: SparkSession, tasks: int) -> None:
     """Keep adaptive execution from merging a large shuffle into fewer than ``tasks`` partitions.
 
