@@ -12,12 +12,15 @@ from tillworks.sources.tables import load_table
 ROWS = 60_000
 ADAPTIVE = "spark.sql.adaptive.enabled"
 MERGING = "spark.sql.adaptive.coalescePartitions.enabled"
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 SESSIONS = {
     "not adaptive": {ADAPTIVE: False, SHUFFLE_PARTITIONS: 1},
     "not merging": {MERGING: False, SHUFFLE_PARTITIONS: 1},
+    "few initial partitions": {INITIAL_PARTITIONS: 1, SHUFFLE_PARTITIONS: 8},
 }
 QUERIES = [
     "cleaning_audit",
+    "approx_amount_quantiles",
 ]
 
 
@@ -56,3 +59,15 @@ def test_shuffle_partitions_are_raised_only_if_needed(spark, large_dir, merging,
     session = session_with(spark, {MERGING: merging, SHUFFLE_PARTITIONS: partitions})
     dedupe_rows(load_table(session, large_dir, "raw_transactions"))
     assert session.conf.get(SHUFFLE_PARTITIONS) == partitions
+
+
+def test_a_smaller_table_does_not_size_the_tasks_of_the_next(spark, large_dir, tmp_path):
+    query = all_queries()["approx_amount_quantiles"]
+    session = session_with(spark, {SHUFFLE_PARTITIONS: 1})
+    query(session, write_lines(spark, tmp_path / "small", ROWS // 3)).collect()
+    assert session.conf.get(INITIAL_PARTITIONS) == "2"
+    session.conf.set(SHUFFLE_PARTITIONS, 8)
+    with recorded_tasks(spark, tmp_path) as tasks:
+        query(session, large_dir).collect()
+    assert 0 < max(task.rows_fetched for task in tasks) < ROWS / 3
+    assert session.conf.get(INITIAL_PARTITIONS) == "8"

@@ -86,13 +86,18 @@ def fit_tasks(rows: DataFrame) -> int:
         scans = spark.conf.get(_SCAN_PARTITIONS, None) or spark.conf.get(_SCAN_PARALLELISM, None)
         if tasks > int(scans or spark.sparkContext.defaultParallelism):
             spark.conf.set(_SCAN_PARTITIONS, tasks)
-        if tasks > shuffle_partitions(spark):
-            spark.conf.set(_shuffle_setting(spark), tasks)
+        setting = _shuffle_setting(spark)
+        if tasks > int(spark.conf.get(setting) or spark.conf.get(SHUFFLE_PARTITIONS)):
+            spark.conf.set(setting, max(tasks, shuffle_partitions(spark)))
     return tasks
 
 
 def _shuffle_setting(spark: SparkSession) -> str:
-    """The setting that sizes a shuffle. Spark ignores the adaptive one unless it may merge."""
+    """The setting that sizes a shuffle.
+
+    Where Spark may merge partitions, the adaptive one holds if it is set, even if it is the lower.
+    Elsewhere it is ignored.
+    """
     merges = all(spark.conf.get(key).lower() == "true" for key in (_ADAPTIVE, _MERGING))
     return _INITIAL_PARTITIONS if merges else SHUFFLE_PARTITIONS
 
