@@ -23,6 +23,7 @@ QUERIES = [
     "approx_amount_quantiles",
     "category_chart_job",
     "clean_transactions",
+    "parquet_scan",
 ]
 
 
