@@ -24,6 +24,7 @@ QUERIES = [
     "category_chart_job",
     "clean_transactions",
     "parquet_scan",
+    "total_revenue",
 ]
 
 
